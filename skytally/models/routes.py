@@ -1,0 +1,73 @@
+"""What the data says about whole routes: natural segments, and how demand answers to price."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skytally.functions.kpis import commercial_ratios
+from skytally.plans.dictionaries import with_aircraft
+from skytally.plans.keys import ROUTE
+from skytally.plans.legs import with_sales
+from skytally.plans.mart import build_mart, sum_measures, with_real_months
+from skytally.plans.statuses import outcomes
+from skytally.plans.wide import first_sales
+from skytally.sources.feeds import Sources
+from skytally.sources.scratch import materialize
+
+# k-means can end with an empty segment. It is then started afresh, at most this often.
+_MAX_STARTS = 20
+
+# A slope needs this many flights, and fares that differ by more than this factor.
+MIN_FLIGHTS = 3
+MIN_FARE_SPREAD = 1.001
+
+
+def segment_routes(mart: DataFrame, segments: int) -> DataFrame:
+    """Cluster routes by k-means on standardised ln(yield), load factor and ln(ASK)."""
+    totals = sum_measures(with_real_months(mart), ROUTE).where("revenue > 0 AND rpk > 0 AND ask > 0")
+    routes = materialize(
+        totals.withColumns(commercial_ratios()).select(*ROUTE, "yield", "load_factor", "ask")
+    )
+    axes = [F.log("yield"), F.col("load_factor"), F.log("ask")]
+    moments = (F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)
+    distinct, *scales = routes.agg(F.count_distinct(*axes), *moments).first()
+    wanted = min(segments, distinct)
+    if wanted < 2:
+        return routes.withColumn("segment", F.lit(0))
+
+    scaled = [
+        (axis - mean) / spread if varies else F.lit(0.0)
+        for axis, (mean, spread, varies) in zip(axes, scales)
+    ]
+    points = routes.withColumn("features", array_to_vector(F.array(*scaled)))
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=wanted, seed=seed, tol=0.0, maxIter=300, predictionCol="segment").fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(points).drop("features")
+
+
+def price_elasticities(flights: DataFrame) -> DataFrame:
+    """Per route, the least-squares line of ln(share of seats sold) on ln(average fare)."""
+    x, y = F.log("avg_fare"), F.log(F.col("sold") / F.col("capacity"))
+    lines = flights.where("flown AND capacity > 0 AND sold > 0 AND avg_fare > 0").groupBy(*ROUTE).agg(
+        F.count("*").alias("flights"),
+        F.regr_slope(y, x).alias("elasticity"),
+        F.regr_intercept(y, x).alias("intercept"),
+        (F.max("avg_fare") > MIN_FARE_SPREAD * F.min("avg_fare")).alias("fares_vary"),
+    )
+    return lines.where(F.col("fares_vary") & (F.col("flights") >= MIN_FLIGHTS)).drop("fares_vary")
+
+
+def route_segments(spark: SparkSession, source_dir: str, segments: int = 4) -> DataFrame:
+    """Group routes by yield, load and size, as a check on the fixed health classes."""
+    sources = Sources(spark, source_dir)
+    return segment_routes(build_mart(sources.delivery, sources.dictionaries), segments)
+
+
+def route_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each route's seats sold respond to the average fare."""
+    sources = Sources(spark, source_dir)
+    flights = with_sales(outcomes(sources.flights, sources.statuses), first_sales(sources.tickets))
+    return price_elasticities(with_aircraft(flights, sources.aircrafts, "capacity"))

@@ -1,0 +1,113 @@
+"""Monitors on the ticket stream: pace of sales, redeliveries and overselling."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skytally.functions.kpis import money
+from skytally.operators.joins import key_filter, lookup
+from skytally.operators.quantiles import GROUP_SIZE, values_at
+from skytally.plans.dictionaries import with_aircraft
+from skytally.plans.flights import timetable
+from skytally.plans.keys import FLIGHT, LEG
+from skytally.sources.schemas import INSTANT, INT, LEG_EVENT, LONG, MONEY, SALE, TEXT, schema
+from skytally.sources.scratch import materialize_counting
+from skytally.sources.tables import Load, TableSpec
+from skytally.streaming.changelog import Changelog
+from skytally.streaming.inbox import DEFAULT_BATCHES, open_inbox
+from skytally.streaming.pipeline import drain_flights
+from skytally.streaming.runner import drain, drain_updates
+from skytally.warehouse.layout import Warehouse
+
+SALES_WINDOWS = Changelog(
+    "sales_windows",
+    ("window_start", "flight_no"),
+    schema(window_start=INSTANT, flight_no=TEXT, ticket_rows=LONG, refund_rows=LONG, revenue=MONEY),
+)
+DISTINCT_SALES = TableSpec("distinct_sales", SALE)
+SEAT_CLAIMS = TableSpec("seat_claims", LEG_EVENT, FLIGHT)
+OVERSALE_ALERTS = Changelog(
+    "oversale_alerts", FLIGHT, schema(flight_id=LONG, capacity=INT, sold=LONG, oversold_at=INSTANT)
+)
+
+
+def weekly_sales(tickets: DataFrame) -> DataFrame:
+    """Rows, refunds and revenue per flight number in seven-day windows from each UTC midnight."""
+    windows = tickets.groupBy(F.window("received_at", "7 days", "1 day"), "flight_no")
+    totals = windows.agg(
+        F.count("*").alias("ticket_rows"),
+        F.count_if(F.col("amount") < 0).alias("refund_rows"),
+        money(F.sum("amount")).alias("revenue"),
+    )
+    return totals.withColumn("window_start", F.col("window.start")).drop("window")
+
+
+def first_sightings(tickets: DataFrame) -> DataFrame:
+    """In update mode, each sale of a ticket stream in the one batch that brings it first.
+
+    `dropDuplicates` would shuffle every copy of a sale to one task. An aggregate merges the copies
+    before the shuffle. A batch has a single timestamp, so a sale is new while it has seen only one.
+    """
+    sightings = tickets.withColumn("batch_time", F.current_timestamp()).groupBy(*SALE.names)
+    seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
+def raise_alerts(warehouse: Warehouse, aircrafts: DataFrame, tickets: DataFrame, load: Load) -> None:
+    """Record a batch's claims to seats, and upsert an alert for each of its oversold flights."""
+    all_claims = warehouse.table(SEAT_CLAIMS)
+    of_these_flights = key_filter(all_claims.append(tickets, load), "flight_id")
+    claims = of_these_flights(all_claims.read())
+    flights = timetable(of_these_flights(warehouse.flights.read()))
+    cabins = with_aircraft(flights, aircrafts, "capacity").where(F.col("capacity") > 0)
+
+    sold = claims.groupBy(*FLIGHT).agg(F.count_distinct("ticket_no").alias("sold"))
+    oversold = sold.join(cabins, "flight_id").where(F.col("sold") > F.col("capacity"))
+    seats = lookup(claims, oversold.select(*FLIGHT, "capacity"), FLIGHT, "inner")
+    taken = seats.groupBy(*LEG, "capacity").agg(F.min("received_at").alias("taken_at"))
+    times, found = materialize_counting(taken.groupBy(*FLIGHT, "capacity", "taken_at").count())
+    if found:
+        one_too_many = {"oversold_at": F.col("capacity").cast(LONG) + 1}
+        alerts = values_at(times, [*FLIGHT, "capacity"], "taken_at", one_too_many)
+        OVERSALE_ALERTS.upsert(warehouse, alerts.withColumnRenamed(GROUP_SIZE, "sold"), load)
+
+
+def stream_sales_windows(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Monitor the pace of sales per flight number in sliding seven-day windows."""
+    inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    totals = weekly_sales(inbox.stream("ticket_flights"))
+    drain_updates(totals, warehouse, SALES_WINDOWS.table(warehouse))
+    return SALES_WINDOWS.current(warehouse)
+
+
+def stream_ticket_dedup(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Store each sale once, however often and however much later it is delivered again."""
+    inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    sales = warehouse.table(DISTINCT_SALES)
+    drain_updates(first_sightings(inbox.stream("ticket_flights")), warehouse, sales)
+    return sales.read()
+
+
+def stream_oversale_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """Keep one alert per flight that has sold more tickets than it has seats, with the time."""
+    inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    drain_flights(inbox.in_bulk())
+    handle = partial(raise_alerts, warehouse, inbox.sources.aircrafts)
+    drain(inbox.stream("ticket_flights"), warehouse, OVERSALE_ALERTS.name, handle)
+    return OVERSALE_ALERTS.current(warehouse)

@@ -1,0 +1,134 @@
+"""Keeping the mart and its summaries in step with the wide tables.
+
+The mart, the rollup and the dashboard are optional. Attaching one fills it from what is stored;
+from then on every load carries its changes through to it.
+"""
+
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytally.functions.kpis import route_label
+from skytally.operators.joins import union_all
+from skytally.plans.keys import ROLLUP_KEY
+from skytally.plans.mart import (
+    capacity_share,
+    fold,
+    revenue_share,
+    roll_up,
+    traffic_share,
+    with_real_months,
+)
+from skytally.plans.routes import monthly_performance
+from skytally.sources.schemas import INSTANT
+from skytally.sources.tables import Load, TableSpec
+from skytally.warehouse import layout
+from skytally.warehouse.layout import Warehouse
+
+# A month with more loads than this is folded, which bounds the partial rows that a reader sums.
+MAX_LOADS_PER_MONTH = 32
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A small served table computed from the mart, with one row per `keys`.
+
+    `keyed` gives mart rows the key columns, and `summarise` turns such rows into the table's.
+    Changed keys are recomputed, not adjusted, so an update can be repeated and never drifts.
+    """
+
+    spec: TableSpec
+    keys: tuple[str, ...]
+    keyed: Callable[[DataFrame], DataFrame]
+    summarise: Callable[[DataFrame, Warehouse], DataFrame]
+
+    def is_attached(self, warehouse: Warehouse) -> bool:
+        return warehouse.table(self.spec).exists()
+
+    def attach(self, warehouse: Warehouse) -> None:
+        """Fill the table from the stored mart, unless it is there already."""
+        if not self.is_attached(warehouse):
+            self.rebuild(warehouse)
+
+    def rebuild(self, warehouse: Warehouse) -> None:
+        """Replace the table from the whole mart."""
+        rows = self.summarise(self.keyed(warehouse.mart.read()), warehouse)
+        warehouse.table(self.spec).replace(rows)
+
+    def update(self, warehouse: Warehouse, changes: DataFrame, months: Collection[int]) -> None:
+        """Upsert or delete the keys of some new mart rows, reading only those rows' months."""
+        table, keys = warehouse.table(self.spec), list(self.keys)
+        changed = self.keyed(changes).select(*keys).distinct()
+        affected = self.keyed(warehouse.mart.read(months)).join(changed, keys, "left_semi")
+        untouched = table.read().join(changed, keys, "left_anti")
+        table.replace(untouched.unionByName(self.summarise(affected, warehouse)))
+
+
+ROLLUP = Summary(
+    layout.ROLLUP,
+    ROLLUP_KEY,
+    keyed=lambda mart: mart,
+    summarise=lambda mart, warehouse: roll_up(fold(mart)),
+)
+DASHBOARD = Summary(
+    layout.DASHBOARD,
+    ("departure_month", "route"),
+    keyed=lambda mart: with_real_months(mart).withColumn("route", route_label()),
+    summarise=lambda mart, warehouse: monthly_performance(mart, warehouse.airports.read()),
+)
+
+
+def attach_mart(warehouse: Warehouse) -> None:
+    """Fill the mart from the stored flights and wide tables, unless it is there already."""
+    if not warehouse.mart.exists():
+        rebuild_mart(warehouse)
+
+
+def attach_dashboard(warehouse: Warehouse, airports: DataFrame) -> None:
+    """Attach the mart and the dashboard. `airports` names its cities if none are stored yet."""
+    if not warehouse.airports.exists():
+        warehouse.airports.replace(airports.withColumn("changed_at", F.lit(None).cast(INSTANT)))
+    attach_mart(warehouse)
+    DASHBOARD.attach(warehouse)
+
+
+def rebuild_mart(warehouse: Warehouse) -> None:
+    """Replace the mart from the stored flights and wide tables, taking over their loads."""
+    shares = {
+        warehouse.flights: capacity_share,
+        warehouse.tickets_wide: revenue_share,
+        warehouse.boardings_wide: traffic_share,
+    }
+    mart = fold(union_all(share(table.read()) for table, share in shares.items()))
+    replace_mart(warehouse, mart, loads=[load for table in shares for load in table.loads()])
+
+
+def replace_mart(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    months: Collection[int] | None = None,
+    loads: Iterable[Load] = (),
+) -> None:
+    """Replace the mart, or some of its months, and then its attached summaries."""
+    warehouse.mart.replace(rows, months, loads)
+    for summary in _attached_summaries(warehouse):
+        summary.rebuild(warehouse)
+
+
+def add_to_mart(warehouse: Warehouse, partial_rows: DataFrame, load: Load) -> None:
+    """Add one load's share to the mart, if there is one, and to its summaries; at most once."""
+    mart = warehouse.mart
+    if not mart.exists():
+        return
+    stored = mart.append(partial_rows, load)
+    for summary in _attached_summaries(warehouse):
+        summary.update(warehouse, stored, mart.months_of(stored))
+    crowded = [month for month, loads in mart.loads_per_month().items() if loads > MAX_LOADS_PER_MONTH]
+    if crowded:
+        mart.replace(fold(mart.read(crowded)), crowded)
+
+
+def _attached_summaries(warehouse: Warehouse) -> list[Summary]:
+    return [summary for summary in (ROLLUP, DASHBOARD) if summary.is_attached(warehouse)]
