@@ -5,6 +5,10 @@ class SkytallyError(Exception):
     """Base class of all errors that this library raises."""
 
 
+class InvalidArgumentError(SkytallyError, ValueError):
+    """A job was given a value that makes no sense."""
+
+
 class SchemaMismatchError(SkytallyError):
     """A table's columns or types differ from the declared ones."""
 

@@ -10,6 +10,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.errors import InvalidArgumentError
+
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -81,7 +83,7 @@ class DateWindow:
 
     def __post_init__(self) -> None:
         if self.end <= self.start:
-            raise ValueError(f"a date window must end after it starts: {self.start} to {self.end}")
+            raise InvalidArgumentError(f"the window from {self.start} to {self.end} holds no day")
 
     @classmethod
     def of_month(cls, month: int) -> DateWindow:

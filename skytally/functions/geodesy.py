@@ -1,41 +1,34 @@
 """Distance on the WGS-84 ellipsoid by Lambert's formula for long lines (W. D. Lambert, 1942)."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # The WGS-84 ellipsoid.
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
 
-Point = tuple[Column, Column]
+# The names of a longitude and a latitude column, in degrees.
+Point = tuple[str, str]
 
 
 def with_distance_km(rows: DataFrame, start: Point, end: Point) -> DataFrame:
-    """Add `distance_km` between two (longitude, latitude) points, given in degrees.
+    """Add `distance_km` between two points.
 
-    The formula uses its terms several times, so they are named in steps. Written as one
-    expression it would be a tree of several hundred nodes for Spark to optimise and compile.
+    The formula uses its terms several times, so they are named in steps: the reduced latitudes
+    b1 and b2, the haversine h and the central angle s. A correction whose divisor is 0, for equal
+    or antipodal points, is left out.
     """
-    lon1, lat1, lon2, lat2 = (F.radians(degrees.cast("double")) for degrees in (*start, *end))
-    beta1, beta2, h, sigma = (F.col(name) for name in ("_beta1", "_beta2", "_h", "_sigma"))
-    mean, half_gap = (beta1 + beta2) / 2, (beta2 - beta1) / 2
-
-    haversine = F.sin(half_gap) ** 2 + F.cos(beta1) * F.cos(beta2) * F.sin((lon2 - lon1) / 2) ** 2
-    x = _quotient((sigma - F.sin(sigma)) * F.sin(mean) ** 2 * F.cos(half_gap) ** 2, 1 - h)
-    y = _quotient((sigma + F.sin(sigma)) * F.cos(mean) ** 2 * F.sin(half_gap) ** 2, h)
+    lon1, lat1, lon2, lat2 = (f"radians(double({degrees}))" for degrees in (*start, *end))
+    f = f"{FLATTENING!r}D"
+    p, q = "((_b1 + _b2) / 2)", "((_b2 - _b1) / 2)"
+    haversine = f"pow(sin({q}), 2) + cos(_b1) * cos(_b2) * pow(sin(({lon2} - {lon1}) / 2), 2)"
+    x = f"if(_h = 1, 0, (_s - sin(_s)) * pow(sin({p}) * cos({q}), 2) / (1 - _h))"
+    y = f"if(_h = 0, 0, (_s + sin(_s)) * pow(cos({p}) * sin({q}), 2) / _h)"
+    distance = f"{EQUATORIAL_RADIUS_KM!r}D * (_s - {f} / 2 * ({x} + {y}))"
     return (
-        rows.withColumns({"_beta1": _reduced_latitude(lat1), "_beta2": _reduced_latitude(lat2)})
-        .withColumn("_h", F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0)))
-        .withColumn("_sigma", 2 * F.asin(F.sqrt(h)))
-        .withColumn("distance_km", EQUATORIAL_RADIUS_KM * (sigma - FLATTENING / 2 * (x + y)))
-        .drop("_beta1", "_beta2", "_h", "_sigma")
+        rows.selectExpr(
+            "*", f"atan((1 - {f}) * tan({lat1})) AS _b1", f"atan((1 - {f}) * tan({lat2})) AS _b2"
+        )
+        .selectExpr("*", f"least(greatest({haversine}, 0), 1) AS _h")
+        .selectExpr("*", "2 * asin(sqrt(_h)) AS _s")
+        .selectExpr("* EXCEPT (_b1, _b2, _h, _s)", f"{distance} AS distance_km")
     )
-
-
-def _reduced_latitude(latitude: Column) -> Column:
-    return F.atan((1 - FLATTENING) * F.tan(latitude))
-
-
-def _quotient(numerator: Column, divisor: Column) -> Column:
-    """A correction term; it vanishes for equal and for antipodal points."""
-    return F.when(divisor == 0, 0.0).otherwise(numerator / divisor)

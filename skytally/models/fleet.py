@@ -23,7 +23,7 @@ from skytally.operators.ordered import ordered_groups
 from skytally.plans.dictionaries import with_aircraft, with_airport
 from skytally.plans.flights import with_route_distance
 from skytally.plans.keys import FLIGHT, ROUTE
-from skytally.plans.legs import net_sales, with_boarded, with_sales
+from skytally.plans.legs import with_takings
 from skytally.plans.statuses import outcomes
 from skytally.sources.feeds import Dictionaries, Sources
 from skytally.sources.scratch import materialize, materialize_counting
@@ -149,6 +149,6 @@ def _with_route_effect(plan: DataFrame, targets: Targets) -> DataFrame:
 def fleet_reassignment(spark: SparkSession, source_dir: str, targets: Targets = Targets()) -> DataFrame:
     """Give too-empty routes smaller aircraft, within range and fleet limits, to lift their RASK."""
     sources = Sources(spark, source_dir)
-    sales = with_boarded(net_sales(sources.tickets), sources.passes)
-    flights = with_sales(outcomes(sources.flights, sources.statuses), sales)
+    flights = outcomes(sources.flights, sources.statuses)
+    flights = with_takings(flights, sources.tickets, sources.passes)
     return reassign_fleet(flights, sources.dictionaries, targets)

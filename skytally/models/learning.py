@@ -9,14 +9,14 @@ adds nothing to a prediction.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, scratch_folder
 
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 40
@@ -43,7 +43,11 @@ def with_probability(
     if not weight:
         return rows.withColumn("probability", F.lit(0.5))
     model = LogisticRegression(**_settings(penalty / weight)).fit(_hashed(cells, features))
-    scored = model.transform(_hashed(rows, features))
+    # A fresh model drags its training summary, and with it the session, into every scoring task,
+    # which fails once the session has observed a metric. A stored model is free of both.
+    path = (scratch_folder(rows.sparkSession) / "model").path
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(_hashed(rows, features))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 

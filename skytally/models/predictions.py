@@ -15,7 +15,7 @@ from skytally.functions.fares import fare_class
 from skytally.functions.kpis import ratio, route_label
 from skytally.functions.punctuality import is_late
 from skytally.models.learning import season, with_estimate, with_probability
-from skytally.operators.joins import key_filter, lookup
+from skytally.operators.joins import KeyFilter, lookup
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable, with_local_departure, with_route_distance
 from skytally.plans.keys import FLIGHT, LEG
@@ -43,7 +43,7 @@ def no_show_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_
     }
 
     def legs_on(flights: DataFrame) -> DataFrame:
-        narrow = key_filter(flights, "flight_id")
+        narrow = KeyFilter(flights, "flight_id")
         sales = with_boarded(first_sales(narrow(sources.tickets)), narrow(sources.passes))
         return on_flights(sales, flights).withColumns({**features, "no_show": ~F.col("boarded")})
 
@@ -86,7 +86,7 @@ def fare_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUT
     }
 
     def paid_legs_on(flights: DataFrame) -> DataFrame:
-        sales = first_sales(key_filter(flights, "flight_id")(sources.tickets))
+        sales = first_sales(KeyFilter(flights, "flight_id")(sources.tickets))
         return on_flights(sales.where(F.col("amount") > 0), flights).withColumns(features)
 
     flights = with_route_distance(timetable(sources.flights), sources.airports)

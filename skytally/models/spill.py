@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from skytally.functions import normal
 from skytally.functions.kpis import money, ratio
 from skytally.operators.joins import lookup
-from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.keys import ROUTE
-from skytally.plans.legs import with_sales
+from skytally.plans.legs import selling_flights
 from skytally.plans.statuses import outcomes
-from skytally.plans.wide import first_sales
 from skytally.sources.feeds import Sources
 from skytally.sources.scratch import materialize
 
@@ -31,7 +29,7 @@ MIN_VARIANCE = 1e-4
 
 
 def spill_by_route(flights: DataFrame, coverage: float = 0.95) -> DataFrame:
-    """Estimated demand per route, from flight outcomes with `capacity`, `sold` and `avg_fare`.
+    """Estimated demand per route, from `selling_flights`.
 
     `seats_needed` is the mean cabin size that would carry all demand on `coverage` of the flights.
     """
@@ -61,9 +59,8 @@ def spill_by_route(flights: DataFrame, coverage: float = 0.95) -> DataFrame:
 
 def _service_sums(flights: DataFrame) -> DataFrame:
     """Per route and model, the sums over ln(sold / capacity) that the fit needs, prior included."""
-    selling = flights.where("flown AND capacity > 0 AND sold > 0")
     histogram = materialize(
-        selling.groupBy(*ROUTE, "aircraft_code", "capacity", "sold").agg(
+        flights.groupBy(*ROUTE, "aircraft_code", "capacity", "sold").agg(
             F.count("*").alias("count"), F.sum(F.col("avg_fare") * F.col("sold")).alias("fares")
         )
     )
@@ -125,6 +122,6 @@ def _censored_fit() -> Column:
 def unconstrained_demand(spark: SparkSession, source_dir: str, coverage: float = 0.95) -> DataFrame:
     """How many passengers each route's sold-out flights turned away, largest loss first."""
     sources = Sources(spark, source_dir)
-    flights = with_sales(outcomes(sources.flights, sources.statuses), first_sales(sources.tickets))
-    routes = spill_by_route(with_aircraft(flights, sources.aircrafts, "capacity"), coverage)
+    flights = outcomes(sources.flights, sources.statuses)
+    routes = spill_by_route(selling_flights(flights, sources.tickets, sources.aircrafts), coverage)
     return routes.orderBy(F.desc("lost_revenue"), *ROUTE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.graph import pagerank
+from skytally.operators.pagerank import pagerank
 from skytally.plans.flights import dated_flights
 from skytally.plans.keys import ROUTE
 from skytally.plans.wide import place_passes

@@ -12,34 +12,6 @@ from pyspark.sql import functions as F
 from skytally.operators.joins import lookup
 from skytally.sources.scratch import materialize, materialize_counting
 
-_STEPS_PER_WRITE = 8
-
-
-def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-10) -> DataFrame:
-    """`node`, `score` and `weight_out` for unique edges (`source`, `target`, `weight`).
-
-    A node without outgoing edges spreads its score evenly, just as the random jump does. Both only
-    scale the solution, so the iteration leaves them out and the scores are normalised at the end.
-    """
-    edges = materialize(edges)
-    ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(0).cast("long")).alias("node", "weight")
-    nodes = materialize(edges.select(ends).groupBy("node").agg(F.sum("weight").alias("weight_out")))
-    moves = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner").select(
-        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    )
-    # A weightless loop on every node keeps those in the result that nothing flows into.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    links = materialize(moves.unionByName(loops))
-
-    scores, error = nodes.select("node", F.lit(1.0).alias("score")), 1.0
-    while error > tolerance:
-        for _ in range(_STEPS_PER_WRITE):
-            inflow = lookup(links, scores, ["node"], "inner").groupBy(F.col("target").alias("node"))
-            scores = inflow.agg((1 + F.sum(F.col("score") * F.col("share"))).alias("score"))
-        scores, error = materialize(scores), error * damping**_STEPS_PER_WRITE
-    total = scores.select(F.sum("score")).scalar()
-    return scores.withColumn("score", F.col("score") / total).join(nodes, "node")
-
 
 def cheapest_paths(direct: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The smallest `cost` from each `origin` to each other `destination` that it can reach.

@@ -1,6 +1,6 @@
 """Joins of many rows to one parent row, and pruning of a large table before a join."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,24 +25,37 @@ def lookup(
     return rows.join(reshuffled, list(keys), how)
 
 
-def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter, free of shuffles, that keeps at least the rows whose key occurs in `wanted`.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is as large as a feed.
+
+    Spark judges sizes by compressed bytes and would broadcast millions of rows of a narrow table.
+    A sort-merge join is faster there, and can spill.
+    """
+    return rows.hint("merge")
+
+
+class KeyFilter:
+    """Keeps, without a shuffle, at least those rows of a table whose key occurs in `wanted`.
 
     The keys' range reaches the Parquet scan and skips row groups. If a count shows that the keys
     are few, they are also broadcast to drop all other rows. A key keeps all its rows or none.
     """
-    keys = wanted.select(key).distinct()
-    low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        if count == 0:
+    def __init__(self, wanted: DataFrame, key: str) -> None:
+        self._key = key
+        self._counts = wanted.groupBy(key).count()
+        extent = self._counts.agg(F.min(key), F.max(key), F.count(key), F.sum("count")).first()
+        self._low, self._high, self._distinct_keys, rows = extent
+        self.wanted_rows = rows or 0
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        if not self._distinct_keys:
             return rows.limit(0)
-        in_range = rows.where(F.col(key).between(low, high))
-        if count > MAX_BROADCAST_KEYS:
+        in_range = rows.where(F.col(self._key).between(self._low, self._high))
+        if self._distinct_keys > MAX_BROADCAST_KEYS:
             return in_range
-        return in_range.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
-
-    return narrow
+        keys = self._counts.select(F.col(self._key).alias("_wanted"))
+        return in_range.join(F.broadcast(keys), F.col(self._key) == F.col("_wanted"), "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -26,13 +26,10 @@ def with_route_distance(
     routes: DataFrame, airports: DataFrame, as_of: str | None = None
 ) -> DataFrame:
     """Add `distance_km`. An unlisted airport lies at longitude 0, latitude 0."""
-    points, helpers = [], []
-    for code in ROUTE:
-        position = {f"_{code}_lon": "longitude", f"_{code}_lat": "latitude"}
-        routes = with_airport(routes, airports, code, position, as_of)
-        points.append(tuple(F.zeroifnull(name) for name in position))
-        helpers.extend(position)
-    return with_distance_km(routes, *points).drop(*helpers)
+    start, end = ("_lon1", "_lat1"), ("_lon2", "_lat2")
+    for code, (lon, lat) in zip(ROUTE, (start, end)):
+        routes = with_airport(routes, airports, code, {lon: "longitude", lat: "latitude"}, as_of)
+    return with_distance_km(routes.fillna(0, [*start, *end]), start, end).drop(*start, *end)
 
 
 def with_local_departure(flights: DataFrame, airports: DataFrame) -> DataFrame:

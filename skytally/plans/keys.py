@@ -1,7 +1,8 @@
 """The columns that identify rows across the layers."""
 
 FLIGHT = ("flight_id",)
-LEG = ("flight_id", "ticket_no")
+# The ticket comes first: it is nearly unique, so a sort rarely has to look at the second column.
+LEG = ("ticket_no", "flight_id")
 ROUTE = ("departure_airport", "arrival_airport")
 STATUS_KEY = ("flight_no", "departure_date")
 MART_KEY = ("departure_date", *ROUTE, "aircraft_code", "flight_no")

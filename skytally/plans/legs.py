@@ -5,16 +5,17 @@ The steps are separate, so that a job pays only for the shuffles whose columns i
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import micros, utc_day
-from skytally.functions.kpis import money, sum_money
-from skytally.operators.joins import lookup
+from skytally.functions.kpis import ratio, sum_money
+from skytally.operators.joins import lookup, never_broadcast
 from skytally.operators.ordered import OrderedGroups, ordered_groups
+from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable
 from skytally.plans.keys import FLIGHT, LEG, ROUTE
-from skytally.plans.wide import SALE_ORDER
+from skytally.plans.wide import SALE_ORDER, first_sales
 from skytally.sources import schemas
 
 LONGEST_TRANSFER = timedelta(hours=24)
@@ -38,7 +39,7 @@ def net_sales(tickets: DataFrame) -> DataFrame:
 def with_boarded(sales: DataFrame, passes: DataFrame) -> DataFrame:
     """Add `boarded` to rows that are unique per flight and ticket."""
     scanned = passes.select(*LEG).distinct().withColumn("boarded", F.lit(True))
-    return sales.join(scanned, list(LEG), "left").fillna(False, ["boarded"])
+    return sales.join(never_broadcast(scanned), list(LEG), "left").fillna(False, ["boarded"])
 
 
 def on_flights(sales: DataFrame, flights: DataFrame) -> DataFrame:
@@ -65,18 +66,23 @@ def itineraries(legs: DataFrame, tickets: DataFrame, *carried: str) -> OrderedGr
     return groups.with_column("connects", F.coalesce(connects, F.lit(False)))
 
 
-def with_sales(flights: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add `sold` and `avg_fare` to unique flights, from sales that are unique per leg.
+def with_takings(flights: DataFrame, tickets: DataFrame, passes: DataFrame) -> DataFrame:
+    """Add the legs' `sold`, `avg_fare`, `boarded` and net `revenue` to unique flights."""
+    legs = with_boarded(net_sales(tickets), passes).groupBy(*FLIGHT)
+    totals = legs.agg(
+        *_seats_sold(),
+        F.count_if("boarded").alias("boarded"),
+        sum_money("net_amount").alias("revenue"),
+    )
+    return flights.join(totals, "flight_id", "left").fillna(0, ["sold", "boarded", "revenue"])
 
-    Sales that have `net_amount` also give `revenue`, and those with `boarded` give its count.
-    """
-    figures = {"sold": F.count("*"), "avg_fare": F.sum("amount").cast("double") / F.count("*")}
-    without_sales = {"sold": F.zeroifnull("sold")}
-    if "net_amount" in sales.columns:
-        figures["revenue"] = F.sum("net_amount")
-        without_sales["revenue"] = money(F.zeroifnull("revenue"))
-    if "boarded" in sales.columns:
-        figures["boarded"] = F.count_if("boarded")
-        without_sales["boarded"] = F.zeroifnull("boarded")
-    totals = sales.groupBy(*FLIGHT).agg(*(value.alias(name) for name, value in figures.items()))
-    return flights.join(totals, "flight_id", "left").withColumns(without_sales)
+
+def selling_flights(flights: DataFrame, tickets: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """The flown outcomes that had seats and sold some, with `capacity`, `sold` and `avg_fare`."""
+    totals = first_sales(tickets).groupBy(*FLIGHT).agg(*_seats_sold())
+    seated = with_aircraft(flights.where("flown"), aircrafts, "capacity")
+    return seated.where(F.col("capacity") > 0).join(totals, "flight_id")
+
+
+def _seats_sold() -> list[Column]:
+    return [F.count("*").alias("sold"), ratio(F.sum("amount"), F.count("*")).alias("avg_fare")]

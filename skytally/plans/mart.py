@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY, DateWindow, month_key
 from skytally.functions.kpis import money
-from skytally.operators.joins import key_filter, union_all
+from skytally.operators.joins import KeyFilter, union_all
 from skytally.plans.flights import enrich_flights
 from skytally.plans.keys import MART_KEY, ROLLUP_KEY
 from skytally.plans.wide import with_flight, with_ticketed_flight
@@ -97,7 +97,7 @@ def build_mart(
     """
     if window and EPOCH_DAY not in window:
         departing = delivery.flights.where(window.holds_instant("scheduled_departure"))
-        narrow = key_filter(departing, "flight_id")
+        narrow = KeyFilter(departing, "flight_id")
         delivery = Delivery(*map(narrow, (delivery.flights, delivery.tickets, delivery.passes)))
 
     flights = enrich_flights(delivery.flights, dictionaries)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY, midnight
-from skytally.operators.joins import lookup
+from skytally.operators.joins import lookup, never_broadcast
 from skytally.operators.keyed import first_per_key, last_per_key
 from skytally.plans.flights import first_received
 from skytally.plans.keys import FLIGHT, LEG
@@ -66,7 +66,7 @@ def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> D
 
     The flight is reached through the ticket, so a pass without a ticket has no flight either.
     """
-    fares = first_sales(tickets).select(*LEG, "fare_conditions", "amount")
+    fares = never_broadcast(first_sales(tickets).select(*LEG, "fare_conditions", "amount"))
     ticketed = F.col("amount").isNotNull()
     wide = with_flight(lookup(passes, fares, LEG), flights, F.when(ticketed, F.col("flight_id")))
     return wide.withColumns(_fare_if(ticketed))
@@ -74,7 +74,7 @@ def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> D
 
 def with_ticketed_flight(passes: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add `ticketed_flight`: the pass's flight id if it has a ticket for it, otherwise null."""
-    sold = tickets.select(*LEG).distinct().withColumn("_sold", F.lit(True))
+    sold = never_broadcast(tickets.select(*LEG).distinct().withColumn("_sold", F.lit(True)))
     flight = F.when(F.col("_sold"), F.col("flight_id"))
     return lookup(passes, sold, LEG).withColumn("ticketed_flight", flight).drop("_sold")
 
@@ -94,7 +94,7 @@ def widen_passes_on_arrival(passes: DataFrame, tickets: DataFrame, flights: Data
     """`widen_passes` as a row-by-row load leaves it: without parents that came later."""
     sales = first_sales(tickets).drop("flight_no").withColumnRenamed("received_at", "_sold_at")
     ticketed = F.col("_sold_at") <= F.col("received_at")
-    wide = _with_flight_on_arrival(lookup(passes, sales, LEG), flights, ticketed)
+    wide = _with_flight_on_arrival(lookup(passes, never_broadcast(sales), LEG), flights, ticketed)
     return wide.withColumns(_fare_if(ticketed)).drop("_sold_at")
 
 

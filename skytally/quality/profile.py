@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from skytally.operators.joins import union_all
-from skytally.sources.feeds import Sources
+from skytally.sources.feeds import FEEDS, Sources
 from skytally.sources.schemas import TEXT
 
-FEEDS = ("flights_raw", "flight_statuses", "ticket_flights", "boarding_passes")
-
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row of exact statistics per column, from a single scan."""

@@ -9,7 +9,7 @@ from skytally.functions.kpis import ratio, sum_money
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable, with_route_distance
 from skytally.plans.keys import ROUTE
-from skytally.plans.legs import net_sales, on_flights, with_boarded, with_sales
+from skytally.plans.legs import net_sales, on_flights, with_boarded, with_takings
 from skytally.plans.statuses import outcomes
 from skytally.plans.wide import first_sales
 from skytally.sources.feeds import Dictionaries, Sources
@@ -18,10 +18,10 @@ from skytally.sources.feeds import Dictionaries, Sources
 CURVE_POINTS = (90, 60, 30, 14, 7, 3, 1, 0)
 
 
-def economics(flights: DataFrame, sales: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Each flight outcome with what it sold, carried and earned."""
+def economics(flights: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """What each flight sold, carried and earned per seat, from outcomes `with_takings`."""
     sized = with_aircraft(flights, dictionaries.aircrafts, "capacity").fillna(0, ["capacity"])
-    rows = with_sales(with_route_distance(sized, dictionaries.airports), sales)
+    rows = with_route_distance(sized, dictionaries.airports)
     capacity, sold = F.col("capacity"), F.col("sold")
     return rows.select(
         "flight_id",
@@ -78,8 +78,8 @@ def sales_curve(legs: DataFrame) -> DataFrame:
 def flight_economics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flight's seats sold, no-shows, overbooking, revenue, load factor and RASK."""
     sources = Sources(spark, source_dir)
-    sales = with_boarded(net_sales(sources.tickets), sources.passes)
-    return economics(outcomes(sources.flights, sources.statuses), sales, sources.dictionaries)
+    flights = outcomes(sources.flights, sources.statuses)
+    return economics(with_takings(flights, sources.tickets, sources.passes), sources.dictionaries)
 
 
 def fare_class_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.concurrency import run_together
 from skytally.functions.dates import midnight
 from skytally.sources.schemas import SOURCE_SCHEMAS, require_schema
 
+FEEDS = ("flights_raw", "flight_statuses", "ticket_flights", "boarding_passes")
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -41,65 +44,70 @@ def received_before(day: date) -> Column:
 
 
 class Sources:
-    """A folder that holds each table as `<name>.parquet`, either one file or a folder of files."""
+    """A folder that holds each table as `<name>.parquet`, either one file or a folder of files.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Read a table afresh with its declared schema.
+        """Read a table with its declared schema.
 
         The stored schema is compared first, as Spark would fill a missing column with nulls.
         """
-        declared = SOURCE_SCHEMAS[name]
-        require_schema(name, self.spark.read.parquet(self.path(name)).schema, declared)
-        return self.spark.read.schema(declared).parquet(self.path(name))
+        if name not in self._opened:
+            declared = SOURCE_SCHEMAS[name]
+            require_schema(name, self.spark.read.parquet(self.path(name)).schema, declared)
+            self._opened[name] = self.spark.read.schema(declared).parquet(self.path(name))
+        return self._opened[name]
 
-    def verify(self, *tables: str) -> None:
-        """Open the named attributes now, so that a mismatch stops a job before it writes."""
-        for table in tables:
-            getattr(self, table)
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Read several tables, listing and checking them side by side."""
+        return run_together(self.spark, *(partial(self.read, name) for name in names))
 
-    @cached_property
+    @property
     def flights(self) -> DataFrame:
         return self.read("flights_raw")
 
-    @cached_property
+    @property
     def statuses(self) -> DataFrame:
         return self.read("flight_statuses")
 
-    @cached_property
+    @property
     def tickets(self) -> DataFrame:
         return self.read("ticket_flights")
 
-    @cached_property
+    @property
     def passes(self) -> DataFrame:
         return self.read("boarding_passes")
 
-    @cached_property
+    @property
     def airports(self) -> DataFrame:
         return self.read("airports")
 
-    @cached_property
+    @property
     def aircrafts(self) -> DataFrame:
         return self.read("aircrafts")
 
     @property
     def dictionaries(self) -> Dictionaries:
         """The first version of each airport and aircraft."""
-        return Dictionaries(self.airports, self.aircrafts)
+        return Dictionaries(*self.read_all("airports", "aircrafts"))
 
     @property
     def dictionary_changes(self) -> Dictionaries:
         """The later versions, each in force from its `changed_at`."""
-        return Dictionaries(self.read("airport_changes"), self.read("aircraft_changes"))
+        return Dictionaries(*self.read_all("airport_changes", "aircraft_changes"))
 
     @property
     def delivery(self) -> Delivery:
         """All flights, tickets and passes."""
-        return Delivery(self.flights, self.tickets, self.passes)
+        return Delivery(*self.read_all("flights_raw", "ticket_flights", "boarding_passes"))

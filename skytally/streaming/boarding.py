@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import micros, time_slot
-from skytally.operators.joins import key_filter, lookup, union_all
+from skytally.operators.joins import KeyFilter, lookup, union_all
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.sources.schemas import INSTANT, LEG_EVENT, LONG, TEXT, schema
 from skytally.sources.tables import Load, TableSpec
@@ -76,7 +76,7 @@ def sessions(scans: DataFrame) -> DataFrame:
 def update_sessions(warehouse: Warehouse, passes: DataFrame, load: Load) -> None:
     """Record a batch's scans and rebuild its flights' sessions; a late scan may join two of them."""
     scans = warehouse.table(GATE_SCANS)
-    of_these_flights = key_filter(scans.append(passes, load), "flight_id")
+    of_these_flights = KeyFilter(scans.append(passes, load), "flight_id")
     BOARDING_SESSIONS.upsert(warehouse, sessions(of_these_flights(scans.read())), load)
 
 

@@ -18,6 +18,9 @@ DEFAULT_BATCHES = 3
 # However long the backlog, a batch takes no more files than this, so a failure repeats little work.
 MAX_FILES_PER_BATCH = 4_000
 
+# An extract is cut so that each batch has a file for every core, unless they would be this small.
+MIN_ROWS_PER_FILE = 30_000
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -41,7 +44,7 @@ class Inbox:
         if folder.is_file():
             folder = self._cut(rows.where(wanted), self.warehouse.location / "inbox" / feed)
         files = len(spark.read.schema(rows.schema).parquet(folder.path).inputFiles())
-        per_batch = min(max(files // self.batches, 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(round(files / self.batches), 1), MAX_FILES_PER_BATCH)
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
         return reader.parquet(folder.path).where(wanted)
 
@@ -52,7 +55,10 @@ class Inbox:
     def _cut(self, rows: DataFrame, target: Location) -> Location:
         if not target.exists():
             draft = Location(target.spark, f"{target.path}-{uuid.uuid4().hex}")
-            rows_per_file = math.ceil(rows.count() / self.batches)
+            rows_per_batch = math.ceil(rows.count() / self.batches)
+            cores = target.spark.sparkContext.defaultParallelism
+            files_per_batch = min(max(rows_per_batch // MIN_ROWS_PER_FILE, 1), cores)
+            rows_per_file = math.ceil(rows_per_batch / files_per_batch)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
             draft.rename_if_free(target)
         return target

@@ -130,7 +130,7 @@ def stream_aircraft_rollup(
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     drain_flights(inbox.in_bulk())
     opening, streamed = Load(f"before-{cutoff}/tickets"), None
-    if not warehouse.raw_tickets.exists() or warehouse.raw_tickets.has(opening):
+    if not warehouse.tickets_wide.exists() or warehouse.tickets_wide.has(opening):
         append_tickets(warehouse, inbox.sources.tickets.where(received_before(cutoff)), opening)
         streamed = ~received_before(cutoff)
     attach_mart(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import minutes_crossed
 from skytally.functions.kpis import ratio
 from skytally.functions.punctuality import is_cancelled, is_late, is_on_time
-from skytally.operators.joins import key_filter
+from skytally.operators.joins import KeyFilter
 from skytally.plans.flights import timetable
 from skytally.plans.keys import FLIGHT
 from skytally.plans.statuses import VERSION_ORDER, newest_per_flight
@@ -51,7 +51,7 @@ def count_new_flights(warehouse: Warehouse) -> None:
 
 def count_status_changes(warehouse: Warehouse, updates: DataFrame, load: Load) -> None:
     """For each flight with a newer status, take back what the old one counted and count the new."""
-    of_these_flights = key_filter(updates, "flight_id")
+    of_these_flights = KeyFilter(updates, "flight_id")
     version = F.struct(*VERSION_ORDER)
     known = STATUS_CHANGES.current(warehouse, of_these_flights).select(*FLIGHT, version.alias("old"))
     newer = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.kpis import money
-from skytally.operators.joins import key_filter, lookup
+from skytally.operators.joins import KeyFilter, lookup
 from skytally.operators.quantiles import GROUP_SIZE, values_at
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable
@@ -57,7 +57,7 @@ def first_sightings(tickets: DataFrame) -> DataFrame:
 def raise_alerts(warehouse: Warehouse, aircrafts: DataFrame, tickets: DataFrame, load: Load) -> None:
     """Record a batch's claims to seats, and upsert an alert for each of its oversold flights."""
     all_claims = warehouse.table(SEAT_CLAIMS)
-    of_these_flights = key_filter(all_claims.append(tickets, load), "flight_id")
+    of_these_flights = KeyFilter(all_claims.append(tickets, load), "flight_id")
     claims = of_these_flights(all_claims.read())
     flights = timetable(of_these_flights(warehouse.flights.read()))
     cabins = with_aircraft(flights, aircrafts, "capacity").where(F.col("capacity") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
-from skytally.operators.joins import lookup
+from skytally.operators.joins import lookup, never_broadcast
 from skytally.operators.skew import hot_keys
 from skytally.plans.keys import LEG
 from skytally.plans.wide import PASS_ORDER
@@ -50,7 +50,7 @@ class ColocatedTables:
 
     def match(self) -> DataFrame:
         """Every ticket row with the number of its passes and the seat on the last one."""
-        scans = _scans(self._table("passes")).hint("merge")
+        scans = never_broadcast(_scans(self._table("passes")))
         matched = self._table("tickets").join(scans, list(LEG), "left")
         hot_tickets = self._table("hot_tickets")
         if not hot_tickets.isEmpty():

@@ -1,28 +1,29 @@
-"""Appending new rows and carrying them from the raw layer through to the mart.
+"""Appending new rows and carrying them through the wide tables to the mart.
 
-Batch deliveries and streams share these steps. Each table takes a named load at most once, and
-each step reads what the step before stored. So running a load again finishes it if it was
-interrupted and otherwise changes nothing.
+Batch deliveries and streams share these steps. Each table takes a named load at most once, and the
+mart's share is computed from the wide rows as they were stored. So running a load again finishes
+it if it was interrupted, and otherwise changes nothing.
 
 A row is widened with the parents stored at that moment. If its parent comes later, it keeps the
 defaults until `skytally.warehouse.repair` or a full refresh corrects it.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.concurrency import run_together
 from skytally.defaults import DELIVERY_CUTOFF
-from skytally.operators.joins import key_filter
 from skytally.plans.flights import enrich_flights
 from skytally.plans.mart import capacity_share, revenue_share, traffic_share
 from skytally.plans.wide import widen_passes, widen_tickets
-from skytally.sources import schemas
 from skytally.sources.feeds import Delivery, Dictionaries, Sources, received_before
 from skytally.sources.schemas import require_schema
 from skytally.sources.tables import Load
 from skytally.warehouse.aggregates import add_to_mart, attach_mart
 from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.parents import StoredParents
 
 
 def append_flights(
@@ -32,32 +33,25 @@ def append_flights(
     dictionaries: Dictionaries,
     as_of: str | None = None,
 ) -> None:
-    """Store new flights raw and enriched, and add their capacity to the mart."""
-    raw = warehouse.raw_flights.append(flights, load)
-    enriched = enrich_flights(raw, dictionaries, as_of)
-    stored = warehouse.flights.append(enriched, load, expect_rows=raw.count())
+    """Store new flights enriched, and add their capacity to the mart."""
+    enriched = enrich_flights(flights, dictionaries, as_of)
+    stored = warehouse.flights.append(enriched, load, expect_rows=flights.count())
     add_to_mart(warehouse, capacity_share(stored), load)
 
 
 def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> None:
-    """Store new tickets raw and wide, and add their revenue to the mart."""
-    raw = warehouse.raw_tickets.append(tickets, load)
-    of_these_flights = key_filter(raw, "flight_id")
-    wide = widen_tickets(raw, of_these_flights(warehouse.flights.read()))
-    stored = warehouse.tickets_wide.append(wide, load, expect_rows=raw.count())
+    """Store new tickets wide, and add their revenue to the mart."""
+    parents = StoredParents(warehouse, tickets)
+    wide = widen_tickets(tickets, parents.flights())
+    stored = warehouse.tickets_wide.append(wide, load, expect_rows=parents.child_rows)
     add_to_mart(warehouse, revenue_share(stored), load)
 
 
 def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> None:
-    """Store new passes raw and wide, and add their traffic to the mart.
-
-    Only the tickets of these passes' flights are shuffled, not the whole ticket table.
-    """
-    raw = warehouse.raw_passes.append(passes, load)
-    of_these_flights = key_filter(raw, "flight_id")
-    tickets = of_these_flights(warehouse.raw_tickets.read())
-    wide = widen_passes(raw, tickets, of_these_flights(warehouse.flights.read()))
-    stored = warehouse.boardings_wide.append(wide, load, expect_rows=raw.count())
+    """Store new passes wide, and add their traffic to the mart."""
+    parents = StoredParents(warehouse, passes)
+    wide = widen_passes(passes, parents.tickets(), parents.flights())
+    stored = warehouse.boardings_wide.append(wide, load, expect_rows=parents.child_rows)
     add_to_mart(warehouse, traffic_share(stored), load)
 
 
@@ -65,13 +59,21 @@ def append_delivery(
     warehouse: Warehouse, name: str, delivery: Delivery, dictionaries: Dictionaries
 ) -> None:
     """Load a delivery's flights, then tickets, then passes. `name` identifies it for good."""
-    require_schema("flights", delivery.flights.schema, schemas.FLIGHTS)
-    require_schema("tickets", delivery.tickets.schema, schemas.TICKETS)
-    require_schema("passes", delivery.passes.schema, schemas.PASSES)
+    feeds = (
+        (warehouse.raw_flights, delivery.flights, partial(append_flights, dictionaries=dictionaries)),
+        (warehouse.raw_tickets, delivery.tickets, append_tickets),
+        (warehouse.raw_passes, delivery.passes, append_passes),
+    )
+    for raw, rows, _ in feeds:
+        require_schema(raw.spec.name, rows.schema, raw.spec.schema)
     attach_mart(warehouse)
-    append_flights(warehouse, delivery.flights, Load(f"{name}/flights"), dictionaries)
-    append_tickets(warehouse, delivery.tickets, Load(f"{name}/tickets"))
-    append_passes(warehouse, delivery.passes, Load(f"{name}/passes"))
+    for raw, rows, carry_through in feeds:
+        load = Load(f"{name}/{raw.spec.name}")
+        run_together(
+            warehouse.spark,
+            partial(raw.append, rows, load, expect_rows=rows.count()),
+            partial(carry_through, warehouse, rows, load),
+        )
 
 
 def load_delivery(spark: SparkSession, source_dir: str, warehouse_dir: str, name: str) -> DataFrame:

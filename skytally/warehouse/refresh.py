@@ -15,7 +15,7 @@ from skytally.plans.flights import enrich_flights
 from skytally.plans.mart import build_mart
 from skytally.plans.statuses import newest_per_service
 from skytally.plans.wide import widen_passes, widen_tickets
-from skytally.sources.feeds import Sources
+from skytally.sources.feeds import FEEDS, Sources
 from skytally.warehouse.aggregates import ROLLUP, rebuild_mart, replace_mart
 from skytally.warehouse.layout import Warehouse
 
@@ -92,7 +92,8 @@ def warehouse_full_refresh(
     source row stops the job before the next one starts.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    sources.verify("flights", "statuses", "tickets", "passes", "airports", "aircrafts")
+    # A source with another schema must stop the job before anything is written.
+    sources.read_all(*FEEDS, "airports", "aircrafts")
 
     def refresh_feeds() -> None:
         refresh_flights(warehouse, sources)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_MONTH
 from skytally.functions.kpis import money
-from skytally.operators.joins import key_filter
 from skytally.plans.flights import enrich_flights
 from skytally.plans.keys import MART_KEY
 from skytally.plans.mart import partial_rows
@@ -37,6 +36,7 @@ from skytally.sources.scratch import materialize_counting
 from skytally.sources.tables import Load, Table, TableSpec
 from skytally.warehouse.aggregates import add_to_mart, attach_mart
 from skytally.warehouse.layout import MART, Warehouse
+from skytally.warehouse.parents import StoredParents
 
 _JOURNAL_COLUMNS = schema(MART.schema, rows_change=LONG)
 
@@ -45,8 +45,7 @@ def repair_tickets(warehouse: Warehouse) -> DataFrame:
     """Give stored tickets the flights that have come since; return the mart's corrections."""
 
     def widen_again(tickets: DataFrame) -> DataFrame:
-        of_these_flights = key_filter(tickets, "flight_id")
-        return widen_tickets(tickets, of_these_flights(warehouse.flights.read()))
+        return widen_tickets(tickets, StoredParents(warehouse, tickets).flights())
 
     revenue = money(F.sum(F.col("sign") * F.col("amount")))
     journal = _repair(warehouse, warehouse.tickets_wide, widen_again, revenue=revenue)
@@ -57,12 +56,9 @@ def repair_passes(warehouse: Warehouse) -> DataFrame:
     """Give stored passes the tickets and flights that have come since; return the corrections."""
 
     def widen_again(passes: DataFrame) -> DataFrame:
-        of_these_flights = key_filter(passes, "flight_id")
-        return widen_passes(
-            passes.drop("fare_conditions", "amount"),
-            of_these_flights(warehouse.raw_tickets.read()),
-            of_these_flights(warehouse.flights.read()),
-        )
+        parents = StoredParents(warehouse, passes)
+        unfared = passes.drop("fare_conditions", "amount")
+        return widen_passes(unfared, parents.tickets(), parents.flights())
 
     traffic = {"boarded_count": F.sum("sign"), "rpk": F.sum(F.col("sign") * F.col("distance_km"))}
     journal = _repair(warehouse, warehouse.boardings_wide, widen_again, **traffic)
@@ -94,8 +90,9 @@ def late_ticket_repair(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.boardings_wide.exists():
         flights = warehouse.flights.replace(enrich_flights(sources.flights, sources.dictionaries))
-        tickets = warehouse.raw_tickets.replace(sources.tickets)
-        warehouse.boardings_wide.replace(widen_passes_on_arrival(sources.passes, tickets, flights))
+        warehouse.tickets_wide.replace(widen_tickets(sources.tickets, flights))
+        passes = widen_passes_on_arrival(sources.passes, sources.tickets, flights)
+        warehouse.boardings_wide.replace(passes)
     attach_mart(warehouse)
     return repair_passes(warehouse)
 
