@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="skytally", description="Airline route analytics on Spark.")
+    parser = argparse.ArgumentParser("skytally", description="Airline route analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
@@ -53,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
                 default=default,
                 help=None if default in (_REQUIRED, None) else f"default: {default}",
             )
-        command.add_argument("--output", help="a new folder for the result, which is otherwise shown")
+        command.add_argument("--output", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         command.add_argument("--show", type=int, default=20, help="rows to show, default: 20")
         command.add_argument("--master", help="Spark master, if spark-submit names none")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run the steps in the caller's job group; wait for all, then return or raise the first error."""
+    """Run the steps in the caller's job group. Once all have ended, return or raise as they did."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

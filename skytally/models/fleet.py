@@ -20,114 +20,130 @@ from skytally.functions.kpis import Targets, performance_class, ratio
 from skytally.operators.joins import lookup
 from skytally.operators.keyed import first_per_key
 from skytally.operators.ordered import ordered_groups
-from skytally.plans.dictionaries import with_aircraft, with_airport
+from skytally.plans.dictionaries import between_listed_airports, with_aircraft
 from skytally.plans.flights import with_route_distance
 from skytally.plans.keys import FLIGHT, ROUTE
 from skytally.plans.legs import with_takings
 from skytally.plans.statuses import outcomes
 from skytally.sources.feeds import Dictionaries, Sources
-from skytally.sources.scratch import materialize, materialize_counting
+from skytally.sources.scratch import materialize
 
 # An aircraft is taken for every slot that its flight or the turnaround after it touches.
 SLOT = timedelta(minutes=30)
 TURNAROUND = timedelta(minutes=30)
 
 _MODEL_SLOT = ("model", "slot")
+_BID = (*FLIGHT, "model", "capacity", "ask_change")
 
 
 def reassign_fleet(flights: DataFrame, dictionaries: Dictionaries, targets: Targets) -> DataFrame:
-    """One row per flight that is not cancelled, from outcomes with `sold`, `boarded` and `revenue`."""
-    plan = materialize(_starting_plan(flights, dictionaries, targets))
-    fleet = materialize(_usage(plan).groupBy("model").agg(F.max("in_use").alias("fleet")))
-    models = dictionaries.aircrafts.select(F.col("aircraft_code").alias("model"), "capacity", "range_km")
-    models = models.join(fleet, "model").where(F.col("capacity") > 0)
-    while True:
-        bids, any_left = materialize_counting(_bids(plan, models))
-        if not any_left:
-            return _with_route_effect(plan, targets)
-        moved = plan.join(_winners(bids), "flight_id", "left").withColumns(
-            {"model": F.coalesce("new_model", "model"), "seats": F.coalesce("new_seats", "seats")}
-        )
-        plan = materialize(moved.drop("new_model", "new_seats"))
-
-
-def _starting_plan(flights: DataFrame, dictionaries: Dictionaries, targets: Targets) -> DataFrame:
-    """The timetable with each flight's planned `model` and `seats`, and whether it is `movable`."""
-    rows = with_route_distance(flights.where(~F.col("cancelled")), dictionaries.airports)
-    rows = with_aircraft(rows, dictionaries.aircrafts, "capacity").fillna(0, ["capacity"])
-    rows = materialize(rows)
+    """One row per flight that is not cancelled, from outcomes `with_takings`."""
+    operating = with_route_distance(flights.where(~F.col("cancelled")), dictionaries.airports)
+    sized = with_aircraft(operating, dictionaries.aircrafts, "capacity").fillna(0, ["capacity"])
+    timetable = materialize(_with_demand_issue(materialize(sized), dictionaries.airports, targets))
+
+    movable = F.col("demand_issue") & (F.col("scheduled_arrival") > F.col("scheduled_departure"))
+    fixed_usage = materialize(_usage(_assignments(timetable.where(~movable))))
+    plan = _assignments(timetable.where(movable))
+    models = materialize(_fleet(_usage(plan, fixed_usage), dictionaries.aircrafts))
+    while not (bids := materialize(_bids(plan, _usage(plan, fixed_usage), models))).isEmpty():
+        moves = {name: F.coalesce(f"won.{name}", name) for name in ("model", "seats")}
+        moved = plan.join(_winners(bids), "flight_id", "left").withColumns(moves)
+        plan = materialize(moved.drop("won"))
+    return _describe(timetable, plan, targets)
+
+
+def _with_demand_issue(flights: DataFrame, airports: DataFrame, targets: Targets) -> DataFrame:
+    """Mark the routes whose flown flights have that class and whose length is known."""
     km = F.col("distance_km")
-    routes = rows.where("flown").groupBy(*ROUTE).agg(
+    routes = between_listed_airports(flights.where("flown"), airports).groupBy(*ROUTE)
+    sums = routes.agg(
         F.sum("revenue").alias("revenue"),
         F.sum(F.col("capacity") * km).alias("ask"),
         F.sum(F.col("boarded") * km).alias("rpk"),
     )
-    # Without both airports' positions there is no telling which aircraft has the range.
-    for end in ROUTE:
-        routes = with_airport(routes, dictionaries.airports, end, {"listed": "airport_code"})
-        routes = routes.dropna(subset="listed").drop("listed")
-    too_empty = routes.where(performance_class(targets) == "Demand Issue")
-    marked = lookup(rows, too_empty.select(*ROUTE, F.lit(True).alias("demand_issue")), ROUTE)
-    takes_time = F.col("scheduled_arrival") > F.col("scheduled_departure")
-    return marked.fillna(False, ["demand_issue"]).withColumns(
-        {
-            "model": F.col("aircraft_code"),
-            "seats": F.col("capacity"),
-            "movable": F.col("demand_issue") & takes_time,
-            "first_slot": time_slot("scheduled_departure", SLOT),
-            "last_slot": time_slot(F.greatest("scheduled_departure", "scheduled_arrival") + TURNAROUND, SLOT),
-        }
+    too_empty = (performance_class(targets) == "Demand Issue").alias("demand_issue")
+    return lookup(flights, sums.select(*ROUTE, too_empty), ROUTE).fillna(False, ["demand_issue"])
+
+
+def _assignments(flights: DataFrame) -> DataFrame:
+    free_again = F.greatest("scheduled_departure", "scheduled_arrival") + TURNAROUND
+    return flights.select(
+        *FLIGHT,
+        "sold",
+        "distance_km",
+        F.col("aircraft_code").alias("model"),
+        F.col("capacity").alias("seats"),
+        time_slot("scheduled_departure", SLOT).alias("first_slot"),
+        time_slot(free_again, SLOT).alias("last_slot"),
     )
 
 
-def _in_slots(flights: DataFrame) -> DataFrame:
-    return flights.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
+def _in_slots(assignments: DataFrame) -> DataFrame:
+    return assignments.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
 
 
-def _usage(plan: DataFrame) -> DataFrame:
-    return _in_slots(plan).groupBy(*_MODEL_SLOT).agg(F.count("*").alias("in_use"))
+def _usage(assignments: DataFrame, on_top_of: DataFrame | None = None) -> DataFrame:
+    """The aircraft `in_use` per model and slot."""
+    taken = _in_slots(assignments).select(*_MODEL_SLOT, F.lit(1).alias("in_use"))
+    if on_top_of is not None:
+        taken = taken.unionByName(on_top_of)
+    return taken.groupBy(*_MODEL_SLOT).agg(F.sum("in_use").alias("in_use"))
 
 
-def _bids(plan: DataFrame, models: DataFrame) -> DataFrame:
-    """For each flight that can move: the smallest free model, as one row per slot with its `spare`."""
-    catalogue = models.select(F.collect_list(F.struct("capacity", "model", "range_km", "fleet")))
-    suitable = F.filter(
-        "catalogue",
-        lambda model: model["capacity"].between(F.col("sold"), F.col("seats") - 1)
-        & (model["range_km"] >= F.col("distance_km")),
-    )
+def _fleet(usage: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """The passenger models that the timetable uses, each with the number of aircraft `owned`."""
+    peaks = usage.groupBy("model").agg(F.max("in_use").alias("owned"))
+    listed = aircrafts.selectExpr("aircraft_code AS model", "capacity", "range_km")
+    return listed.where(F.col("capacity") > 0).join(peaks, "model")
+
+
+def _bids(plan: DataFrame, usage: DataFrame, models: DataFrame) -> DataFrame:
+    """Each flight's smallest free model, as one row per slot with the aircraft `spare` in it."""
+
+    def suits(model: Column) -> Column:
+        smaller_but_enough = model["capacity"].between(F.col("sold"), F.col("seats") - 1)
+        return smaller_but_enough & (model["range_km"] >= F.col("distance_km"))
+
+    # One entry per row of the aircraft dictionary at most.
+    catalogue = models.select(F.collect_list(F.struct("*"))).scalar()
     options = (
-        plan.where("movable")
-        .withColumn("catalogue", catalogue.scalar())
-        .select(*FLIGHT, "seats", "distance_km", "first_slot", "last_slot", F.inline(suitable))
+        plan.withColumn("catalogue", catalogue)
+        .drop("model")
+        .select("*", F.inline(F.filter("catalogue", suits)))
         .withColumn("ask_change", (F.col("capacity") - F.col("seats")) * F.col("distance_km"))
     )
-    spare = (F.col("fleet") - F.zeroifnull("in_use")).alias("spare")
+    spare = (F.col("owned") - F.zeroifnull("in_use")).alias("spare")
     free = (
-        lookup(_in_slots(options), _usage(plan), _MODEL_SLOT)
-        .groupBy(*FLIGHT, "capacity", "model", "ask_change")
+        lookup(_in_slots(options), usage, _MODEL_SLOT)
+        .groupBy(*_BID)
         .agg(F.collect_list(F.struct("slot", spare)).alias("slots"))
         .where(F.array_min("slots.spare") > 0)
     )
-    smallest = first_per_key(free, FLIGHT, ["capacity", "model"])
-    return smallest.select(*FLIGHT, "capacity", "model", "ask_change", F.inline("slots"))
+    return first_per_key(free, FLIGHT, ["capacity", "model"]).select(*_BID, F.inline("slots"))
 
 
 def _winners(bids: DataFrame) -> DataFrame:
     """The bids that rank within the spare aircraft in all their slots. The best bid always does."""
     ranked = ordered_groups(bids, _MODEL_SLOT, ["ask_change", "flight_id"]).position("place").rows
-    flights = ranked.groupBy(*FLIGHT, F.col("model").alias("new_model"), F.col("capacity").alias("new_seats"))
-    return flights.agg(F.every(F.col("place") <= F.col("spare")).alias("won")).where("won").drop("won")
+    judged = ranked.groupBy(*_BID).agg(F.every(F.col("place") <= F.col("spare")).alias("fits"))
+    won = F.struct("model", F.col("capacity").alias("seats"))
+    return judged.where("fits").select(*FLIGHT, won.alias("won"))
+
 
+def _describe(timetable: DataFrame, plan: DataFrame, targets: Targets) -> DataFrame:
+    """The timetable with each flight's new model and the effect on its route's flown flights."""
+    flights = timetable.join(plan.select(*FLIGHT, "model", "seats"), "flight_id", "left")
+    flights = flights.withColumn("new_capacity", F.coalesce("seats", "capacity"))
 
-def _with_route_effect(plan: DataFrame, targets: Targets) -> DataFrame:
     def rask(seats: str) -> Column:
         return ratio(F.sum("revenue"), F.sum(F.col(seats) * F.col("distance_km")))
 
-    routes = plan.where("flown").groupBy(*ROUTE).agg(
-        rask("capacity").alias("route_rask_before"), rask("seats").alias("route_rask_after")
+    routes = flights.where("flown").groupBy(*ROUTE)
+    effects = routes.agg(
+        rask("capacity").alias("route_rask_before"), rask("new_capacity").alias("route_rask_after")
     )
-    return lookup(plan, routes, ROUTE).select(
+    return lookup(flights, effects, ROUTE).select(
         "flight_id",
         "scheduled_departure",
         "scheduled_arrival",
@@ -137,16 +153,18 @@ def _with_route_effect(plan: DataFrame, targets: Targets) -> DataFrame:
         "demand_issue",
         "aircraft_code",
         "capacity",
-        F.col("model").alias("new_aircraft_code"),
-        F.col("seats").alias("new_capacity"),
-        ((F.col("capacity") - F.col("seats")) * F.col("distance_km")).alias("ask_saved"),
+        F.coalesce("model", "aircraft_code").alias("new_aircraft_code"),
+        "new_capacity",
+        ((F.col("capacity") - F.col("new_capacity")) * F.col("distance_km")).alias("ask_saved"),
         "route_rask_before",
         "route_rask_after",
         (F.col("route_rask_after") >= targets.target_rask).alias("route_meets_target"),
     )
 
 
-def fleet_reassignment(spark: SparkSession, source_dir: str, targets: Targets = Targets()) -> DataFrame:
+def fleet_reassignment(
+    spark: SparkSession, source_dir: str, targets: Targets = Targets()
+) -> DataFrame:
     """Give too-empty routes smaller aircraft, within range and fleet limits, to lift their RASK."""
     sources = Sources(spark, source_dir)
     flights = outcomes(sources.flights, sources.statuses)

@@ -24,7 +24,7 @@ TOLERANCE = 1e-5
 
 
 def season(day: str) -> dict[str, Column]:
-    """The time of year as a point on a circle, so that a month never seen lies between its neighbours."""
+    """The month as a point on a circle, so that one never seen lies between its neighbours."""
     angle = F.month(day) * (2 * math.pi / 12)
     return {"season_sin": F.sin(angle), "season_cos": F.cos(angle)}
 
@@ -77,8 +77,8 @@ def with_estimate(
 
 
 def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(rows)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features")
+    return hasher.setNumFeatures(HASHED_FEATURES).transform(rows)
 
 
 def _settings(regularisation: float) -> dict[str, object]:

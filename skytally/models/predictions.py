@@ -32,7 +32,9 @@ LONGEST_LEAD_DAYS = 120
 PICKUP_BASE = 2.0
 
 
-def no_show_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def no_show_model(
+    spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The chance that a ticket holder will not board, from what is known at the sale."""
     sources = Sources(spark, source_dir)
     features = {
@@ -49,7 +51,7 @@ def no_show_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_
 
     past, future = _split(_flown(sources), cutoff, legs_on)
     scored = with_probability(future, past, "no_show", list(features), penalty=4.0)
-    return scored.select("ticket_no", "flight_id", "no_show", "probability")
+    return scored.select(*LEG, "no_show", "probability")
 
 
 def late_departure_model(
@@ -92,7 +94,7 @@ def fare_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUT
     flights = with_route_distance(timetable(sources.flights), sources.airports)
     past, future = _split(flights, cutoff, paid_legs_on)
     scored = with_estimate(future, past, F.log("amount"), list(features), penalty=20.0)
-    return scored.select("ticket_no", "flight_id", "amount", F.exp("estimate").alias("expected_amount"))
+    return scored.select(*LEG, "amount", F.exp("estimate").alias("expected_amount"))
 
 
 def flight_demand_forecast(

@@ -44,7 +44,8 @@ def spill_by_route(flights: DataFrame, coverage: float = 0.95) -> DataFrame:
     def per_flight(seats: Column) -> Column:
         return F.sum(seats * F.col("flights")) / F.sum("flights")
 
-    routes = fitted.withColumn("turned_away", turned_away).groupBy(*ROUTE).agg(
+    services = fitted.withColumn("turned_away", turned_away)
+    routes = services.groupBy(*ROUTE).agg(
         F.sum("flights").alias("flights"),
         F.sum("full").alias("sold_out_flights"),
         F.sum("sold").alias("sold"),
@@ -87,7 +88,7 @@ def _service_sums(flights: DataFrame) -> DataFrame:
 
 
 def _booking_limits(histogram: DataFrame) -> DataFrame:
-    """Airlines overbook, so a model's limit is the sales count, seats or more, at which flights pile up."""
+    """Airlines overbook, so a model's limit is where sales pile up, at or above its seats."""
     crowded = histogram.where(F.col("sold") >= F.col("capacity"))
     counts = crowded.groupBy("aircraft_code", "sold").agg(F.sum("count").alias("count"))
     commonest = F.max(F.struct("count", "sold"))["sold"]
@@ -95,14 +96,15 @@ def _booking_limits(histogram: DataFrame) -> DataFrame:
 
 
 def _censored_fit() -> Column:
-    """The `mean` and `variance` of log load. Each step fills in what the full flights would show."""
+    """The `mean` and `variance` of log load. Each step fills in what full flights would show."""
 
     def from_sums(count: Column, total: Column, squares: Column) -> Column:
         variance = F.greatest(squares / count - (total / count) ** 2, F.lit(MIN_VARIANCE))
         return F.struct((total / count).alias("mean"), variance.alias("variance"))
 
     def step(fit: Column, _: Column) -> Column:
-        mean, variance, limit, full = fit["mean"], fit["variance"], F.col("log_limit"), F.col("full")
+        mean, variance = fit["mean"], fit["variance"]
+        limit, full = F.col("log_limit"), F.col("full")
         excess = F.sqrt(variance) * normal.mean_above((limit - mean) / F.sqrt(variance))
 
         def refit(excess: Column) -> Column:

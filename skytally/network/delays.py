@@ -12,7 +12,7 @@ from skytally.operators.intervals import latest_covering
 from skytally.operators.joins import lookup
 from skytally.plans.statuses import outcomes
 from skytally.sources.feeds import Sources
-from skytally.sources.scratch import materialize, materialize_counting
+from skytally.sources.scratch import materialize
 
 _STAND = ("aircraft_code", "airport")
 _SECOND = micros(timedelta(seconds=1))
@@ -25,11 +25,10 @@ def with_causes(flights: DataFrame, max_turnaround: timedelta) -> DataFrame:
     `max_turnaround` before this flight was due out, and landed before this flight left. Of several,
     the last to land is taken, then the smallest id.
     """
-    late = flights.where(F.col("flown") & is_late())
-    fractional = F.unix_micros("scheduled_departure") % _SECOND != 0
-    late, finer = materialize_counting(late.withColumn("fractional", fractional), "fractional")
+    late = materialize(flights.where(F.col("flown") & is_late()))
     # The lookup's work grows with the digits of a turnaround, so it counts seconds where it can.
-    tick = 1 if finer else _SECOND
+    in_whole_seconds = late.where(F.unix_micros("scheduled_departure") % _SECOND != 0).isEmpty()
+    tick = _SECOND if in_whole_seconds else 1
 
     def ticks(instant: str, shift: int = 0) -> Column:
         shifted = f"(unix_micros({instant}) + {shift})"

@@ -46,7 +46,7 @@ def onward_options(flights: DataFrame, shortest: timedelta, longest: timedelta)
         F.unix_micros("scheduled_arrival").alias("at"),
     )
     probes = landings.select(*_EVENT, F.lit(0).alias("change"), F.lit(True).alias("lands"))
-    events = union_all([_openings_and_closings(operating, shortest, longest), probes])
+    events = union_all([_departure_events(operating, shortest, longest), probes])
     timeline = events.groupBy(*_EVENT).agg(
         F.sum("change").alias("change"),
         F.min("closing_id").alias("closing_id"),
@@ -58,8 +58,8 @@ def onward_options(flights: DataFrame, shortest: timedelta, longest: timedelta)
     )
 
 
-def _openings_and_closings(flights: DataFrame, shortest: timedelta, longest: timedelta) -> DataFrame:
-    """Both events of each departure, on every day on which it is open for some time."""
+def _departure_events(flights: DataFrame, shortest: timedelta, longest: timedelta) -> DataFrame:
+    """The opening and the closing of each departure, on every day on which it is open."""
     first = F.unix_micros("scheduled_departure") - micros(longest)
     last = F.unix_micros("scheduled_departure") - micros(shortest)
     days = F.sequence(*(time_slot(F.timestamp_micros(end), DAY) for end in (first, last)))

@@ -9,6 +9,7 @@ from skytally.defaults import MIN_CONNECTION_MINUTES, REPORT_WINDOW
 from skytally.functions.dates import DAY, micros, midnight, time_slot
 from skytally.operators.graph import cheapest_paths
 from skytally.operators.ordered import ordered_groups
+from skytally.plans.dictionaries import between_listed_airports
 from skytally.plans.flights import with_route_distance
 from skytally.plans.keys import ROUTE
 from skytally.plans.statuses import outcomes
@@ -18,9 +19,7 @@ from skytally.sources.scratch import materialize
 
 def shortest_paths(flights_raw: DataFrame, airports: DataFrame) -> DataFrame:
     """The fewest legs and the shortest distance over the routes between listed airports."""
-    routes = flights_raw.select(*ROUTE).distinct()
-    for end in ROUTE:
-        routes = routes.join(airports, F.col(end) == F.col("airport_code"), "left_semi")
+    routes = between_listed_airports(flights_raw.select(*ROUTE).distinct(), airports)
     edges = materialize(with_route_distance(routes, airports))
 
     def extend(paths: DataFrame) -> DataFrame:
@@ -50,8 +49,9 @@ def fastest_trips(flights: DataFrame, start: date, min_connection: timedelta) ->
             & (F.col("ready_after") < ready)
             & (ready <= F.col("scheduled_departure"))
         )
-        onward = trips.join(choices, catches)
-        return onward.withColumns({"destination": F.col("arrival_airport"), "cost": F.col("arrival")})
+        return trips.join(choices, catches).withColumns(
+            {"destination": F.col("arrival_airport"), "cost": F.col("arrival")}
+        )
 
     direct = choices.select(*ROUTE, "arrival").toDF("origin", "destination", "cost")
     best = cheapest_paths(direct, extend)

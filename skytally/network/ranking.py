@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.pagerank import pagerank
-from skytally.plans.flights import dated_flights
+from skytally.plans.boardings import passes_per_flight
 from skytally.plans.keys import ROUTE
-from skytally.plans.wide import place_passes
+from skytally.plans.wide import with_flight
 from skytally.sources.feeds import Sources
 
 
 def rank_airports(boardings: DataFrame, damping: float) -> DataFrame:
-    """PageRank over the routes between two different airports, weighted by their passengers."""
+    """PageRank over the routes between two different airports, weighted by their `passes`."""
     start, end = map(F.col, ROUTE)
     trips = boardings.where((start != "") & (end != "") & (start != end))
-    ranks = pagerank(trips.groupBy(*ROUTE).count().toDF("source", "target", "weight"), damping)
-    return ranks.select(
+    edges = trips.groupBy(*ROUTE).sum("passes").toDF("source", "target", "weight")
+    return pagerank(edges, damping).select(
         F.col("node").alias("airport_code"), "score", F.col("weight_out").alias("passengers_out")
     )
 
@@ -23,5 +23,5 @@ def rank_airports(boardings: DataFrame, damping: float) -> DataFrame:
 def airport_pagerank(spark: SparkSession, source_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank airports by their importance in the network of passenger flows; scores sum to 1."""
     sources = Sources(spark, source_dir)
-    boardings = place_passes(sources.passes, sources.tickets, dated_flights(sources.flights))
-    return rank_airports(boardings, damping)
+    passes = passes_per_flight(sources.passes, sources.tickets)
+    return rank_airports(with_flight(passes, sources.flights), damping)

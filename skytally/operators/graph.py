@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import lookup
-from skytally.sources.scratch import materialize, materialize_counting
+from skytally.sources.scratch import materialize
 
 
 def cheapest_paths(direct: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -21,12 +21,12 @@ def cheapest_paths(direct: DataFrame, extend: Callable[[DataFrame], DataFrame])
     at that cost, and `fewest_legs`, the fewest at any cost.
     """
     one_leg = {"legs": F.lit(1), "fewest_legs": F.lit(1), "improved": F.lit(True)}
-    best, improved = materialize_counting(_keep_cheapest(direct.withColumns(one_leg)), "improved")
-    while improved:
-        one_more = {"legs": F.col("legs") + 1, "fewest_legs": F.col("fewest_legs") + 1}
-        longer = extend(best.where("improved")).withColumns(one_more).select(*best.columns)
+    one_more = {"legs": F.col("legs") + 1, "fewest_legs": F.col("fewest_legs") + 1}
+    best = materialize(_keep_cheapest(direct.withColumns(one_leg)))
+    while not (improved := best.where("improved")).isEmpty():
+        longer = extend(improved).withColumns(one_more).select(*best.columns)
         paths = best.withColumn("improved", F.lit(False)).unionByName(longer)
-        best, improved = materialize_counting(_keep_cheapest(paths), "improved")
+        best = materialize(_keep_cheapest(paths))
     return best.drop("improved")
 
 
@@ -38,14 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chain takes few iterations. A component is named after any one of its nodes.
     """
     merges: list[DataFrame] = []
-    edges, remaining = materialize_counting(_simple_graph(edges))
-    while remaining:
+    edges = materialize(_simple_graph(edges))
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("source", "target"):
             edges = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
             edges = edges.drop(end).withColumnRenamed("component", end)
-        edges, remaining = materialize_counting(_simple_graph(edges))
+        edges = materialize(_simple_graph(edges))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
@@ -66,17 +66,17 @@ def roots(forest: DataFrame) -> DataFrame:
         has_parent.cast("int").alias("depth"),
         has_parent.alias("climbing"),
     )
-    state, climbing = materialize_counting(start, "climbing")
-    while climbing:
+    state = materialize(start)
+    while not (climbing := state.where("climbing")).isEmpty():
         ancestors = state.select(F.col("node").alias("root"), F.struct("*").alias("above"))
-        jumped = lookup(state.where("climbing"), ancestors, ["root"], "inner").select(
+        jumped = lookup(climbing, ancestors, ["root"], "inner").select(
             "node",
             "above.root",
             (F.col("depth") + F.col("above.depth")).alias("depth"),
             "above.climbing",
         )
         arrived = state.where(~F.col("climbing"))
-        state, climbing = materialize_counting(arrived.unionByName(jumped), "climbing")
+        state = materialize(arrived.unionByName(jumped))
     return state.drop("climbing")
 
 

@@ -1,6 +1,6 @@
-"""Joins of many rows to one parent row, and pruning of a large table before a join."""
+"""Joins of many rows to one parent row, pruning of a large table before a join, and unions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,13 +16,16 @@ def lookup(
     """Join rows to `parents`, which has one row per key, so that a hot key can be split.
 
     There is no broadcast hint: Spark broadcasts parents that are below its size threshold and
-    shuffles larger ones. Adaptive execution then spreads a hot key over many tasks, but only if
-    both sides come straight from a shuffle. Parents that were just grouped by the key would keep
-    that partitioning and prevent it, so their key is passed through `greatest(key, key)`, which
-    has the same value and no known partitioning.
+    shuffles larger ones. Adaptive execution then spreads a hot key over many tasks, but not if the
+    step before or after the join shares its partitioning, as a grouping by the same key would. So
+    the join is cut off from both.
     """
-    reshuffled = parents.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(reshuffled, list(keys), how)
+    return _unpartitioned(rows.join(_unpartitioned(parents, keys), list(keys), how), keys)
+
+
+def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but the planner no longer knows that they are partitioned by the keys."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -37,8 +40,9 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 class KeyFilter:
     """Keeps, without a shuffle, at least those rows of a table whose key occurs in `wanted`.
 
-    The keys' range reaches the Parquet scan and skips row groups. If a count shows that the keys
-    are few, they are also broadcast to drop all other rows. A key keeps all its rows or none.
+    The range of the integer keys reaches the Parquet scan and skips row groups. If the keys fill
+    less than half of it, and a count shows that they are few, they are also broadcast to drop all
+    other rows. A key keeps all its rows or none.
     """
 
     def __init__(self, wanted: DataFrame, key: str) -> None:
@@ -52,7 +56,8 @@ class KeyFilter:
         if not self._distinct_keys:
             return rows.limit(0)
         in_range = rows.where(F.col(self._key).between(self._low, self._high))
-        if self._distinct_keys > MAX_BROADCAST_KEYS:
+        dense = 2 * self._distinct_keys > self._high - self._low
+        if dense or self._distinct_keys > MAX_BROADCAST_KEYS:
             return in_range
         keys = self._counts.select(F.col(self._key).alias("_wanted"))
         return in_range.join(F.broadcast(keys), F.col(self._key) == F.col("_wanted"), "left_semi")
@@ -61,3 +66,8 @@ class KeyFilter:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """`union_all`, with each frame's label in a new first column."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())

@@ -80,6 +80,12 @@ class OrderedGroups:
         local = F.lag(row).over(self._window())
         return self._scan(name, row, F.max, local, F.coalesce(local, _CARRIED))
 
+    def total(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of a non-null `value` over the whole group."""
+        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        local = F.sum(value).over(self._window().rowsBetween(*everything))
+        return self._scan(name, value, F.sum, local, F.col(_CARRIED), everything)
+
     def _parts(self) -> list[str]:
         return [*self.keys, _SLICE] if _SLICE in self._rows.columns else list(self.keys)
 
@@ -96,16 +102,16 @@ class OrderedGroups:
         aggregate: Callable[[Column | str], Column],
         local: Column,
         combined: Column,
+        carried_from: tuple[int, int] = (Window.unboundedPreceding, -1),
     ) -> OrderedGroups:
-        """Add `local`, or on sliced rows `combined`, which also sees the earlier slices."""
+        """Add `local`, or on sliced rows `combined`, which also sees what other slices carry."""
         if _SLICE not in self._rows.columns:
             return self.with_column(name, local)
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        earlier = aggregate("_summary").over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*carried_from)
         handover = (
             self._rows.groupBy(*self._parts())
             .agg(aggregate(value).alias("_summary"))
-            .select(*self._parts(), earlier.alias(_CARRIED))
+            .select(*self._parts(), aggregate("_summary").over(slices).alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())
         )
         informed = self._rows.join(handover, self._parts(), "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import lookup
-from skytally.sources.scratch import materialize, materialize_counting
+from skytally.sources.scratch import materialize
 
 _STEPS_PER_CYCLE = 10
 
@@ -25,8 +25,8 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataF
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
-    nodes, size = materialize_counting(ends.groupBy("node").agg(F.sum("weight").alias("weight_out")))
-    links = materialize(_links(edges, nodes, damping))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("weight_out")))
+    links, size = materialize(_links(edges, nodes, damping)), nodes.count()
 
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     for cycle in itertools.count() if size else ():
@@ -59,7 +59,8 @@ def _iterate(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     longer_trail = F.array_append(own_trail, 1 - damping + inflow)
     trails = scores.select("node", F.array("score").alias("trail"))
     for _ in range(_STEPS_PER_CYCLE):
-        trails = links.join(trails, "node").groupBy("target").agg(longer_trail).toDF("node", "trail")
+        arriving = links.join(trails, "node").groupBy("target")
+        trails = arriving.agg(longer_trail).toDF("node", "trail")
     return trails
 
 

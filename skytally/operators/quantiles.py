@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import lookup
 from skytally.operators.ordered import ordered_groups
 
 GROUP_SIZE = "group_size"
@@ -20,12 +19,11 @@ def values_at(
 ) -> DataFrame:
     """Per group: `group_size`, and the value at each named position in ascending order.
 
-    `histogram` has one row per group and value, with a `count`. It is read more than once, so
-    pass a stored one. Positions count from 1 and may refer to the keys and to `group_size`.
+    `histogram` has one row per group and value, with a `count`. Positions count from 1 and may
+    refer to `group_size` and to columns that are constant within a group.
     """
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias(GROUP_SIZE))
     groups = ordered_groups(histogram, keys, [value], sized_by)
-    ranked = lookup(groups.running_sum("_through", F.col("count")).rows, sizes, keys, "inner")
+    ranked = groups.total(GROUP_SIZE, F.col("count")).running_sum("_through", F.col("count")).rows
     picks = (
         F.min(F.when(F.col("_through") >= position, F.col(value))).alias(name)
         for name, position in positions.items()

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding, and thinning out, the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     return sampled.where(F.col("count") > limit * fraction).select(*keys)
+
+
+def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `copies`, the number of equal rows that each row stands for, ahead of a join on `keys`.
+
+    Equal rows are merged only if a key is hot. For nearly unique keys that would cost a whole
+    shuffle and remove almost nothing.
+    """
+    if hot_keys(rows, keys).isEmpty():
+        return rows.withColumn("copies", F.lit(1).cast("long"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -1 +1 @@
-"""The warehouse's layers as DataFrame transformations, shared by batch jobs, streams and reports."""
+"""The warehouse's layers as DataFrame transformations, shared by loads, streams and reports."""

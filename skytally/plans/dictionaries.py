@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.joins import union_all
 from skytally.operators.keyed import last_per_key
+from skytally.plans.keys import ROUTE
 from skytally.sources.feeds import Dictionaries
 
 
@@ -63,6 +64,13 @@ def with_cities(routes: DataFrame, airports: DataFrame) -> DataFrame:
     return routes.fillna("", ["dep_city", "arr_city"])
 
 
+def between_listed_airports(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """The rows whose two airports are both in the dictionary."""
+    for end in ROUTE:
+        routes = routes.join(airports, F.col(end) == F.col("airport_code"), "left_semi")
+    return routes
+
+
 def _from_all_versions(
     base: Dictionaries, changes: Dictionaries, choose: Callable[[DataFrame, str], DataFrame]
 ) -> Dictionaries:

@@ -41,18 +41,24 @@ def with_local_departure(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return zoned.withColumns(local).drop("_zone")
 
 
-def enrich_flights(
-    flights_raw: DataFrame, dictionaries: Dictionaries, as_of: str | None = None
+def with_distance_and_ask(
+    rows: DataFrame, dictionaries: Dictionaries, as_of: str | None = None
 ) -> DataFrame:
-    """Every source row with `departure_date`, `distance_km` and `ask`.
+    """Add `distance_km` and the `ask` of one flight: seats times distance.
 
-    ASK is seats times distance, whether or not the flight leaves; an unlisted aircraft has no
-    seats. With `as_of`, the dictionaries hold version periods and are read at that column's time.
+    An unlisted aircraft has no seats. With `as_of`, the dictionaries hold version periods and are
+    read at the instant in that column.
     """
-    flights = with_route_distance(dated_flights(flights_raw), dictionaries.airports, as_of)
-    flights = with_aircraft(flights, dictionaries.aircrafts, "capacity", as_of=as_of)
-    ask = F.zeroifnull("capacity") * F.col("distance_km")
-    return flights.withColumn("ask", ask).drop("capacity")
+    rows = with_route_distance(rows, dictionaries.airports, as_of)
+    rows = with_aircraft(rows, dictionaries.aircrafts, "capacity", as_of=as_of)
+    return rows.withColumn("ask", F.zeroifnull("capacity") * F.col("distance_km")).drop("capacity")
+
+
+def enrich_flights(
+    flights_raw: DataFrame, dictionaries: Dictionaries, as_of: str | None = None
+) -> DataFrame:
+    """Every source row, cancelled or not, with `departure_date`, `distance_km` and `ask`."""
+    return with_distance_and_ask(dated_flights(flights_raw), dictionaries, as_of)
 
 
 def first_received(flights: DataFrame) -> DataFrame:

@@ -7,3 +7,6 @@ ROUTE = ("departure_airport", "arrival_airport")
 STATUS_KEY = ("flight_no", "departure_date")
 MART_KEY = ("departure_date", *ROUTE, "aircraft_code", "flight_no")
 ROLLUP_KEY = ("departure_date", "aircraft_code")
+
+# Puts different flights in time order, without ties.
+DEPARTURE_ORDER = ("scheduled_departure", "flight_id")

@@ -14,7 +14,7 @@ from skytally.operators.joins import lookup, never_broadcast
 from skytally.operators.ordered import OrderedGroups, ordered_groups
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable
-from skytally.plans.keys import FLIGHT, LEG, ROUTE
+from skytally.plans.keys import DEPARTURE_ORDER, FLIGHT, LEG, ROUTE
 from skytally.plans.wide import SALE_ORDER, first_sales
 from skytally.sources import schemas
 
@@ -55,7 +55,7 @@ def itineraries(legs: DataFrame, tickets: DataFrame, *carried: str) -> OrderedGr
     A leg connects if it leaves within a day from where the leg before landed, and does not just
     fly back. `inbound` also holds the `carried` columns. `tickets` is the feed behind the legs.
     """
-    groups = ordered_groups(legs, ["ticket_no"], ["scheduled_departure", "flight_id"], tickets)
+    groups = ordered_groups(legs, ["ticket_no"], DEPARTURE_ORDER, tickets)
     groups = groups.previous("inbound", [*ROUTE, "scheduled_arrival", *carried])
     wait = F.unix_micros("scheduled_departure") - F.unix_micros("inbound.scheduled_arrival")
     connects = (

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import EPOCH_DAY, DateWindow, month_key
 from skytally.functions.kpis import money
 from skytally.operators.joins import KeyFilter, union_all
-from skytally.plans.flights import enrich_flights
+from skytally.plans.boardings import passes_per_flight
+from skytally.plans.flights import dated_flights, with_distance_and_ask
 from skytally.plans.keys import MART_KEY, ROLLUP_KEY
-from skytally.plans.wide import with_flight, with_ticketed_flight
+from skytally.plans.wide import with_flight
 from skytally.sources.feeds import Delivery, Dictionaries
 
 MEASURES = ("ask", "revenue", "boarded_count", "rpk")
@@ -43,10 +44,15 @@ def revenue_share(tickets_wide: DataFrame, keys: Sequence[str] = MART_KEY) -> Da
     return partial_rows(sums, keys, revenue=money(F.col("amount")))
 
 
-def traffic_share(boardings_wide: DataFrame, keys: Sequence[str] = MART_KEY) -> DataFrame:
+def traffic_share(boardings_wide: DataFrame) -> DataFrame:
     """Partial mart rows with the passengers and passenger-kilometres of wide passes."""
-    sums = boardings_wide.groupBy(*keys).agg(
-        F.count("*").alias("passes"), F.sum("distance_km").alias("km")
+    return counted_traffic_share(boardings_wide.withColumn("passes", F.lit(1)), MART_KEY)
+
+
+def counted_traffic_share(boardings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`traffic_share` for rows that each stand for a number of `passes`."""
+    sums = boardings.groupBy(*keys).agg(
+        F.sum("passes").alias("passes"), F.sum(F.col("passes") * F.col("distance_km")).alias("km")
     )
     return partial_rows(sums, keys, boarded_count=F.col("passes"), rpk=F.col("km"))
 
@@ -92,32 +98,34 @@ def build_mart(
 ) -> DataFrame:
     """The mart, or one window of it, straight from the feeds.
 
-    It equals the folded shares of the wide tables, but tickets and passes are reduced to sums per
-    flight before they meet the flights, so no wide row is ever built.
+    It equals the folded shares of the wide tables, but no wide row is ever built. Tickets and
+    passes are summed per flight before they meet the flights, and as the mart key fixes route and
+    aircraft, distance and seats are looked up only once per key.
     """
     if window and EPOCH_DAY not in window:
         departing = delivery.flights.where(window.holds_instant("scheduled_departure"))
         narrow = KeyFilter(departing, "flight_id")
         delivery = Delivery(*map(narrow, (delivery.flights, delivery.tickets, delivery.passes)))
 
-    flights = enrich_flights(delivery.flights, dictionaries)
-    sold_and_boarded = partial_rows(
-        with_flight(_sums_per_flight(delivery), flights, F.col("flight_id")),
+    counts = _counts_per_key(delivery)
+    if window:
+        counts = counts.where(window.holds_day("departure_date"))
+    return partial_rows(
+        with_distance_and_ask(counts, dictionaries),
         MART_KEY,
-        revenue=money(F.zeroifnull("amount")),
-        boarded_count=F.zeroifnull("passes"),
-        rpk=F.zeroifnull("passes") * F.col("distance_km"),
-    )
-    mart = fold(capacity_share(flights).unionByName(sold_and_boarded))
-    return mart.where(window.holds_day("departure_date")) if window else mart
+        ask=F.col("flights") * F.col("ask"),
+        revenue=money(F.col("amount")),
+        boarded_count=F.col("passes"),
+        rpk=F.col("passes") * F.col("distance_km"),
+    ).where(has_any_measure())
 
 
-def _sums_per_flight(delivery: Delivery) -> DataFrame:
-    """`amount` and `passes` per flight id and number; passes without a ticket have no id."""
+def _counts_per_key(delivery: Delivery) -> DataFrame:
+    """The number of `flights` and `passes` and the tickets' `amount`, per mart key."""
+    flights = dated_flights(delivery.flights)
     sales = delivery.tickets.groupBy("flight_id", "flight_no").agg(F.sum("amount").alias("amount"))
-    boardings = (
-        with_ticketed_flight(delivery.passes, delivery.tickets)
-        .groupBy(F.col("ticketed_flight").alias("flight_id"), "flight_no")
-        .agg(F.count("*").alias("passes"))
-    )
-    return union_all([sales, boardings])
+    boardings = passes_per_flight(delivery.passes, delivery.tickets, "flight_no")
+    placed = with_flight(union_all([sales, boardings]), flights)
+    rows = union_all([placed, flights.withColumn("flights", F.lit(1))])
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("flights", "amount", "passes"))
+    return rows.groupBy(*MART_KEY).agg(*totals)

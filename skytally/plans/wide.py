@@ -37,11 +37,12 @@ def unknown_flight() -> dict[str, Column]:
     }
 
 
-def with_flight(rows: DataFrame, flights: DataFrame, flight_id: Column) -> DataFrame:
-    """Add the attributes that `flights` has for the given id, which may be null."""
+def with_flight(rows: DataFrame, flights: DataFrame, linked: Column | None = None) -> DataFrame:
+    """Add what `flights` knows of each row's `flight_id`; rows that are not `linked` get none."""
     defaults = {name: value for name, value in unknown_flight().items() if name in flights.columns}
     parents = first_received(flights).select(F.col("flight_id").alias("_flight"), *defaults)
-    joined = lookup(rows.withColumn("_flight", flight_id), parents, ["_flight"])
+    wanted = F.col("flight_id") if linked is None else F.when(linked, F.col("flight_id"))
+    joined = lookup(rows.withColumn("_flight", wanted), parents, ["_flight"])
     filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
     return joined.withColumns(filled).drop("_flight")
 
@@ -58,7 +59,7 @@ def last_passes(passes: DataFrame) -> DataFrame:
 
 def widen_tickets(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Every ticket row with its flight's schedule, airports, aircraft, distance and ASK."""
-    return with_flight(tickets, flights, F.col("flight_id"))
+    return with_flight(tickets, flights)
 
 
 def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
@@ -68,23 +69,10 @@ def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> D
     """
     fares = never_broadcast(first_sales(tickets).select(*LEG, "fare_conditions", "amount"))
     ticketed = F.col("amount").isNotNull()
-    wide = with_flight(lookup(passes, fares, LEG), flights, F.when(ticketed, F.col("flight_id")))
+    wide = with_flight(lookup(passes, fares, LEG), flights, ticketed)
     return wide.withColumns(_fare_if(ticketed))
 
 
-def with_ticketed_flight(passes: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Add `ticketed_flight`: the pass's flight id if it has a ticket for it, otherwise null."""
-    sold = never_broadcast(tickets.select(*LEG).distinct().withColumn("_sold", F.lit(True)))
-    flight = F.when(F.col("_sold"), F.col("flight_id"))
-    return lookup(passes, sold, LEG).withColumn("ticketed_flight", flight).drop("_sold")
-
-
-def place_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
-    """`widen_passes` without the fare, which needs only the tickets' keys and no sort."""
-    matched = with_ticketed_flight(passes, tickets)
-    return with_flight(matched, flights, F.col("ticketed_flight")).drop("ticketed_flight")
-
-
 def widen_tickets_on_arrival(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """`widen_tickets` as a row-by-row load leaves it: without flights that came later."""
     return _with_flight_on_arrival(tickets, flights, F.lit(True))
@@ -100,7 +88,7 @@ def widen_passes_on_arrival(passes: DataFrame, tickets: DataFrame, flights: Data
 
 def _with_flight_on_arrival(rows: DataFrame, flights: DataFrame, linked: Column) -> DataFrame:
     arrivals = flights.groupBy(*FLIGHT).agg(F.min("received_at").alias("_known_at"))
-    known = F.when(linked & (F.col("_known_at") <= F.col("received_at")), F.col("flight_id"))
+    known = linked & (F.col("_known_at") <= F.col("received_at"))
     return with_flight(lookup(rows, arrivals, FLIGHT), flights, known).drop("_known_at")
 
 

@@ -58,4 +58,5 @@ def ticket_export_ingest(
         lambda: warehouse.table(ACCEPTED).replace(parsed.where(is_good)),
         lambda: warehouse.table(QUARANTINE).replace(parsed.where(~is_good)),
     )
-    return union_all([rejected.select("line_id", "verdict"), accepted.withColumn("verdict", F.lit(OK))])
+    verdicts = [rejected.select("line_id", "verdict"), accepted.withColumn("verdict", F.lit(OK))]
+    return union_all(verdicts)

@@ -25,8 +25,8 @@ def invalid_flights(flights_raw: DataFrame, dictionaries: Dictionaries) -> DataF
     airports = dictionaries.airports
     dated = flights_raw.withColumn("departure_date", utc_day("scheduled_departure"))
     content = F.struct("flight_no", *schemas.SCHEDULE.names)
-    rows = lookup(dated, _keys_with_several(dated, FLIGHT, content, "conflicting_id"), FLIGHT)
-    shared = _keys_with_several(dated, STATUS_KEY, F.col("flight_id"), "shared_number")
+    rows = lookup(dated, _mixed_keys(dated, FLIGHT, content, "conflicting_id"), FLIGHT)
+    shared = _mixed_keys(dated, STATUS_KEY, F.col("flight_id"), "shared_number")
     rows = lookup(rows, shared, STATUS_KEY)
     rows = with_aircraft(with_route_distance(rows, airports), dictionaries.aircrafts, "range_km")
     rows = with_airport(rows, airports, "departure_airport", {"listed_start": "airport_code"})
@@ -48,7 +48,7 @@ def invalid_flights(flights_raw: DataFrame, dictionaries: Dictionaries) -> DataF
     return judged.where(F.size("broken_rules") > 0)
 
 
-def _keys_with_several(rows: DataFrame, keys: tuple[str, ...], value: Column, flag: str) -> DataFrame:
+def _mixed_keys(rows: DataFrame, keys: tuple[str, ...], value: Column, flag: str) -> DataFrame:
     """The keys whose rows do not all have the same value, marked with a true `flag`."""
     return rows.groupBy(*keys).agg((F.min(value) < F.max(value)).alias(flag)).where(flag)
 
@@ -56,7 +56,7 @@ def _keys_with_several(rows: DataFrame, keys: tuple[str, ...], value: Column, fl
 def flight_validation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store flights with unknown codes, impossible schedules or clashing keys; count them by rule."""
+    """Store flights with unknown codes, impossible times or clashing keys; count them by rule."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     offenders = invalid_flights(sources.flights, sources.dictionaries)
     stored = warehouse.table(INVALID_FLIGHTS).replace(offenders)

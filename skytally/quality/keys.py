@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import utc_day
-from skytally.operators.joins import lookup, union_all
+from skytally.operators.joins import lookup, union_labelled
 from skytally.plans.keys import FLIGHT, LEG, STATUS_KEY
 from skytally.plans.statuses import dated_statuses
 from skytally.plans.wide import last_passes
@@ -67,7 +67,7 @@ def parent_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "ticket_flight": link_audit(sources.tickets, sources.flights, FLIGHT),
         "pass_ticket": link_audit(sources.passes, sources.tickets, LEG),
     }
-    return union_all(audit.select(F.lit(name).alias("link"), "*") for name, audit in links.items())
+    return union_labelled("link", links)
 
 
 def repeated_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,9 +79,7 @@ def repeated_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "ticket_flights": key_audit(sources.tickets, LEG),
         "boarding_passes": key_audit(sources.passes, LEG),
     }
-    return union_all(
-        audit.select(F.lit(name).alias("table_name"), "*") for name, audit in audits.items()
-    )
+    return union_labelled("table_name", audits)
 
 
 def seat_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,31 +1,53 @@
 """The shape of the feeds: nulls, blanks, cardinality and skew."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from skytally.operators.joins import union_all
 from skytally.sources.feeds import FEEDS, Sources
-from skytally.sources.schemas import TEXT
+from skytally.sources.schemas import INSTANT, INT, PRICE, TEXT, schema
 
+_COLUMN_LIST = schema(position=INT, table_name=TEXT, column_name=TEXT)
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """One row of exact statistics per column, from a single scan."""
 
-    def statistics(field: StructField) -> Column:
-        column = F.col(field.name)
-        text = column if field.dataType == TEXT else F.lit(None).cast(TEXT)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(column.isNull()).alias("null_count"),
-            F.count_if(F.trim(text) == "").alias("blank_count"),
-            F.count_distinct(column).alias("distinct_count"),
-            F.max(F.length(text)).alias("max_length"),
-        )
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of exact statistics per table and column, from the counts of its values.
 
-    columns = rows.agg(F.array(*map(statistics, rows.schema)).alias("columns"))
-    return columns.select(F.inline("columns"))
+    Parquet is read by column, so scanning each on its own reads no more than one pass would. The
+    narrow rows then share one aggregation; several distinct counts would copy every whole row.
+    """
+    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
+    cells = union_all(
+        tables[table].selectExpr(f"{position} AS position", *_as_number_or_text(field))
+        for position, (table, field) in enumerate(columns)
+    )
+    count, missing = F.col("count"), F.col("number").isNull() & F.col("text").isNull()
+    tallies = {
+        "row_count": F.sum(count),
+        "null_count": F.sum(F.when(missing, count)),
+        "blank_count": F.sum(F.when(F.trim("text") == "", count)),
+        "distinct_count": F.count_if(~missing),
+    }
+    values = cells.groupBy("position", "number", "text").count()
+    profiles = values.groupBy("position").agg(
+        *(tally.alias(name) for name, tally in tallies.items()),
+        F.max(F.length("text")).alias("max_length"),
+    )
+    # An empty table has no cells, so the list of columns leads the join.
+    names = [(position, table, field.name) for position, (table, field) in enumerate(columns)]
+    listed = cells.sparkSession.createDataFrame(names, _COLUMN_LIST)
+    return listed.join(profiles, "position", "left").fillna(0, list(tallies)).drop("position")
+
+
+def _as_number_or_text(field: StructField) -> tuple[str, str]:
+    """A feed column as text, or as a whole number that keeps different values apart."""
+    if field.dataType == TEXT:
+        return "bigint(NULL) AS number", f"{field.name} AS text"
+    scaled = {INSTANT: f"unix_micros({field.name})", PRICE: f"{field.name} * 100"}
+    return f"bigint({scaled.get(field.dataType, field.name)}) AS number", "string(NULL) AS text"
 
 
 def heavy_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -42,11 +64,7 @@ def heavy_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and longest text of every column of the four feeds."""
-    sources = Sources(spark, source_dir)
-    return union_all(
-        column_profile(sources.read(feed)).select(F.lit(feed).alias("table_name"), "*")
-        for feed in FEEDS
-    )
+    return column_profiles(dict(zip(FEEDS, Sources(spark, source_dir).read_all(*FEEDS))))
 
 
 def flight_source_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,6 +79,8 @@ def flight_source_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def heavy_flight_numbers(spark: SparkSession, source_dir: str, min_share: float = 0.005) -> DataFrame:
+def heavy_flight_numbers(
+    spark: SparkSession, source_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """The flight numbers with so many tickets that they would unbalance a table split by number."""
     return heavy_values(Sources(spark, source_dir).tickets, "flight_no", min_share)

@@ -62,18 +62,27 @@ def reconcile(buckets: DataFrame, mart: DataFrame) -> DataFrame:
 
 def drift_since_close(feeds: Delivery, dictionaries: Dictionaries, window: DateWindow) -> DataFrame:
     """Each route's totals for a window as they stood when it ended, and as they stand now."""
-    figures = {"revenue": "revenue", "passengers": "boarded_count", "ask": "ask"}
-    versions = {"at_close": feeds.where(received_before(window.end)), "final": feeds}
-    at_close, final = (
-        sum_measures(build_mart(rows, dictionaries, window), ROUTE).select(
-            *ROUTE, *(F.col(measure).alias(f"{name}_{version}") for name, measure in figures.items())
+
+    def route_totals(rows: Delivery, version: str) -> DataFrame:
+        return sum_measures(build_mart(rows, dictionaries, window), ROUTE).select(
+            *ROUTE,
+            F.col("revenue").alias(f"revenue_{version}"),
+            F.col("boarded_count").alias(f"passengers_{version}"),
+            F.col("ask").alias(f"ask_{version}"),
         )
-        for version, rows in versions.items()
+
+    at_close = route_totals(feeds.where(received_before(window.end)), "at_close")
+    both = at_close.join(route_totals(feeds, "final"), list(ROUTE), "full").fillna(0)
+    return both.selectExpr(
+        *ROUTE,
+        "revenue_at_close",
+        "revenue_final",
+        "passengers_at_close",
+        "passengers_final",
+        "ask_at_close",
+        "ask_final",
+        "revenue_at_close != revenue_final OR passengers_at_close != passengers_final AS changed",
     )
-    changed = F.expr("revenue_at_close != revenue_final OR passengers_at_close != passengers_final")
-    side_by_side = (f"{name}_{version}" for name in figures for version in versions)
-    both = at_close.join(final, list(ROUTE), "full").fillna(0)
-    return both.select(*ROUTE, *side_by_side, changed.alias("changed"))
 
 
 def outlying_fares(fares: DataFrame, max_deviations: int, min_rows: int) -> DataFrame:

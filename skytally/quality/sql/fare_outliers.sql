@@ -10,7 +10,8 @@ WITH fares AS (
         FROM fares GROUP BY ALL HAVING count(*) >= 20
     ) USING (departure_airport, arrival_airport, fare_conditions)
 ), spreads AS (
-    SELECT departure_airport, arrival_airport, fare_conditions, median(abs(cents - centre)) AS spread
+    SELECT departure_airport, arrival_airport, fare_conditions,
+        median(abs(cents - centre)) AS spread
     FROM centred
     GROUP BY ALL
 )

@@ -15,7 +15,8 @@ WITH lengths AS (
                 o.flight_no <> f.flight_no OR o.aircraft_code IS DISTINCT FROM f.aircraft_code
                 OR o.scheduled_departure <> f.scheduled_departure
                 OR o.scheduled_arrival <> f.scheduled_arrival
-                OR o.departure_airport <> f.departure_airport OR o.arrival_airport <> f.arrival_airport
+                OR o.departure_airport <> f.departure_airport
+                OR o.arrival_airport <> f.arrival_airport
             )
         ) AS conflicting_id,
         count(DISTINCT f.flight_id) OVER (

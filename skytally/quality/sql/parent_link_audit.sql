@@ -10,7 +10,8 @@ WITH links AS (
     FROM boarding_passes c LEFT JOIN first_sales p USING (flight_id, ticket_no)
 )
 SELECT link, timezone('UTC', received_at)::DATE AS load_date, count(*) AS child_rows,
-    count(*) FILTER (parent_at IS NULL) AS missing, count(*) FILTER (received_at < parent_at) AS early,
+    count(*) FILTER (parent_at IS NULL) AS missing,
+    count(*) FILTER (received_at < parent_at) AS early,
     max((epoch_us(parent_at) - epoch_us(received_at)) // 1000000) FILTER (received_at < parent_at)
         AS max_wait_seconds
 FROM links

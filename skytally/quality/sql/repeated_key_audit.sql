@@ -6,7 +6,8 @@ WITH feeds AS (
     FROM flights_raw
     UNION ALL
     SELECT 'flight_statuses',
-        dense_rank() OVER (ORDER BY flight_no, timezone('UTC', scheduled_departure)::DATE, updated_at),
+        dense_rank() OVER (ORDER BY flight_no, timezone('UTC', scheduled_departure)::DATE,
+        updated_at),
         dense_rank() OVER (ORDER BY flight_id, flight_no, scheduled_departure, status,
             actual_departure, actual_arrival, updated_at),
         received_at

@@ -6,10 +6,11 @@ from pyspark.sql.types import BinaryType
 
 from skytally.functions.dates import month_key
 from skytally.functions.kpis import money, route_label
+from skytally.plans.boardings import ticketed_passes
 from skytally.plans.flights import dated_flights, enrich_flights
 from skytally.plans.legs import paid_fares
 from skytally.plans.mart import with_real_months
-from skytally.plans.wide import place_passes, widen_tickets
+from skytally.plans.wide import widen_tickets, with_flight
 from skytally.sources.feeds import Sources
 from skytally.sources.schemas import INT, TEXT, schema
 from skytally.sources.tables import TableSpec
@@ -56,7 +57,7 @@ def fare_quantiles(fares: DataFrame) -> DataFrame:
 
 
 def revenue_estimate(sample: DataFrame, one_in: int) -> DataFrame:
-    """Horvitz-Thompson estimates of monthly revenue, from rows each drawn with chance 1/`one_in`."""
+    """Horvitz-Thompson estimates of monthly revenue from rows drawn with chance 1/`one_in`."""
     squares = F.sum(F.col("amount").cast("double") ** 2)
     return sample.groupBy(month_key("departure_date").alias("departure_month")).agg(
         F.count("*").alias("sample_rows"),
@@ -68,9 +69,10 @@ def revenue_estimate(sample: DataFrame, one_in: int) -> DataFrame:
 def approx_route_travellers(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of travelling tickets per route and month, and estimate all totals from them."""
+    """Store a sketch of travelling tickets per route and month; estimate all totals from them."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    boardings = place_passes(sources.passes, sources.tickets, dated_flights(sources.flights))
+    passes = ticketed_passes(sources.passes, sources.tickets)
+    boardings = with_flight(passes, dated_flights(sources.flights))
     stored = warehouse.table(TRAVELLER_SKETCHES).replace(traveller_sketches(boardings))
     return traveller_estimates(stored)
 
@@ -95,7 +97,7 @@ def sampled_revenue_estimate(
     drawn = sources.tickets.sample(fraction=1 / one_in, seed=seed)
     sample = warehouse.table(TICKET_SAMPLE).replace(widen_tickets(drawn, flights))
 
-    per_flight = widen_tickets(sources.tickets.groupBy("flight_id").count(), dated_flights(sources.flights))
+    per_flight = with_flight(sources.tickets.groupBy("flight_id").count(), flights)
     months = per_flight.groupBy(month_key("departure_date").alias("departure_month"))
     sizes = months.agg(F.sum("count").alias("ticket_rows"))
     return sizes.join(revenue_estimate(sample, one_in), "departure_month", "left").fillna(0)

@@ -22,7 +22,8 @@ def broken_connections(legs: DataFrame, tickets: DataFrame, min_transfer: timede
     too_tight = F.col("flown") & F.col("inbound.flown") & (transfer < micros(min_transfer))
     missed = too_tight & F.col("inbound.boarded") & ~F.col("boarded")
     hubs = linked.where("connects").groupBy(
-        F.col("departure_airport").alias("hub"), month_key("departure_date").alias("departure_month")
+        F.col("departure_airport").alias("hub"),
+        month_key("departure_date").alias("departure_month"),
     )
     return hubs.agg(
         F.count("*").alias("connections"),

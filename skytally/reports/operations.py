@@ -8,7 +8,7 @@ from skytally.functions.punctuality import is_late, punctuality_figures
 from skytally.operators.ordered import ordered_groups
 from skytally.operators.quantiles import GROUP_SIZE, nearest_rank, values_at
 from skytally.plans.flights import with_local_departure
-from skytally.plans.keys import ROUTE
+from skytally.plans.keys import DEPARTURE_ORDER, ROUTE
 from skytally.plans.statuses import outcomes, status_periods
 from skytally.sources.feeds import Sources
 from skytally.sources.scratch import materialize
@@ -48,11 +48,11 @@ def streaks(flights: DataFrame, min_length: int, sized_by: DataFrame | None = No
         "cancelled",
         (F.col("cancelled") | is_late()).alias("disrupted"),
     )
-    services = ordered_groups(decided, ["flight_no"], ["scheduled_departure", "flight_id"], sized_by)
+    services = ordered_groups(decided, ["flight_no"], DEPARTURE_ORDER, sized_by)
     numbered = services.running_sum("run", (~F.col("disrupted")).cast("int")).rows
     runs = numbered.where("disrupted").groupBy("flight_no", "run")
     summary = runs.agg(
-        F.min(F.struct("scheduled_departure", "flight_id"))["flight_id"].alias("first_flight_id"),
+        F.min(F.struct(*DEPARTURE_ORDER))["flight_id"].alias("first_flight_id"),
         F.min("departure_date").alias("first_day"),
         F.max("departure_date").alias("last_day"),
         F.count("*").alias("flights"),

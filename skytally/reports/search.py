@@ -15,7 +15,7 @@ def flight_search(
     window: DateWindow = REPORT_WINDOW,
     name_contains: str = "International",
 ) -> DataFrame:
-    """Flights with an aircraft and a possible schedule, from airports whose name contains a text."""
+    """Flights with an aircraft and possible times, from airports whose name contains a text."""
     sources = Sources(spark, source_dir)
     airports = sources.airports.where(F.col("airport_name").contains(name_contains))
     flights = sources.flights.where(

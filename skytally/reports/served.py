@@ -1,4 +1,4 @@
-"""Reports answered from a loaded warehouse. They read no ticket or pass, so dashboards can wait."""
+"""Reports answered from a loaded warehouse. They read no ticket or pass, which makes them quick."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ def served_performance(
     window: DateWindow = REPORT_WINDOW,
     targets: Targets = Targets(),
 ) -> DataFrame:
-    """The route performance report from the stored mart's months; only cities come from the source."""
+    """The route performance report from the stored mart; only the cities come from the source."""
     mart = read_window(_loaded(Warehouse(spark, warehouse_dir).mart), window)
     return performance_report(mart, Sources(spark, source_dir).airports, window, targets)
 

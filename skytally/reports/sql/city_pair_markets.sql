@@ -14,6 +14,7 @@ WITH between_cities AS (
     FROM between_cities
     GROUP BY ALL
 )
-SELECT *, sum(revenue) OVER (ORDER BY revenue DESC)::DOUBLE / sum(revenue) OVER () AS cumulative_share
+SELECT *,
+    sum(revenue) OVER (ORDER BY revenue DESC)::DOUBLE / sum(revenue) OVER () AS cumulative_share
 FROM markets
 WHERE revenue > 0

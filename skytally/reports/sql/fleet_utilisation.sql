@@ -7,7 +7,9 @@ WITH spans AS (
 ), pieces AS (
     SELECT flight_id, aircraft_code, midnight::DATE AS flying_date, greatest(off, midnight) AS up,
         least(back, midnight + INTERVAL 1 DAY) AS down
-    FROM (SELECT *, unnest(range(off::DATE::TIMESTAMP, back, INTERVAL 1 DAY)) AS midnight FROM spans)
+    FROM (
+        SELECT *, unnest(range(off::DATE::TIMESTAMP, back, INTERVAL 1 DAY)) AS midnight FROM spans
+    )
 ), at_take_off AS (
     SELECT p.*, count(*) AS airborne
     FROM pieces p

@@ -49,11 +49,11 @@ def monthly_trend(mart: DataFrame, targets: Targets = Targets()) -> DataFrame:
 def rolling_kpis(mart: DataFrame, days: int) -> DataFrame:
     """Each route's figures over the trailing days, for every day from its first to its last."""
     in_time = Window.partitionBy(*ROUTE).orderBy("departure_date")
-    eve_of_next = F.coalesce(F.date_sub(F.lead("departure_date").over(in_time), 1), "departure_date")
+    days_to_next = F.datediff(F.lead("departure_date").over(in_time), "departure_date")
     calendar = (
         sum_measures(with_real_months(mart), [*ROUTE, "departure_date"])
-        .withColumn("eve_of_next", eve_of_next)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("eve_of_next", "departure_date"))))
+        .withColumn("idle_days", F.zeroifnull(days_to_next - 1))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days")))
         .withColumn("report_date", F.date_add("departure_date", "offset"))
     )
     trailing = Window.partitionBy(*ROUTE).orderBy("report_date").rowsBetween(1 - days, 0)
@@ -104,13 +104,13 @@ def worst_routes(mart: DataFrame, targets: Targets, places: int) -> DataFrame:
 
 
 def markets(mart: DataFrame, airports: DataFrame) -> DataFrame:
-    """Traffic between two cities in both directions, with each market's cumulative revenue share."""
+    """Traffic between two cities in both directions, with the cumulative share of revenue."""
     routes = with_cities(sum_measures(with_real_months(mart), ROUTE), airports)
     start = F.coalesce(F.nullif("dep_city", F.lit("")), "departure_airport")
     end = F.coalesce(F.nullif("arr_city", F.lit("")), "arrival_airport")
     passengers = F.col("boarded_count")
-    pairs = routes.groupBy(F.least(start, end).alias("city_a"), F.greatest(start, end).alias("city_b"))
-    totals = pairs.agg(
+    cities = (F.least(start, end).alias("city_a"), F.greatest(start, end).alias("city_b"))
+    totals = routes.groupBy(*cities).agg(
         F.count("*").alias("routes"),
         F.sum(F.when(start <= end, passengers).otherwise(0)).alias("passengers_ab"),
         F.sum(F.when(start > end, passengers).otherwise(0)).alias("passengers_ba"),
@@ -126,9 +126,9 @@ def _cumulative_shares(earning: DataFrame) -> DataFrame:
     """Per revenue value, the share of all revenue in the markets that earn at least as much."""
     levels = earning.groupBy("revenue").agg(F.sum("revenue").alias("at_level"))
     descending = ordered_groups(levels.withColumn("depth", -F.col("revenue")), [], ["depth"])
-    share = ratio("at_or_above", earning.select(F.sum("revenue")).scalar())
-    summed = descending.running_sum("at_or_above", F.col("at_level")).rows
-    return summed.select("revenue", share.alias("cumulative_share"))
+    at_level = F.col("at_level")
+    summed = descending.total("overall", at_level).running_sum("at_or_above", at_level).rows
+    return summed.select("revenue", ratio("at_or_above", "overall").alias("cumulative_share"))
 
 
 def route_monthly_trend(

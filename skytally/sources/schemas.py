@@ -71,12 +71,12 @@ SOURCE_SCHEMAS = {
 
 def require_schema(table: str, found: T.StructType, declared: T.StructType) -> None:
     """Raise unless `found` has exactly the declared names and types, in any order."""
-    found_types = {field.name: field.dataType.simpleString() for field in found}
-    declared_types = {field.name: field.dataType.simpleString() for field in declared}
+    actual = {field.name: field.dataType.simpleString() for field in found}
+    expected = {field.name: field.dataType.simpleString() for field in declared}
     problems = [
-        f"{name} is {found_types.get(name, 'absent')}, expected {declared_types.get(name, 'absent')}"
-        for name in declared_types | found_types
-        if found_types.get(name) != declared_types.get(name)
+        f"{name} is {actual.get(name, 'absent')}, expected {expected.get(name, 'absent')}"
+        for name in expected | actual
+        if actual.get(name) != expected.get(name)
     ]
     if problems:
         raise SchemaMismatchError(f"{table}: {'; '.join(problems)}")

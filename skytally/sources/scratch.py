@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.errors import SkytallyError
 from skytally.sources.files import Location
@@ -29,21 +28,12 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and read them back, in their own session or in `spark`.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, store them and read them back.
 
     This cuts the lineage, and tells the planner the true size of the result, so that it
     broadcasts it in later joins only if it really is small.
     """
-    spark = spark or rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    path = (scratch_folder(rows.sparkSession) / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(rows: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, and count in the same pass the rows whose `flag` is true (or all rows)."""
-    tally = Observation()
-    count = F.count_if(flag) if flag else F.count("*")
-    stored = materialize(rows.observe(tally, count.alias("rows")))
-    return stored, tally.get["rows"]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,8 +9,6 @@ a table.
     tickets_wide/manifest-0000000001.json
 """
 
-from __future__ import annotations
-
 import json
 import logging
 import uuid
@@ -18,35 +16,32 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from skytally.errors import ConcurrentWriteError, RowCountError
+from skytally.functions.dates import month_key
 from skytally.sources.files import Location
 from skytally.sources.schemas import INSTANT, require_schema, schema
 
 log = logging.getLogger(__name__)
 
 LOAD_TIME = "inserted_at"
+_DAY = "departure_date"
+_MONTH = "departure_month"
 
-
-@dataclass(frozen=True)
-class Monthly:
-    """Folders named `<column>=<month key>`; `month` computes a row's key."""
-
-    column: str
-    month: Callable[[], Column]
+# Load folders by name, each with some of its months.
+_Folders = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns, the order of rows in each file, and its month folders."""
+    """A table's name and columns, its row order in each file, and whether it has month folders."""
 
     name: str
     schema: StructType
     sort_by: tuple[str, ...] = ()
-    folders: Monthly | None = None
+    by_month: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,10 +55,9 @@ class Load:
 @dataclass
 class _Manifest:
     version: int = 0
-    # The visible load folders, each with its visible months.
-    visible: dict[str, list[int]] = field(default_factory=dict)
-    # Per writer: its last batch, with the folder and months that the batch wrote.
-    last_loads: dict[str, dict] = field(default_factory=dict)
+    visible: _Folders = field(default_factory=dict)
+    last_batch: dict[str, int] = field(default_factory=dict)
+    last_written: dict[str, _Folders] = field(default_factory=dict)
 
 
 class Table:
@@ -84,24 +78,27 @@ class Table:
 
     def loads(self) -> list[Load]:
         """Each writer's last published load."""
-        return [Load(writer, last["batch"]) for writer, last in self._manifest().last_loads.items()]
+        return [Load(*last) for last in self._manifest().last_batch.items()]
 
     def has(self, load: Load) -> bool:
         """Whether a load is already part of the table."""
-        return any(done.writer == load.writer and done.batch >= load.batch for done in self.loads())
+        return load.batch <= self._manifest().last_batch.get(load.writer, -1)
 
     def read(self, months: Collection[int] | None = None, load_time: bool = False) -> DataFrame:
         """The published rows. With `months`, no other month's folder is even listed."""
         return self._scan(self._manifest().visible, months, load_time)
 
     def append(self, rows: DataFrame, load: Load, expect_rows: int | None = None) -> DataFrame:
-        """Add rows, unless the load is already there. Return the load's rows as stored."""
+        """Add rows, unless the load is already there.
+
+        Return the load's rows as stored, or none if its writer has since gone on to later batches.
+        """
         manifest = self._manifest()
-        last = manifest.last_loads.get(load.writer)
-        if last is None or last["batch"] < load.batch:
+        last_batch = manifest.last_batch.get(load.writer, -1)
+        if load.batch > last_batch:
             return self._write_audit_publish(rows, manifest, [load], expect_rows)
         log.info("%s already has %s", self.spec.name, load)
-        return self._scan(last["wrote"] if last["batch"] == load.batch else {})
+        return self._scan(manifest.last_written[load.writer] if load.batch == last_batch else {})
 
     def replace(
         self,
@@ -109,19 +106,29 @@ class Table:
         months: Collection[int] | None = None,
         loads: Iterable[Load] = (),
         expect_rows: int | None = None,
+        if_version: int | None = None,
     ) -> DataFrame:
-        """In one step, withdraw the given months (or everything) and add `rows`.
+        """In one step, withdraw the given months (or everything) and add `rows`; return those.
 
-        `loads` count as published from then on. Return the new rows as stored.
+        `loads` count as published from then on. If `rows` derive from this table, pass the version
+        that was read, so that a load published in the meantime causes an error and is not lost.
         """
         manifest = self._manifest()
-        remaining = {
-            folder: [month for month in stored if months is not None and month not in months]
-            for folder, stored in manifest.visible.items()
-        }
-        manifest.visible = {folder: kept for folder, kept in remaining.items() if kept}
+        manifest.visible = _without(manifest.visible, months)
+        if if_version not in (None, manifest.version):
+            raise ConcurrentWriteError(f"{self.spec.name} changed after it was read; run it again")
         return self._write_audit_publish(rows, manifest, loads, expect_rows)
 
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        months: Collection[int] | None = None,
+        load: Load | None = None,
+    ) -> None:
+        """Replace some months, or everything, by `change(stored rows)`."""
+        version = self.version()
+        self.replace(change(self.read(months)), months, [load] if load else [], if_version=version)
+
     def merge(
         self,
         changes: DataFrame,
@@ -132,58 +139,50 @@ class Table:
 
         Name a `load` if combining the same changes twice would alter the result.
         """
-        if load and self.has(load):
-            return
-        months = self.months_of(changes)
-        merged = combine(self.read(months).unionByName(changes))
-        self.replace(merged, months, [load] if load else [])
+        if not (load and self.has(load)):
+            self.rewrite(lambda old: combine(old.unionByName(changes)), months_of(changes), load)
 
     def loads_per_month(self) -> Counter[int]:
         """Over how many load folders each month is spread."""
         return Counter(month for stored in self._manifest().visible.values() for month in stored)
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The month folders in which these rows belong."""
-        return [month for (month,) in rows.select(self.spec.folders.month()).distinct().collect()]
-
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned loads, for a retention job to remove while no job is running."""
-        visible = self._manifest().visible
-        unused = [name for name in self.location.names("load-*") if name not in visible]
+        manifest = self._manifest()
+        needed = set(manifest.visible).union(*manifest.last_written.values())
+        unused = [name for name in self.location.names("load-*") if name not in needed]
         return [(self.location / name).path for name in unused]
 
     def _scan(
-        self,
-        folders: dict[str, list[int]],
-        months: Collection[int] | None = None,
-        load_time: bool = False,
+        self, folders: _Folders, months: Collection[int] | None = None, load_time: bool = False
     ) -> DataFrame:
-        paths = [(self.location / folder).path for folder in folders]
-        if self.spec.folders:
-            paths = [
-                f"{path}/{self.spec.folders.column}={month}"
-                for path, stored in zip(paths, folders.values())
+        names = list(folders)
+        if self.spec.by_month:
+            names = [
+                f"{folder}/{_MONTH}={month}"
+                for folder, stored in folders.items()
                 for month in stored
                 if months is None or month in months
             ]
         columns = schema(self.spec.schema, **({LOAD_TIME: INSTANT} if load_time else {}))
-        if not paths:
+        if not names:
             return self.spark.createDataFrame([], columns).limit(0)
-        return self.spark.read.schema(columns).parquet(*paths)
+        return self.spark.read.schema(columns).parquet(*((self.location / n).path for n in names))
 
     def _write_audit_publish(
         self, rows: DataFrame, manifest: _Manifest, loads: Iterable[Load], expect_rows: int | None
     ) -> DataFrame:
         folder = f"load-{uuid.uuid4().hex}"
-        wrote = {folder: self._write(rows, self.location / folder)}
-        stored = self._scan(wrote)
+        written = {folder: self._write(rows, self.location / folder)}
+        stored = self._scan(written)
         if expect_rows is not None and (count := stored.count()) != expect_rows:
             raise RowCountError(f"{self.spec.name}: stored {count} rows, expected {expect_rows}")
 
         manifest.version += 1
-        manifest.visible |= wrote
+        manifest.visible |= written
         for load in loads:
-            manifest.last_loads[load.writer] = {"batch": load.batch, "wrote": wrote}
+            manifest.last_batch[load.writer] = load.batch
+            manifest.last_written[load.writer] = written
         draft = self.location / folder / "_manifest.json"
         draft.write_text(json.dumps(asdict(manifest)))
         if not draft.rename_if_free(self.location / f"manifest-{manifest.version:010d}.json"):
@@ -194,22 +193,33 @@ class Table:
     def _write(self, rows: DataFrame, target: Location) -> list[int]:
         """Write stamped and sorted files; return the months that got any."""
         spec = self.spec
-        stamp = F.col(LOAD_TIME) if LOAD_TIME in rows.columns else F.current_timestamp()
-        rows = rows.select(*spec.schema.names, stamp.alias(LOAD_TIME))
+        stamp = LOAD_TIME if LOAD_TIME in rows.columns else f"current_timestamp() AS {LOAD_TIME}"
+        rows = rows.selectExpr(*spec.schema.names, stamp)
         require_schema(spec.name, rows.schema[:-1], spec.schema)
-        if not spec.folders:
+        if not spec.by_month:
             ordered = rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
             ordered.write.parquet(target.path)
             return []
 
-        # Rebalancing gathers each month into files of even size and spreads a large month over
-        # many tasks. Unlike range partitioning it needs no sampling pass over the input.
-        month = spec.folders.column
-        balanced = rows.withColumn(month, spec.folders.month()).hint("rebalance", month)
-        ordered = balanced.sortWithinPartitions(month, *spec.sort_by)
-        ordered.write.partitionBy(month).parquet(target.path)
-        return [int(name.split("=")[1]) for name in target.names(f"{month}=*")]
+        # Rebalancing merges quiet days and splits busy ones into files of even size, each of few
+        # days, so date filters skip files. Unlike range partitioning it needs no sampling pass.
+        balanced = rows.hint("rebalance", _DAY).withColumn(_MONTH, month_key(_DAY))
+        ordered = balanced.sortWithinPartitions(_MONTH, *spec.sort_by)
+        ordered.write.partitionBy(_MONTH).parquet(target.path)
+        return [int(name.split("=")[1]) for name in target.names(f"{_MONTH}=*")]
 
     def _manifest(self) -> _Manifest:
         name = self.location.last_name("manifest-*.json")
         return _Manifest(**json.loads((self.location / name).read_text())) if name else _Manifest()
+
+
+def months_of(rows: DataFrame) -> list[int]:
+    """The month folders in which these rows belong."""
+    return [month for (month,) in rows.select(month_key(_DAY)).distinct().collect()]
+
+
+def _without(folders: _Folders, months: Collection[int] | None) -> _Folders:
+    if months is None:
+        return {}
+    remaining = {folder: sorted(set(stored) - set(months)) for folder, stored in folders.items()}
+    return {folder: kept for folder, kept in remaining.items() if kept}

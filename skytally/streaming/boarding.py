@@ -74,7 +74,7 @@ def sessions(scans: DataFrame) -> DataFrame:
 
 
 def update_sessions(warehouse: Warehouse, passes: DataFrame, load: Load) -> None:
-    """Record a batch's scans and rebuild its flights' sessions; a late scan may join two of them."""
+    """Record a batch's scans and rebuild its flights' sessions; a late scan may join two."""
     scans = warehouse.table(GATE_SCANS)
     of_these_flights = KeyFilter(scans.append(passes, load), "flight_id")
     BOARDING_SESSIONS.upsert(warehouse, sessions(of_these_flights(scans.read())), load)

@@ -23,7 +23,8 @@ class Changelog:
 
     def table(self, warehouse: Warehouse) -> Table:
         """The stored log, superseded rows included."""
-        return warehouse.table(TableSpec(self.name, schema(self.columns, **{BATCH: LONG}), self.keys))
+        numbered = schema(self.columns, **{BATCH: LONG})
+        return warehouse.table(TableSpec(self.name, numbered, self.keys))
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, load: Load) -> DataFrame:
         """Let these rows supersede the earlier ones of their keys; return them as stored."""
@@ -38,8 +39,7 @@ class Changelog:
 
     def compact(self, warehouse: Warehouse) -> None:
         """Rewrite the log without its superseded rows."""
-        table = self.table(warehouse)
-        table.replace(self._in_force(table.read(load_time=True)))
+        self.table(warehouse).rewrite(self._in_force)
 
     def _in_force(self, log: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))

@@ -4,6 +4,7 @@ Flights are drained before tickets and tickets before passes, so a row finds eve
 arrived. The jobs share their streams and checkpoints, and can be mixed on one warehouse.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -15,38 +16,49 @@ from skytally.sources.feeds import Sources, received_before
 from skytally.sources.tables import Load
 from skytally.streaming.inbox import DEFAULT_BATCHES, Inbox, open_inbox
 from skytally.streaming.runner import drain
-from skytally.warehouse.aggregates import ROLLUP, attach_dashboard, attach_mart
+from skytally.warehouse.aggregates import ROLLUP, add_to_mart, attach_dashboard, attach_mart
 from skytally.warehouse.deliveries import append_flights, append_passes, append_tickets
+from skytally.warehouse.layout import Warehouse
 
 
 def drain_flights(inbox: Inbox) -> None:
     """Load the waiting flights, with fixed dictionaries."""
-    handle = partial(append_flights, inbox.warehouse, dictionaries=inbox.sources.dictionaries)
-    drain(inbox.stream("flights_raw"), inbox.warehouse, "flights", handle)
+    append = partial(append_flights, dictionaries=inbox.sources.dictionaries)
+    _drain_feed(inbox, "flights_raw", append)
 
 
 def drain_flights_as_of_arrival(inbox: Inbox) -> None:
     """Load the waiting flights, each with the dictionary versions in force when it arrived."""
 
-    def handle(flights: DataFrame, load: Load) -> None:
+    def append(warehouse: Warehouse, flights: DataFrame, load: Load) -> DataFrame:
         # Opened again for each batch, so that changes which land during the run are seen.
-        fresh = Sources(inbox.sources.spark, inbox.sources.folder)
+        fresh = Sources(warehouse.spark, inbox.sources.folder)
         periods = version_periods(fresh.dictionaries, fresh.dictionary_changes)
-        append_flights(inbox.warehouse, flights, load, periods, as_of="received_at")
+        return append_flights(warehouse, flights, load, periods, as_of="received_at")
 
-    drain(inbox.stream("flights_raw"), inbox.warehouse, "flights", handle)
+    _drain_feed(inbox, "flights_raw", append)
 
 
 def drain_tickets(inbox: Inbox, wanted: Column | None = None) -> None:
     """Load the waiting tickets; each batch sees the flights stored by then."""
-    handle = partial(append_tickets, inbox.warehouse)
-    drain(inbox.stream("ticket_flights", wanted), inbox.warehouse, "tickets", handle)
+    _drain_feed(inbox, "ticket_flights", append_tickets, wanted)
 
 
 def drain_passes(inbox: Inbox) -> None:
     """Load the waiting passes; each batch sees the tickets and flights stored by then."""
-    handle = partial(append_passes, inbox.warehouse)
-    drain(inbox.stream("boarding_passes"), inbox.warehouse, "passes", handle)
+    _drain_feed(inbox, "boarding_passes", append_passes)
+
+
+def _drain_feed(
+    inbox: Inbox,
+    feed: str,
+    append: Callable[[Warehouse, DataFrame, Load], DataFrame],
+    wanted: Column | None = None,
+) -> None:
+    def handle(batch: DataFrame, load: Load) -> None:
+        add_to_mart(inbox.warehouse, append(inbox.warehouse, batch, load), load)
+
+    drain(inbox.stream(feed, wanted), inbox.warehouse, feed, handle)
 
 
 def stream_flights_enriched(
@@ -129,9 +141,10 @@ def stream_aircraft_rollup(
     """
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     drain_flights(inbox.in_bulk())
-    opening, streamed = Load(f"before-{cutoff}/tickets"), None
+    opening, streamed = Load(f"tickets-before-{cutoff}"), None
     if not warehouse.tickets_wide.exists() or warehouse.tickets_wide.has(opening):
-        append_tickets(warehouse, inbox.sources.tickets.where(received_before(cutoff)), opening)
+        history = inbox.sources.tickets.where(received_before(cutoff))
+        add_to_mart(warehouse, append_tickets(warehouse, history, opening), opening)
         streamed = ~received_before(cutoff)
     attach_mart(warehouse)
     ROLLUP.attach(warehouse)

@@ -2,11 +2,14 @@
 WITH in_force AS (
     SELECT f.*,
         (SELECT max(version_rank) FROM dictionary_versions WHERE dictionary = 'airport'
-            AND code = f.departure_airport AND coalesce(changed_at <= f.received_at, true)) AS start_rank,
+            AND code = f.departure_airport
+            AND coalesce(changed_at <= f.received_at, true)) AS start_rank,
         (SELECT max(version_rank) FROM dictionary_versions WHERE dictionary = 'airport'
-            AND code = f.arrival_airport AND coalesce(changed_at <= f.received_at, true)) AS end_rank,
+            AND code = f.arrival_airport
+            AND coalesce(changed_at <= f.received_at, true)) AS end_rank,
         (SELECT max(version_rank) FROM dictionary_versions WHERE dictionary = 'aircraft'
-            AND code = f.aircraft_code AND coalesce(changed_at <= f.received_at, true)) AS model_rank
+            AND code = f.aircraft_code
+            AND coalesce(changed_at <= f.received_at, true)) AS model_rank
     FROM flights_enriched f
 )
 SELECT flight_id, flight_no, scheduled_departure, scheduled_arrival, departure_airport,

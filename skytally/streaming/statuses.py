@@ -19,7 +19,7 @@ from skytally.streaming.changelog import Changelog
 from skytally.streaming.inbox import DEFAULT_BATCHES, open_inbox
 from skytally.streaming.pipeline import drain_flights
 from skytally.streaming.runner import drain
-from skytally.warehouse.layout import BY_DEPARTURE_MONTH, Warehouse
+from skytally.warehouse.layout import Warehouse
 from skytally.warehouse.status_merge import upsert_statuses
 
 _AIRPORT_DAY = ("departure_airport", "departure_date")
@@ -29,7 +29,7 @@ AIRPORT_PUNCTUALITY = TableSpec(
     "airport_punctuality",
     schema(departure_airport=TEXT, departure_date=DATE, **dict.fromkeys(_COUNTS, LONG)),
     _AIRPORT_DAY,
-    BY_DEPARTURE_MONTH,
+    by_month=True,
 )
 STATUS_CHANGES = Changelog(
     "status_changes",
@@ -53,10 +53,10 @@ def count_status_changes(warehouse: Warehouse, updates: DataFrame, load: Load) -
     """For each flight with a newer status, take back what the old one counted and count the new."""
     of_these_flights = KeyFilter(updates, "flight_id")
     version = F.struct(*VERSION_ORDER)
-    known = STATUS_CHANGES.current(warehouse, of_these_flights).select(*FLIGHT, version.alias("old"))
+    known = STATUS_CHANGES.current(warehouse, of_these_flights)
     newer = (
         newest_per_flight(updates)
-        .join(known, "flight_id", "left")
+        .join(known.select(*FLIGHT, version.alias("old")), "flight_id", "left")
         .where(F.col("old").isNull() | (version > F.col("old")))
         .withColumn("previous_status", F.col("old.status"))
         .withColumn("previous_departure", F.col("old.actual_departure"))

@@ -12,7 +12,7 @@ from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.sources.schemas import INSTANT, INT, LEG_EVENT, LONG, MONEY, SALE, TEXT, schema
-from skytally.sources.scratch import materialize_counting
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import Load, TableSpec
 from skytally.streaming.changelog import Changelog
 from skytally.streaming.inbox import DEFAULT_BATCHES, open_inbox
@@ -54,7 +54,9 @@ def first_sightings(tickets: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
-def raise_alerts(warehouse: Warehouse, aircrafts: DataFrame, tickets: DataFrame, load: Load) -> None:
+def raise_alerts(
+    warehouse: Warehouse, aircrafts: DataFrame, tickets: DataFrame, load: Load
+) -> None:
     """Record a batch's claims to seats, and upsert an alert for each of its oversold flights."""
     all_claims = warehouse.table(SEAT_CLAIMS)
     of_these_flights = KeyFilter(all_claims.append(tickets, load), "flight_id")
@@ -64,13 +66,19 @@ def raise_alerts(warehouse: Warehouse, aircrafts: DataFrame, tickets: DataFrame,
 
     sold = claims.groupBy(*FLIGHT).agg(F.count_distinct("ticket_no").alias("sold"))
     oversold = sold.join(cabins, "flight_id").where(F.col("sold") > F.col("capacity"))
-    seats = lookup(claims, oversold.select(*FLIGHT, "capacity"), FLIGHT, "inner")
-    taken = seats.groupBy(*LEG, "capacity").agg(F.min("received_at").alias("taken_at"))
-    times, found = materialize_counting(taken.groupBy(*FLIGHT, "capacity", "taken_at").count())
-    if found:
-        one_too_many = {"oversold_at": F.col("capacity").cast(LONG) + 1}
-        alerts = values_at(times, [*FLIGHT, "capacity"], "taken_at", one_too_many)
-        OVERSALE_ALERTS.upsert(warehouse, alerts.withColumnRenamed(GROUP_SIZE, "sold"), load)
+    oversold = materialize(oversold.select(*FLIGHT, "capacity"))
+    if not oversold.isEmpty():
+        OVERSALE_ALERTS.upsert(warehouse, _alerts(claims, oversold), load)
+
+
+def _alerts(claims: DataFrame, oversold: DataFrame) -> DataFrame:
+    """Per oversold flight, its tickets and the time at which the first one too many was sold."""
+    seats = lookup(claims, oversold, FLIGHT, "inner").groupBy(*LEG, "capacity")
+    taken = seats.agg(F.min("received_at").alias("taken_at"))
+    times = taken.groupBy(*FLIGHT, "capacity", "taken_at").count()
+    one_too_many = {"oversold_at": F.col("capacity").cast(LONG) + 1}
+    alerts = values_at(times, FLIGHT, "taken_at", one_too_many, sized_by=claims)
+    return alerts.withColumnRenamed(GROUP_SIZE, "sold").join(oversold, "flight_id")
 
 
 def stream_sales_windows(

@@ -23,7 +23,7 @@ from skytally.plans.mart import (
 )
 from skytally.plans.routes import monthly_performance
 from skytally.sources.schemas import INSTANT
-from skytally.sources.tables import Load, TableSpec
+from skytally.sources.tables import Load, TableSpec, months_of
 from skytally.warehouse import layout
 from skytally.warehouse.layout import Warehouse
 
@@ -57,11 +57,12 @@ class Summary:
         rows = self.summarise(self.keyed(warehouse.mart.read()), warehouse)
         warehouse.table(self.spec).replace(rows)
 
-    def update(self, warehouse: Warehouse, changes: DataFrame, months: Collection[int]) -> None:
+    def update(self, warehouse: Warehouse, changes: DataFrame) -> None:
         """Upsert or delete the keys of some new mart rows, reading only those rows' months."""
         table, keys = warehouse.table(self.spec), list(self.keys)
         changed = self.keyed(changes).select(*keys).distinct()
-        affected = self.keyed(warehouse.mart.read(months)).join(changed, keys, "left_semi")
+        mart = self.keyed(warehouse.mart.read(months_of(changes)))
+        affected = mart.join(changed, keys, "left_semi")
         untouched = table.read().join(changed, keys, "left_anti")
         table.replace(untouched.unionByName(self.summarise(affected, warehouse)))
 
@@ -124,10 +125,10 @@ def add_to_mart(warehouse: Warehouse, partial_rows: DataFrame, load: Load) -> No
         return
     stored = mart.append(partial_rows, load)
     for summary in _attached_summaries(warehouse):
-        summary.update(warehouse, stored, mart.months_of(stored))
-    crowded = [month for month, loads in mart.loads_per_month().items() if loads > MAX_LOADS_PER_MONTH]
+        summary.update(warehouse, stored)
+    crowded = [month for month, n in mart.loads_per_month().items() if n > MAX_LOADS_PER_MONTH]
     if crowded:
-        mart.replace(fold(mart.read(crowded)), crowded)
+        mart.rewrite(fold, crowded)
 
 
 def _attached_summaries(warehouse: Warehouse) -> list[Summary]:

@@ -20,7 +20,7 @@ from skytally.plans.keys import LEG
 from skytally.plans.wide import PASS_ORDER
 from skytally.sources import schemas
 from skytally.sources.feeds import Sources
-from skytally.sources.scratch import materialize_counting
+from skytally.sources.scratch import materialize
 from skytally.warehouse.layout import Warehouse
 
 ROWS_PER_BUCKET = 10_000_000
@@ -38,8 +38,8 @@ class ColocatedTables:
         """Write both feeds to new folders and point the catalog tables at them."""
         buckets = self._bucket_count(tickets.count())
         pairs = tickets.select(*LEG).union(passes.select(*LEG))
-        hot, hot_count = materialize_counting(hot_keys(pairs, LEG))
-        if not hot_count:
+        hot = materialize(hot_keys(pairs, LEG))
+        if hot.isEmpty():
             # A relation that is known to be empty lets the optimizer remove the joins below.
             hot = hot.limit(0)
         writes = []

@@ -2,19 +2,20 @@
 
 Batch deliveries and streams share these steps. Each table takes a named load at most once, and the
 mart's share is computed from the wide rows as they were stored. So running a load again finishes
-it if it was interrupted, and otherwise changes nothing.
+it if it was interrupted, and otherwise changes nothing. A wide load that does not hold as many rows
+as it was given is not published, and stops the job.
 
 A row is widened with the parents stored at that moment. If its parent comes later, it keeps the
 defaults until `skytally.warehouse.repair` or a full refresh corrects it.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.concurrency import run_together
 from skytally.defaults import DELIVERY_CUTOFF
+from skytally.operators.joins import union_all
 from skytally.plans.flights import enrich_flights
 from skytally.plans.mart import capacity_share, revenue_share, traffic_share
 from skytally.plans.wide import widen_passes, widen_tickets
@@ -32,48 +33,56 @@ def append_flights(
     load: Load,
     dictionaries: Dictionaries,
     as_of: str | None = None,
-) -> None:
-    """Store new flights enriched, and add their capacity to the mart."""
+) -> DataFrame:
+    """Store new flights enriched; return their share of the mart."""
     enriched = enrich_flights(flights, dictionaries, as_of)
-    stored = warehouse.flights.append(enriched, load, expect_rows=flights.count())
-    add_to_mart(warehouse, capacity_share(stored), load)
+    return capacity_share(warehouse.flights.append(enriched, load, flights.count()))
 
 
-def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> None:
-    """Store new tickets wide, and add their revenue to the mart."""
+def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> DataFrame:
+    """Store new tickets wide; return their share of the mart."""
     parents = StoredParents(warehouse, tickets)
     wide = widen_tickets(tickets, parents.flights())
-    stored = warehouse.tickets_wide.append(wide, load, expect_rows=parents.child_rows)
-    add_to_mart(warehouse, revenue_share(stored), load)
+    return revenue_share(warehouse.tickets_wide.append(wide, load, parents.child_rows))
 
 
-def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> None:
-    """Store new passes wide, and add their traffic to the mart."""
+def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFrame:
+    """Store new passes wide; return their share of the mart."""
     parents = StoredParents(warehouse, passes)
     wide = widen_passes(passes, parents.tickets(), parents.flights())
-    stored = warehouse.boardings_wide.append(wide, load, expect_rows=parents.child_rows)
-    add_to_mart(warehouse, traffic_share(stored), load)
+    return traffic_share(warehouse.boardings_wide.append(wide, load, parents.child_rows))
 
 
 def append_delivery(
     warehouse: Warehouse, name: str, delivery: Delivery, dictionaries: Dictionaries
 ) -> None:
-    """Load a delivery's flights, then tickets, then passes. `name` identifies it for good."""
-    feeds = (
-        (warehouse.raw_flights, delivery.flights, partial(append_flights, dictionaries=dictionaries)),
-        (warehouse.raw_tickets, delivery.tickets, append_tickets),
-        (warehouse.raw_passes, delivery.passes, append_passes),
-    )
-    for raw, rows, _ in feeds:
+    """Load a delivery's flights, then tickets, then passes. `name` identifies it for good.
+
+    The mart takes all three shares in one step, so no report sees capacity without its revenue.
+    """
+    load = Load(f"delivery/{name}")
+    raw_copies = {
+        warehouse.raw_flights: delivery.flights,
+        warehouse.raw_tickets: delivery.tickets,
+        warehouse.raw_passes: delivery.passes,
+    }
+    for raw, rows in raw_copies.items():
         require_schema(raw.spec.name, rows.schema, raw.spec.schema)
-    attach_mart(warehouse)
-    for raw, rows, carry_through in feeds:
-        load = Load(f"{name}/{raw.spec.name}")
-        run_together(
-            warehouse.spark,
-            partial(raw.append, rows, load, expect_rows=rows.count()),
-            partial(carry_through, warehouse, rows, load),
-        )
+
+    def copy_raw() -> None:
+        for raw, rows in raw_copies.items():
+            raw.append(rows, load, rows.count())
+
+    def carry_through() -> None:
+        attach_mart(warehouse)
+        shares = [
+            append_flights(warehouse, delivery.flights, load, dictionaries),
+            append_tickets(warehouse, delivery.tickets, load),
+            append_passes(warehouse, delivery.passes, load),
+        ]
+        add_to_mart(warehouse, union_all(shares), load)
+
+    run_together(warehouse.spark, copy_raw, carry_through)
 
 
 def load_delivery(spark: SparkSession, source_dir: str, warehouse_dir: str, name: str) -> DataFrame:

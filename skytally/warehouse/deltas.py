@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.dates import utc_day
+from skytally.plans.boardings import passes_per_flight
 from skytally.plans.flights import enrich_flights
 from skytally.plans.keys import MART_KEY
-from skytally.plans.mart import capacity_share, revenue_share, traffic_share
-from skytally.plans.wide import place_passes, widen_tickets
+from skytally.plans.mart import capacity_share, counted_traffic_share, revenue_share
+from skytally.plans.wide import widen_tickets, with_flight
 from skytally.sources.feeds import Sources
 
 _DAILY_KEY = ("load_date", *MART_KEY)
@@ -27,8 +28,9 @@ def revenue_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
 def traffic_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Partial passenger and RPK sums per mart key and UTC day on which the passes arrived."""
     sources = Sources(spark, source_dir)
-    wide = place_passes(sources.passes, sources.tickets, _flights(sources))
-    return traffic_share(_with_load_date(wide), _DAILY_KEY)
+    passes = _with_load_date(sources.passes)
+    counts = passes_per_flight(passes, sources.tickets, "flight_no", "load_date")
+    return counted_traffic_share(with_flight(counts, _flights(sources)), _DAILY_KEY)
 
 
 def _flights(sources: Sources) -> DataFrame:

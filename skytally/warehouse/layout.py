@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.functions.dates import DateWindow, month_key
+from skytally.functions.dates import DateWindow
 from skytally.plans.keys import FLIGHT, MART_KEY, ROLLUP_KEY, STATUS_KEY
 from skytally.plans.mart import fold
 from skytally.sources import schemas
 from skytally.sources.files import Location
 from skytally.sources.schemas import DATE, DOUBLE, INSTANT, INT, LONG, MONEY, TEXT, schema
 from skytally.sources.scratch import scratch_folder
-from skytally.sources.tables import Monthly, Table, TableSpec
-
-BY_DEPARTURE_MONTH = Monthly("departure_month", lambda: month_key("departure_date"))
+from skytally.sources.tables import Table, TableSpec
 
 MART_KEY_COLUMNS = schema(
     departure_date=DATE,
@@ -30,29 +28,29 @@ _WIDE_ORDER = ("flight_no", "departure_date", "ticket_no")
 AIRCRAFTS = TableSpec("aircrafts", schemas.SOURCE_SCHEMAS["aircraft_changes"])
 AIRPORTS = TableSpec("airports", schemas.SOURCE_SCHEMAS["airport_changes"])
 
-# Raw copies are sorted by flight, so that a batch which looks up a few flights skips row groups.
-RAW_FLIGHTS = TableSpec("flights_raw", schemas.FLIGHTS, FLIGHT)
-RAW_TICKETS = TableSpec("ticket_flights", schemas.TICKETS, FLIGHT)
-RAW_PASSES = TableSpec("boarding_passes", schemas.PASSES, FLIGHT)
+RAW_FLIGHTS = TableSpec("flights_raw", schemas.FLIGHTS)
+RAW_TICKETS = TableSpec("ticket_flights", schemas.TICKETS)
+RAW_PASSES = TableSpec("boarding_passes", schemas.PASSES)
 
+# Sorted by id, so that a batch which looks up a few flights skips row groups.
 FLIGHTS = TableSpec("flights_enriched", schema(schemas.FLIGHT_IDENTITY, _FLIGHT_COLUMNS), FLIGHT)
 STATUSES = TableSpec(
     "current_statuses",
     schema(schemas.STATUS, departure_date=DATE, updated_at=INSTANT, received_at=INSTANT),
     STATUS_KEY,
-    BY_DEPARTURE_MONTH,
+    by_month=True,
 )
 TICKETS_WIDE = TableSpec(
-    "tickets_wide", schema(schemas.SALE, _FLIGHT_COLUMNS), _WIDE_ORDER, BY_DEPARTURE_MONTH
+    "tickets_wide", schema(schemas.SALE, _FLIGHT_COLUMNS), _WIDE_ORDER, by_month=True
 )
 BOARDINGS_WIDE = TableSpec(
     "boardings_wide",
     schema(schema(boarding_no=INT, seat_no=TEXT), schemas.SALE, _FLIGHT_COLUMNS),
     _WIDE_ORDER,
-    BY_DEPARTURE_MONTH,
+    by_month=True,
 )
 MART = TableSpec(
-    "flight_metrics", schema(MART_KEY_COLUMNS, MEASURE_COLUMNS), MART_KEY, BY_DEPARTURE_MONTH
+    "flight_metrics", schema(MART_KEY_COLUMNS, MEASURE_COLUMNS), MART_KEY, by_month=True
 )
 ROLLUP = TableSpec(
     "aircraft_daily_rollup",

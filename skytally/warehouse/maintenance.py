@@ -24,10 +24,11 @@ def compact_mart(warehouse: Warehouse, months: Collection[int] | None = None) ->
 
     The old rows are withdrawn and the new ones published in one step, so totals never change.
     """
-    partial_rows = warehouse.mart.read(months).groupBy(*MART_KEY)
-    sums = partial_rows.agg(*measure_sums(), F.count("*").alias("merged_rows"))
+    mart = warehouse.mart
+    version, partial_rows = mart.version(), mart.read(months)
+    sums = partial_rows.groupBy(*MART_KEY).agg(*measure_sums(), F.count("*").alias("merged_rows"))
     folded = materialize(sums.where(has_any_measure()))
-    warehouse.mart.replace(folded, months)
+    mart.replace(folded, months, if_version=version)
     return folded
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from skytally.functions.dates import EPOCH_MONTH
 from skytally.operators.joins import KeyFilter
 from skytally.sources import schemas
+from skytally.sources.tables import months_of
 from skytally.warehouse.layout import Warehouse
 
 
@@ -23,6 +24,5 @@ class StoredParents:
 
     def tickets(self) -> DataFrame:
         """The ticket rows of those flights, read from their months and that of unknown flights."""
-        wide = self._warehouse.tickets_wide
-        months = [EPOCH_MONTH, *wide.months_of(self._flights)]
-        return self._of_these_flights(wide.read(months).select(*schemas.TICKETS.names))
+        wide = self._warehouse.tickets_wide.read([EPOCH_MONTH, *months_of(self._flights)])
+        return self._of_these_flights(wide.select(*schemas.TICKETS.names))

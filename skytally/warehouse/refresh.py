@@ -1,6 +1,7 @@
 """Rebuilding layers from the sources: one at a time, or the whole warehouse.
 
 Every step replaces its table in one publication, so any of them can be run again after a stop.
+A job for a single layer leaves the layers after it as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.concurrency import run_together
 from skytally.functions.dates import month_key
 from skytally.functions.kpis import sum_money
-from skytally.operators.joins import union_all
+from skytally.operators.joins import union_all, union_labelled
 from skytally.plans.dictionaries import newest_versions
 from skytally.plans.flights import enrich_flights
 from skytally.plans.mart import build_mart
@@ -156,10 +157,8 @@ def monthly_wide_layout(
         lambda: warehouse.tickets_wide.replace(tickets, expect_rows=sources.tickets.count()),
         lambda: warehouse.boardings_wide.replace(passes, expect_rows=sources.passes.count()),
     )
-    stored = union_all(
-        table.read().select(F.lit(table.spec.name).alias("layer"), "departure_date", "flight_id")
-        for table in (warehouse.tickets_wide, warehouse.boardings_wide)
-    )
+    tables = (warehouse.tickets_wide, warehouse.boardings_wide)
+    stored = union_labelled("layer", {table.spec.name: table.read() for table in tables})
     return stored.groupBy("layer", month_key("departure_date").alias("departure_month")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("flight_id").alias("flights"),
@@ -202,7 +201,7 @@ def dictionary_refresh(
         "aircraft": aircrafts.withColumnsRenamed({"aircraft_code": "code", "model": "name"}),
         "airport": airports.withColumnsRenamed({"airport_code": "code", "airport_name": "name"}),
     }
-    both = union_all(rows.select(F.lit(name).alias("dictionary"), "*") for name, rows in entries.items())
+    both = union_labelled("dictionary", entries)
     return both.select(*(name for name in both.columns if name != "changed_at"), "changed_at")
 
 

@@ -32,7 +32,7 @@ from skytally.plans.wide import (
 )
 from skytally.sources.feeds import Sources
 from skytally.sources.schemas import LONG, schema
-from skytally.sources.scratch import materialize_counting
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import Load, Table, TableSpec
 from skytally.warehouse.aggregates import add_to_mart, attach_mart
 from skytally.warehouse.layout import MART, Warehouse
@@ -110,17 +110,17 @@ def _repair(
     if last:
         add_to_mart(warehouse, journal.read(), last)
 
-    undated = wide.read([EPOCH_MONTH], load_time=True)
+    version, undated = wide.version(), wide.read([EPOCH_MONTH], load_time=True)
     orphans = undated.where(_has_no_flight()).drop(*unknown_flight())
-    retried = widen_again(orphans).withColumn("repaired", ~_has_no_flight())
-    retried, repaired = materialize_counting(retried, "repaired")
-    if not repaired:
+    retried = materialize(widen_again(orphans))
+    repaired = retried.where(~_has_no_flight())
+    if repaired.isEmpty():
         return journal.read().limit(0)
 
     load = Load(writer, last.batch + 1 if last else 0)
-    corrections = journal.replace(_corrections(retried.where("repaired"), measures))
-    rows = undated.where(~_has_no_flight()).unionByName(retried.drop("repaired"))
-    wide.replace(rows, [EPOCH_MONTH], [load], expect_rows=undated.count())
+    corrections = journal.replace(_corrections(repaired, measures))
+    rows = undated.where(~_has_no_flight()).unionByName(retried)
+    wide.replace(rows, [EPOCH_MONTH], [load], expect_rows=undated.count(), if_version=version)
     add_to_mart(warehouse, corrections, load)
     return corrections
 

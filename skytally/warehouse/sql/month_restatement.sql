@@ -21,6 +21,7 @@ WITH september AS (
         ON g.lon1 = coalesce(d.longitude, 0) AND g.lat1 = coalesce(d.latitude, 0)
         AND g.lon2 = coalesce(a.longitude, 0) AND g.lat2 = coalesce(a.latitude, 0)
 )
-SELECT * FROM flight_metrics WHERE departure_date NOT BETWEEN DATE '2016-09-01' AND DATE '2016-09-30'
+SELECT * FROM flight_metrics
+WHERE departure_date NOT BETWEEN DATE '2016-09-01' AND DATE '2016-09-30'
 UNION ALL BY NAME
 SELECT * FROM restated WHERE ask <> 0 OR revenue <> 0 OR boarded_count <> 0

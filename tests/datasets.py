@@ -210,12 +210,14 @@ def _messy_flight(rng, flight_id):
 
 
 def _messy_statuses(rng, of_flight):
-    words = ("Arrived", "Departed", "Scheduled", "Cancelled", "cancelled", "Cancelled ", "", "Задержан")
+    misspelt = ("cancelled", "Cancelled ", "", "Задержан")
+    words = ("Arrived", "Departed", "Scheduled", "Cancelled", *misspelt)
     for _ in range(rng.choice((0, 1, 2, 3, 3, 5))):
         word = rng.choices(words, (14, 4, 2, 3, 1, 1, 1, 1))[0]
         delay = rng.choice((-5, 0, 15, 15.5, 16, 20, 40, 40, 60)) * MINUTE
         left = of_flight[2] + delay if rng.random() < 0.85 else None
-        landed = of_flight[3] + delay + rng.choice((0, -20)) * MINUTE if rng.random() < 0.8 else None
+        has_landed = rng.random() < 0.8
+        landed = of_flight[3] + delay + rng.choice((0, -20)) * MINUTE if has_landed else None
         moved = (*of_flight[:2], of_flight[2] + DAY * (rng.random() < 0.1))
         updated = of_flight[2] + rng.randrange(-2, 3) * DAY
         yield status(moved, word, updated, left, landed, updated + rng.choice((0, 0, 3)) * DAY)

@@ -51,8 +51,8 @@ def _close(got, wanted):
 
 
 def _sort_key(row):
-    exact = [(value is None, value) for value in row.values() if not isinstance(value, float | None)]
     gaps = [value is None for value in row.values()]
+    exact = [value for value in row.values() if not isinstance(value, float | None)]
     return gaps, exact, [value for value in row.values() if isinstance(value, float)]
 
 

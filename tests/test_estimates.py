@@ -21,13 +21,15 @@ def with_route_and_month(rows):
 def test_traveller_estimates(spark, sample_dir):
     rows = with_route_and_month(stated("boardings_wide", sample_dir)).query("month != 197001")
     by_month = pd.concat([rows, rows.assign(route="ALL")])
-    exact = pd.concat([by_month, by_month.assign(month=0)]).groupby(["route", "month"]).ticket_no.nunique()
-    found = {row[:2]: row[2] for row in tuples(estimates.approx_route_travellers(spark, sample_dir))}
-    assert found == pytest.approx(exact.to_dict(), rel=0.03, abs=1)
+    groups = pd.concat([by_month, by_month.assign(month=0)]).groupby(["route", "month"])
+    exact = groups.ticket_no.nunique().to_dict()
+    found = tuples(estimates.approx_route_travellers(spark, sample_dir))
+    assert {row[:2]: row[2] for row in found} == pytest.approx(exact, rel=0.03, abs=1)
 
 
 def test_fare_quantiles(spark, sample_dir):
-    rows = with_route_and_month(stated("tickets_wide", sample_dir)).query("month != 197001 and amount > 0")
+    rows = with_route_and_month(stated("tickets_wide", sample_dir))
+    rows = rows.query("month != 197001 and amount > 0")
     fares = dict(list(pd.concat([rows, rows.assign(route="ALL")]).groupby("route").amount))
     found = records(estimates.approx_fare_quantiles(spark, sample_dir))
     assert {row["route"] for row in found} == set(fares)

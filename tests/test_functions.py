@@ -70,7 +70,8 @@ def test_performance_classes_at_their_limits(spark):
 
 def test_display_rounds_half_to_even_despite_noise(spark):
     values = [(0.125,), (0.135,), (0.12500000000001,), (0.1251,)]
-    assert evaluate(spark, "x double", values, for_display(F.col("x"), 2)) == [0.12, 0.14, 0.12, 0.13]
+    shown = evaluate(spark, "x double", values, for_display(F.col("x"), 2))
+    assert shown == [0.12, 0.14, 0.12, 0.13]
 
 
 def test_normal_tail(spark):

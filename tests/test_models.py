@@ -84,7 +84,8 @@ def test_fares_are_predicted_far_better_than_by_the_median(spark, sample_dir):
 def test_the_forecast_beats_the_mean_pickup(spark, sample_dir):
     legs = frame(stated("ticket_legs", sample_dir))
     flights = frame(stated("flight_outcomes", sample_dir)).query("flown").set_index("flight_id")
-    pickup = legs.query("lead_days < 14").groupby("flight_id").size().reindex(flights.index, fill_value=0)
+    pickup = legs.query("lead_days < 14").groupby("flight_id").size()
+    pickup = pickup.reindex(flights.index, fill_value=0)
     trained_on = flights.departure_date < TRAINING_CUTOFF
     found = frame(predictions.flight_demand_forecast(spark, sample_dir)).set_index("flight_id")
     assert (found.sold - found.on_hand).to_dict() == pickup[~trained_on].to_dict()
@@ -96,8 +97,9 @@ def test_the_forecast_beats_the_mean_pickup(spark, sample_dir):
 def test_passes_of_predicted_flights_do_not_inform_the_model(spark, messy_dir, tmp_path):
     seen = frame(predictions.no_show_model(spark, messy_dir))
     tables, predicted = messy_airline(), set(seen.flight_id)
-    tables["boarding_passes"] = [row for row in tables["boarding_passes"] if row[1] not in predicted]
-    blind = frame(predictions.no_show_model(spark, write_sources(tmp_path, tables)))
+    older_passes = [row for row in tables["boarding_passes"] if row[1] not in predicted]
+    folder = write_sources(tmp_path, tables | {"boarding_passes": older_passes})
+    blind = frame(predictions.no_show_model(spark, folder))
     both = seen.merge(blind, on=["ticket_no", "flight_id"])
     assert len(both) == len(seen) and blind.no_show.all()
     assert np.allclose(both.probability_x, both.probability_y, atol=1e-4)
@@ -105,7 +107,8 @@ def test_passes_of_predicted_flights_do_not_inform_the_model(spark, messy_dir, t
 
 @pytest.mark.parametrize("cutoff", [date(2016, 1, 1), date(2016, 9, 2)])
 def test_models_answer_with_no_or_uniform_history(spark, tiny_dir, cutoff):
-    assert frame(predictions.late_departure_model(spark, tiny_dir, cutoff)).probability.between(0, 1).all()
+    flights = frame(predictions.late_departure_model(spark, tiny_dir, cutoff))
+    assert flights.probability.between(0, 1).all()
     assert (frame(predictions.fare_model(spark, tiny_dir, cutoff)).expected_amount > 0).all()
 
 
@@ -120,14 +123,15 @@ def test_each_route_is_nearest_to_its_own_segment(spark, sample_dir):
 
 def test_hidden_demand_is_recovered(spark, tmp_path):
     rng, booking_limit = random.Random(0), 43
-    usual_demand = {"AAA-BBB": 42, "BBB-AAA": 15}
-    flights = [flight(n, "FL", route, at("01-01") + n * DAY / 3, "S40") for n, route in enumerate([*usual_demand] * 400)]
-    wanted = {row: round(usual_demand[f"{row[4]}-{row[5]}"] * rng.lognormvariate(0, 0.25)) for row in flights}
-    tables = flown(flights) | {
+    routes = [("AAA-BBB", 42), ("BBB-AAA", 15)] * 400
+    wanted = {}
+    for number, (route, usual_demand) in enumerate(routes):
+        row = flight(number, "FL", route, at("01-01") + number * DAY / 3, "S40")
+        wanted[row] = round(usual_demand * rng.lognormvariate(0, 0.25))
+    sold = {row: min(demand, booking_limit) for row, demand in wanted.items()}
+    tables = flown(list(wanted)) | {
         "aircrafts": [("S40", "Forty seats", 5000, 40)],
-        "ticket_flights": [
-            ticket(number, row, 100) for row in flights for number in range(min(wanted[row], booking_limit))
-        ],
+        "ticket_flights": [ticket(number, row, 100) for row in sold for number in range(sold[row])],
     }
     busy, quiet = records(unconstrained_demand(spark, write_sources(tmp_path, tables)))
     really_lost = sum(max(demand - booking_limit, 0) for demand in wanted.values())
@@ -163,11 +167,13 @@ def test_a_reassigned_fleet_keeps_within_all_limits(spark, sample_dir):
     assert (moved.distance_km <= moved.new_aircraft_code.map(ranges)).all()
     assert (moved.route_rask_after >= moved.route_rask_before).all()
 
+    free_again = plan[["scheduled_departure", "scheduled_arrival"]].max(axis=1) + fleet.TURNAROUND
+
     def in_use(model_column):
         return Counter(
             (model, slot)
-            for model, leaves, lands in plan[[model_column, "scheduled_departure", "scheduled_arrival"]].values
-            for slot in pd.date_range(leaves.floor(fleet.SLOT), max(leaves, lands) + fleet.TURNAROUND, freq=fleet.SLOT)
+            for model, start, end in zip(plan[model_column], plan.scheduled_departure, free_again)
+            for slot in pd.date_range(start.floor(fleet.SLOT), end, freq=fleet.SLOT)
         )
 
     owned = pd.Series(in_use("aircraft_code")).groupby(level=0).max()

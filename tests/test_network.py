@@ -10,6 +10,7 @@ from skytally.network.delays import delay_propagation
 from skytally.network.groups import connected_flight_groups
 from skytally.network.paths import earliest_arrivals, network_shortest_paths
 from skytally.network.ranking import airport_pagerank
+from skytally.sources.feeds import Sources
 from tests.datasets import MINUTE, at, flight, status, write_sources
 from tests.support import assert_same_rows, records, stated, tuples
 
@@ -35,16 +36,17 @@ def test_pagerank_is_the_fixed_point(spark, messy_dir):
 
 
 def test_shortest_paths_equal_floyd_warshall(spark, sample_dir):
-    codes = [code for (code,) in tuples(spark.read.parquet(f"{sample_dir}/airports.parquet"), "airport_code")]
+    codes = [code for (code,) in tuples(Sources(spark, sample_dir).airports, "airport_code")]
     index = {code: number for number, code in enumerate(codes)}
     legs, km = np.full((2, len(codes), len(codes)), np.inf)
-    for start, end, distance in tuples(stated("flights_enriched", sample_dir), *ENDS, "distance_km"):
+    flights = stated("flights_enriched", sample_dir)
+    for start, end, distance in tuples(flights, *ENDS, "distance_km"):
         if start in index and end in index:
             legs[index[start], index[end]], km[index[start], index[end]] = 1, distance
     for best, via in itertools.product((legs, km), range(len(codes))):
         np.minimum(best, best[:, [via]] + best[[via], :], out=best)
     expected = [
-        {"origin": codes[a], "destination": codes[b], "min_legs": int(legs[a, b]), "min_km": km[a, b]}
+        dict(origin=codes[a], destination=codes[b], min_legs=int(legs[a, b]), min_km=km[a, b])
         for a, b in np.argwhere(np.isfinite(legs))
         if a != b
     ]
@@ -64,7 +66,8 @@ def test_earliest_arrivals_equal_a_scan_of_the_timetable(spark, sample_dir):
     for origin in {start for _, _, start, _ in flights}:
         reached = []
         for leaves, lands, start, end in flights:
-            before = [legs for place, time, legs in reached if place == start and time + 40 * MINUTE <= leaves]
+            in_time = leaves - 40 * MINUTE
+            before = [legs for place, time, legs in reached if place == start and time <= in_time]
             if start == origin or before:
                 reached.append((end, lands, 1 if start == origin else min(before) + 1))
         for place, time, legs in sorted(reached, reverse=True):
@@ -91,8 +94,9 @@ def test_the_fewest_legs_may_reach_the_hub_later(spark, tmp_path):
 
 
 def test_flight_groups_equal_merged_sets(spark, messy_dir):
-    groups = {number: {number} for (number,) in tuples(stated("first_flights", messy_dir), "flight_id")}
-    legs = sorted(tuples(stated("ticket_legs", messy_dir), "ticket_no", "leg_no", "flight_id", "connects"))
+    groups = {row["flight_id"]: {row["flight_id"]} for row in stated("first_flights", messy_dir)}
+    columns = ("ticket_no", "leg_no", "flight_id", "connects")
+    legs = sorted(tuples(stated("ticket_legs", messy_dir), *columns))
     for (*_, inbound, _), (*_, outbound, connects) in itertools.pairwise(legs):
         if connects:
             merged = groups[inbound] | groups[outbound]
@@ -108,7 +112,10 @@ def test_delay_causes_respect_fractions_of_a_second(spark, tmp_path):
         flight(3, "JUST AFTER", "BBB-CCC", "09-01 11:00:00.501"),
         flight(4, "JUST BEFORE", "BBB-CCC", "09-01 09:00:00.499"),
     ]
-    late = [status(row, "Arrived", "09-02", row[2] + 90 * MINUTE, row[3] + 30 * MINUTE) for row in flights]
+    late = [
+        status(row, "Arrived", "09-02", left=row[2] + 90 * MINUTE, landed=row[3] + 30 * MINUTE)
+        for row in flights
+    ]
     folder = write_sources(tmp_path, {"flights_raw": flights, "flight_statuses": late})
     causes = dict(tuples(delay_propagation(spark, folder), "flight_id", "cause_flight_id"))
     assert causes == {1: None, 2: 1, 3: None, 4: None}

@@ -22,7 +22,8 @@ from tests.support import records, tuples
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def either_plan(request, settings):
     if request.param == "sliced groups":
-        settings({MAX_GROUP_ROWS_SETTING: 1, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        settings({MAX_GROUP_ROWS_SETTING: 1})
+        settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def test_one_whole_row_wins_and_null_is_smallest(spark):
@@ -33,11 +34,11 @@ def test_one_whole_row_wins_and_null_is_smallest(spark):
 
 
 def test_key_filter_broadcasts_only_few_keys(spark, monkeypatch):
-    table, wanted = spark.range(10), spark.createDataFrame([(3,), (3,), (6,)], "id long")
-    assert sorted(tuples(KeyFilter(wanted, "id")(table))) == [(3,), (6,)]
+    table, wanted = spark.range(10), spark.createDataFrame([(3,), (3,), (8,)], "id long")
+    assert sorted(tuples(KeyFilter(wanted, "id")(table))) == [(3,), (8,)]
     assert KeyFilter(wanted.limit(0), "id")(table).isEmpty()
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
-    assert sorted(tuples(KeyFilter(wanted, "id")(table))) == [(3,), (4,), (5,), (6,)]
+    assert sorted(tuples(KeyFilter(wanted, "id")(table))) == [(key,) for key in range(3, 9)]
 
 
 def test_a_sample_finds_the_hot_key(spark):
@@ -47,7 +48,8 @@ def test_a_sample_finds_the_hot_key(spark):
 
 def test_running_values_and_neighbours(spark, either_plan):
     rng = random.Random(0)
-    rows = [(rng.choice("aaaaabc"), time, rng.randrange(-9, 9)) for time in range(300)] + [("d", 0, 1)]
+    rows = [(rng.choice("aaaaabc"), time, rng.randrange(-9, 9)) for time in range(300)]
+    rows.append(("d", 0, 1))
     expected = []
     for _, group in itertools.groupby(sorted(rows), key=lambda row: row[0]):
         seen = []
@@ -102,7 +104,8 @@ def test_latest_covering_interval(spark, either_plan):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(200)]
     star = [(-1, -node) for node in range(2, 30)]
-    edges = spark.createDataFrame([*chain, *star, (500, 501), (501, 500), (7, 7)], "source long, target long")
+    links = [*chain, *star, (500, 501), (501, 500), (7, 7)]
+    edges = spark.createDataFrame(links, "source long, target long")
     members = connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
     assert sorted(row[1:] for row in tuples(members)) == [(-29, 29), (0, 201), (500, 2)]
 
@@ -110,7 +113,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 def test_roots_of_a_deep_forest(spark):
     links = [(0, None), (-5, None), (100, 20)] + [(node, node - 1) for node in range(1, 70)]
     found = roots(spark.createDataFrame(links, "node long, parent long"))
-    assert sorted(tuples(found)) == [(-5, -5, 0), *((node, 0, node) for node in range(70)), (100, 0, 21)]
+    chain = [(node, 0, node) for node in range(70)]
+    assert sorted(tuples(found)) == [(-5, -5, 0), *chain, (100, 0, 21)]
 
 
 def test_pagerank_solves_the_linear_system(spark):
@@ -124,4 +128,5 @@ def test_pagerank_solves_the_linear_system(spark):
     expected = np.linalg.solve(flow, np.full(18, 0.15 / 18))
 
     ranks = pagerank(spark.createDataFrame(edges, "source int, target int, weight long"), 0.85)
-    assert [row["score"] for row in records(ranks.orderBy("node"))] == pytest.approx(expected, abs=1e-9)
+    scores = [row["score"] for row in records(ranks.orderBy("node"))]
+    assert scores == pytest.approx(expected, abs=1e-9)

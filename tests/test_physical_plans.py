@@ -20,7 +20,8 @@ def test_a_hot_key_is_split_in_a_lookup(spark, settings):
         }
     )
     rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 5 = 0, id, 0) AS key")
-    parents = first_per_key(spark.range(2_000).selectExpr("id div 2 AS key", "id AS n"), ["key"], [])
+    versions = spark.range(2_000).selectExpr("id div 2 AS key", "id AS n")
+    parents = first_per_key(versions, ["key"], ["n"])
     total = lookup(rows, parents, ["key"]).selectExpr("count(*)", "sum(id + n)")
     assert "skew=true" in final_plan(total)
 
@@ -39,7 +40,9 @@ def test_a_monthly_report_prunes_the_ticket_scan(spark, settings, tiny_dir):
     assert all("LessThanOrEqual(flight_id" in scan and "received_at" not in scan for scan in scans)
 
 
-@pytest.mark.parametrize("job", ["route_scorecard", "hub_connectivity", "city_pair_markets", "ticket_legs"])
+@pytest.mark.parametrize(
+    "job", ["route_scorecard", "hub_connectivity", "city_pair_markets", "ticket_legs"]
+)
 def test_no_cross_join_and_no_python(spark, messy_dir, job):
     plan = final_plan(JOBS[job](spark, messy_dir))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)

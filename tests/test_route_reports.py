@@ -31,7 +31,8 @@ def test_performance_lists_the_largest_shortfall_first(spark, tiny_dir):
 def test_performance_takes_a_window_and_targets(spark, tiny_dir):
     modest = Targets(min_yield=5, min_load=0.1, target_rask=0.5)
     october = route_performance(spark, tiny_dir, DateWindow.of_month(201610), modest)
-    assert tuples(october, "route", "total_revenue", "performance") == [("AAA - BBB", 7000, "Healthy")]
+    figures = tuples(october, "route", "total_revenue", "performance")
+    assert figures == [("AAA - BBB", 7000, "Healthy")]
 
 
 def test_a_window_over_1970_shows_revenue_without_a_flight(spark, tiny_dir):
@@ -40,7 +41,8 @@ def test_a_window_over_1970_shows_revenue_without_a_flight(spark, tiny_dir):
 
 
 def test_punctuality_lists_the_least_punctual_first(spark, tiny_dir):
-    assert tuples(route_punctuality(spark, tiny_dir, REPORT_WINDOW).drop("dep_city", "arr_city")) == [
+    report = route_punctuality(spark, tiny_dir, REPORT_WINDOW)
+    assert tuples(report.drop("dep_city", "arr_city")) == [
         ("BBB - AAA", 1, 0.0, 16.0, 0),
         ("BBB - CCC", 1, 0.0, None, 1),
         ("CCC - AAA", 1, 0.0, None, 0),

@@ -35,7 +35,7 @@ def test_an_extract_is_streamed_in_several_batches_across_a_stop(spark, tiny_dir
     assert flights.version() == 3
 
 
-def test_mart_and_rollup_catch_up_after_stops_between_their_writes(spark, landing, run, warehouse_dir):
+def test_mart_and_rollup_catch_up_after_stops_between_writes(spark, landing, run, warehouse_dir):
     sales = [ticket(1, JULY, 100), ticket(2, SEPTEMBER, 70, received="09-02")]
     landing.deliver(ticket_flights=sales, boarding_passes=[boarding_pass(1, JULY)])
     with stopping_before("flight_metrics", skip=1):
@@ -54,7 +54,8 @@ def test_a_refunded_route_leaves_the_dashboard(landing, run):
     landing.deliver(ticket_flights=[ticket(1, JULY, 100), ticket(2, SEPTEMBER, 70)])
     assert run("stream_route_dashboard").count() == 2
     landing.deliver(ticket_flights=[ticket(1, JULY, -100, received="12-01")])
-    assert tuples(run("stream_route_dashboard"), "departure_month", "route") == [(201609, "BBB - CCC")]
+    served = run("stream_route_dashboard")
+    assert tuples(served, "departure_month", "route") == [(201609, "BBB - CCC")]
 
 
 def test_a_dictionary_change_reaches_only_later_flights(landing, run):
@@ -74,7 +75,8 @@ def test_an_older_status_in_a_later_batch_loses(landing, run):
     landing.deliver(flight_statuses=[status(JULY, "Cancelled", "06-30", received="07-05")])
     assert tuples(run("stream_status_upsert"), "status") == [("Departed",)]
     landing.deliver(flight_statuses=[status(JULY, "Cancelled", "07-01 12:00")])
-    assert tuples(run("stream_status_upsert"), "status", "actual_departure") == [("Cancelled", None)]
+    newest = run("stream_status_upsert")
+    assert tuples(newest, "status", "actual_departure") == [("Cancelled", None)]
 
 
 def test_punctuality_takes_back_a_cancellation_and_counts_a_late_flight(landing, run):

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from skytally.errors import ConcurrentWriteError, RowCountError, SchemaMismatchError, SkytallyError
 from skytally.sources.feeds import Sources
 from skytally.sources.files import Location
-from skytally.sources.schemas import LONG, schema
+from skytally.sources.schemas import DATE, LONG, schema
 from skytally.sources.scratch import materialize, shared_folder
-from skytally.sources.tables import LOAD_TIME, Load, Monthly, Table, TableSpec
+from skytally.sources.tables import LOAD_TIME, Load, Table, TableSpec
 from tests.support import stopping_before, tuples
 
-# The tens digit stands in for the month.
-NUMBERS = TableSpec("numbers", schema(id=LONG), ("id",), Monthly("tens", lambda: F.expr("id div 10")))
+NUMBERS = TableSpec("numbers", schema(id=LONG, departure_date=DATE), ("id",), by_month=True)
 
 
 @pytest.fixture
@@ -23,52 +22,69 @@ def table(spark, tmp_path):
     return Table(Location(spark, tmp_path), NUMBERS)
 
 
+@pytest.fixture
+def dated(spark):
+    """A function like `range`, whose numbers depart in the month of their tens digit."""
+    departure = "make_date(2016, 1 + id div 10, 1) AS departure_date"
+    return lambda *bounds: spark.range(*bounds).selectExpr("id", departure)
+
+
 def numbers(rows):
     return sorted(number for (number,) in tuples(rows, "id"))
 
 
-def test_a_load_is_taken_once(spark, table):
+def test_a_load_is_taken_once(dated, table):
     assert not table.exists() and table.read().isEmpty()
-    table.append(spark.range(3), Load("stream", 0))
-    table.append(spark.range(3, 5), Load("stream", 1))
-    assert numbers(table.append(spark.range(50), Load("stream", 1))) == [3, 4]
-    table.append(spark.range(50), Load("stream", 0))
-    table.append(spark.range(1), Load("another writer"))
+    table.append(dated(3), Load("stream", 0))
+    table.append(dated(3, 5), Load("stream", 1))
+    assert numbers(table.append(dated(50), Load("stream", 1))) == [3, 4]
+    table.append(dated(50), Load("stream", 0))
+    table.append(dated(1), Load("another writer"))
     assert numbers(table.read()) == [0, 0, 1, 2, 3, 4]
     assert table.read(load_time=True).where(F.col(LOAD_TIME).isNull()).isEmpty()
 
 
-def test_replacing_months_leaves_other_files_and_earlier_readers_alone(spark, table):
-    table.replace(spark.range(0, 30, 5))
-    before, kept = table.read(), table.read([0]).inputFiles()
-    table.replace(spark.range(11, 12), months=[1, 2])
+def test_replacing_months_leaves_other_files_and_earlier_readers_alone(dated, table):
+    table.replace(dated(0, 30, 5))
+    before, kept = table.read(), table.read([201601]).inputFiles()
+    table.replace(dated(11, 12), months=[201602, 201603])
     assert numbers(table.read()) == [0, 5, 11]
-    assert table.read([0]).inputFiles() == kept
+    assert table.read([201601]).inputFiles() == kept
     assert numbers(before) == [0, 5, 10, 15, 20, 25]
 
 
-def test_a_stopped_or_miscounted_write_publishes_nothing(spark, table):
-    table.replace(spark.range(2))
+def test_a_stopped_or_miscounted_write_publishes_nothing(dated, table):
+    table.replace(dated(2))
     with stopping_before("numbers"):
-        table.replace(spark.range(9))
+        table.replace(dated(9))
     with pytest.raises(RowCountError):
-        table.append(spark.range(9), Load("delivery"), expect_rows=8)
+        table.append(dated(9), Load("delivery"), expect_rows=8)
     with pytest.raises(SchemaMismatchError):
-        table.append(spark.range(1).selectExpr("string(id) AS id"), Load("delivery"))
+        table.append(dated(1).withColumn("id", F.lit("one")), Load("delivery"))
     assert numbers(table.read()) == [0, 1]
     assert not table.has(Load("delivery"))
     assert len(table.unused_folders()) == 2
 
 
-def test_a_second_writer_is_noticed(spark, table):
+def test_a_second_writer_is_noticed(spark, dated, table):
     rival, write = Table(Location(spark, Path(table.location.path).parent), NUMBERS), table._write
 
     def write_after_rival(rows, target):
-        rival.append(spark.range(1), Load("rival"))
+        rival.append(dated(1), Load("rival"))
         return write(rows, target)
 
     with mock.patch.object(table, "_write", write_after_rival), pytest.raises(ConcurrentWriteError):
-        table.append(spark.range(5), Load("loser"))
+        table.append(dated(5), Load("loser"))
+    assert numbers(table.read()) == [0]
+
+
+def test_a_rewrite_does_not_lose_a_load_that_came_after_its_read(dated, table):
+    def slow_change(stored):
+        table.append(dated(1), Load("rival"))
+        return stored
+
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(slow_change)
     assert numbers(table.read()) == [0]
 
 
@@ -77,7 +93,7 @@ def test_a_second_writer_is_noticed(spark, table):
     [
         (["id AS line_id", "'' AS file_name"], "raw_line is absent"),
         (["int(id) AS line_id", "'' AS file_name", "'' AS raw_line"], "line_id is int"),
-        (["id AS line_id", "'' AS file_name", "'' AS raw_line", "id"], "id is bigint, expected absent"),
+        (["id AS line_id", "'' AS file_name", "'' AS raw_line", "id"], "expected absent"),
     ],
 )
 def test_a_source_with_another_schema_is_refused(spark, tmp_path, columns, complaint):

@@ -79,7 +79,7 @@ def test_reconciliation_fails_on_a_mart_of_other_tickets(spark, loaded, messy_di
 
 
 def test_an_interrupted_delivery_is_finished_and_never_doubled(spark, tiny_dir, warehouse_dir):
-    with stopping_before("flight_metrics", skip=2):
+    with stopping_before("boardings_wide"):
         load_delivery(spark, tiny_dir, warehouse_dir, "monday")
     for _ in range(2):
         mart = load_delivery(spark, tiny_dir, warehouse_dir, "monday")
@@ -154,7 +154,8 @@ def test_merging_statuses_again_changes_nothing(spark, messy_dir, warehouse_dir)
     second = status_delivery_merge(spark, messy_dir, warehouse_dir)
     assert_same_rows(first, stated("status_delivery_merge", messy_dir))
     assert set(tuples(second, "action")) == {("stale",), ("untouched",)}
-    assert_same_rows(second.drop("action", "previous_status"), stated("current_statuses", messy_dir))
+    stored = Warehouse(spark, warehouse_dir).statuses.read()
+    assert_same_rows(stored, stated("current_statuses", messy_dir))
 
 
 def test_a_trial_load_stores_twenty_real_rows(spark, messy_dir, tiny_dir):
