@@ -9,6 +9,10 @@ class InvalidArgumentError(SkytallyError, ValueError):
     """A job was given a value that makes no sense."""
 
 
+class MissingTableError(SkytallyError):
+    """A table that a job reads does not exist."""
+
+
 class SchemaMismatchError(SkytallyError):
     """A table's columns or types differ from the declared ones."""
 

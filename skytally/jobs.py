@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skytally.models import elasticity, fleet, predictions, segments, spill
+from skytally.models import elasticity, fleet, overbooking, predictions, segments, spill
 from skytally.network import delays, groups, hubs, paths, ranking
-from skytally.quality import exports, flights, keys, profile, revenue
+from skytally.quality import exports, flights, keys, lateness, profile, revenue
 from skytally.reports import (
     estimates,
     itineraries,
@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
         deltas.traffic_deltas,
         maintenance.mart_compaction,
         maintenance.month_restatement,
+        maintenance.warehouse_housekeeping,
         repair.late_flight_repair,
         repair.late_ticket_repair,
         colocation.colocated_ticket_pass_match,
@@ -93,8 +94,9 @@ JOBS: dict[str, Job] = {
         keys.repeated_key_audit,
         keys.seat_conflicts,
         revenue.revenue_reconciliation,
-        revenue.late_data_impact,
         revenue.fare_outliers,
+        lateness.late_data_impact,
+        lateness.feed_settling_times,
         exports.ticket_export_ingest,
         pipeline.stream_flights_enriched,
         pipeline.stream_flights_changing_dictionaries,
@@ -122,6 +124,7 @@ JOBS: dict[str, Job] = {
         predictions.flight_demand_forecast,
         segments.route_segments,
         elasticity.route_price_elasticity,
+        overbooking.overbooking_limits,
         spill.unconstrained_demand,
         fleet.fleet_reassignment,
     )

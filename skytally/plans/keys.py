@@ -4,6 +4,7 @@ FLIGHT = ("flight_id",)
 # The ticket comes first: it is nearly unique, so a sort rarely has to look at the second column.
 LEG = ("ticket_no", "flight_id")
 ROUTE = ("departure_airport", "arrival_airport")
+ROUTE_MONTH = ("departure_month", *ROUTE)
 STATUS_KEY = ("flight_no", "departure_date")
 MART_KEY = ("departure_date", *ROUTE, "aircraft_code", "flight_no")
 ROLLUP_KEY = ("departure_date", "aircraft_code")

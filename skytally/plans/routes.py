@@ -38,10 +38,10 @@ def performance_report(
 
 
 def monthly_performance(
-    mart: DataFrame, airports: DataFrame, targets: Targets = Targets()
+    totals: DataFrame, airports: DataFrame, targets: Targets = Targets()
 ) -> DataFrame:
-    """The rows of `performance_report` for each `departure_month` of some mart rows."""
-    routes = _earning(sum_measures(mart, ["departure_month", *ROUTE]), airports)
+    """The rows of `performance_report` for each month, from the measures per month and route."""
+    routes = _earning(totals, airports)
     return routes.select("departure_month", *_route_columns(), *_displayed_figures(targets))
 
 

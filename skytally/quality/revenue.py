@@ -1,21 +1,20 @@
-"""Checks on the money: where it comes from, how late rows moved it, and implausible fares."""
+"""Checks on the money: where it comes from, and which fares are implausible."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.defaults import REPORT_WINDOW
 from skytally.errors import ReconciliationError
-from skytally.functions.dates import EPOCH_MONTH, DateWindow, month_key
+from skytally.functions.dates import EPOCH_MONTH, month_key
 from skytally.functions.kpis import sum_money
 from skytally.operators.joins import lookup
 from skytally.operators.quantiles import GROUP_SIZE, medians
 from skytally.plans.flights import dated_flights
 from skytally.plans.keys import FLIGHT, LEG, ROUTE
 from skytally.plans.legs import paid_fares, with_boarded
-from skytally.plans.mart import build_mart, revenue_share, sum_measures
+from skytally.plans.mart import revenue_share
 from skytally.plans.statuses import outcomes
 from skytally.plans.wide import widen_tickets
-from skytally.sources.feeds import Delivery, Dictionaries, Sources, received_before
+from skytally.sources.feeds import Sources
 from skytally.sources.scratch import materialize
 from skytally.warehouse.layout import Warehouse
 
@@ -60,31 +59,6 @@ def reconcile(buckets: DataFrame, mart: DataFrame) -> DataFrame:
     return compared.where(F.col("bucket").isNotNull())
 
 
-def drift_since_close(feeds: Delivery, dictionaries: Dictionaries, window: DateWindow) -> DataFrame:
-    """Each route's totals for a window as they stood when it ended, and as they stand now."""
-
-    def route_totals(rows: Delivery, version: str) -> DataFrame:
-        return sum_measures(build_mart(rows, dictionaries, window), ROUTE).select(
-            *ROUTE,
-            F.col("revenue").alias(f"revenue_{version}"),
-            F.col("boarded_count").alias(f"passengers_{version}"),
-            F.col("ask").alias(f"ask_{version}"),
-        )
-
-    at_close = route_totals(feeds.where(received_before(window.end)), "at_close")
-    both = at_close.join(route_totals(feeds, "final"), list(ROUTE), "full").fillna(0)
-    return both.selectExpr(
-        *ROUTE,
-        "revenue_at_close",
-        "revenue_final",
-        "passengers_at_close",
-        "passengers_final",
-        "ask_at_close",
-        "ask_final",
-        "revenue_at_close != revenue_final OR passengers_at_close != passengers_final AS changed",
-    )
-
-
 def outlying_fares(fares: DataFrame, max_deviations: int, min_rows: int) -> DataFrame:
     """The fares too many median absolute deviations from their route and class's exact median.
 
@@ -132,14 +106,6 @@ def revenue_reconciliation(
     return reconcile(revenue_buckets(sources.tickets, sources.passes, flights), mart)
 
 
-def late_data_impact(
-    spark: SparkSession, source_dir: str, window: DateWindow = REPORT_WINDOW
-) -> DataFrame:
-    """How rows that arrived after a month's close moved each route's figures."""
-    sources = Sources(spark, source_dir)
-    return drift_since_close(sources.delivery, sources.dictionaries, window)
-
-
 def fare_outliers(
     spark: SparkSession, source_dir: str, max_deviations: int = 10, min_rows: int = 20
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.defaults import PUNCTUALITY_WINDOW, REPORT_WINDOW
-from skytally.errors import SkytallyError
+from skytally.errors import MissingTableError
 from skytally.functions.dates import DateWindow
 from skytally.functions.kpis import Targets
 from skytally.plans.routes import performance_report, punctuality_report, scorecard_report
@@ -60,5 +60,5 @@ def served_aircraft_revenue(spark: SparkSession, warehouse_dir: str) -> DataFram
 def _loaded(table: Table) -> Table:
     """Refuse a table that was never loaded, which would give an empty report without a word."""
     if not table.exists():
-        raise SkytallyError(f"nothing was loaded into {table.location.path}")
+        raise MissingTableError(f"nothing was loaded into {table.location.path}")
     return table

@@ -19,7 +19,7 @@ from skytally.functions.kpis import (
 from skytally.operators.joins import lookup
 from skytally.operators.ordered import ordered_groups
 from skytally.plans.dictionaries import with_cities
-from skytally.plans.keys import ROUTE
+from skytally.plans.keys import ROUTE, ROUTE_MONTH
 from skytally.plans.mart import MEASURES, build_mart, measure_sums, sum_measures, with_real_months
 from skytally.sources.feeds import Sources
 from skytally.sources.scratch import materialize
@@ -83,7 +83,7 @@ def kpi_cube(mart: DataFrame) -> DataFrame:
 
 def worst_routes(mart: DataFrame, targets: Targets, places: int) -> DataFrame:
     """Per month and airport, the routes furthest below target RASK, and why they are."""
-    routes = sum_measures(with_real_months(mart), ["departure_month", *ROUTE])
+    routes = sum_measures(with_real_months(mart), ROUTE_MONTH)
     gap_in_cents = F.round(revenue_gap(targets), 2)
     rivals = Window.partitionBy("departure_month", "departure_airport")
     place = F.row_number().over(rivals.orderBy(gap_in_cents, "arrival_airport"))

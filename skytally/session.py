@@ -23,6 +23,11 @@ SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "skytally", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
+from skytally.errors import MissingTableError
 from skytally.functions.dates import midnight
 from skytally.sources.schemas import SOURCE_SCHEMAS, require_schema
 
@@ -59,14 +61,11 @@ class Sources:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema.
-
-        The stored schema is compared first, as Spark would fill a missing column with nulls.
-        """
+        """Read a table with its declared schema."""
         if name not in self._opened:
-            declared = SOURCE_SCHEMAS[name]
-            require_schema(name, self.spark.read.parquet(self.path(name)).schema, declared)
-            self._opened[name] = self.spark.read.schema(declared).parquet(self.path(name))
+            self._check_schema(name)
+            reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
+            self._opened[name] = reader.parquet(self.path(name))
         return self._opened[name]
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -111,3 +110,15 @@ class Sources:
     def delivery(self) -> Delivery:
         """All flights, tickets and passes."""
         return Delivery(*self.read_all("flights_raw", "ticket_flights", "boarding_passes"))
+
+    def _check_schema(self, name: str) -> None:
+        """Spark would fill a missing column with nulls, so compare what is stored, if anything."""
+        try:
+            stored = self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise MissingTableError(f"{self.path(name)} does not exist") from error
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            require_schema(name, stored, SOURCE_SCHEMAS[name])

@@ -32,6 +32,10 @@ class Location:
         """The sorted names in this folder that match a glob pattern."""
         return [match.getPath().getName() for match in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """The number of `names`, without fetching them from the JVM."""
+        return len(self._matches(pattern))
+
     def last_name(self, pattern: str) -> str | None:
         """The last of `names`, without fetching the others from the JVM."""
         matches = self._matches(pattern)

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.errors import SkytallyError
+from skytally.session import is_local
 from skytally.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise SkytallyError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 

@@ -56,9 +56,21 @@ class Load:
 class _Manifest:
     version: int = 0
     visible: _Folders = field(default_factory=dict)
+    # Per writer: its last batch, and what that batch appended.
     last_batch: dict[str, int] = field(default_factory=dict)
     last_written: dict[str, _Folders] = field(default_factory=dict)
 
+    def has(self, load: Load) -> bool:
+        return load.batch <= self.last_batch.get(load.writer, -1)
+
+    def record(self, load: Load, written: _Folders) -> None:
+        if not self.has(load):
+            self.last_batch[load.writer] = load.batch
+            self.last_written[load.writer] = written
+
+    def written_by(self, load: Load) -> _Folders:
+        return self.last_written[load.writer] if load.batch == self.last_batch[load.writer] else {}
+
 
 class Table:
     """One stored table. A DataFrame read from it keeps its rows when the table changes later."""
@@ -82,7 +94,7 @@ class Table:
 
     def has(self, load: Load) -> bool:
         """Whether a load is already part of the table."""
-        return load.batch <= self._manifest().last_batch.get(load.writer, -1)
+        return self._manifest().has(load)
 
     def read(self, months: Collection[int] | None = None, load_time: bool = False) -> DataFrame:
         """The published rows. With `months`, no other month's folder is even listed."""
@@ -91,14 +103,16 @@ class Table:
     def append(self, rows: DataFrame, load: Load, expect_rows: int | None = None) -> DataFrame:
         """Add rows, unless the load is already there.
 
-        Return the load's rows as stored, or none if its writer has since gone on to later batches.
+        Either way, return the rows that the load appended, so that a job which stopped after this
+        step can go on with them. There are none if the writer has since reached a later batch.
         """
         manifest = self._manifest()
-        last_batch = manifest.last_batch.get(load.writer, -1)
-        if load.batch > last_batch:
-            return self._write_audit_publish(rows, manifest, [load], expect_rows)
-        log.info("%s already has %s", self.spec.name, load)
-        return self._scan(manifest.last_written[load.writer] if load.batch == last_batch else {})
+        if manifest.has(load):
+            log.info("%s already has %s", self.spec.name, load)
+            return self._scan(manifest.written_by(load))
+        written = self._write_and_audit(rows, expect_rows)
+        manifest.record(load, written)
+        return self._publish(written, manifest)
 
     def replace(
         self,
@@ -117,7 +131,9 @@ class Table:
         manifest.visible = _without(manifest.visible, months)
         if if_version not in (None, manifest.version):
             raise ConcurrentWriteError(f"{self.spec.name} changed after it was read; run it again")
-        return self._write_audit_publish(rows, manifest, loads, expect_rows)
+        for load in loads:
+            manifest.record(load, {})
+        return self._publish(self._write_and_audit(rows, expect_rows), manifest)
 
     def rewrite(
         self,
@@ -142,15 +158,22 @@ class Table:
         if not (load and self.has(load)):
             self.rewrite(lambda old: combine(old.unionByName(changes)), months_of(changes), load)
 
-    def loads_per_month(self) -> Counter[int]:
-        """Over how many load folders each month is spread."""
-        return Counter(month for stored in self._manifest().visible.values() for month in stored)
+    def months_with_more_loads_than(self, limit: int) -> list[int]:
+        """The months whose rows are spread over more than so many load folders."""
+        loads = Counter(month for stored in self._manifest().visible.values() for month in stored)
+        return [month for month, count in loads.items() if count > limit]
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned loads, for a retention job to remove while no job is running."""
+    def compact(self) -> None:
+        """Gather rows that lie in several loads into few files, keeping their load times."""
         manifest = self._manifest()
-        needed = set(manifest.visible).union(*manifest.last_written.values())
-        unused = [name for name in self.location.names("load-*") if name not in needed]
+        months = self.months_with_more_loads_than(1) if self.spec.by_month else None
+        if len(manifest.visible) > 1 and months != []:
+            self.replace(self.read(months, load_time=True), months, if_version=manifest.version)
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned loads, which may be removed once all jobs have finished."""
+        visible = self._manifest().visible
+        unused = [name for name in self.location.names("load-*") if name not in visible]
         return [(self.location / name).path for name in unused]
 
     def _scan(
@@ -169,26 +192,22 @@ class Table:
             return self.spark.createDataFrame([], columns).limit(0)
         return self.spark.read.schema(columns).parquet(*((self.location / n).path for n in names))
 
-    def _write_audit_publish(
-        self, rows: DataFrame, manifest: _Manifest, loads: Iterable[Load], expect_rows: int | None
-    ) -> DataFrame:
+    def _write_and_audit(self, rows: DataFrame, expect_rows: int | None) -> _Folders:
         folder = f"load-{uuid.uuid4().hex}"
         written = {folder: self._write(rows, self.location / folder)}
-        stored = self._scan(written)
-        if expect_rows is not None and (count := stored.count()) != expect_rows:
+        if expect_rows is not None and (count := self._scan(written).count()) != expect_rows:
             raise RowCountError(f"{self.spec.name}: stored {count} rows, expected {expect_rows}")
+        return written
 
+    def _publish(self, written: _Folders, manifest: _Manifest) -> DataFrame:
         manifest.version += 1
         manifest.visible |= written
-        for load in loads:
-            manifest.last_batch[load.writer] = load.batch
-            manifest.last_written[load.writer] = written
-        draft = self.location / folder / "_manifest.json"
+        draft = self.location / f"_draft-{uuid.uuid4().hex}.json"
         draft.write_text(json.dumps(asdict(manifest)))
         if not draft.rename_if_free(self.location / f"manifest-{manifest.version:010d}.json"):
             raise ConcurrentWriteError(f"{self.spec.name} changed during the write; run it again")
         log.info("published version %d of %s", manifest.version, self.spec.name)
-        return stored
+        return self._scan(written)
 
     def _write(self, rows: DataFrame, target: Location) -> list[int]:
         """Write stamped and sorted files; return the months that got any."""

@@ -43,8 +43,8 @@ class Inbox:
         folder = Location(spark, self.sources.path(feed))
         if folder.is_file():
             folder = self._cut(rows.where(wanted), self.warehouse.location / "inbox" / feed)
-        files = len(spark.read.schema(rows.schema).parquet(folder.path).inputFiles())
-        per_batch = min(max(round(files / self.batches), 1), MAX_FILES_PER_BATCH)
+        data_files = folder.count("[^_.]*")
+        per_batch = min(max(round(data_files / self.batches), 1), MAX_FILES_PER_BATCH)
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
         return reader.parquet(folder.path).where(wanted)
 

@@ -16,9 +16,10 @@ from skytally.sources.feeds import Sources, received_before
 from skytally.sources.tables import Load
 from skytally.streaming.inbox import DEFAULT_BATCHES, Inbox, open_inbox
 from skytally.streaming.runner import drain
-from skytally.warehouse.aggregates import ROLLUP, add_to_mart, attach_dashboard, attach_mart
 from skytally.warehouse.deliveries import append_flights, append_passes, append_tickets
 from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.mart import add_to_mart, attach_mart, is_carried_through
+from skytally.warehouse.summaries import attach_dashboard, attach_rollup
 
 
 def drain_flights(inbox: Inbox) -> None:
@@ -61,6 +62,17 @@ def _drain_feed(
     drain(inbox.stream(feed, wanted), inbox.warehouse, feed, handle)
 
 
+def _load_ticket_history(inbox: Inbox, cutoff: date) -> Column | None:
+    """Start a new warehouse with the older tickets; return what is then left to the stream."""
+    warehouse, load = inbox.warehouse, Load(f"tickets-before-{cutoff}")
+    if warehouse.tickets_wide.exists() and not warehouse.tickets_wide.has(load):
+        return None
+    if not is_carried_through(warehouse, load):
+        history = inbox.sources.tickets.where(received_before(cutoff))
+        add_to_mart(warehouse, append_tickets(warehouse, history, load), load)
+    return ~received_before(cutoff)
+
+
 def stream_flights_enriched(
     spark: SparkSession,
     source_dir: str,
@@ -141,13 +153,9 @@ def stream_aircraft_rollup(
     """
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     drain_flights(inbox.in_bulk())
-    opening, streamed = Load(f"tickets-before-{cutoff}"), None
-    if not warehouse.tickets_wide.exists() or warehouse.tickets_wide.has(opening):
-        history = inbox.sources.tickets.where(received_before(cutoff))
-        add_to_mart(warehouse, append_tickets(warehouse, history, opening), opening)
-        streamed = ~received_before(cutoff)
+    streamed = _load_ticket_history(inbox, cutoff)
     attach_mart(warehouse)
-    ROLLUP.attach(warehouse)
+    attach_rollup(warehouse)
     drain_tickets(inbox, streamed)
     drain_passes(inbox)
     return warehouse.rollup.read()
@@ -165,6 +173,7 @@ def stream_route_dashboard(
     """
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     drain_flights(inbox.in_bulk())
+    attach_mart(warehouse)
     attach_dashboard(warehouse, inbox.sources.airports)
     drain_tickets(inbox)
     drain_passes(inbox)

@@ -2,7 +2,7 @@
 
 After a stop, Spark hands the unfinished batch over again under the same number. That number names
 the load, and a table takes each load only once. The checkpoints lie inside the warehouse, so they
-are kept, copied or discarded together with the tables they describe.
+are kept or discarded together with the tables they describe.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.session import is_local
 from skytally.sources.tables import Load, Table
 from skytally.warehouse.layout import Warehouse
 
@@ -57,7 +58,11 @@ def drain_updates(aggregate: DataFrame, warehouse: Warehouse, table: Table) -> N
         else:
             table.append(changes.withColumn(BATCH, F.lit(load.batch).cast("long")), load)
 
-    with _default_settings(warehouse.spark, _STATE_SETTINGS):
+    spark, settings = warehouse.spark, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges state partitions, and each of the default 200 is a store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _default_settings(spark, settings):
         drain(aggregate, warehouse, table.spec.name, store, "update")
 
 

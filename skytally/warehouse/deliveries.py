@@ -22,8 +22,8 @@ from skytally.plans.wide import widen_passes, widen_tickets
 from skytally.sources.feeds import Delivery, Dictionaries, Sources, received_before
 from skytally.sources.schemas import require_schema
 from skytally.sources.tables import Load
-from skytally.warehouse.aggregates import add_to_mart, attach_mart
 from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.mart import add_to_mart, attach_mart, is_carried_through
 from skytally.warehouse.parents import StoredParents
 
 
@@ -71,9 +71,12 @@ def append_delivery(
 
     def copy_raw() -> None:
         for raw, rows in raw_copies.items():
-            raw.append(rows, load, rows.count())
+            if not raw.has(load):
+                raw.append(rows, load, rows.count())
 
     def carry_through() -> None:
+        if is_carried_through(warehouse, load):
+            return
         attach_mart(warehouse)
         shares = [
             append_flights(warehouse, delivery.flights, load, dictionaries),

@@ -57,6 +57,10 @@ ROLLUP = TableSpec(
     schema(schema(departure_date=DATE, aircraft_code=TEXT), MEASURE_COLUMNS),
     ROLLUP_KEY,
 )
+ROUTE_TOTALS = TableSpec(
+    "route_totals",
+    schema(MEASURE_COLUMNS, departure_month=INT, departure_airport=TEXT, arrival_airport=TEXT),
+)
 DASHBOARD = TableSpec(
     "route_dashboard",
     schema(
@@ -94,12 +98,17 @@ class Warehouse:
         self.boardings_wide = self.table(BOARDINGS_WIDE)
         self.mart = self.table(MART)
         self.rollup = self.table(ROLLUP)
+        self.route_totals = self.table(ROUTE_TOTALS)
         self.dashboard = self.table(DASHBOARD)
 
     def table(self, spec: TableSpec) -> Table:
         """A table in this warehouse, such as one that a single job keeps for itself."""
         return Table(self.location, spec)
 
+    def tables(self) -> list[Table]:
+        """The standard tables that have been loaded."""
+        return [each for each in vars(self).values() if isinstance(each, Table) and each.exists()]
+
     def metrics(self, window: DateWindow | None = None) -> DataFrame:
         """The mart as readers should see it: partial rows summed to one row per key."""
         return fold(read_window(self.mart, window) if window else self.mart.read())

@@ -1,4 +1,4 @@
-"""Rewriting the stored mart: folding its partial rows, and restating a month."""
+"""Rewriting stored tables: folding the mart, restating a month and merging small files."""
 
 from collections.abc import Collection
 
@@ -14,9 +14,9 @@ from skytally.plans.mart import build_mart, has_any_measure, measure_sums
 from skytally.sources.feeds import Delivery, Dictionaries, Sources
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Load
-from skytally.warehouse.aggregates import replace_mart
 from skytally.warehouse.deltas import capacity_deltas, revenue_deltas, traffic_deltas
 from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.mart import replace_mart
 
 
 def compact_mart(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:
@@ -70,3 +70,12 @@ def month_restatement(
     newest = newest_versions(sources.dictionaries, sources.dictionary_changes)
     restate_month(warehouse, month, sources.delivery, newest)
     return warehouse.metrics()
+
+
+def warehouse_housekeeping(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the small files that many loads leave, and list the folders that can be deleted."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for table in warehouse.tables():
+        table.compact()
+    unused = [(t.spec.name, folder) for t in warehouse.tables() for folder in t.unused_folders()]
+    return spark.createDataFrame(unused, "table_name string, unused_folder string")

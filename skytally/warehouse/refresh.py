@@ -17,8 +17,9 @@ from skytally.plans.mart import build_mart
 from skytally.plans.statuses import newest_per_service
 from skytally.plans.wide import widen_passes, widen_tickets
 from skytally.sources.feeds import FEEDS, Sources
-from skytally.warehouse.aggregates import ROLLUP, rebuild_mart, replace_mart
 from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.mart import rebuild_mart, replace_mart
+from skytally.warehouse.summaries import attach_rollup
 
 
 def refresh_flights(warehouse: Warehouse, sources: Sources) -> None:
@@ -104,7 +105,7 @@ def warehouse_full_refresh(
 
     run_together(spark, refresh_feeds, lambda: refresh_statuses(warehouse, sources))
     rebuild_mart(warehouse)
-    ROLLUP.attach(warehouse)
+    attach_rollup(warehouse)
     return layer_totals(warehouse)
 
 
@@ -182,7 +183,7 @@ def aircraft_daily_rollup(
     """Store the mart and, beside it, its four measures per day and aircraft model."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     replace_mart(warehouse, build_mart(sources.delivery, sources.dictionaries))
-    ROLLUP.attach(warehouse)
+    attach_rollup(warehouse)
     return warehouse.rollup.read()
 
 

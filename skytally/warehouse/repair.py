@@ -34,8 +34,8 @@ from skytally.sources.feeds import Sources
 from skytally.sources.schemas import LONG, schema
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Load, Table, TableSpec
-from skytally.warehouse.aggregates import add_to_mart, attach_mart
 from skytally.warehouse.layout import MART, Warehouse
+from skytally.warehouse.mart import add_to_mart, attach_mart
 from skytally.warehouse.parents import StoredParents
 
 _JOURNAL_COLUMNS = schema(MART.schema, rows_change=LONG)

@@ -72,7 +72,9 @@ class Landing:
     def __init__(self, folder):
         self.folder = str(folder)
         self._numbers = itertools.count()
-        self.deliver(**(dict.fromkeys(SOURCE_SCHEMAS, []) | DICTIONARIES))
+        for name in SOURCE_SCHEMAS:
+            Path(folder, f"{name}.parquet").mkdir(parents=True)
+        self.deliver(**DICTIONARIES)
 
     def deliver(self, **tables):
         for name, rows in tables.items():

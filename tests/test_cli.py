@@ -29,3 +29,5 @@ def test_options_reach_the_job_and_the_result_is_written(tiny_dir, tmp_path):
 def test_a_failed_check_gives_a_message_and_a_status(warehouse_dir, capsys):
     assert cli.main(["served_aircraft_revenue", "--warehouse-dir", warehouse_dir]) == 1
     assert "nothing was loaded" in capsys.readouterr().err
+    assert cli.main(["flight_outcomes", "--source-dir", warehouse_dir]) == 1
+    assert "flights_raw.parquet does not exist" in capsys.readouterr().err

@@ -1,6 +1,7 @@
 """What the batch jobs leave in storage, also when they are stopped and run again."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,13 +14,18 @@ from skytally.quality.revenue import revenue_reconciliation
 from skytally.reports import served
 from skytally.sources.feeds import Delivery, Sources
 from skytally.sources.tables import Load
-from skytally.warehouse import aggregates
 from skytally.warehouse.deliveries import append_delivery, load_delivery
-from skytally.warehouse.layout import Warehouse, read_window
-from skytally.warehouse.maintenance import mart_compaction, month_restatement
+from skytally.warehouse.layout import MART, Warehouse, read_window
+from skytally.warehouse.maintenance import (
+    mart_compaction,
+    month_restatement,
+    warehouse_housekeeping,
+)
+from skytally.warehouse.mart import add_to_mart, attach_mart
 from skytally.warehouse.refresh import flight_metrics, trial_load, warehouse_full_refresh
 from skytally.warehouse.repair import repair_passes, repair_tickets
 from skytally.warehouse.status_merge import status_delivery_merge
+from skytally.warehouse.summaries import attach_rollup
 from tests.datasets import EXPORT_LINES, tiny_airline, write_sources
 from tests.support import assert_same_rows, stated, stopping_before, tuples
 
@@ -127,15 +133,39 @@ def test_compaction_keeps_the_totals_at_every_moment(spark, tiny_dir, warehouse_
 
 
 def test_a_month_with_many_loads_is_folded(spark, tiny_dir, warehouse_dir, monkeypatch):
-    monkeypatch.setattr(aggregates, "MAX_LOADS_PER_MONTH", 2)
+    monkeypatch.setattr("skytally.warehouse.mart.MAX_LOADS_PER_MONTH", 2)
     flight_metrics(spark, tiny_dir, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     october = warehouse.mart.read([201610])
     for batch in (0, 1, 1):
-        aggregates.add_to_mart(warehouse, october, Load("more", batch))
+        add_to_mart(warehouse, october, Load("more", batch))
     assert tuples(warehouse.mart.read([201610]), "revenue") == [(21000,)]
 
 
+def test_a_rollup_row_of_zeros_stays_only_while_the_mart_has_rows_for_it(spark):
+    warehouse = Warehouse(spark)
+    attach_mart(warehouse)
+    attach_rollup(warehouse)
+    steps = [("FL1", 5, [(5,)]), ("FL2", -5, [(0,)]), ("FL1", -5, [(-5,)]), ("FL2", 5, [])]
+    for batch, (number, amount, expected) in enumerate(steps):
+        row = (date(2016, 9, 1), "AAA", "BBB", "X99", number, 0.0, Decimal(amount), 0, 0.0)
+        add_to_mart(warehouse, spark.createDataFrame([row], MART.schema), Load("sales", batch))
+        assert tuples(warehouse.rollup.read(), "revenue") == expected
+
+
+def test_housekeeping_merges_loads_and_keeps_every_row(spark, tiny_dir, warehouse_dir):
+    for name in ("monday", "tuesday"):
+        load_delivery(spark, tiny_dir, warehouse_dir, name)
+    wide = Warehouse(spark, warehouse_dir).tickets_wide
+    before = wide.read(load_time=True)
+    unused = tuples(warehouse_housekeeping(spark, warehouse_dir), "unused_folder")
+    after = wide.read(load_time=True)
+    assert_same_rows(after, before)
+    assert len(after.inputFiles()) < len(before.inputFiles())
+    assert all(any(folder in file for (folder,) in unused) for file in before.inputFiles())
+    assert not any(folder in file for (folder,) in unused for file in after.inputFiles())
+
+
 def test_restating_twice_touches_only_the_month(spark, messy_dir, warehouse_dir):
     with stopping_before("flight_metrics", skip=1):
         month_restatement(spark, messy_dir, warehouse_dir)
