@@ -126,9 +126,9 @@ def _bids(plan: DataFrame, usage: DataFrame, models: DataFrame) -> DataFrame:
 def _winners(bids: DataFrame) -> DataFrame:
     """The bids that rank within the spare aircraft in all their slots. The best bid always does."""
     ranked = ordered_groups(bids, _MODEL_SLOT, ["ask_change", "flight_id"]).position("place").rows
-    judged = ranked.groupBy(*_BID).agg(F.every(F.col("place") <= F.col("spare")).alias("fits"))
+    decided = ranked.groupBy(*_BID).agg(F.every(F.col("place") <= F.col("spare")).alias("fits"))
     won = F.struct("model", F.col("capacity").alias("seats"))
-    return judged.where("fits").select(*FLIGHT, won.alias("won"))
+    return decided.where("fits").select(*FLIGHT, won.alias("won"))
 
 
 def _describe(timetable: DataFrame, plan: DataFrame, targets: Targets) -> DataFrame:

@@ -31,8 +31,8 @@ def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is as large as a feed.
 
-    Spark judges sizes by compressed bytes and would broadcast millions of rows of a narrow table.
-    A sort-merge join is faster there, and can spill.
+    Spark estimates sizes from compressed bytes and would broadcast millions of rows of a narrow
+    table. A sort-merge join is faster there, and can spill.
     """
     return rows.hint("merge")
 

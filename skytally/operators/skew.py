@@ -14,7 +14,7 @@ _SAMPLED_AT_LIMIT = 50
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than `spark.skytally.maxGroupRows`, judged from a sample.
+    """The keys with more rows than `spark.skytally.maxGroupRows`, estimated from a sample.
 
     Callers use the answer to choose a plan, never to compute a result.
     """

@@ -44,8 +44,8 @@ def invalid_flights(flights_raw: DataFrame, dictionaries: Dictionaries) -> DataF
         "shared_number": F.col("shared_number"),
     }
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    judged = rows.select(*schemas.FLIGHTS.names, broken.alias("broken_rules"))
-    return judged.where(F.size("broken_rules") > 0)
+    checked = rows.select(*schemas.FLIGHTS.names, broken.alias("broken_rules"))
+    return checked.where(F.size("broken_rules") > 0)
 
 
 def _mixed_keys(rows: DataFrame, keys: tuple[str, ...], value: Column, flag: str) -> DataFrame:

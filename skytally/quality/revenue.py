@@ -79,8 +79,8 @@ def outlying_fares(fares: DataFrame, max_deviations: int, min_rows: int) -> Data
     )
     spreads = medians(deviations, _FARE_GROUP, "deviation", sized_by=amounts)
     norms = centres.join(spreads.withColumnRenamed("median", "mad"), list(_FARE_GROUP))
-    judged = lookup(fares, materialize(norms.where(F.col("mad") > 0)), _FARE_GROUP, "inner")
-    return judged.where(deviation > max_deviations * F.col("mad")).select(
+    rated = lookup(fares, materialize(norms.where(F.col("mad") > 0)), _FARE_GROUP, "inner")
+    return rated.where(deviation > max_deviations * F.col("mad")).select(
         "ticket_no",
         "flight_id",
         *_FARE_GROUP,

@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT line_id, raw_line, [trim(field, ' ') FOR field IN string_split(raw_line, ',')] AS f
     FROM ticket_exports
-), judged AS (
+), checked AS (
     SELECT *,
         CASE
             WHEN coalesce(trim(raw_line, ' '), '') = '' THEN 'empty'
@@ -19,4 +19,4 @@ WITH split AS (
 )
 SELECT line_id, verdict, good[1]::BIGINT AS ticket_no, good[2]::BIGINT AS flight_id,
     good[3] AS flight_no, good[4] AS fare_conditions, good[5]::DECIMAL(10, 2) AS amount
-FROM judged
+FROM checked

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from skytally.errors import ConcurrentWriteError, RowCountError
 from skytally.functions.dates import month_key
+from skytally.session import PARQUET_SETTINGS, default_settings
 from skytally.sources.files import Location
 from skytally.sources.schemas import INSTANT, require_schema, schema
 
@@ -194,7 +195,8 @@ class Table:
 
     def _write_and_audit(self, rows: DataFrame, expect_rows: int | None) -> _Folders:
         folder = f"load-{uuid.uuid4().hex}"
-        written = {folder: self._write(rows, self.location / folder)}
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+            written = {folder: self._write(rows, self.location / folder)}
         if expect_rows is not None and (count := self._scan(written).count()) != expect_rows:
             raise RowCountError(f"{self.spec.name}: stored {count} rows, expected {expect_rows}")
         return written

@@ -88,6 +88,7 @@ def stream_ticket_pass_match(
 ) -> DataFrame:
     """Match the ticket and boarding pass streams while both run, whichever side comes first."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("ticket_flights", "boarding_passes")
     matches = match_legs(inbox.stream("ticket_flights"), inbox.stream("boarding_passes"))
     drain_updates(matches, warehouse, LEG_MATCHES.table(warehouse))
     return LEG_MATCHES.current(warehouse)

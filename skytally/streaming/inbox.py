@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skytally.concurrency import run_together
 from skytally.sources.feeds import Sources
 from skytally.sources.files import Location
+from skytally.sources.schemas import SOURCE_SCHEMAS
 from skytally.warehouse.layout import Warehouse
 
 DEFAULT_BATCHES = 3
+ALL_ROWS = "true"
 
 # However long the backlog, a batch takes no more files than this, so a failure repeats little work.
 MAX_FILES_PER_BATCH = 4_000
@@ -35,33 +38,46 @@ class Inbox:
     warehouse: Warehouse
     batches: int = DEFAULT_BATCHES
 
-    def stream(self, feed: str, wanted: Column | None = None) -> DataFrame:
+    def prepare(self, *feeds: str) -> None:
+        """Check and cut several feeds side by side, so that a bad one stops a job at its start."""
+        run_together(self.sources.spark, *(partial(self._folder, feed, ALL_ROWS) for feed in feeds))
+
+    def stream(self, feed: str, wanted: Column | str = ALL_ROWS) -> DataFrame:
         """A feed's rows, or the `wanted` ones, as a stream with the declared schema."""
-        spark = self.sources.spark
-        wanted = F.lit(True) if wanted is None else wanted
-        rows = self.sources.read(feed)
-        folder = Location(spark, self.sources.path(feed))
-        if folder.is_file():
-            folder = self._cut(rows.where(wanted), self.warehouse.location / "inbox" / feed)
+        folder = self._folder(feed, wanted)
         data_files = folder.count("[^_.]*")
         per_batch = min(max(round(data_files / self.batches), 1), MAX_FILES_PER_BATCH)
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(folder.path).where(wanted)
+        return (
+            self.sources.spark.readStream.schema(SOURCE_SCHEMAS[feed])
+            .option("maxFilesPerTrigger", per_batch)
+            # By default, a file that lands with a time stamp over a week old would be ignored.
+            .option("maxFileAge", "36500d")
+            .parquet(folder.path)
+            .where(wanted)
+        )
 
     def in_bulk(self) -> Inbox:
         """The same inbox with the fewest batches, for a feed that a job only needs to be stored."""
         return replace(self, batches=1)
 
-    def _cut(self, rows: DataFrame, target: Location) -> Location:
-        if not target.exists():
-            draft = Location(target.spark, f"{target.path}-{uuid.uuid4().hex}")
-            rows_per_batch = math.ceil(rows.count() / self.batches)
-            cores = target.spark.sparkContext.defaultParallelism
-            files_per_batch = min(max(rows_per_batch // MIN_ROWS_PER_FILE, 1), cores)
-            rows_per_file = math.ceil(rows_per_batch / files_per_batch)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
-            draft.rename_if_free(target)
-        return target
+    def _folder(self, feed: str, wanted: Column | str) -> Location:
+        spark, rows = self.sources.spark, self.sources.read(feed)
+        source = Location(spark, self.sources.path(feed))
+        if not source.is_file():
+            return source
+        pieces = self.warehouse.location / "inbox" / feed
+        if not pieces.exists():
+            draft = Location(spark, f"{pieces.path}-{uuid.uuid4().hex}")
+            self._cut(rows.where(wanted), draft)
+            draft.rename_if_free(pieces)
+        return pieces
+
+    def _cut(self, rows: DataFrame, target: Location) -> None:
+        rows_per_batch = math.ceil(rows.count() / self.batches)
+        cores = target.spark.sparkContext.defaultParallelism
+        files_per_batch = min(max(rows_per_batch // MIN_ROWS_PER_FILE, 1), cores)
+        rows_per_file = math.ceil(rows_per_batch / files_per_batch)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
 
 
 def open_inbox(

@@ -14,7 +14,7 @@ from skytally.defaults import ROLLUP_START
 from skytally.plans.dictionaries import version_periods
 from skytally.sources.feeds import Sources, received_before
 from skytally.sources.tables import Load
-from skytally.streaming.inbox import DEFAULT_BATCHES, Inbox, open_inbox
+from skytally.streaming.inbox import ALL_ROWS, DEFAULT_BATCHES, Inbox, open_inbox
 from skytally.streaming.runner import drain
 from skytally.warehouse.deliveries import append_flights, append_passes, append_tickets
 from skytally.warehouse.layout import Warehouse
@@ -40,7 +40,7 @@ def drain_flights_as_of_arrival(inbox: Inbox) -> None:
     _drain_feed(inbox, "flights_raw", append)
 
 
-def drain_tickets(inbox: Inbox, wanted: Column | None = None) -> None:
+def drain_tickets(inbox: Inbox, wanted: Column | str = ALL_ROWS) -> None:
     """Load the waiting tickets; each batch sees the flights stored by then."""
     _drain_feed(inbox, "ticket_flights", append_tickets, wanted)
 
@@ -54,7 +54,7 @@ def _drain_feed(
     inbox: Inbox,
     feed: str,
     append: Callable[[Warehouse, DataFrame, Load], DataFrame],
-    wanted: Column | None = None,
+    wanted: Column | str = ALL_ROWS,
 ) -> None:
     def handle(batch: DataFrame, load: Load) -> None:
         add_to_mart(inbox.warehouse, append(inbox.warehouse, batch, load), load)
@@ -62,11 +62,11 @@ def _drain_feed(
     drain(inbox.stream(feed, wanted), inbox.warehouse, feed, handle)
 
 
-def _load_ticket_history(inbox: Inbox, cutoff: date) -> Column | None:
+def _load_ticket_history(inbox: Inbox, cutoff: date) -> Column | str:
     """Start a new warehouse with the older tickets; return what is then left to the stream."""
     warehouse, load = inbox.warehouse, Load(f"tickets-before-{cutoff}")
     if warehouse.tickets_wide.exists() and not warehouse.tickets_wide.has(load):
-        return None
+        return ALL_ROWS
     if not is_carried_through(warehouse, load):
         history = inbox.sources.tickets.where(received_before(cutoff))
         add_to_mart(warehouse, append_tickets(warehouse, history, load), load)
@@ -105,6 +105,7 @@ def stream_tickets_wide(
 ) -> DataFrame:
     """Widen tickets with their flight as they arrive and append them to the monthly wide table."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "ticket_flights")
     drain_flights(inbox.in_bulk())
     drain_tickets(inbox)
     return warehouse.tickets_wide.read()
@@ -118,6 +119,7 @@ def stream_boardings_wide(
 ) -> DataFrame:
     """Widen passes against the stored tickets as they arrive and append them by month."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "ticket_flights", "boarding_passes")
     drain_flights(inbox.in_bulk())
     drain_tickets(inbox.in_bulk())
     drain_passes(inbox)
@@ -132,6 +134,7 @@ def stream_flight_metrics(
 ) -> DataFrame:
     """Keep the mart current: each batch of flights, tickets or passes adds its share to it."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "ticket_flights", "boarding_passes")
     attach_mart(warehouse)
     drain_flights(inbox)
     drain_tickets(inbox)
@@ -152,6 +155,7 @@ def stream_aircraft_rollup(
     ticket stream then starts from that day.
     """
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "boarding_passes")
     drain_flights(inbox.in_bulk())
     streamed = _load_ticket_history(inbox, cutoff)
     attach_mart(warehouse)
@@ -172,6 +176,7 @@ def stream_route_dashboard(
     A late row updates its own month, and a route whose revenue falls to 0 leaves the table.
     """
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "ticket_flights", "boarding_passes")
     drain_flights(inbox.in_bulk())
     attach_mart(warehouse)
     attach_dashboard(warehouse, inbox.sources.airports)

@@ -5,13 +5,12 @@ the load, and a table takes each load only once. The checkpoints lie inside the
 are kept or discarded together with the tables they describe.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.session import is_local
+from skytally.session import default_settings, is_local
 from skytally.sources.tables import Load, Table
 from skytally.warehouse.layout import Warehouse
 
@@ -62,18 +61,5 @@ def drain_updates(aggregate: DataFrame, warehouse: Warehouse, table: Table) -> N
     if is_local(spark):
         # Spark never merges state partitions, and each of the default 200 is a store of its own.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _default_settings(spark, settings):
+    with default_settings(spark, settings):
         drain(aggregate, warehouse, table.spec.name, store, "update")
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, the settings that the caller has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

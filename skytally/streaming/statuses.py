@@ -92,6 +92,7 @@ def stream_airport_punctuality(
 ) -> DataFrame:
     """Keep live counts of on-time, late and cancelled flights per airport and day."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "flight_statuses")
     drain_flights(inbox.in_bulk())
     count_new_flights(warehouse)
     updates = inbox.stream("flight_statuses")

@@ -115,6 +115,7 @@ def stream_oversale_alerts(
 ) -> DataFrame:
     """Keep one alert per flight that has sold more tickets than it has seats, with the time."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
+    inbox.prepare("flights_raw", "ticket_flights")
     drain_flights(inbox.in_bulk())
     handle = partial(raise_alerts, warehouse, inbox.sources.aircrafts)
     drain(inbox.stream("ticket_flights"), warehouse, OVERSALE_ALERTS.name, handle)

@@ -3,12 +3,13 @@
 import itertools
 import math
 from contextlib import contextmanager
-from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally.plain_sql import statement
 from skytally.sources.files import Location
@@ -28,10 +29,9 @@ def tuples(result, *columns):
 def stated(name, source_dir):
     """The rows that the plain SQL statement of this name gives."""
     with duckdb.connect() as database:
-        for table in SOURCE_SCHEMAS:
-            path = Path(source_dir) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {table} AS FROM '{files}'")
+        for table, columns in SOURCE_SCHEMAS.items():
+            rows = pq.read_table(f"{source_dir}/{table}.parquet", schema=to_arrow_schema(columns))
+            database.register(table, rows)
         return database.sql(statement(name)).to_arrow_table().to_pylist()
 
 

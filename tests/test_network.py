@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -64,15 +64,12 @@ def test_earliest_arrivals_equal_a_scan_of_the_timetable(spark, sample_dir):
     )
     expected = {}
     for origin in {start for _, _, start, _ in flights}:
-        reached = []
+        reached = defaultdict(list)
         for leaves, lands, start, end in flights:
-            in_time = leaves - 40 * MINUTE
-            before = [legs for place, time, legs in reached if place == start and time <= in_time]
-            if start == origin or before:
-                reached.append((end, lands, 1 if start == origin else min(before) + 1))
-        for place, time, legs in sorted(reached, reverse=True):
-            if place != origin:
-                expected[origin, place] = (time, legs)
+            before = [legs for time, legs in reached[start] if time + 40 * MINUTE <= leaves]
+            if end != origin and (before or start == origin):
+                reached[end].append((lands, min(before, default=0) + 1))
+        expected |= {(origin, place): min(trips) for place, trips in reached.items() if trips}
     assert {row[:2]: row[2:] for row in tuples(earliest_arrivals(spark, sample_dir))} == expected
 
 

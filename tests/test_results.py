@@ -1,12 +1,14 @@
 """Every exact result against its statement in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skytally.jobs import JOBS
 from skytally.operators.skew import MAX_GROUP_ROWS_SETTING
 from skytally.plain_sql import statement_names
 from tests.datasets import write_sources
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, records, stated
 
 # A job is stated under its own name, unless it is listed here.
 STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
@@ -28,11 +30,24 @@ STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
 }
 
 
+@pytest.fixture(scope="module")
+def messy_results(spark, messy_dir, request):
+    """The selected jobs' rows. On so little data a job mostly waits, so several run at once."""
+    tests = (test for test in request.session.items if "messy_results" in test.fixturenames)
+    jobs = [test.callspec.params["job"] for test in tests]
+
+    def rows_of(job):
+        return records(JOBS[job](spark, messy_dir))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(rows_of, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_messy_feeds(spark, messy_dir, job):
+def test_on_messy_feeds(messy_results, messy_dir, job):
     expected = stated(STATEMENTS[job], messy_dir)
     assert expected, "the data should give this job something to find"
-    assert_same_rows(JOBS[job](spark, messy_dir), expected)
+    assert_same_rows(messy_results[job].result(), expected)
 
 
 @pytest.mark.parametrize(

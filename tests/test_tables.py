@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.errors import ConcurrentWriteError, RowCountError, SchemaMismatchError, SkytallyError
+from skytally.session import default_settings
 from skytally.sources.feeds import Sources
 from skytally.sources.files import Location
 from skytally.sources.schemas import DATE, LONG, schema
@@ -114,3 +115,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(SkytallyError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_default_settings_yield_to_the_caller_and_are_taken_back(spark, settings):
+    settings({"spark.example.chosen": "by the caller"})
+    wishes = {"spark.example.chosen": "by the job", "spark.example.open": "by the job"}
+    with default_settings(spark, wishes):
+        with default_settings(spark, wishes):
+            pass
+        assert [spark.conf.get(key) for key in wishes] == ["by the caller", "by the job"]
+    assert [spark.conf.get(key, None) for key in wishes] == ["by the caller", None]
