@@ -31,6 +31,12 @@ LONGEST_LEAD_DAYS = 120
 # Added to the bookings on hand before pickup is scaled by them, so an empty flight can still fill.
 PICKUP_BASE = 2.0
 
+# How firmly each model pulls the effect of a rarely seen route or airport towards none.
+NO_SHOW_PENALTY = 4.0
+LATENESS_PENALTY = 8.0
+FARE_PENALTY = 20.0
+PICKUP_PENALTY = 50.0
+
 
 def no_show_model(
     spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF
@@ -40,7 +46,8 @@ def no_show_model(
     features = {
         "route": route_label(),
         "fare_class": fare_class("fare_conditions"),
-        "lead_months": F.floor(_lead_days() / 5) / 6,
+        # In steps of five days, so that more examples share a cell.
+        "lead_months": F.floor(_lead_days() / 5) * 5 / 30,
         "unpaid": F.col("amount") <= 0,
     }
 
@@ -50,7 +57,7 @@ def no_show_model(
         return on_flights(sales, flights).withColumns({**features, "no_show": ~F.col("boarded")})
 
     past, future = _split(_flown(sources), cutoff, legs_on)
-    scored = with_probability(future, past, "no_show", list(features), penalty=4.0)
+    scored = with_probability(future, past, "no_show", list(features), NO_SHOW_PENALTY)
     return scored.select(*LEG, "no_show", "probability")
 
 
@@ -69,7 +76,7 @@ def late_departure_model(
     }
     flights = with_local_departure(_flown(sources), sources.airports)
     past, future = _split(flights.withColumns({**features, "late": is_late()}), cutoff)
-    scored = with_probability(future, past, "late", list(features), penalty=8.0)
+    scored = with_probability(future, past, "late", list(features), LATENESS_PENALTY)
     return scored.select("flight_id", "late", "probability")
 
 
@@ -93,7 +100,7 @@ def fare_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUT
 
     flights = with_route_distance(timetable(sources.flights), sources.airports)
     past, future = _split(flights, cutoff, paid_legs_on)
-    scored = with_estimate(future, past, F.log("amount"), list(features), penalty=20.0)
+    scored = with_estimate(future, past, F.log("amount"), list(features), FARE_PENALTY)
     return scored.select(*LEG, "amount", F.exp("estimate").alias("expected_amount"))
 
 
@@ -106,27 +113,31 @@ def flight_demand_forecast(
     """
     sources = Sources(spark, source_dir)
     flights = materialize(with_aircraft(_flown(sources), sources.aircrafts, "capacity"))
-    sales = sources.tickets.groupBy(*LEG).agg(F.min("received_at").alias("received_at"))
-    daily = sales.groupBy(*FLIGHT, utc_day("received_at").alias("sold_on")).count()
-    early = F.when(F.datediff("departure_date", "sold_on") >= days_before, F.col("count"))
-    dated = lookup(daily, flights.select(*FLIGHT, "departure_date"), FLIGHT, "inner")
-    booked = dated.groupBy(*FLIGHT).agg(F.sum(early).alias("on_hand"), F.sum("count").alias("sold"))
-
     features = {
         "route": route_label(),
         "model": F.col("aircraft_code"),
         "weekday": iso_weekday("departure_date").cast("string"),
         "load_on_hand": F.round(F.least(F.zeroifnull(ratio("on_hand", "capacity")), F.lit(1.0)), 1),
     }
-    examples = flights.join(booked, "flight_id", "left").fillna(0, ["on_hand", "sold"])
+    examples = _with_bookings(flights, sources.tickets, days_before)
     past, future = _split(examples.withColumns(features), cutoff)
     base = F.col("on_hand") + PICKUP_BASE
     pickup = (F.col("sold") - F.col("on_hand")) / base
-    scored = with_estimate(future, past, pickup, list(features), penalty=50.0, weight=base)
+    scored = with_estimate(future, past, pickup, list(features), PICKUP_PENALTY, weight=base)
     forecast = F.col("on_hand") + F.greatest("estimate", F.lit(0.0)) * base
     return scored.select("flight_id", "on_hand", "sold", forecast.alias("forecast"))
 
 
+def _with_bookings(flights: DataFrame, tickets: DataFrame, days_before: int) -> DataFrame:
+    """Add each flight's legs `sold` in the end, and those `on_hand` some days before departure."""
+    legs = tickets.groupBy(*LEG).agg(utc_day(F.min("received_at")).alias("sold_on"))
+    daily = legs.groupBy(*FLIGHT, "sold_on").count()
+    dated = lookup(daily, flights.select(*FLIGHT, "departure_date"), FLIGHT, "inner")
+    early = F.when(F.datediff("departure_date", "sold_on") >= days_before, F.col("count"))
+    booked = dated.groupBy(*FLIGHT).agg(F.sum(early).alias("on_hand"), F.sum("count").alias("sold"))
+    return flights.join(booked, "flight_id", "left").fillna(0, ["on_hand", "sold"])
+
+
 def _flown(sources: Sources) -> DataFrame:
     return outcomes(sources.flights, sources.statuses).where("flown")
 

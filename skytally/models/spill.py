@@ -27,6 +27,9 @@ ITERATIONS = 100
 PRIOR_FLIGHTS = 2.0
 MIN_VARIANCE = 1e-4
 
+# Sums over the flights that did not sell out, by the power of log load that each one adds up.
+_OPEN_SUMS = {"open_count": 0, "open_total": 1, "open_squares": 2}
+
 
 def spill_by_route(flights: DataFrame, coverage: float = 0.95) -> DataFrame:
     """Estimated demand per route, from `selling_flights`.
@@ -35,6 +38,7 @@ def spill_by_route(flights: DataFrame, coverage: float = 0.95) -> DataFrame:
     """
     fitted = _service_sums(flights).withColumn("fit", _censored_fit())
     mean, deviation = F.col("fit.mean"), F.sqrt("fit.variance")
+    # What a full flight was asked for is the mean of the log-normal above the limit.
     z = (F.col("log_limit") - mean) / deviation
     tail_weight = F.try_divide(normal.upper_tail(z - deviation), normal.upper_tail(z))
     wanted_when_full = F.col("capacity") * F.exp(mean + deviation**2 / 2) * tail_weight
@@ -59,7 +63,7 @@ def spill_by_route(flights: DataFrame, coverage: float = 0.95) -> DataFrame:
 
 
 def _service_sums(flights: DataFrame) -> DataFrame:
-    """Per route and model, the sums over ln(sold / capacity) that the fit needs, prior included."""
+    """Per route and model, the sums over log load, ln(sold / capacity), that the fit needs."""
     histogram = materialize(
         flights.groupBy(*ROUTE, "aircraft_code", "capacity", "sold").agg(
             F.count("*").alias("count"), F.sum(F.col("avg_fare") * F.col("sold")).alias("fares")
@@ -69,9 +73,9 @@ def _service_sums(flights: DataFrame) -> DataFrame:
     limit = F.coalesce("booking_limit", F.col("capacity") + 1)
     full = F.when(F.col("sold") >= limit, count).otherwise(0)
 
-    def seen(power: int) -> Column:
-        usual = histogram.select(F.sum(count * load**power) / F.sum(count)).scalar()
-        return F.col(f"seen_{power}") + PRIOR_FLIGHTS * usual
+    def with_prior(name: str) -> Column:
+        usual = histogram.select(F.sum(count * load ** _OPEN_SUMS[name]) / F.sum(count)).scalar()
+        return F.col(name) + PRIOR_FLIGHTS * usual
 
     limited = lookup(histogram, _booking_limits(histogram), ["aircraft_code"])
     sums = limited.groupBy(*ROUTE, "aircraft_code", "capacity").agg(
@@ -82,9 +86,9 @@ def _service_sums(flights: DataFrame) -> DataFrame:
         F.sum("fares").alias("fares"),
         # Demand is continuous, and anything from half a seat below the limit rounds up to it.
         F.max(F.log((limit - 0.5) / F.col("capacity"))).alias("log_limit"),
-        *(F.sum((count - full) * load**power).alias(f"seen_{power}") for power in range(3)),
+        *(F.sum((count - full) * load**power).alias(name) for name, power in _OPEN_SUMS.items()),
     )
-    return sums.withColumns({f"seen_{power}": seen(power) for power in range(3)})
+    return sums.withColumns({name: with_prior(name) for name in _OPEN_SUMS})
 
 
 def _booking_limits(histogram: DataFrame) -> DataFrame:
@@ -109,15 +113,15 @@ def _censored_fit() -> Column:
 
         def refit(excess: Column) -> Column:
             return from_sums(
-                F.col("seen_0") + full,
-                F.col("seen_1") + full * (mean + excess),
-                F.col("seen_2") + full * (mean**2 + variance + excess * (limit + mean)),
+                F.col("open_count") + full,
+                F.col("open_total") + full * (mean + excess),
+                F.col("open_squares") + full * (mean**2 + variance + excess * (limit + mean)),
             )
 
         # As a lambda's argument, the excess is evaluated once and not at each of its uses.
         return F.transform(F.array(excess), refit)[0]
 
-    start = from_sums(F.col("seen_0"), F.col("seen_1"), F.col("seen_2"))
+    start = from_sums(*map(F.col, _OPEN_SUMS))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ITERATIONS)), start, step)
 
 

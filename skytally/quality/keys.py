@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import utc_day
-from skytally.operators.joins import lookup, union_labelled
+from skytally.operators.joins import lookup, never_broadcast, union_labelled
 from skytally.plans.keys import FLIGHT, LEG, STATUS_KEY
 from skytally.plans.statuses import dated_statuses
 from skytally.plans.wide import last_passes
@@ -65,7 +65,7 @@ def parent_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     links = {
         "status_flight": link_audit(sources.statuses, sources.flights, FLIGHT),
         "ticket_flight": link_audit(sources.tickets, sources.flights, FLIGHT),
-        "pass_ticket": link_audit(sources.passes, sources.tickets, LEG),
+        "pass_ticket": link_audit(sources.passes, never_broadcast(sources.tickets), LEG),
     }
     return union_labelled("link", links)
 

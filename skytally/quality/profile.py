@@ -8,9 +8,7 @@ from pyspark.sql.types import StructField
 
 from skytally.operators.joins import union_all
 from skytally.sources.feeds import FEEDS, Sources
-from skytally.sources.schemas import INSTANT, INT, PRICE, TEXT, schema
-
-_COLUMN_LIST = schema(position=INT, table_name=TEXT, column_name=TEXT)
+from skytally.sources.schemas import INSTANT, PRICE, TEXT
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,8 +35,9 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max(F.length("text")).alias("max_length"),
     )
     # An empty table has no cells, so the list of columns leads the join.
-    names = [(position, table, field.name) for position, (table, field) in enumerate(columns)]
-    listed = cells.sparkSession.createDataFrame(names, _COLUMN_LIST)
+    names = (F.struct(F.lit(table), F.lit(field.name)) for table, field in columns)
+    listed = cells.sparkSession.range(1).select(F.posexplode(F.array(*names)))
+    listed = listed.select("pos", "col.*").toDF("position", "table_name", "column_name")
     return listed.join(profiles, "position", "left").fillna(0, list(tallies)).drop("position")
 
 

@@ -1,14 +1,15 @@
 """Repairing wide rows that were stored before their flight or ticket arrived.
 
 Such rows all lie in the month folder 197001, so a repair reads and withdraws only that folder and
-adds the repaired rows to their true months. Two tables change, in three numbered steps:
+adds the repaired rows to their true months. Two tables change, in three steps:
 
 1. The mart's corrections are written to a journal.
 2. The wide table publishes the repaired rows.
 3. The mart takes the journal.
 
 A repair that stopped before step 2 has changed nothing. One that stopped after it is finished by
-the next repair, which starts by repeating step 3; the mart takes each number only once.
+the next repair, which starts by repeating step 3. Repairs are numbered like a stream's batches, so
+the mart takes each one's corrections only once.
 """
 
 from collections.abc import Callable
@@ -57,8 +58,8 @@ def repair_passes(warehouse: Warehouse) -> DataFrame:
 
     def widen_again(passes: DataFrame) -> DataFrame:
         parents = StoredParents(warehouse, passes)
-        unfared = passes.drop("fare_conditions", "amount")
-        return widen_passes(unfared, parents.tickets(), parents.flights())
+        bare_passes = passes.drop("fare_conditions", "amount")
+        return widen_passes(bare_passes, parents.tickets(), parents.flights())
 
     traffic = {"boarded_count": F.sum("sign"), "rpk": F.sum(F.col("sign") * F.col("distance_km"))}
     journal = _repair(warehouse, warehouse.boardings_wide, widen_again, **traffic)
@@ -103,7 +104,11 @@ def _repair(
     widen_again: Callable[[DataFrame], DataFrame],
     **measures: Column,
 ) -> DataFrame:
-    """Run the three steps. `measures` aggregate moved rows, whose `sign` is -1 where they leave."""
+    """Run the three steps and return the journal.
+
+    Each repaired row counts twice in the aggregates `measures`: with `sign` -1 under the mart key
+    that it leaves, and with +1 under the one that it enters.
+    """
     writer = f"{wide.spec.name}_repair"
     journal = warehouse.table(TableSpec(writer, _JOURNAL_COLUMNS))
     last = next((load for load in wide.loads() if load.writer == writer), None)

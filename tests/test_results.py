@@ -64,6 +64,7 @@ def test_on_a_year_of_feeds(spark, sample_dir, job):
         "delay_propagation",
         "disruption_streaks",
         "fare_outliers",
+        "flight_metrics",
         "origin_destination_flows",
         "status_history",
         "ticket_legs",

@@ -1,5 +1,8 @@
 """Streams across stops, restarts and files that land later."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from skytally.jobs import JOBS
@@ -79,6 +82,14 @@ def test_an_older_status_in_a_later_batch_loses(landing, run):
     assert tuples(newest, "status", "actual_departure") == [("Cancelled", None)]
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(landing, run):
+    landing.deliver(flight_statuses=[status(SEPTEMBER, "Scheduled", "08-10")])
+    run("stream_status_upsert")
+    landing.deliver(flight_statuses=[status(JULY, "Cancelled", "06-30")])
+    os.utime(max(Path(landing.folder, "flight_statuses.parquet").iterdir()), (10**9, 10**9))
+    assert run("stream_status_upsert").count() == 2
+
+
 def test_punctuality_takes_back_a_cancellation_and_counts_a_late_flight(landing, run):
     latecomer = flight(3, "FL3", "AAA-CCC", "07-01 12:00")
     landing.deliver(flight_statuses=[status(JULY, "Cancelled", "06-30")])

@@ -10,6 +10,7 @@ import pytest
 from skytally.defaults import REPORT_WINDOW
 from skytally.errors import ReconciliationError, SchemaMismatchError, SkytallyError
 from skytally.quality.exports import QUARANTINE, ticket_export_ingest
+from skytally.quality.flights import INVALID_FLIGHTS, flight_validation
 from skytally.quality.revenue import revenue_reconciliation
 from skytally.reports import served
 from skytally.sources.feeds import Delivery, Sources
@@ -196,6 +197,13 @@ def test_a_trial_load_stores_twenty_real_rows(spark, messy_dir, tiny_dir):
     assert_same_rows(trial_load(spark, tiny_dir), stated("flights_enriched", tiny_dir))
 
 
+def test_invalid_flights_are_stored_with_all_their_broken_rules(spark, tiny_dir, warehouse_dir):
+    flight_validation(spark, tiny_dir, warehouse_dir)
+    stored = Warehouse(spark, warehouse_dir).table(INVALID_FLIGHTS).read()
+    offender = tiny_airline()["flights_raw"][-1]
+    assert tuples(stored) == [(*offender, ["unknown_aircraft", "unknown_airport"])]
+
+
 def test_bad_export_lines_are_quarantined_with_their_reason(spark, messy_dir, warehouse_dir):
     ticket_export_ingest(spark, messy_dir, warehouse_dir)
     quarantined = Warehouse(spark, warehouse_dir).table(QUARANTINE).read()
