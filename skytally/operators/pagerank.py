@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.errors import InvalidArgumentError
 from skytally.operators.joins import lookup
 from skytally.sources.scratch import materialize
 
@@ -23,6 +24,8 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataF
     edges spreads its score evenly, just as the random jump does. That only scales the solution, so
     the iteration leaves it out and the scores are normalised at the end.
     """
+    if not 0 <= damping < 1:
+        raise InvalidArgumentError(f"the iteration does not converge with a damping of {damping}")
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("weight_out")))

@@ -164,11 +164,11 @@ class Table:
         loads = Counter(month for stored in self._manifest().visible.values() for month in stored)
         return [month for month, count in loads.items() if count > limit]
 
-    def compact(self) -> None:
-        """Gather rows that lie in several loads into few files, keeping their load times."""
+    def compact(self, max_loads: int) -> None:
+        """Rewrite each month (or a table without months) of more loads as one, keeping stamps."""
         manifest = self._manifest()
-        months = self.months_with_more_loads_than(1) if self.spec.by_month else None
-        if len(manifest.visible) > 1 and months != []:
+        months = self.months_with_more_loads_than(max_loads) if self.spec.by_month else None
+        if len(manifest.visible) > max_loads and months != []:
             self.replace(self.read(months, load_time=True), months, if_version=manifest.version)
 
     def unused_folders(self) -> list[str]:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skytally.concurrency import run_together
+from skytally.errors import InvalidArgumentError
 from skytally.sources.feeds import Sources
 from skytally.sources.files import Location
 from skytally.sources.schemas import SOURCE_SCHEMAS
@@ -38,6 +39,10 @@ class Inbox:
     warehouse: Warehouse
     batches: int = DEFAULT_BATCHES
 
+    def __post_init__(self) -> None:
+        if self.batches < 1:
+            raise InvalidArgumentError(f"a stream needs at least one batch, not {self.batches}")
+
     def prepare(self, *feeds: str) -> None:
         """Check and cut several feeds side by side, so that a bad one stops a job at its start."""
         run_together(self.sources.spark, *(partial(self._folder, feed, ALL_ROWS) for feed in feeds))

@@ -72,10 +72,15 @@ def month_restatement(
     return warehouse.metrics()
 
 
-def warehouse_housekeeping(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Merge the small files that many loads leave, and list the folders that can be deleted."""
+def warehouse_housekeeping(
+    spark: SparkSession, warehouse_dir: str, max_loads: int = 8
+) -> DataFrame:
+    """Merge the small files that many loads leave, and list the folders that can be deleted.
+
+    The raw copies are left as they are, since no report reads them.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    for table in warehouse.tables():
-        table.compact()
+    for table in (warehouse.flights, warehouse.tickets_wide, warehouse.boardings_wide):
+        table.compact(max_loads)
     unused = [(t.spec.name, folder) for t in warehouse.tables() for folder in t.unused_folders()]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")

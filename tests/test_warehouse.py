@@ -159,7 +159,8 @@ def test_housekeeping_merges_loads_and_keeps_every_row(spark, tiny_dir, warehous
         load_delivery(spark, tiny_dir, warehouse_dir, name)
     wide = Warehouse(spark, warehouse_dir).tickets_wide
     before = wide.read(load_time=True)
-    unused = tuples(warehouse_housekeeping(spark, warehouse_dir), "unused_folder")
+    assert warehouse_housekeeping(spark, warehouse_dir, max_loads=2).isEmpty()
+    unused = tuples(warehouse_housekeeping(spark, warehouse_dir, max_loads=1), "unused_folder")
     after = wide.read(load_time=True)
     assert_same_rows(after, before)
     assert len(after.inputFiles()) < len(before.inputFiles())
