@@ -27,3 +27,7 @@ class ConcurrentWriteError(SkytallyError):
 
 class ReconciliationError(SkytallyError):
     """Ticket revenue does not add up to the mart's revenue."""
+
+
+class ConvergenceError(SkytallyError):
+    """An iterative fit did not reach its tolerance."""

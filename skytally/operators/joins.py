@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.skew import SALTS, hottest_keys
+
 # Integer keys that a filter may broadcast: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -23,6 +25,37 @@ def lookup(
     return _unpartitioned(rows.join(_unpartitioned(parents, keys), list(keys), how), keys)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` that splits hot keys itself, whatever the adaptive settings are.
+
+    A sample of `rows`, or of the cheaper table `sized_by`, finds the hot keys. Their rows are
+    dealt out by a hash of `spread_by`, and their parent is repeated for each share.
+    """
+    hot = hottest_keys(rows if sized_by is None else sized_by, keys)
+    if hot is None:
+        return lookup(rows, parents, keys, how)
+    shares = F.coalesce(SALTS, F.lit(1))
+    own_share = F.pmod(F.xxhash64(*spread_by), shares)
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    rows, parents = (
+        side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop(SALTS)
+        for side, salt in ((rows, own_share), (parents, every_share))
+    )
+    return lookup(rows, parents, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark narrow rows for a broadcast if a count finds at most `limit`; else they are shuffled."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but the planner no longer knows that they are partitioned by the keys."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

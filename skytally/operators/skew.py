@@ -12,16 +12,27 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # a probability below one in ten million.
 _SAMPLED_AT_LIMIT = 50
 
+SALTS = "_salts"
+MAX_SALTED_KEYS = 10_000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than `spark.skytally.maxGroupRows`, estimated from a sample.
 
     Callers use the answer to choose a plan, never to compute a result.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    return sampled.where(F.col("count") > limit * fraction).select(*keys)
+    return _oversized(rows, keys).select(*keys)
+
+
+def hottest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The largest hot keys and the number of shares that each needs; None if no key is hot.
+
+    There are at most `MAX_SALTED_KEYS`, so they can be broadcast. Any other key holds less than
+    one in that many rows.
+    """
+    oversized = _oversized(rows, keys)
+    largest = oversized.orderBy(F.desc(SALTS)).take(MAX_SALTED_KEYS)
+    return rows.sparkSession.createDataFrame(largest, oversized.schema) if largest else None
 
 
 def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,3 +44,11 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if hot_keys(rows, keys).isEmpty():
         return rows.withColumn("copies", F.lit(1).cast("long"))
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys)
+    shares = sampled.agg(F.ceil(F.count("*") / (limit * fraction)).alias(SALTS))
+    return shares.where(F.col(SALTS) > 1)
