@@ -3,12 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.corpus import read_table
+from skytally.llm.corpus import is_held_out, labelled_texts, read_table
+from skytally.llm.decontamination import find_contamination
+from skytally.llm.exact_dedup import exact_duplicates
+from skytally.llm.jaccard_join import Similarity, similarity_groups
+from skytally.llm.line_dedup import drop_boilerplate, visible_text
 from skytally.llm.packing import pack_documents
+from skytally.llm.quality import fit_quality_model, score_quality
 from skytally.llm.token_store import read_documents, write_token_store
 from skytally.llm.tokenizing import ID_TYPE, tokenizer_file
+from skytally.llm.toxicity import fit_toxicity_model, score_toxicity
+from skytally.llm.url_filter import ALLOW, BLOCK, judge_urls
 from skytally.sources.scratch import scratch_folder
 
+GOOD_FROM_SCORE = 0.3
+TOXIC_FROM_SCORE = 0.5
+
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by the longest of `URL_RULES` that fits its URL."""
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, r)) for r in URL_RULES))))
+    return judge_urls(read_table(spark, source_dir, "pages"), rules.toDF("host", "path", "verdict"))
+
+
+def pages_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's visible text without the lines that over a tenth of its host's pages have."""
+    pages = read_table(spark, source_dir, "pages")
+    return drop_boilerplate(pages.withColumn("text", visible_text(F.col("html"))))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_model(labelled_texts(docs, labels, "quality"))
+    return _predictions(score_quality(docs, model), GOOD_FROM_SCORE)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document by the nearest labelled ones that are not held out, and cite them."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(labelled_texts(docs, labels, "toxic"), docs)
+    return _predictions(score_toxicity(docs, model), TOXIC_FROM_SCORE, "evidence")
+
+
+def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, how many have the same text and which of them stays."""
+    return exact_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.85 on four-word shingles connects."""
+    similarity = Similarity(shingle_words=4, threshold=0.85)
+    return similarity_groups(read_table(spark, source_dir, "documents"), similarity)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, how much of it repeats the benchmark, and a digest of the items."""
+    tables = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
 
 def token_store_digests(
     spark: SparkSession,
@@ -43,3 +112,8 @@ def pack_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         "sequence_id",
         "offset",
     )
+
+
+def _predictions(scores: DataFrame, threshold: float, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *more)

@@ -44,6 +44,20 @@ class Ragged(NamedTuple):
         """The same lists with only the marked values."""
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
 
+    def take(self, chosen: np.ndarray) -> Ragged:
+        """Only the marked lists."""
+        return Ragged(self.values[np.repeat(chosen, self.lengths)], offsets_of(self.lengths[chosen]))
+
+    def distinct(self) -> Ragged:
+        """Each list in ascending order and without repeats."""
+        ordered = Ragged(self.values.copy(), self.offsets)
+        for own in ordered.lists():
+            own.sort()
+        is_new = np.ones(len(self.values) + 1, bool)
+        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[self.offsets] = True
+        return ordered.where(is_new[:-1])
+
     def substitute(self, table: Ragged) -> Ragged:
         """Replace each value `v` by all values of the table's list `v`."""
         lengths = table.lengths[self.values]
