@@ -29,6 +29,8 @@ from skytally.llm.words import split_words
 from skytally.llm.workers import map_texts
 from skytally.sources.scratch import materialize
 
+# Insults inflect. A word's first letters stand in for its stem, in any language.
+_STEM_LENGTHS = (4, 5, 6, 7)
 # The vocabulary grows by this factor until so many sizes in a row have predicted no better.
 _GROWTH, _PATIENCE = 1.25, 6
 
@@ -132,19 +134,27 @@ class ToxicityModel:
         return (weights * toxic).sum(axis=1) / (weights.sum(axis=1) + 1)
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The batch's distinct lower-case runs of letters and digits, and each text as their numbers."""
+def _terms(texts: pa.Array) -> tuple[pa.Array, Ragged, Ragged]:
+    """The batch's distinct terms, those of each distinct word, and each text's words.
+
+    The terms are the lower-case runs of letters and digits, and their stems.
+    """
     vocabulary, words = split_words(texts)
     spaced = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM\pN]+", " ")
-    terms, terms_of_word = split_words(spaced)
-    return terms, words.substitute(terms_of_word)
+    runs, runs_of_word = split_words(spaced)
+    stems = (pc.utf8_replace_slice(runs, length, 2**31, "-") for length in _STEM_LENGTHS)
+    coded = pa.concat_arrays([runs, *stems]).dictionary_encode()
+    exists = pc.utf8_length(runs).to_numpy()[:, None] > (0, *_STEM_LENGTHS)
+    numbers = coded.indices.to_numpy().reshape(exists.shape, order="F")
+    terms_of_run = Ragged(numbers[exists], offsets_of(exists.sum(axis=1)))
+    return coded.dictionary, runs_of_word.substitute(terms_of_run), words
 
 
 def _known_terms(texts: pa.Array, vocabulary: pa.Array) -> Ragged:
     """Every occurrence of a vocabulary term in each text, as its place in the vocabulary."""
-    terms, occurrences = _terms(texts)
-    places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[occurrences.values]
-    return Ragged(places, occurrences.offsets).where(places >= 0)
+    terms, terms_of_word, words = _terms(texts)
+    places = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[terms_of_word.values]
+    return words.substitute(Ragged(places, terms_of_word.offsets).where(places >= 0))
 
 
 def _tf_idf(occurrences: Ragged, idf: np.ndarray) -> SparseVectors:
@@ -161,8 +171,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     """The sample's terms with the highest information gain about the label, best first."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms, occurrences = _terms(batch["text"])
-        held = occurrences.distinct()
+        terms, terms_of_word, words = _terms(batch["text"])
+        held = words.substitute(terms_of_word).distinct()
         in_toxic = held.values[batch["label"].to_numpy()[held.owners()] == 1]
         holders, toxic = (np.bincount(own, minlength=len(terms)) for own in (held.values, in_toxic))
         return pa.record_batch({"term": terms, "holders": holders, "toxic": toxic}).filter(holders > 0)
