@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 _P = 0.2316419
 _B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
+# Beyond this many standard deviations, the density is 0 in double precision.
+FARTHEST = 40.0
+
 
 def density(z: Column) -> Column:
     """The density at z."""

@@ -9,19 +9,24 @@ adds nothing to a prediction.
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.errors import ConvergenceError
 from skytally.sources.scratch import materialize, scratch_folder
 
 HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 40
 TOLERANCE = 1e-5
 
+# The tolerance ends a fit. One that is still improving after this many iterations fails.
+MAX_ITERATIONS_SETTING = "spark.skytally.maxFitIterations"
+DEFAULT_MAX_ITERATIONS = 2_000
+
 
 def season(day: str) -> dict[str, Column]:
     """The month as a point on a circle, so that one never seen lies between its neighbours."""
@@ -42,7 +47,8 @@ def with_probability(
     weight = cells.agg(F.sum("weight")).first()[0]
     if not weight:
         return rows.withColumn("probability", F.lit(0.5))
-    model = LogisticRegression(**_settings(penalty / weight)).fit(_hashed(cells, features))
+    logistic = LogisticRegression(**_settings(penalty / weight))
+    model = _converged(logistic, _hashed(cells, features))
     # A fresh model drags its training summary, and with it the session, into every scoring task,
     # which fails once the session has observed a metric. A stored model is free of both.
     path = (scratch_folder(rows.sparkSession) / "model").path
@@ -72,10 +78,27 @@ def with_estimate(
         return rows.withColumn("estimate", F.lit(0.0))
     # Spark divides the penalty by the labels' standard deviation.
     ridge = LinearRegression(solver="l-bfgs", **_settings(penalty * spread / total))
-    scored = ridge.fit(_hashed(cells, features)).transform(_hashed(rows, features))
+    scored = _converged(ridge, _hashed(cells, features)).transform(_hashed(rows, features))
     return scored.select(*rows.columns, F.col("prediction").alias("estimate"))
 
 
+def max_iterations(spark: SparkSession) -> int:
+    """The iterations after which a fit that has not converged is given up."""
+    return int(spark.conf.get(MAX_ITERATIONS_SETTING, str(DEFAULT_MAX_ITERATIONS)))
+
+
+def require_convergence(spark: SparkSession, iterations: int) -> None:
+    """Raise if a fit was ended by the limit on iterations and not by its tolerance."""
+    if iterations >= max_iterations(spark):
+        raise ConvergenceError(f"no convergence in {iterations} steps; raise {MAX_ITERATIONS_SETTING}")
+
+
+def _converged(estimator: Estimator, cells: DataFrame) -> Model:
+    model = estimator.setMaxIter(max_iterations(cells.sparkSession)).fit(cells)
+    require_convergence(cells.sparkSession, model.summary.totalIterations)
+    return model
+
+
 def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(features), outputCol="features")
     return hasher.setNumFeatures(HASHED_FEATURES).transform(rows)
@@ -86,6 +109,5 @@ def _settings(regularisation: float) -> dict[str, object]:
         "weightCol": "weight",
         "regParam": regularisation,
         "standardization": False,
-        "maxIter": MAX_ITERATIONS,
         "tol": TOLERANCE,
     }

@@ -1,10 +1,9 @@
 """How far each route can be overbooked, given how many ticket holders stay away."""
 
-from statistics import NormalDist
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.errors import InvalidArgumentError
 from skytally.operators.joins import lookup
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.keys import FLIGHT, LEG, ROUTE
@@ -22,9 +21,10 @@ def booking_limits(flights: DataFrame, risk: float) -> DataFrame:
     """Per route and model, the most tickets at which more come than fit with chance `risk` at most.
 
     `flights` have `capacity`, `sold` and `boarded`. Passengers are taken to come independently, at
-    their route's rate p. By the normal approximation, n tickets are safe while
-    n p + z sqrt(n p (1 - p)) <= capacity + 1/2, which is a quadratic in sqrt(n).
+    their route's rate, so the number who come is binomial.
     """
+    if not 0 < risk < 1:
+        raise InvalidArgumentError("the risk must lie between 0 and 1")
     services = materialize(
         flights.groupBy(*ROUTE, "aircraft_code", "capacity").agg(
             F.count("*").alias("flights"),
@@ -35,10 +35,6 @@ def booking_limits(flights: DataFrame, risk: float) -> DataFrame:
     )
     show_rate = (F.sum("boarded") + CAUTION_LEGS) / (F.sum("sold") + CAUTION_LEGS)
     routes = services.groupBy(*ROUTE).agg(show_rate.alias("show_rate"))
-
-    p = F.col("show_rate")
-    spread = NormalDist().inv_cdf(1 - risk) * F.sqrt(p * (1 - p))
-    root = (F.sqrt(spread**2 + 4 * p * (F.col("capacity") + 0.5)) - spread) / (2 * p)
     return lookup(services, routes, ROUTE).select(
         *ROUTE,
         "aircraft_code",
@@ -46,10 +42,38 @@ def booking_limits(flights: DataFrame, risk: float) -> DataFrame:
         "flights",
         "most_sold",
         "show_rate",
-        F.greatest(F.floor(root**2), "capacity").alias("booking_limit"),
+        _most_tickets(risk).alias("booking_limit"),
     )
 
 
+def _most_tickets(risk: float) -> Column:
+    """A binary search upwards from the capacity, below the bound of Markov's inequality."""
+    capacity, show_rate = F.col("capacity").cast("long"), F.col("show_rate")
+    most_extra = (capacity + 1) / show_rate / (1 - risk) - capacity
+    steps = F.transform(F.sequence(F.floor(F.log2(most_extra)), F.lit(0)), lambda bit: 2**bit)
+
+    def advance(safe: Column, step: Column) -> Column:
+        more = safe + step.cast("long")
+        return F.when(_chance_that_all_fit(more) >= 1 - risk, more).otherwise(safe)
+
+    return F.when(show_rate < 1, F.aggregate(steps, capacity, advance)).otherwise(capacity)
+
+
+def _chance_that_all_fit(tickets: Column) -> Column:
+    """The binomial terms up to the capacity, each from the one before, in logarithms."""
+    show_rate = F.col("show_rate")
+
+    def state(log_term: Column, total: Column) -> Column:
+        return F.struct(log_term.alias("log_term"), total.alias("total"))
+
+    def add(so_far: Column, shows: Column) -> Column:
+        growth = (tickets - shows) / (shows + 1) * show_rate / (1 - show_rate)
+        return state(so_far["log_term"] + F.log(growth), so_far["total"] + F.exp(so_far["log_term"]))
+
+    nobody = state(tickets * F.log1p(-show_rate), F.lit(0.0))
+    return F.aggregate(F.sequence(F.lit(0), "capacity"), nobody, add)["total"]
+
+
 def overbooking_limits(spark: SparkSession, source_dir: str, risk: float = 0.05) -> DataFrame:
     """How many tickets each route and model can sell while rarely turning a passenger away."""
     sources = Sources(spark, source_dir)

@@ -5,7 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.errors import ConvergenceError
 from skytally.functions.kpis import commercial_ratios
+from skytally.models.learning import max_iterations, require_convergence
 from skytally.plans.keys import ROUTE
 from skytally.plans.mart import build_mart, sum_measures, with_real_months
 from skytally.sources.feeds import Sources
@@ -13,7 +15,6 @@ from skytally.sources.scratch import materialize
 
 # k-means can end with an empty segment. It is then started afresh, at most this often.
 MAX_STARTS = 20
-MAX_ITERATIONS = 300
 
 
 def segment_routes(mart: DataFrame, segments: int) -> DataFrame:
@@ -32,14 +33,16 @@ def segment_routes(mart: DataFrame, segments: int) -> DataFrame:
         for axis, (mean, spread, varies) in zip(axes, scales)
     ]
     points = routes.withColumn("features", array_to_vector(F.array(*scaled)))
+    spark = mart.sparkSession
     k_means = KMeans(
-        k=wanted, initSteps=wanted, maxIter=MAX_ITERATIONS, tol=0.0, predictionCol="segment"
+        k=wanted, initSteps=wanted, maxIter=max_iterations(spark), tol=0.0, predictionCol="segment"
     )
     for seed in range(MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
+        require_convergence(spark, model.summary.numIter)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise ConvergenceError(f"each of {MAX_STARTS} starts left a segment empty; ask for fewer")
 
 
 def _scale(axis: Column) -> Column:

@@ -1,11 +1,12 @@
 """The demand that sold-out flights turned away.
 
 Sales show demand only up to the booking limit. Demand for one aircraft model on one route is taken
-to be log-normal, and fitted by expectation maximisation with the sold-out flights as censored
-observations (Salch, 1997). The fit needs only a few sums per route and model, so all its iterations
-run inside one row and the data is read once.
+to be log-normal, and fitted by maximum likelihood with the sold-out flights as censored
+observations (Cohen, 1959). The fit needs only a few sums per route and model, so it is solved
+inside one row and the data is read once.
 """
 
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ from skytally.plans.statuses import outcomes
 from skytally.sources.feeds import Sources
 from skytally.sources.scratch import materialize
 
-ITERATIONS = 100
+# This many halvings narrow any interval to the precision of a double.
+_HALVINGS = 64
 
 # Each fit includes this many flights with the network's usual load. Without them, demand on a
 # route where every flight sold out would have no upper bound.
@@ -100,29 +102,38 @@ def _booking_limits(histogram: DataFrame) -> DataFrame:
 
 
 def _censored_fit() -> Column:
-    """The `mean` and `variance` of log load. Each step fills in what full flights would show."""
+    """The likeliest `mean` and `variance` of log load.
 
-    def from_sums(count: Column, total: Column, squares: Column) -> Column:
-        variance = F.greatest(squares / count - (total / count) ** 2, F.lit(MIN_VARIANCE))
-        return F.struct((total / count).alias("mean"), variance.alias("variance"))
+    Given z, the limit in standard units, the equation for the variance is a quadratic. The one for
+    the mean then has a single root in z, which halving finds however many flights sold out.
+    """
+    count, total, squares = map(F.col, _OPEN_SUMS)
+    variance = F.greatest(squares / count - (total / count) ** 2, F.lit(MIN_VARIANCE))
+    gap = F.col("log_limit") - total / count
+
+    def lift(z: Column) -> Column:
+        """How far, in standard units, the full flights raise the mean above that of the others."""
+        return F.col("full") / count * normal.mean_above(z)
+
+    def deviation(lifted: Column) -> Column:
+        return (lifted * gap + F.sqrt((lifted * gap) ** 2 + 4 * variance)) / 2
+
+    def halve(z: Column, step: Column) -> Column:
+        too_high = _once(lift(z), lambda lifted: deviation(lifted) * (z + lifted) > gap)
+        reach = F.abs(gap) / F.sqrt(variance) + normal.FARTHEST
+        return z + F.when(too_high, -reach).otherwise(reach) / 2**step
 
-    def step(fit: Column, _: Column) -> Column:
-        mean, variance = fit["mean"], fit["variance"]
-        limit, full = F.col("log_limit"), F.col("full")
-        excess = F.sqrt(variance) * normal.mean_above((limit - mean) / F.sqrt(variance))
+    def fit(lifted: Column) -> Column:
+        mean = total / count + deviation(lifted) * lifted
+        return F.struct(mean.alias("mean"), (deviation(lifted) ** 2).alias("variance"))
 
-        def refit(excess: Column) -> Column:
-            return from_sums(
-                F.col("open_count") + full,
-                F.col("open_total") + full * (mean + excess),
-                F.col("open_squares") + full * (mean**2 + variance + excess * (limit + mean)),
-            )
+    steps = F.sequence(F.lit(1), F.lit(_HALVINGS))
+    return F.aggregate(steps, F.lit(0.0), halve, lambda z: _once(lift(z), fit))
 
-        # As a lambda's argument, the excess is evaluated once and not at each of its uses.
-        return F.transform(F.array(excess), refit)[0]
 
-    start = from_sums(*map(F.col, _OPEN_SUMS))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ITERATIONS)), start, step)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As a lambda's argument, the value is evaluated once and not at each use."""
+    return F.transform(F.array(value), use)[0]
 
 
 def unconstrained_demand(spark: SparkSession, source_dir: str, coverage: float = 0.95) -> DataFrame:

@@ -15,6 +15,8 @@ FROM (
     SELECT *, unnest(generate_series(capacity, ((capacity + 1) / show_rate)::BIGINT)) AS n
     FROM services
 )
-WHERE n = capacity
-    OR n * show_rate + 1.6448536269514722 * sqrt(n * show_rate * (1 - show_rate)) <= capacity + 0.5
+WHERE n = capacity OR list_sum([
+    exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1)) * show_rate ^ k * (1 - show_rate) ^ (n - k)
+    FOR k IN generate_series(capacity + 1, n)
+]) <= 0.05
 GROUP BY ALL
