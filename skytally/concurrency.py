@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,5 +11,6 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps in the caller's job group. Once all have ended, return or raise as they did."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_job_group = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in in_job_group]
     return [step.result() for step in running]

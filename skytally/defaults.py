@@ -11,6 +11,12 @@ PUNCTUALITY_WINDOW = DateWindow(date(2015, 11, 1), date(2016, 9, 1))
 # Rows received before this day are history; the others form the newest delivery.
 DELIVERY_CUTOFF = date(2016, 9, 15)
 
+# Rows received before this day make up a warehouse's first load.
+HISTORY_END = date(2016, 4, 1)
+
+# The tickets received on these days are the load that a rollback withdraws.
+BAD_LOAD_WINDOW = DateWindow(date(2016, 9, 1), date(2016, 9, 8))
+
 # Tickets received before this day are loaded in bulk before the rollup is attached.
 ROLLUP_START = date(2016, 9, 1)
 

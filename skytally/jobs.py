@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skytally.models import elasticity, fleet, overbooking, predictions, segments, spill
 from skytally.network import delays, groups, hubs, paths, ranking
-from skytally.quality import exports, flights, keys, lateness, profile, revenue
+from skytally.quality import exports, flights, gate, keys, lateness, profile, revenue
 from skytally.reports import (
     estimates,
     itineraries,
@@ -18,14 +18,16 @@ from skytally.reports import (
     served,
     trends,
 )
-from skytally.streaming import boarding, pipeline, statuses, tickets
+from skytally.streaming import boarding, live, pipeline, statuses, tickets
 from skytally.warehouse import (
     colocation,
     deliveries,
     deltas,
+    housekeeping,
     maintenance,
     refresh,
     repair,
+    rollback,
     status_merge,
 )
 
@@ -46,15 +48,18 @@ JOBS: dict[str, Job] = {
         refresh.trial_load,
         deliveries.load_delivery,
         deliveries.incremental_batch_load,
+        deliveries.delivery_to_reports,
+        gate.quality_gated_load,
         status_merge.status_delivery_merge,
         deltas.capacity_deltas,
         deltas.revenue_deltas,
         deltas.traffic_deltas,
         maintenance.mart_compaction,
         maintenance.month_restatement,
-        maintenance.warehouse_housekeeping,
+        housekeeping.warehouse_housekeeping,
         repair.late_flight_repair,
         repair.late_ticket_repair,
+        rollback.load_rollback,
         colocation.colocated_ticket_pass_match,
         routes.route_performance,
         routes.route_punctuality,
@@ -64,6 +69,7 @@ JOBS: dict[str, Job] = {
         served.served_punctuality,
         served.served_scorecard,
         served.served_aircraft_revenue,
+        served.served_route_months,
         trends.route_monthly_trend,
         trends.route_rolling_kpis,
         trends.network_kpi_cube,
@@ -98,6 +104,7 @@ JOBS: dict[str, Job] = {
         lateness.late_data_impact,
         lateness.feed_settling_times,
         exports.ticket_export_ingest,
+        live.stream_live_warehouse,
         pipeline.stream_flights_enriched,
         pipeline.stream_flights_changing_dictionaries,
         pipeline.stream_tickets_wide,

@@ -1,15 +1,18 @@
 """Joins of many rows to one parent row, pruning of a large table before a join, and unions."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import SALTS, hottest_keys
 
 # Integer keys that a filter may broadcast: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
+# Ranges of keys that a filter may hand to the Parquet scan.
+MAX_KEY_RANGES = 32
 
 
 def lookup(
@@ -51,6 +54,21 @@ def salted_lookup(
     return lookup(rows, parents, [*keys, "_salt"], how).drop("_salt")
 
 
+def aligned_lookup(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to large `parents` that a grouping or buckets have already partitioned by key.
+
+    They are not shuffled again. Rows of a hot key, found in a sample, stay where they are, and
+    their few parents are broadcast to them.
+    """
+    keys, hot = list(keys), hottest_keys(rows, keys)
+    if hot is None:
+        return rows.join(never_broadcast(parents), keys, "left")
+    hot = F.broadcast(hot.drop(SALTS))
+    usual = rows.join(hot, keys, "anti").join(never_broadcast(parents), keys, "left")
+    hot_parents = F.broadcast(parents.join(hot, keys, "semi"))
+    return usual.unionByName(rows.join(hot, keys, "semi").join(hot_parents, keys, "left"))
+
+
 def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark narrow rows for a broadcast if a count finds at most `limit`; else they are shuffled."""
     return F.broadcast(rows) if rows.count() <= limit else rows
@@ -74,8 +92,8 @@ class KeyFilter:
     """Keeps, without a shuffle, at least those rows of a table whose key occurs in `wanted`.
 
     The range of the integer keys reaches the Parquet scan and skips row groups. If the keys fill
-    less than half of it, and a count shows that they are few, they are also broadcast to drop all
-    other rows. A key keeps all its rows or none.
+    less than half of it, and a count shows that they are few, the scan also skips the widest gaps
+    between them, and they are broadcast to drop all other rows. A key keeps all its rows or none.
     """
 
     def __init__(self, wanted: DataFrame, key: str) -> None:
@@ -92,8 +110,22 @@ class KeyFilter:
         dense = 2 * self._distinct_keys > self._high - self._low
         if dense or self._distinct_keys > MAX_BROADCAST_KEYS:
             return in_range
+        return self.exactly(in_range.where(self._outside_gaps))
+
+    def exactly(self, rows: DataFrame) -> DataFrame:
+        """The rows with a wanted key and no others, for callers whose result depends on that."""
         keys = self._counts.select(F.col(self._key).alias("_wanted"))
-        return in_range.join(F.broadcast(keys), F.col(self._key) == F.col("_wanted"), "left_semi")
+        if self._distinct_keys <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        return rows.join(keys, F.col(self._key) == F.col("_wanted"), "left_semi")
+
+    @cached_property
+    def _outside_gaps(self) -> Column:
+        keys = np.sort(self._counts.select(self._key).dropna().toArrow()[0].to_numpy())
+        widest = np.argsort(np.diff(keys.astype(float)))[1 - MAX_KEY_RANGES :]
+        runs = np.split(keys, np.sort(widest) + 1)
+        bounds = (f"{self._key} >= {run[0]} AND {self._key} <= {run[-1]}" for run in runs)
+        return F.expr(" OR ".join(bounds))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -58,12 +58,15 @@ def counted_traffic_share(boardings: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def measure_sums() -> list[Column]:
-    """Aggregates that sum the four measures and keep their names and types."""
+    """Aggregates that sum the four measures and keep their names and types.
+
+    Where all passengers were taken back, RPK is 0 and not the rounding error of a difference.
+    """
     return [
         F.sum("ask").alias("ask"),
         money(F.sum("revenue")).alias("revenue"),
         F.sum("boarded_count").alias("boarded_count"),
-        F.sum("rpk").alias("rpk"),
+        F.when(F.sum("boarded_count") == 0, 0.0).otherwise(F.sum("rpk")).alias("rpk"),
     ]
 
 
@@ -110,6 +113,16 @@ def build_mart(
     counts = _counts_per_key(delivery)
     if window:
         counts = counts.where(window.holds_day("departure_date"))
+    return _measured(counts, dictionaries)
+
+
+def restated(mart: DataFrame, flights: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """Mart rows with ASK and RPK by other dictionaries. `flights` are the dated rows behind them."""
+    sales = mart.selectExpr(*MART_KEY, "revenue AS amount", "boarded_count AS passes")
+    return _measured(_with_flight_counts(sales, flights), dictionaries)
+
+
+def _measured(counts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return partial_rows(
         with_distance_and_ask(counts, dictionaries),
         MART_KEY,
@@ -125,7 +138,10 @@ def _counts_per_key(delivery: Delivery) -> DataFrame:
     flights = dated_flights(delivery.flights)
     sales = delivery.tickets.groupBy("flight_id", "flight_no").agg(F.sum("amount").alias("amount"))
     boardings = passes_per_flight(delivery.passes, delivery.tickets, "flight_no")
-    placed = with_flight(union_all([sales, boardings]), flights)
+    return _with_flight_counts(with_flight(union_all([sales, boardings]), flights), flights)
+
+
+def _with_flight_counts(placed: DataFrame, flights: DataFrame) -> DataFrame:
     rows = union_all([placed, flights.withColumn("flights", F.lit(1))])
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("flights", "amount", "passes"))
     return rows.groupBy(*MART_KEY).agg(*totals)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.dates import DateWindow, minutes_crossed
+from skytally.functions.dates import DateWindow, minutes_crossed, month_key
 from skytally.functions.kpis import (
     Targets,
     commercial_ratios,
@@ -17,7 +17,7 @@ from skytally.functions.punctuality import is_cancelled, is_on_time, positive_de
 from skytally.operators.joins import lookup
 from skytally.plans.dictionaries import with_cities
 from skytally.plans.flights import dated_flights
-from skytally.plans.keys import FLIGHT, ROUTE
+from skytally.plans.keys import FLIGHT, ROUTE, ROUTE_MONTH
 from skytally.plans.mart import MEASURES, measure_sums, sum_measures
 from skytally.plans.statuses import status_facts
 
@@ -94,15 +94,33 @@ def scorecard_report(
     ).orderBy("otp", "route")
 
 
+def monthly_route_report(
+    flights: DataFrame, current_statuses: DataFrame, mart: DataFrame, airports: DataFrame
+) -> DataFrame:
+    """The mart's sums and the punctuality of every month and route that has flights."""
+    month = month_key("departure_date").alias("departure_month")
+    routes = _tally(_with_status(flights, current_statuses).select("*", month), ROUTE_MONTH)
+    earnings = sum_measures(mart.select("*", month), ROUTE_MONTH)
+    return with_cities(routes.join(earnings, list(ROUTE_MONTH), "left"), airports).select(
+        "departure_month",
+        *_route_columns(),
+        *(F.zeroifnull(measure).alias(measure) for measure in MEASURES),
+        *_punctuality_columns(),
+    )
+
+
 def _earning(routes: DataFrame, airports: DataFrame) -> DataFrame:
     return with_cities(routes.where(F.col("revenue") > 0), airports)
 
 
-def _with_status(flights: DataFrame, current_statuses: DataFrame, window: DateWindow) -> DataFrame:
+def _with_status(
+    flights: DataFrame, current_statuses: DataFrame, window: DateWindow | None = None
+) -> DataFrame:
     """The window's flight rows. Statuses are not filtered by date: a flight may have been moved."""
-    departing = dated_flights(flights.where(window.holds_instant("scheduled_departure")))
+    if window:
+        flights = flights.where(window.holds_instant("scheduled_departure"))
     delay = minutes_crossed("scheduled_departure", "actual_departure")
-    rows = lookup(departing, status_facts(current_statuses), FLIGHT)
+    rows = lookup(dated_flights(flights), status_facts(current_statuses), FLIGHT)
     return rows.withColumn("departure_delay", delay)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY, midnight
-from skytally.operators.joins import lookup, never_broadcast
+from skytally.operators.joins import aligned_lookup, lookup, salted_lookup
 from skytally.operators.keyed import first_per_key, last_per_key
 from skytally.plans.flights import first_received
 from skytally.plans.keys import FLIGHT, LEG
@@ -21,6 +21,8 @@ from skytally.sources.schemas import PRICE
 SALE_ORDER = ("received_at", "flight_no", "fare_conditions", "amount")
 # Of several passes for one ticket and flight, the last in this order is valid.
 PASS_ORDER = ("received_at", "boarding_no", "seat_no")
+# What a wide pass copies from its ticket.
+FARE = ("fare_conditions", "amount")
 
 
 def unknown_flight() -> dict[str, Column]:
@@ -37,14 +39,25 @@ def unknown_flight() -> dict[str, Column]:
     }
 
 
-def with_flight(rows: DataFrame, flights: DataFrame, linked: Column | None = None) -> DataFrame:
-    """Add what `flights` knows of each row's `flight_id`; rows that are not `linked` get none."""
+def with_flight(
+    rows: DataFrame,
+    flights: DataFrame,
+    linked: Column | None = None,
+    feed: DataFrame | None = None,
+) -> DataFrame:
+    """Add what `flights` knows of each row's `flight_id`; rows that are not `linked` get none.
+
+    If the rows are those of a `feed`, and not sums, its crowded flights are split by ticket.
+    """
     defaults = {name: value for name, value in unknown_flight().items() if name in flights.columns}
-    parents = first_received(flights).select(F.col("flight_id").alias("_flight"), *defaults)
-    wanted = F.col("flight_id") if linked is None else F.when(linked, F.col("flight_id"))
-    joined = lookup(rows.withColumn("_flight", wanted), parents, ["_flight"])
-    filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
-    return joined.withColumns(filled).drop("_flight")
+    parents = first_received(flights).select(*FLIGHT, *defaults)
+    if feed is None:
+        joined = lookup(rows, parents, FLIGHT)
+    else:
+        joined = salted_lookup(rows, parents, FLIGHT, ["ticket_no", "received_at"], sized_by=feed)
+    linked = F.lit(True) if linked is None else linked
+    filled = (F.coalesce(F.when(linked, F.col(n)), value).alias(n) for n, value in defaults.items())
+    return joined.select(*rows.columns, *filled)
 
 
 def first_sales(tickets: DataFrame) -> DataFrame:
@@ -59,7 +72,7 @@ def last_passes(passes: DataFrame) -> DataFrame:
 
 def widen_tickets(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Every ticket row with its flight's schedule, airports, aircraft, distance and ASK."""
-    return with_flight(tickets, flights)
+    return with_flight(tickets, flights, feed=tickets)
 
 
 def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
@@ -67,9 +80,9 @@ def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> D
 
     The flight is reached through the ticket, so a pass without a ticket has no flight either.
     """
-    fares = never_broadcast(first_sales(tickets).select(*LEG, "fare_conditions", "amount"))
+    fares = first_sales(tickets).select(*LEG, *FARE)
     ticketed = F.col("amount").isNotNull()
-    wide = with_flight(lookup(passes, fares, LEG), flights, ticketed)
+    wide = with_flight(aligned_lookup(passes, fares, LEG), flights, ticketed, passes)
     return wide.withColumns(_fare_if(ticketed))
 
 
@@ -82,7 +95,7 @@ def widen_passes_on_arrival(passes: DataFrame, tickets: DataFrame, flights: Data
     """`widen_passes` as a row-by-row load leaves it: without parents that came later."""
     sales = first_sales(tickets).drop("flight_no").withColumnRenamed("received_at", "_sold_at")
     ticketed = F.col("_sold_at") <= F.col("received_at")
-    wide = _with_flight_on_arrival(lookup(passes, never_broadcast(sales), LEG), flights, ticketed)
+    wide = _with_flight_on_arrival(aligned_lookup(passes, sales, LEG), flights, ticketed)
     return wide.withColumns(_fare_if(ticketed)).drop("_sold_at")
 
 

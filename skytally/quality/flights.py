@@ -20,26 +20,38 @@ INVALID_FLIGHTS = TableSpec(
 )
 
 
-def invalid_flights(flights_raw: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """The source rows that break a rule, each with the names of its `broken_rules`."""
+def with_listings(flights_raw: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """Add what `basic_rules` need: `airports_listed`, and the `range_km` of a listed aircraft."""
     airports = dictionaries.airports
-    dated = flights_raw.withColumn("departure_date", utc_day("scheduled_departure"))
-    content = F.struct("flight_no", *schemas.SCHEDULE.names)
-    rows = lookup(dated, _mixed_keys(dated, FLIGHT, content, "conflicting_id"), FLIGHT)
-    shared = _mixed_keys(dated, STATUS_KEY, F.col("flight_id"), "shared_number")
-    rows = lookup(rows, shared, STATUS_KEY)
-    rows = with_aircraft(with_route_distance(rows, airports), dictionaries.aircrafts, "range_km")
+    rows = with_aircraft(flights_raw, dictionaries.aircrafts, "range_km")
     rows = with_airport(rows, airports, "departure_airport", {"listed_start": "airport_code"})
     rows = with_airport(rows, airports, "arrival_airport", {"listed_end": "airport_code"})
+    listed = F.col("listed_start").isNotNull() & F.col("listed_end").isNotNull()
+    return rows.withColumn("airports_listed", listed).drop("listed_start", "listed_end")
+
 
-    airports_listed = F.col("listed_start").isNotNull() & F.col("listed_end").isNotNull()
-    rules = {
+def basic_rules() -> dict[str, Column]:
+    """By name, the tests for faults that leave a single flight row without a meaning."""
+    return {
         "no_aircraft": F.col("aircraft_code").isNull(),
         "unknown_aircraft": F.col("aircraft_code").isNotNull() & F.col("range_km").isNull(),
-        "unknown_airport": ~airports_listed,
+        "unknown_airport": ~F.col("airports_listed"),
         "same_airport": F.col("departure_airport") == F.col("arrival_airport"),
         "bad_times": F.col("scheduled_arrival") <= F.col("scheduled_departure"),
-        "beyond_range": airports_listed & (F.col("distance_km") > F.col("range_km")),
+    }
+
+
+def invalid_flights(flights_raw: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """The source rows that break a rule, each with the names of its `broken_rules`."""
+    dated = flights_raw.withColumn("departure_date", utc_day("scheduled_departure"))
+    content = F.struct("flight_no", *schemas.SCHEDULE.names)
+    rows = lookup(dated, _mixed_keys(dated, FLIGHT, content, "conflicting_id"), FLIGHT)
+    shared = _mixed_keys(dated, STATUS_KEY, F.col("flight_id"), "shared_number")
+    rows = lookup(rows, shared, STATUS_KEY)
+    rows = with_listings(with_route_distance(rows, dictionaries.airports), dictionaries)
+
+    rules = basic_rules() | {
+        "beyond_range": F.col("airports_listed") & (F.col("distance_km") > F.col("range_km")),
         "conflicting_id": F.col("conflicting_id"),
         "shared_number": F.col("shared_number"),
     }

@@ -1,24 +1,29 @@
 """Audits of the feeds' keys and of the links between them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import utc_day
-from skytally.operators.joins import lookup, never_broadcast, union_labelled
+from skytally.operators.joins import aligned_lookup, lookup, union_labelled
 from skytally.plans.keys import FLIGHT, LEG, STATUS_KEY
 from skytally.plans.statuses import dated_statuses
 from skytally.plans.wide import last_passes
 from skytally.sources.feeds import Sources
 
 
-def link_audit(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+def link_audit(
+    children: DataFrame,
+    parents: DataFrame,
+    keys: Sequence[str],
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup,
+) -> DataFrame:
     """Per day of arrival, the children whose parent is missing or came after them."""
     arrivals = parents.groupBy(*keys).agg(F.min("received_at").alias("parent_at"))
     early = F.col("received_at") < F.col("parent_at")
     wait = F.expr("(unix_micros(parent_at) - unix_micros(received_at)) div 1000000")
-    days = lookup(children, arrivals, keys).groupBy(utc_day("received_at").alias("load_date"))
+    days = join(children, arrivals, keys).groupBy(utc_day("received_at").alias("load_date"))
     return days.agg(
         F.count("*").alias("child_rows"),
         F.count_if(F.col("parent_at").isNull()).alias("missing"),
@@ -65,7 +70,7 @@ def parent_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     links = {
         "status_flight": link_audit(sources.statuses, sources.flights, FLIGHT),
         "ticket_flight": link_audit(sources.tickets, sources.flights, FLIGHT),
-        "pass_ticket": link_audit(sources.passes, never_broadcast(sources.tickets), LEG),
+        "pass_ticket": link_audit(sources.passes, sources.tickets, LEG, aligned_lookup),
     }
     return union_labelled("link", links)
 

@@ -8,12 +8,10 @@ from skytally.functions.dates import EPOCH_MONTH, month_key
 from skytally.functions.kpis import sum_money
 from skytally.operators.joins import lookup
 from skytally.operators.quantiles import GROUP_SIZE, medians
-from skytally.plans.flights import dated_flights
 from skytally.plans.keys import FLIGHT, LEG, ROUTE
 from skytally.plans.legs import paid_fares, with_boarded
-from skytally.plans.mart import revenue_share
+from skytally.plans.mart import build_mart
 from skytally.plans.statuses import outcomes
-from skytally.plans.wide import widen_tickets
 from skytally.sources.feeds import Sources
 from skytally.sources.scratch import materialize
 from skytally.warehouse.layout import Warehouse
@@ -95,13 +93,13 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """Explain monthly revenue by boarded, no-show, cancelled, open and unknown; fail on a gap.
 
-    With a warehouse, its stored mart is checked. Otherwise the mart's revenue is computed afresh.
+    With a warehouse, its stored mart is checked. Otherwise the one that the reports build is.
     """
     sources = Sources(spark, source_dir)
     if warehouse_dir:
         mart = Warehouse(spark, warehouse_dir).mart.read()
     else:
-        mart = revenue_share(widen_tickets(sources.tickets, dated_flights(sources.flights)))
+        mart = build_mart(sources.delivery, sources.dictionaries)
     flights = outcomes(sources.flights, sources.statuses)
     return reconcile(revenue_buckets(sources.tickets, sources.passes, flights), mart)
 

@@ -1,4 +1,7 @@
-"""Reports answered from a loaded warehouse. They read no ticket or pass, which makes them quick."""
+"""Reports answered from a loaded warehouse. They read no ticket or pass, which makes them quick.
+
+Cities come from the stored airports, and from the source folder only if none are stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +9,15 @@ from skytally.defaults import PUNCTUALITY_WINDOW, REPORT_WINDOW
 from skytally.errors import MissingTableError
 from skytally.functions.dates import DateWindow
 from skytally.functions.kpis import Targets
-from skytally.plans.routes import performance_report, punctuality_report, scorecard_report
+from skytally.plans.routes import (
+    monthly_route_report,
+    performance_report,
+    punctuality_report,
+    scorecard_report,
+)
 from skytally.sources.feeds import Sources
 from skytally.sources.tables import Table
-from skytally.warehouse.layout import Warehouse, read_window
+from skytally.warehouse.layout import Warehouse, read_window, stored_or_source
 
 
 def served_performance(
@@ -19,9 +27,9 @@ def served_performance(
     window: DateWindow = REPORT_WINDOW,
     targets: Targets = Targets(),
 ) -> DataFrame:
-    """The route performance report from the stored mart; only the cities come from the source."""
-    mart = read_window(_loaded(Warehouse(spark, warehouse_dir).mart), window)
-    return performance_report(mart, Sources(spark, source_dir).airports, window, targets)
+    """The route performance report from the stored mart."""
+    warehouse, airports = _open(spark, source_dir, warehouse_dir)
+    return performance_report(read_window(_loaded(warehouse.mart), window), airports, window, targets)
 
 
 def served_punctuality(
@@ -32,8 +40,8 @@ def served_punctuality(
     status: str | None = None,
 ) -> DataFrame:
     """The route punctuality report from the stored flights and statuses."""
-    warehouse, airports = Warehouse(spark, warehouse_dir), Sources(spark, source_dir).airports
-    flights, statuses = _loaded(warehouse.flights).read(), _loaded(warehouse.statuses).read()
+    warehouse, airports = _open(spark, source_dir, warehouse_dir)
+    flights, statuses = _flights_and_statuses(warehouse)
     return punctuality_report(flights, statuses, airports, window, status)
 
 
@@ -45,8 +53,8 @@ def served_scorecard(
     targets: Targets = Targets(),
 ) -> DataFrame:
     """The route scorecard from the stored flights, statuses and mart."""
-    warehouse, airports = Warehouse(spark, warehouse_dir), Sources(spark, source_dir).airports
-    flights, statuses = _loaded(warehouse.flights).read(), _loaded(warehouse.statuses).read()
+    warehouse, airports = _open(spark, source_dir, warehouse_dir)
+    flights, statuses = _flights_and_statuses(warehouse)
     mart = read_window(_loaded(warehouse.mart), window)
     return scorecard_report(flights, statuses, mart, airports, window, targets)
 
@@ -57,6 +65,23 @@ def served_aircraft_revenue(spark: SparkSession, warehouse_dir: str) -> DataFram
     return rollup.select("departure_date", "aircraft_code", "revenue")
 
 
+def served_route_months(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each month's and route's capacity, sales and punctuality, from the stored layers alone."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    mart, airports = _loaded(warehouse.mart).read(), _loaded(warehouse.airports).read()
+    return monthly_route_report(*_flights_and_statuses(warehouse), mart, airports)
+
+
+def _open(spark: SparkSession, source_dir: str, warehouse_dir: str) -> tuple[Warehouse, DataFrame]:
+    warehouse = Warehouse(spark, warehouse_dir)
+    return warehouse, stored_or_source(warehouse.airports, Sources(spark, source_dir))
+
+
+def _flights_and_statuses(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    _loaded(warehouse.statuses)
+    return _loaded(warehouse.flights).read(), warehouse.current_statuses()
+
+
 def _loaded(table: Table) -> Table:
     """Refuse a table that was never loaded, which would give an empty report without a word."""
     if not table.exists():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skytally.concurrency import run_together
 from skytally.errors import MissingTableError
 from skytally.functions.dates import midnight
+from skytally.sources.files import Location
 from skytally.sources.schemas import SOURCE_SCHEMAS, require_schema
 
 FEEDS = ("flights_raw", "flight_statuses", "ticket_flights", "boarding_passes")
@@ -68,6 +69,12 @@ class Sources:
             self._opened[name] = reader.parquet(self.path(name))
         return self._opened[name]
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Read a table that the folder need not have."""
+        if Location(self.spark, self.path(name)).exists():
+            return self.read(name)
+        return self.spark.createDataFrame([], SOURCE_SCHEMAS[name]).limit(0)
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Read several tables, listing and checking them side by side."""
         return run_together(self.spark, *(partial(self.read, name) for name in names))

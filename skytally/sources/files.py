@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
+_FINGERPRINTED_BYTES = 1 << 16
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -36,10 +40,15 @@ class Location:
         """The number of `names`, without fetching them from the JVM."""
         return len(self._matches(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def fingerprint(self) -> str:
+        """A digest of a Parquet file's size and end, where its offsets and statistics lie."""
+        system, path = self._resolve()
+        size, stream = system.getFileStatus(path).getLen(), system.open(path)
+        try:
+            stream.seek(max(size - _FINGERPRINTED_BYTES, 0))
+            return hashlib.sha256(b"%d" % size + stream.readAllBytes()).hexdigest()
+        finally:
+            stream.close()
 
     def read_text(self) -> str:
         system, path = self._resolve()
@@ -64,7 +73,9 @@ class Location:
     def rename_if_free(self, target: Location) -> bool:
         """Give this file or folder a name that nothing has yet; false if the name is taken."""
         system, path = self._resolve()
-        return not target.exists() and system.rename(path, target._resolve()[1])
+        new_path = target._resolve()[1]
+        system.mkdirs(new_path.getParent())
+        return not target.exists() and system.rename(path, new_path)
 
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the JVM ends."""
@@ -74,6 +85,12 @@ class Location:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove now a folder that `make_temporary_folder` made in this run, and no other."""
+        system, path = self._resolve()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
     def _matches(self, pattern: str):
         system, path = (self / pattern)._resolve()
         return system.globStatus(path) or []

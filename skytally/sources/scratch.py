@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from skytally.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[Location]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may do without the setting."""
@@ -23,12 +28,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder inside the shared one. It lasts until the application ends."""
+    """A new folder inside the shared one. It lasts as long as its scope, or the application."""
     folder = Location(spark, shared_folder(spark)) / f"skytally-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so a long job piles up none."""
+    folders: list[Location] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove_temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them and read them back.
 

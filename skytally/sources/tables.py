@@ -15,6 +15,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -53,6 +54,13 @@ class Load:
     batch: int = 0
 
 
+class StagedReload(NamedTuple):
+    """Rows that are written and can be checked, but that readers see only after `publish()`."""
+
+    rows: DataFrame
+    publish: Callable[[], DataFrame]
+
+
 @dataclass
 class _Manifest:
     version: int = 0
@@ -80,19 +88,33 @@ class Table:
         self.spark = parent.spark
         self.location = parent / spec.name
         self.spec = spec
+        self._known_version = 0
 
     def exists(self) -> bool:
         """Whether anything was published, be it an empty load."""
         return self.version() > 0
 
     def version(self) -> int:
-        """The number of changes published so far."""
-        return self._manifest().version
+        """The number of changes published so far.
+
+        It is found in doubling, then halving steps from the last one seen, not by a listing.
+        """
+        version, step, rising = self._known_version, 1, True
+        while step:
+            found = self._manifest_file(version + step).exists()
+            version, rising = version + step * found, rising and found
+            step = step * 2 if rising else step // 2
+        self._known_version = version
+        return version
 
     def loads(self) -> list[Load]:
         """Each writer's last published load."""
         return [Load(*last) for last in self._manifest().last_batch.items()]
 
+    def last_load(self, writer: str) -> Load | None:
+        """That writer's last published load, if it has any."""
+        return next((load for load in self.loads() if load.writer == writer), None)
+
     def has(self, load: Load) -> bool:
         """Whether a load is already part of the table."""
         return self._manifest().has(load)
@@ -101,6 +123,13 @@ class Table:
         """The published rows. With `months`, no other month's folder is even listed."""
         return self._scan(self._manifest().visible, months, load_time)
 
+    def split_at(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of an earlier version and those appended since; None if any were rewritten."""
+        earlier, now = self._manifest(version).visible, self._manifest().visible
+        if any(now.get(folder) != months for folder, months in earlier.items()):
+            return None
+        return self._scan(earlier), self._scan({f: now[f] for f in now.keys() - earlier.keys()})
+
     def append(self, rows: DataFrame, load: Load, expect_rows: int | None = None) -> DataFrame:
         """Add rows, unless the load is already there.
 
@@ -115,6 +144,22 @@ class Table:
         manifest.record(load, written)
         return self._publish(written, manifest)
 
+    def reload(
+        self, rows: DataFrame, loads: Iterable[Load] = (), expect_rows: int | None = None
+    ) -> DataFrame:
+        """Start afresh: the table holds only `rows` and remembers only `loads`."""
+        return self.stage_reload(rows, loads, expect_rows).publish()
+
+    def stage_reload(
+        self, rows: DataFrame, loads: Iterable[Load] = (), expect_rows: int | None = None
+    ) -> StagedReload:
+        """Write a `reload` without publishing it."""
+        manifest = _Manifest(self.version())
+        for load in loads:
+            manifest.record(load, {})
+        written = self._write_and_audit(rows, expect_rows)
+        return StagedReload(self._scan(written), lambda: self._publish(written, manifest))
+
     def replace(
         self,
         rows: DataFrame,
@@ -164,12 +209,20 @@ class Table:
         loads = Counter(month for stored in self._manifest().visible.values() for month in stored)
         return [month for month, count in loads.items() if count > limit]
 
-    def compact(self, max_loads: int) -> None:
-        """Rewrite each month (or a table without months) of more loads as one, keeping stamps."""
-        manifest = self._manifest()
-        months = self.months_with_more_loads_than(max_loads) if self.spec.by_month else None
+    def compact(
+        self, max_loads: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite each month (or a table without months) of more loads as one, keeping stamps.
+
+        `fold` may merge rows on the way. Without months, each new file holds one range of keys.
+        """
+        manifest, spec = self._manifest(), self.spec
+        months = self.months_with_more_loads_than(max_loads) if spec.by_month else None
         if len(manifest.visible) > max_loads and months != []:
-            self.replace(self.read(months, load_time=True), months, if_version=manifest.version)
+            rows = fold(self.read(months, load_time=True))
+            if spec.sort_by and not spec.by_month:
+                rows = rows.repartitionByRange(*spec.sort_by)
+            self.replace(rows, months, if_version=manifest.version)
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned loads, which may be removed once all jobs have finished."""
@@ -191,9 +244,13 @@ class Table:
         columns = schema(self.spec.schema, **({LOAD_TIME: INSTANT} if load_time else {}))
         if not names:
             return self.spark.createDataFrame([], columns).limit(0)
-        return self.spark.read.schema(columns).parquet(*((self.location / n).path for n in names))
+        paths = ((self.location / name).path for name in names)
+        return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
 
     def _write_and_audit(self, rows: DataFrame, expect_rows: int | None) -> _Folders:
+        stamp = LOAD_TIME if LOAD_TIME in rows.columns else f"current_timestamp() AS {LOAD_TIME}"
+        rows = rows.selectExpr(*self.spec.schema.names, stamp)
+        require_schema(self.spec.name, rows.schema[:-1], self.spec.schema)
         folder = f"load-{uuid.uuid4().hex}"
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
             written = {folder: self._write(rows, self.location / folder)}
@@ -206,17 +263,14 @@ class Table:
         manifest.visible |= written
         draft = self.location / f"_draft-{uuid.uuid4().hex}.json"
         draft.write_text(json.dumps(asdict(manifest)))
-        if not draft.rename_if_free(self.location / f"manifest-{manifest.version:010d}.json"):
+        if not draft.rename_if_free(self._manifest_file(manifest.version)):
             raise ConcurrentWriteError(f"{self.spec.name} changed during the write; run it again")
         log.info("published version %d of %s", manifest.version, self.spec.name)
         return self._scan(written)
 
     def _write(self, rows: DataFrame, target: Location) -> list[int]:
-        """Write stamped and sorted files; return the months that got any."""
+        """Write sorted files; return the months that got any."""
         spec = self.spec
-        stamp = LOAD_TIME if LOAD_TIME in rows.columns else f"current_timestamp() AS {LOAD_TIME}"
-        rows = rows.selectExpr(*spec.schema.names, stamp)
-        require_schema(spec.name, rows.schema[:-1], spec.schema)
         if not spec.by_month:
             ordered = rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
             ordered.write.parquet(target.path)
@@ -229,9 +283,12 @@ class Table:
         ordered.write.partitionBy(_MONTH).parquet(target.path)
         return [int(name.split("=")[1]) for name in target.names(f"{_MONTH}=*")]
 
-    def _manifest(self) -> _Manifest:
-        name = self.location.last_name("manifest-*.json")
-        return _Manifest(**json.loads((self.location / name).read_text())) if name else _Manifest()
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version() if version is None else version
+        return _Manifest(**json.loads(self._manifest_file(version).read_text()) if version else {})
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.location / f"manifest-{version:010d}.json"
 
 
 def months_of(rows: DataFrame) -> list[int]:

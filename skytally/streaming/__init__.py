@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each job processes the files that are new since its last run and then stops, so a scheduler can run
-it as often as the tables need to be fresh. No job sets a watermark: a flight's rows arrive over
-many months, and none may be dropped for being late.
+Each job processes the files that are new since its last run and then stops; `live` can also stay
+on. No job sets a watermark: a flight's rows arrive over many months, and none may be dropped for
+being late.
 """

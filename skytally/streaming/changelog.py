@@ -28,8 +28,9 @@ class Changelog:
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, load: Load) -> DataFrame:
         """Let these rows supersede the earlier ones of their keys; return them as stored."""
-        numbered = rows.withColumn(BATCH, F.lit(load.batch).cast(LONG))
-        return self.table(warehouse).append(numbered, load).drop(BATCH)
+        table = self.table(warehouse)
+        numbered = rows.withColumn(BATCH, F.lit(table.version()).cast(LONG))
+        return table.append(numbered, load).drop(BATCH)
 
     def current(
         self, warehouse: Warehouse, narrow: Callable[[DataFrame], DataFrame] = lambda log: log
@@ -37,9 +38,9 @@ class Changelog:
         """The rows in force. `narrow` may drop whole keys before the log is shuffled."""
         return self._in_force(narrow(self.table(warehouse).read())).drop(BATCH)
 
-    def compact(self, warehouse: Warehouse) -> None:
-        """Rewrite the log without its superseded rows."""
-        self.table(warehouse).rewrite(self._in_force)
+    def compact(self, warehouse: Warehouse, max_loads: int = 1) -> None:
+        """Rewrite a log of more loads than that without its superseded rows."""
+        self.table(warehouse).compact(max_loads, self._in_force)
 
     def _in_force(self, log: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))

@@ -7,17 +7,18 @@ import uuid
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.concurrency import run_together
 from skytally.errors import InvalidArgumentError
 from skytally.sources.feeds import Sources
 from skytally.sources.files import Location
 from skytally.sources.schemas import SOURCE_SCHEMAS
+from skytally.sources.tables import Load
+from skytally.warehouse.bulk import FILE_IDENTITY, left_over_by
 from skytally.warehouse.layout import Warehouse
 
 DEFAULT_BATCHES = 3
-ALL_ROWS = "true"
 
 # However long the backlog, a batch takes no more files than this, so a failure repeats little work.
 MAX_FILES_PER_BATCH = 4_000
@@ -25,6 +26,9 @@ MAX_FILES_PER_BATCH = 4_000
 # An extract is cut so that each batch has a file for every core, unless they would be this small.
 MIN_ROWS_PER_FILE = 30_000
 
+# The pieces of an extract lie in a folder that is named after its content.
+_EXTRACT_IDENTITY = "split_part(_metadata.file_path, '/', -2)"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -32,7 +36,8 @@ class Inbox:
 
     A feed that is a folder is followed in place, and files added to it reach the next run. A feed
     that is a single file is a finished extract, which is cut into several files in the warehouse
-    once, because a file is the smallest unit that a stream can take.
+    once, because a file is the smallest unit that a stream can take. An extract with other content
+    is a further delivery.
     """
 
     sources: Sources
@@ -45,38 +50,41 @@ class Inbox:
 
     def prepare(self, *feeds: str) -> None:
         """Check and cut several feeds side by side, so that a bad one stops a job at its start."""
-        run_together(self.sources.spark, *(partial(self._folder, feed, ALL_ROWS) for feed in feeds))
-
-    def stream(self, feed: str, wanted: Column | str = ALL_ROWS) -> DataFrame:
-        """A feed's rows, or the `wanted` ones, as a stream with the declared schema."""
-        folder = self._folder(feed, wanted)
-        data_files = folder.count("[^_.]*")
-        per_batch = min(max(round(data_files / self.batches), 1), MAX_FILES_PER_BATCH)
-        return (
+        run_together(self.sources.spark, *(partial(self._folder, feed) for feed in feeds))
+
+    def stream(self, feed: str, after: Load | None = None) -> DataFrame:
+        """A feed's rows with the declared schema; `after` a bulk load, those that it left over."""
+        folder = self._folder(feed)
+        per_batch = min(max(round(folder.count("[^_.]*") / self.batches), 1), MAX_FILES_PER_BATCH)
+        in_place = folder.path == self.sources.path(feed)
+        rows = (
             self.sources.spark.readStream.schema(SOURCE_SCHEMAS[feed])
             .option("maxFilesPerTrigger", per_batch)
             # By default, a file that lands with a time stamp over a week old would be ignored.
             .option("maxFileAge", "36500d")
-            .parquet(folder.path)
-            .where(wanted)
+            .parquet((folder if in_place else self._extracts(feed) / "*").path)
         )
+        identity = FILE_IDENTITY if in_place else _EXTRACT_IDENTITY
+        return rows.where(left_over_by(self.warehouse, after, identity)) if after else rows
 
     def in_bulk(self) -> Inbox:
         """The same inbox with the fewest batches, for a feed that a job only needs to be stored."""
         return replace(self, batches=1)
 
-    def _folder(self, feed: str, wanted: Column | str) -> Location:
-        spark, rows = self.sources.spark, self.sources.read(feed)
-        source = Location(spark, self.sources.path(feed))
+    def _folder(self, feed: str) -> Location:
+        rows, source = self.sources.read(feed), Location(self.sources.spark, self.sources.path(feed))
         if not source.is_file():
             return source
-        pieces = self.warehouse.location / "inbox" / feed
+        pieces = self._extracts(feed) / source.fingerprint()
         if not pieces.exists():
-            draft = Location(spark, f"{pieces.path}-{uuid.uuid4().hex}")
-            self._cut(rows.where(wanted), draft)
+            draft = self.warehouse.location / "inbox" / f"_draft-{uuid.uuid4().hex}"
+            self._cut(rows, draft)
             draft.rename_if_free(pieces)
         return pieces
 
+    def _extracts(self, feed: str) -> Location:
+        return self.warehouse.location / "inbox" / feed
+
     def _cut(self, rows: DataFrame, target: Location) -> None:
         rows_per_batch = math.ceil(rows.count() / self.batches)
         cores = target.spark.sparkContext.defaultParallelism

@@ -1,31 +1,55 @@
 """The warehouse fed by streams: every batch flows through its wide table into the mart.
 
 Flights are drained before tickets and tickets before passes, so a row finds every parent that had
-arrived. The jobs share their streams and checkpoints, and can be mixed on one warehouse.
+arrived. The jobs share their streams and checkpoints, and can be mixed on one warehouse. After a
+layer was rebuilt, its stream starts anew and takes the rows that the rebuild did not read.
 """
 
 from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.defaults import ROLLUP_START
+from skytally.errors import ConcurrentWriteError
 from skytally.plans.dictionaries import version_periods
-from skytally.sources.feeds import Sources, received_before
+from skytally.sources.feeds import Sources
 from skytally.sources.tables import Load
-from skytally.streaming.inbox import ALL_ROWS, DEFAULT_BATCHES, Inbox, open_inbox
-from skytally.streaming.runner import drain
+from skytally.streaming.inbox import DEFAULT_BATCHES, Inbox, open_inbox
+from skytally.streaming.runner import Flow, follow
+from skytally.warehouse.bulk import bulk_load_of
 from skytally.warehouse.deliveries import append_flights, append_passes, append_tickets
 from skytally.warehouse.layout import Warehouse
-from skytally.warehouse.mart import add_to_mart, attach_mart, is_carried_through
+from skytally.warehouse.mart import add_to_mart, attach_mart
+from skytally.warehouse.refresh import refresh_tickets
 from skytally.warehouse.summaries import attach_dashboard, attach_rollup
 
 
+def layer_flow(inbox: Inbox, feed: str, handle: Callable[[DataFrame, Load], None]) -> Flow:
+    """The stream of the rows that a feed's layer does not hold yet."""
+    layer = inbox.warehouse.layers[feed]
+    bulk = bulk_load_of(layer)
+
+    def guarded(batch: DataFrame, load: Load) -> None:
+        if bulk_load_of(layer) != bulk:
+            raise ConcurrentWriteError(f"{layer.spec.name} was rebuilt; start its stream again")
+        if not (bulk and batch.isEmpty()):
+            handle(batch, load)
+
+    return Flow(inbox.stream(feed, bulk), f"{feed}-after-{bulk.writer}" if bulk else feed, guarded)
+
+
+def append_arriving_flights(
+    sources: Sources, warehouse: Warehouse, flights: DataFrame, load: Load
+) -> DataFrame:
+    """`append_flights` with the dictionaries that are stored now, or else those of the sources."""
+    return append_flights(warehouse, flights, load, warehouse.dictionaries(sources))
+
+
 def drain_flights(inbox: Inbox) -> None:
-    """Load the waiting flights, with fixed dictionaries."""
-    append = partial(append_flights, dictionaries=inbox.sources.dictionaries)
-    _drain_feed(inbox, "flights_raw", append)
+    """Load the waiting flights."""
+    _drain_feed(inbox, "flights_raw", partial(append_arriving_flights, inbox.sources))
 
 
 def drain_flights_as_of_arrival(inbox: Inbox) -> None:
@@ -40,9 +64,9 @@ def drain_flights_as_of_arrival(inbox: Inbox) -> None:
     _drain_feed(inbox, "flights_raw", append)
 
 
-def drain_tickets(inbox: Inbox, wanted: Column | str = ALL_ROWS) -> None:
+def drain_tickets(inbox: Inbox) -> None:
     """Load the waiting tickets; each batch sees the flights stored by then."""
-    _drain_feed(inbox, "ticket_flights", append_tickets, wanted)
+    _drain_feed(inbox, "ticket_flights", append_tickets)
 
 
 def drain_passes(inbox: Inbox) -> None:
@@ -51,26 +75,16 @@ def drain_passes(inbox: Inbox) -> None:
 
 
 def _drain_feed(
-    inbox: Inbox,
-    feed: str,
-    append: Callable[[Warehouse, DataFrame, Load], DataFrame],
-    wanted: Column | str = ALL_ROWS,
+    inbox: Inbox, feed: str, append: Callable[[Warehouse, DataFrame, Load], DataFrame]
 ) -> None:
-    def handle(batch: DataFrame, load: Load) -> None:
-        add_to_mart(inbox.warehouse, append(inbox.warehouse, batch, load), load)
-
-    drain(inbox.stream(feed, wanted), inbox.warehouse, feed, handle)
+    warehouse = inbox.warehouse
 
+    def handle(batch: DataFrame, load: Load) -> None:
+        add_to_mart(warehouse, append(warehouse, batch, load), load)
 
-def _load_ticket_history(inbox: Inbox, cutoff: date) -> Column | str:
-    """Start a new warehouse with the older tickets; return what is then left to the stream."""
-    warehouse, load = inbox.warehouse, Load(f"tickets-before-{cutoff}")
-    if warehouse.tickets_wide.exists() and not warehouse.tickets_wide.has(load):
-        return ALL_ROWS
-    if not is_carried_through(warehouse, load):
-        history = inbox.sources.tickets.where(received_before(cutoff))
-        add_to_mart(warehouse, append_tickets(warehouse, history, load), load)
-    return ~received_before(cutoff)
+    if warehouse.mart.exists():
+        attach_mart(warehouse)
+    follow(warehouse, [layer_flow(inbox, feed, handle)])
 
 
 def stream_flights_enriched(
@@ -151,16 +165,17 @@ def stream_aircraft_rollup(
 ) -> DataFrame:
     """Add the day-by-aircraft rollup to a mart that holds data, then keep both in step.
 
-    A warehouse without tickets first gets those received before `cutoff` in one delivery, and its
-    ticket stream then starts from that day.
+    A warehouse without tickets first gets those received before `cutoff` in bulk. The stream
+    takes the other rows of those files, and every row of a file that lands later.
     """
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
-    inbox.prepare("flights_raw", "boarding_passes")
+    inbox.prepare("flights_raw", "ticket_flights", "boarding_passes")
     drain_flights(inbox.in_bulk())
-    streamed = _load_ticket_history(inbox, cutoff)
+    if not warehouse.tickets_wide.exists():
+        refresh_tickets(warehouse, inbox.sources, warehouse.flights.read(), cutoff)
     attach_mart(warehouse)
     attach_rollup(warehouse)
-    drain_tickets(inbox, streamed)
+    drain_tickets(inbox)
     drain_passes(inbox)
     return warehouse.rollup.read()
 

@@ -1,16 +1,22 @@
-"""Running a stream until it has caught up, with each batch taking effect exactly once.
+"""Running streams, with each batch taking effect exactly once.
 
 After a stop, Spark hands the unfinished batch over again under the same number. That number names
 the load, and a table takes each load only once. The checkpoints lie inside the warehouse, so they
 are kept or discarded together with the tables they describe.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from skytally.errors import SkytallyError
 from skytally.session import default_settings, is_local
+from skytally.sources.scratch import scratch_scope
 from skytally.sources.tables import Load, Table
 from skytally.warehouse.layout import Warehouse
 
@@ -26,6 +32,54 @@ _STATE_SETTINGS = {
 }
 
 
+class Flow(NamedTuple):
+    """A stream, the name of its checkpoint, and what to do with each batch."""
+
+    stream: DataFrame
+    name: str
+    handle: Callable[[DataFrame, Load], None]
+    output_mode: str = "append"
+
+
+def follow(warehouse: Warehouse, flows: Iterable[Flow], every_seconds: int | None = None) -> None:
+    """Run streams side by side until they have caught up or, with an interval, until stopped.
+
+    Their batches take turns, because a table has one writer at a time. If one stream fails, or one
+    that stays on is stopped, all end.
+    """
+    turn, ended = threading.Lock(), threading.Event()
+    stays_on = every_seconds is not None
+    trigger = {"processingTime": f"{every_seconds} seconds"} if stays_on else {"availableNow": True}
+
+    def start(flow: Flow) -> StreamingQuery:
+        def handle(batch: DataFrame, number: int) -> None:
+            with turn, scratch_scope():
+                if ended.is_set():
+                    raise SkytallyError("the job ended while this batch waited for its turn")
+                flow.handle(batch, Load(f"stream/{flow.name}", number))
+
+        checkpoint = warehouse.location / "checkpoints" / flow.name
+        writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(**trigger)
+        query = writer.foreachBatch(handle).start(checkpointLocation=checkpoint.path)
+        stops.callback(query.stop)
+        return query
+
+    def end() -> None:
+        # A stopped stream's batch may still be running in Python; the job ends only after it.
+        with turn:
+            ended.set()
+
+    with ExitStack() as stops:
+        stops.callback(end)
+        running = [start(flow) for flow in flows]
+        while running:
+            if not running[0].awaitTermination(1):
+                running.append(running[0])
+            elif stays_on:
+                break
+            running.pop(0)
+
+
 def drain(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -34,17 +88,7 @@ def drain(
     output_mode: str = "append",
 ) -> None:
     """Pass every waiting batch of the stream called `name` to `handle`."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (warehouse.location / "checkpoints" / name).path)
-        .foreachBatch(lambda batch, number: handle(batch, Load(f"stream/{name}", number)))
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    follow(warehouse, [Flow(stream, name, handle, output_mode)])
 
 
 def drain_updates(aggregate: DataFrame, warehouse: Warehouse, table: Table) -> None:

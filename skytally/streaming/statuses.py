@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import minutes_crossed
 from skytally.functions.kpis import ratio
 from skytally.functions.punctuality import is_cancelled, is_late, is_on_time
-from skytally.operators.joins import KeyFilter
+from skytally.operators.joins import KeyFilter, union_all
 from skytally.plans.flights import timetable
 from skytally.plans.keys import FLIGHT
 from skytally.plans.statuses import VERSION_ORDER, newest_per_flight
@@ -17,14 +17,16 @@ from skytally.sources.schemas import DATE, INSTANT, LONG, TEXT, schema
 from skytally.sources.tables import Load, TableSpec
 from skytally.streaming.changelog import Changelog
 from skytally.streaming.inbox import DEFAULT_BATCHES, open_inbox
-from skytally.streaming.pipeline import drain_flights
-from skytally.streaming.runner import drain
+from skytally.streaming.pipeline import drain_flights, layer_flow
+from skytally.streaming.runner import drain, follow
 from skytally.warehouse.layout import Warehouse
-from skytally.warehouse.status_merge import upsert_statuses
+from skytally.warehouse.mart import MAX_LOADS_PER_MONTH
+from skytally.warehouse.status_merge import append_statuses
 
 _AIRPORT_DAY = ("departure_airport", "departure_date")
 _COUNTS = ("total_flights", "on_time", "late", "cancelled_flights")
 
+# Partial counts, which readers add up.
 AIRPORT_PUNCTUALITY = TableSpec(
     "airport_punctuality",
     schema(departure_airport=TEXT, departure_date=DATE, **dict.fromkeys(_COUNTS, LONG)),
@@ -39,14 +41,28 @@ STATUS_CHANGES = Changelog(
 
 
 def count_new_flights(warehouse: Warehouse) -> None:
-    """Recount all airport days from the known statuses, if flights were loaded since last time."""
+    """Count the flights that were stored since last time, each with its known status.
+
+    All are counted again only if the flights were rewritten, or a status batch is half done.
+    """
     counts, flights = warehouse.table(AIRPORT_PUNCTUALITY), warehouse.flights
-    these_flights = Load("flights", flights.version())
-    if not counts.has(these_flights):
-        known = STATUS_CHANGES.current(warehouse).select(*FLIGHT, "status", "actual_departure")
-        rows = timetable(flights.read()).join(known, "flight_id", "left")
-        included = [these_flights, *STATUS_CHANGES.table(warehouse).loads()]
-        counts.replace(_counts(rows.withColumn("sign", F.lit(1))), loads=included)
+    load, status_loads = Load("flights", flights.version()), STATUS_CHANGES.table(warehouse).loads()
+    if counts.has(load):
+        return
+
+    def counted(rows: DataFrame, known: DataFrame, sign: int) -> DataFrame:
+        known = known.select(*FLIGHT, "status", "actual_departure")
+        return _counts(timetable(rows).join(known, "flight_id", "left").withColumn("sign", F.lit(sign)))
+
+    last = counts.last_load(load.writer)
+    if last and all(map(counts.has, status_loads)) and (split := flights.split_at(last.batch)):
+        earlier, news = split[0], KeyFilter(split[1], "flight_id")
+        known = STATUS_CHANGES.current(warehouse, news)
+        moves = [counted(news(flights.read()), known, 1), counted(news(earlier), known, -1)]
+        counts.append(_add_up(union_all(moves)), load)
+    else:
+        known = STATUS_CHANGES.current(warehouse)
+        counts.replace(counted(flights.read(), known, 1), loads=[load, *status_loads])
 
 
 def count_status_changes(warehouse: Warehouse, updates: DataFrame, load: Load) -> None:
@@ -68,7 +84,9 @@ def count_status_changes(warehouse: Warehouse, updates: DataFrame, load: Load) -
     ).alias("sign", "status", "actual_departure")
     moves = STATUS_CHANGES.upsert(warehouse, newer, load).select(*FLIGHT, new_and_old)
     placed = moves.join(timetable(of_these_flights(warehouse.flights.read())), "flight_id")
-    warehouse.table(AIRPORT_PUNCTUALITY).merge(_counts(placed), _add_up, load)
+    counts = warehouse.table(AIRPORT_PUNCTUALITY)
+    counts.append(_counts(placed), load)
+    counts.compact(MAX_LOADS_PER_MONTH, _add_up)
 
 
 def stream_status_upsert(
@@ -79,9 +97,8 @@ def stream_status_upsert(
 ) -> DataFrame:
     """Keep the table of the newest status per flight number and day current."""
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
-    updates = inbox.stream("flight_statuses")
-    drain(updates, warehouse, "statuses", lambda batch, _: upsert_statuses(warehouse, batch))
-    return warehouse.statuses.read()
+    follow(warehouse, [layer_flow(inbox, "flight_statuses", partial(append_statuses, warehouse))])
+    return warehouse.current_statuses()
 
 
 def stream_airport_punctuality(
@@ -97,7 +114,7 @@ def stream_airport_punctuality(
     count_new_flights(warehouse)
     updates = inbox.stream("flight_statuses")
     drain(updates, warehouse, AIRPORT_PUNCTUALITY.name, partial(count_status_changes, warehouse))
-    counts = warehouse.table(AIRPORT_PUNCTUALITY).read()
+    counts = _add_up(warehouse.table(AIRPORT_PUNCTUALITY).read()).where("total_flights > 0")
     return counts.withColumn("otp", ratio("on_time", "total_flights"))
 
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.concurrency import run_together
 from skytally.functions.kpis import money
 from skytally.operators.joins import KeyFilter, lookup
 from skytally.operators.quantiles import GROUP_SIZE, values_at
@@ -17,8 +18,8 @@ from skytally.sources.tables import Load, TableSpec
 from skytally.streaming.changelog import Changelog
 from skytally.streaming.inbox import DEFAULT_BATCHES, open_inbox
 from skytally.streaming.pipeline import drain_flights
-from skytally.streaming.runner import drain, drain_updates
-from skytally.warehouse.layout import Warehouse
+from skytally.streaming.runner import BATCH, drain, drain_updates
+from skytally.warehouse.layout import Warehouse, stored_or_source
 
 SALES_WINDOWS = Changelog(
     "sales_windows",
@@ -27,6 +28,8 @@ SALES_WINDOWS = Changelog(
 )
 DISTINCT_SALES = TableSpec("distinct_sales", SALE)
 SEAT_CLAIMS = TableSpec("seat_claims", LEG_EVENT, FLIGHT)
+CLAIM_COUNTS = TableSpec("claim_counts", schema(flight_id=LONG, claims=LONG), FLIGHT)
+# A row without `oversold_at` withdraws its flight's alert.
 OVERSALE_ALERTS = Changelog(
     "oversale_alerts", FLIGHT, schema(flight_id=LONG, capacity=INT, sold=LONG, oversold_at=INSTANT)
 )
@@ -54,31 +57,59 @@ def first_sightings(tickets: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
+def sum_claims(counts: DataFrame) -> DataFrame:
+    """One row per flight from partial counts of claims."""
+    return counts.groupBy(*FLIGHT).agg(F.sum("claims").alias("claims"))
+
+
 def raise_alerts(
     warehouse: Warehouse, aircrafts: DataFrame, tickets: DataFrame, load: Load
 ) -> None:
     """Record a batch's claims to seats, and upsert an alert for each of its oversold flights."""
-    all_claims = warehouse.table(SEAT_CLAIMS)
-    of_these_flights = KeyFilter(all_claims.append(tickets, load), "flight_id")
-    claims = of_these_flights(all_claims.read())
-    flights = timetable(of_these_flights(warehouse.flights.read()))
+    counts = sum_claims(tickets.withColumn("claims", F.lit(1)))
+    _, flights = run_together(
+        warehouse.spark,
+        partial(warehouse.table(SEAT_CLAIMS).append, tickets, load),
+        partial(warehouse.table(CLAIM_COUNTS).append, counts, load),
+    )
+    alerts = _alerts_of(warehouse, aircrafts, KeyFilter(flights, "flight_id"))
+    OVERSALE_ALERTS.upsert(warehouse, alerts, load)
+
+
+def review_new_flights(warehouse: Warehouse, aircrafts: DataFrame) -> None:
+    """Judge the flights stored since last time: they may have come after their tickets."""
+    log, load = OVERSALE_ALERTS.table(warehouse), Load("flights", warehouse.flights.version())
+    if log.has(load):
+        return
+    alerts = log.read().drop(BATCH).limit(0)
+    if warehouse.table(CLAIM_COUNTS).exists():
+        last = log.last_load(load.writer)
+        split = warehouse.flights.split_at(last.batch if last else 0)
+        news = KeyFilter(split[1] if split else warehouse.table(CLAIM_COUNTS).read(), "flight_id")
+        alerted = OVERSALE_ALERTS.current(warehouse, news.exactly).select(*FLIGHT)
+        alerts = alerted.join(_alerts_of(warehouse, aircrafts, news), "flight_id", "full")
+    OVERSALE_ALERTS.upsert(warehouse, alerts, load)
+
+
+def _alerts_of(warehouse: Warehouse, aircrafts: DataFrame, wanted: KeyFilter) -> DataFrame:
+    """The alerts of some flights. Claims are only read where their count exceeds the seats."""
+    flights = timetable(wanted(warehouse.flights.read()))
     cabins = with_aircraft(flights, aircrafts, "capacity").where(F.col("capacity") > 0)
-
-    sold = claims.groupBy(*FLIGHT).agg(F.count_distinct("ticket_no").alias("sold"))
-    oversold = sold.join(cabins, "flight_id").where(F.col("sold") > F.col("capacity"))
-    oversold = materialize(oversold.select(*FLIGHT, "capacity"))
-    if not oversold.isEmpty():
-        OVERSALE_ALERTS.upsert(warehouse, _alerts(claims, oversold), load)
+    counts = wanted.exactly(sum_claims(wanted(warehouse.table(CLAIM_COUNTS).read())))
+    crowded = counts.join(cabins, "flight_id").where(F.col("claims") > F.col("capacity"))
+    crowded = materialize(crowded.select(*FLIGHT, "capacity"))
+    claims = KeyFilter(crowded, "flight_id")(warehouse.table(SEAT_CLAIMS).read())
+    return _alerts(claims, crowded).where(F.col("sold") > F.col("capacity"))
 
 
-def _alerts(claims: DataFrame, oversold: DataFrame) -> DataFrame:
-    """Per oversold flight, its tickets and the time at which the first one too many was sold."""
-    seats = lookup(claims, oversold, FLIGHT, "inner").groupBy(*LEG, "capacity")
+def _alerts(claims: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Per crowded flight, its tickets and the time at which the first one too many was sold."""
+    seats = lookup(claims, crowded, FLIGHT, "inner").groupBy(*LEG, "capacity")
     taken = seats.agg(F.min("received_at").alias("taken_at"))
     times = taken.groupBy(*FLIGHT, "capacity", "taken_at").count()
     one_too_many = {"oversold_at": F.col("capacity").cast(LONG) + 1}
     alerts = values_at(times, FLIGHT, "taken_at", one_too_many, sized_by=claims)
-    return alerts.withColumnRenamed(GROUP_SIZE, "sold").join(oversold, "flight_id")
+    return alerts.withColumnRenamed(GROUP_SIZE, "sold").join(crowded, "flight_id")
 
 
 def stream_sales_windows(
@@ -117,6 +148,8 @@ def stream_oversale_alerts(
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     inbox.prepare("flights_raw", "ticket_flights")
     drain_flights(inbox.in_bulk())
-    handle = partial(raise_alerts, warehouse, inbox.sources.aircrafts)
+    aircrafts = stored_or_source(warehouse.aircrafts, inbox.sources)
+    review_new_flights(warehouse, aircrafts)
+    handle = partial(raise_alerts, warehouse, aircrafts)
     drain(inbox.stream("ticket_flights"), warehouse, OVERSALE_ALERTS.name, handle)
-    return OVERSALE_ALERTS.current(warehouse)
+    return OVERSALE_ALERTS.current(warehouse).where(F.col("oversold_at").isNotNull())

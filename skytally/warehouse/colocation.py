@@ -1,94 +1,72 @@
-"""Tickets and passes stored side by side, so that matching them needs no shuffle.
+"""Joins between the raw tickets and passes, which are stored side by side and need no shuffle.
 
 Both tables are bucketed by flight and ticket together. That key spreads even the busiest flight
-over all buckets. Only a pair that was delivered a huge number of times could overload one, so such
-pairs are kept in two side tables and matched by a join that Spark can split.
+over all buckets.
 """
 
-import hashlib
-import math
-import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
-from skytally.operators.joins import lookup, never_broadcast
-from skytally.operators.skew import hot_keys
+from skytally.operators.joins import aligned_lookup, union_all
 from skytally.plans.keys import LEG
-from skytally.plans.wide import PASS_ORDER
+from skytally.plans.wide import PASS_ORDER, widen_passes
 from skytally.sources import schemas
+from skytally.sources.buckets import side_by_side
 from skytally.sources.feeds import Sources
-from skytally.sources.scratch import materialize
+from skytally.sources.tables import Table
 from skytally.warehouse.layout import Warehouse
 
-ROWS_PER_BUCKET = 10_000_000
-
-
-class ColocatedTables:
-    """Catalog tables whose files lie in a warehouse and whose names derive from its location."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.spark = warehouse.spark
-        self.location = warehouse.location / "colocated"
-        self.prefix = "colocated_" + hashlib.sha256(self.location.path.encode()).hexdigest()[:12]
-
-    def store(self, tickets: DataFrame, passes: DataFrame) -> None:
-        """Write both feeds to new folders and point the catalog tables at them."""
-        buckets = self._bucket_count(tickets.count())
-        pairs = tickets.select(*LEG).union(passes.select(*LEG))
-        hot = materialize(hot_keys(pairs, LEG))
-        if hot.isEmpty():
-            # A relation that is known to be empty lets the optimizer remove the joins below.
-            hot = hot.limit(0)
-        writes = []
-        for name, rows in (("tickets", tickets), ("passes", passes)):
-            writes.append(partial(self._save, name, rows.join(hot, list(LEG), "anti"), buckets))
-            writes.append(partial(self._save, f"hot_{name}", rows.join(hot, list(LEG), "semi")))
-        run_together(self.spark, *writes)
-
-    def match(self) -> DataFrame:
-        """Every ticket row with the number of its passes and the seat on the last one."""
-        scans = never_broadcast(_scans(self._table("passes")))
-        matched = self._table("tickets").join(scans, list(LEG), "left")
-        hot_tickets = self._table("hot_tickets")
-        if not hot_tickets.isEmpty():
-            hot_scans = _scans(self._table("hot_passes"))
-            matched = matched.unionByName(lookup(hot_tickets, hot_scans, LEG))
-        return matched.select(
-            *schemas.SALE.names,
-            F.zeroifnull("passes").alias("passes"),
-            "last.boarding_no",
-            "last.seat_no",
-        )
-
-    def _bucket_count(self, rows: int) -> int:
-        wanted = max(math.ceil(rows / ROWS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
-        return min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-
-    def _save(self, name: str, rows: DataFrame, buckets: int | None = None) -> None:
-        writer = rows.write
-        if buckets:
-            # With one task per bucket, each bucket is one sorted file.
-            writer = rows.repartition(buckets, *LEG).write.bucketBy(buckets, *LEG).sortBy(*LEG)
-        folder = self.location / f"{name}-{uuid.uuid4().hex}"
-        writer.saveAsTable(f"{self.prefix}_{name}", "parquet", "overwrite", path=folder.uri())
-
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.prefix}_{name}")
-
-
-def _scans(passes: DataFrame) -> DataFrame:
-    return passes.groupBy(*LEG).agg(
-        F.count("*").alias("passes"), F.max(F.struct(*PASS_ORDER)).alias("last")
-    )
+
+def widen_stored_passes(
+    warehouse: Warehouse,
+    passes: DataFrame,
+    flights: DataFrame,
+    narrow: Callable[[DataFrame], DataFrame] = lambda tickets: tickets,
+) -> DataFrame:
+    """`widen_passes` for loads of the raw passes, against the raw tickets that `narrow` keeps."""
+    parts = _beside_tickets(warehouse, passes)
+    return union_all(widen_passes(scans, narrow(sales), flights) for sales, scans in parts)
+
+
+def match_stored(warehouse: Warehouse) -> DataFrame:
+    """Every stored ticket row with the number of its passes and the seat on the last one."""
+    parts = _beside_tickets(warehouse, warehouse.raw_passes.read())
+    matched = union_all(aligned_lookup(sales, _last_scans(scans), LEG) for sales, scans in parts)
+    passes = F.zeroifnull("passes").alias("passes")
+    return matched.select(*schemas.SALE.names, passes, "last.boarding_no", "last.seat_no")
 
 
 def colocated_ticket_pass_match(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store tickets and passes in matching buckets, then find who boarded without a shuffle."""
-    sources, tables = Sources(spark, source_dir), ColocatedTables(Warehouse(spark, warehouse_dir))
-    tables.store(sources.tickets, sources.passes)
-    return tables.match()
+    """Find who boarded, from tickets and passes in matching buckets and without a shuffle.
+
+    A warehouse that lacks either feed first gets both from the sources, in a folder apart from its
+    layers. After that, a match writes nothing.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+
+    def store(table: Table) -> None:
+        if not table.exists():
+            table.reload(sources.read(table.spec.name))
+
+    if not (warehouse.raw_tickets.exists() and warehouse.raw_passes.exists()):
+        warehouse = Warehouse(spark, (warehouse.location / "colocated").path)
+        tables = (warehouse.raw_tickets, warehouse.raw_passes)
+        run_together(spark, *(partial(store, table) for table in tables))
+    return match_stored(warehouse)
+
+
+def _beside_tickets(warehouse: Warehouse, passes: DataFrame) -> list[list[DataFrame]]:
+    tickets = warehouse.raw_tickets
+    return side_by_side({tickets: tickets.read(), warehouse.raw_passes: passes})
+
+
+def _last_scans(passes: DataFrame) -> DataFrame:
+    return passes.groupBy(*LEG).agg(
+        F.count("*").alias("passes"), F.max(F.struct(*PASS_ORDER)).alias("last")
+    )

@@ -1,4 +1,4 @@
-"""Appending new rows and carrying them through the wide tables to the mart.
+"""Appending new rows and carrying them through the raw and wide tables to the mart.
 
 Batch deliveries and streams share these steps. Each table takes a named load at most once, and the
 mart's share is computed from the wide rows as they were stored. So running a load again finishes
@@ -10,21 +10,39 @@ defaults until `skytally.warehouse.repair` or a full refresh corrects it.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
-from skytally.defaults import DELIVERY_CUTOFF
+from skytally.defaults import DELIVERY_CUTOFF, HISTORY_END
+from skytally.functions.dates import midnight
 from skytally.operators.joins import union_all
+from skytally.operators.keyed import last_per_key
 from skytally.plans.flights import enrich_flights
 from skytally.plans.mart import capacity_share, revenue_share, traffic_share
 from skytally.plans.wide import widen_passes, widen_tickets
+from skytally.reports.served import served_route_months
 from skytally.sources.feeds import Delivery, Dictionaries, Sources, received_before
-from skytally.sources.schemas import require_schema
-from skytally.sources.tables import Load
-from skytally.warehouse.layout import Warehouse
+from skytally.sources.schemas import DOUBLE, INT, LONG, TEXT, require_schema, schema
+from skytally.sources.tables import Load, Table, TableSpec
+from skytally.warehouse.colocation import widen_stored_passes
+from skytally.warehouse.layout import MEASURE_COLUMNS, Warehouse
 from skytally.warehouse.mart import add_to_mart, attach_mart, is_carried_through
 from skytally.warehouse.parents import StoredParents
+from skytally.warehouse.status_merge import append_statuses
+from skytally.warehouse.summaries import attach_rollup, rename_dashboard_cities
+
+SERVED_FIGURES = TableSpec(
+    "served_figures",
+    schema(
+        schema(delivery=INT, departure_month=INT, route=TEXT, dep_city=TEXT, arr_city=TEXT),
+        MEASURE_COLUMNS,
+        schema(total_flights=LONG, otp=DOUBLE, avg_delay=DOUBLE, cancelled_flights=LONG),
+    ),
+    ("departure_month", "route"),
+)
 
 
 def append_flights(
@@ -34,64 +52,96 @@ def append_flights(
     dictionaries: Dictionaries,
     as_of: str | None = None,
 ) -> DataFrame:
-    """Store new flights enriched; return their share of the mart."""
-    enriched = enrich_flights(flights, dictionaries, as_of)
-    return capacity_share(warehouse.flights.append(enriched, load, flights.count()))
+    """Store new flights raw and enriched; return their share of the mart."""
+    wide = enrich_flights(flights, dictionaries, as_of)
+    return capacity_share(_append(warehouse, "flights_raw", flights, wide, load, flights.count()))
 
 
 def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> DataFrame:
-    """Store new tickets wide; return their share of the mart."""
+    """Store new tickets raw and wide; return their share of the mart."""
     parents = StoredParents(warehouse, tickets)
-    wide = widen_tickets(tickets, parents.flights())
-    return revenue_share(warehouse.tickets_wide.append(wide, load, parents.child_rows))
+    wide, count = widen_tickets(tickets, parents.flights()), parents.child_rows
+    return revenue_share(_append(warehouse, "ticket_flights", tickets, wide, load, count))
 
 
 def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFrame:
-    """Store new passes wide; return their share of the mart."""
+    """Store a small batch of passes raw and wide; return their share of the mart.
+
+    Only the tickets of their flights' days are read.
+    """
+    parents = StoredParents(warehouse, passes)
+    wide, count = widen_passes(passes, parents.tickets(), parents.flights()), parents.child_rows
+    return traffic_share(_append(warehouse, "boarding_passes", passes, wide, load, count))
+
+
+def append_passes_in_bulk(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFrame:
+    """`append_passes` for a large load: it goes to the tickets' buckets, and no ticket moves."""
     parents = StoredParents(warehouse, passes)
-    wide = widen_passes(passes, parents.tickets(), parents.flights())
+    stored = warehouse.raw_passes.append(passes, load, parents.child_rows)
+    wide = widen_stored_passes(warehouse, stored, parents.flights(), parents.of_these_flights)
     return traffic_share(warehouse.boardings_wide.append(wide, load, parents.child_rows))
 
 
 def append_delivery(
     warehouse: Warehouse, name: str, delivery: Delivery, dictionaries: Dictionaries
 ) -> None:
-    """Load a delivery's flights, then tickets, then passes. `name` identifies it for good.
+    """Load a delivery's flights, then tickets, then passes, once per `name` and full refresh.
 
     The mart takes all three shares in one step, so no report sees capacity without its revenue.
     """
-    load = Load(f"delivery/{name}")
-    raw_copies = {
-        warehouse.raw_flights: delivery.flights,
-        warehouse.raw_tickets: delivery.tickets,
-        warehouse.raw_passes: delivery.passes,
-    }
-    for raw, rows in raw_copies.items():
+    load = _load_named(name)
+    for raw, rows in zip(warehouse.raw.values(), vars(delivery).values()):
         require_schema(raw.spec.name, rows.schema, raw.spec.schema)
-
-    def copy_raw() -> None:
-        for raw, rows in raw_copies.items():
-            if not raw.has(load):
-                raw.append(rows, load, rows.count())
-
-    def carry_through() -> None:
-        if is_carried_through(warehouse, load):
-            return
-        attach_mart(warehouse)
+    attach_mart(warehouse)
+    if not is_carried_through(warehouse, load):
         shares = [
             append_flights(warehouse, delivery.flights, load, dictionaries),
             append_tickets(warehouse, delivery.tickets, load),
-            append_passes(warehouse, delivery.passes, load),
+            append_passes_in_bulk(warehouse, delivery.passes, load),
         ]
         add_to_mart(warehouse, union_all(shares), load)
 
-    run_together(warehouse.spark, copy_raw, carry_through)
+
+def deliver(
+    warehouse: Warehouse,
+    name: str,
+    sources: Sources,
+    since: date | None = None,
+    before: date | None = None,
+) -> None:
+    """Load a folder, or what arrived in it between two days, into every layer.
+
+    The stored dictionaries are updated first, so the delivery's own flights use the changes.
+    Tables of statuses and changes may be absent, as may a dictionary that is already stored.
+    """
+
+    def arrived(column: str) -> Column:
+        is_new = F.col(column) >= midnight(since) if since else F.lit(True)
+        return is_new & (F.col(column) < midnight(before)) if before else is_new
+
+    def update(dictionary: Table, change_log: str) -> None:
+        read = sources.read_or_empty if dictionary.exists() else sources.read
+        changes = sources.read_or_empty(change_log).where(arrived("changed_at"))
+        _update_dictionary(dictionary, read(dictionary.spec.name), changes, load)
+
+    load, feeds = _load_named(name), sources.delivery.where(arrived("received_at"))
+    statuses = sources.read_or_empty("flight_statuses").where(arrived("received_at"))
+    attach_mart(warehouse)
+    run_together(
+        warehouse.spark,
+        partial(update, warehouse.airports, "airport_changes"),
+        partial(update, warehouse.aircrafts, "aircraft_changes"),
+    )
+    rename_dashboard_cities(warehouse)
+    append_statuses(warehouse, statuses, load)
+    append_delivery(warehouse, name, feeds, warehouse.dictionaries(sources))
+    attach_rollup(warehouse)
 
 
 def load_delivery(spark: SparkSession, source_dir: str, warehouse_dir: str, name: str) -> DataFrame:
-    """Append a folder of new flights, tickets and passes, once per name, and return the mart."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    append_delivery(warehouse, name, sources.delivery, sources.dictionaries)
+    """Append a folder of dictionary changes and new feed rows, once per name; return the mart."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    deliver(warehouse, name, Sources(spark, source_dir))
     return warehouse.metrics()
 
 
@@ -103,7 +153,53 @@ def incremental_batch_load(
 ) -> DataFrame:
     """Load the rows received before a day, then append the rest, and return the mart."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    earlier = received_before(cutoff)
+    earlier, dictionaries = received_before(cutoff), warehouse.dictionaries(sources)
     for name, part in ((f"before-{cutoff}", earlier), (f"since-{cutoff}", ~earlier)):
-        append_delivery(warehouse, name, sources.delivery.where(part), sources.dictionaries)
+        append_delivery(warehouse, name, sources.delivery.where(part), dictionaries)
     return warehouse.metrics()
+
+
+def delivery_to_reports(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_cutoff: date = HISTORY_END,
+    second_cutoff: date = DELIVERY_CUTOFF,
+) -> DataFrame:
+    """Load the sources as three deliveries and keep the monthly route figures served after each."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    served, cuts = warehouse.table(SERVED_FIGURES), sorted([first_cutoff, second_cutoff])
+    for number, (since, before) in enumerate(zip([None, *cuts], [*cuts, None]), start=1):
+        name = f"{since or 'start'}-to-{before or 'end'}"
+        if not served.has(_load_named(name)):
+            deliver(warehouse, name, sources, since, before)
+            figures = served_route_months(spark, warehouse.location.path)
+            served.append(figures.withColumn("delivery", F.lit(number)), _load_named(name))
+    return served.read()
+
+
+def _load_named(delivery: str) -> Load:
+    return Load(f"delivery/{delivery}")
+
+
+def _append(
+    warehouse: Warehouse, feed: str, raw: DataFrame, wide: DataFrame, load: Load, count: int
+) -> DataFrame:
+    _, stored = run_together(
+        warehouse.spark,
+        partial(warehouse.raw[feed].append, raw, load, count),
+        partial(warehouse.layers[feed].append, wide, load, count),
+    )
+    return stored
+
+
+def _update_dictionary(dictionary: Table, base: DataFrame, changes: DataFrame, load: Load) -> None:
+    """Keep each code's newest change; without any, its base row as it was last delivered."""
+    code = dictionary.spec.schema.names[0]
+
+    def newest(stored: DataFrame) -> DataFrame:
+        versions = union_all([stored, changes, base.withColumn("delivered", F.lit(True))])
+        return last_per_key(versions, [code], ["changed_at", "delivered"])
+
+    if not dictionary.has(load):
+        dictionary.rewrite(newest, load=load)

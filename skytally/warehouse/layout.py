@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.dates import DateWindow
-from skytally.plans.keys import FLIGHT, MART_KEY, ROLLUP_KEY, STATUS_KEY
+from skytally.plans.keys import FLIGHT, LEG, MART_KEY, ROLLUP_KEY, STATUS_KEY
 from skytally.plans.mart import fold
+from skytally.plans.statuses import newest_per_service
 from skytally.sources import schemas
+from skytally.sources.buckets import BucketedTable
+from skytally.sources.feeds import Dictionaries, Sources
 from skytally.sources.files import Location
 from skytally.sources.schemas import DATE, DOUBLE, INSTANT, INT, LONG, MONEY, TEXT, schema
 from skytally.sources.scratch import scratch_folder
@@ -90,8 +93,8 @@ class Warehouse:
         self.aircrafts = self.table(AIRCRAFTS)
         self.airports = self.table(AIRPORTS)
         self.raw_flights = self.table(RAW_FLIGHTS)
-        self.raw_tickets = self.table(RAW_TICKETS)
-        self.raw_passes = self.table(RAW_PASSES)
+        self.raw_tickets = BucketedTable(self.location, RAW_TICKETS, LEG)
+        self.raw_passes = BucketedTable(self.location, RAW_PASSES, LEG)
         self.flights = self.table(FLIGHTS)
         self.statuses = self.table(STATUSES)
         self.tickets_wide = self.table(TICKETS_WIDE)
@@ -101,6 +104,15 @@ class Warehouse:
         self.route_totals = self.table(ROUTE_TOTALS)
         self.dashboard = self.table(DASHBOARD)
 
+        # By feed: its unchanged copy, and the layer that is made from it.
+        self.raw = {t.spec.name: t for t in (self.raw_flights, self.raw_tickets, self.raw_passes)}
+        self.layers = {
+            "flights_raw": self.flights,
+            "flight_statuses": self.statuses,
+            "ticket_flights": self.tickets_wide,
+            "boarding_passes": self.boardings_wide,
+        }
+
     def table(self, spec: TableSpec) -> Table:
         """A table in this warehouse, such as one that a single job keeps for itself."""
         return Table(self.location, spec)
@@ -113,6 +125,24 @@ class Warehouse:
         """The mart as readers should see it: partial rows summed to one row per key."""
         return fold(read_window(self.mart, window) if window else self.mart.read())
 
+    def current_statuses(self) -> DataFrame:
+        """The newest status per number and day. Only months with several loads need a shuffle."""
+        updated = self.statuses.months_with_more_loads_than(1)
+        if not updated:
+            return self.statuses.read()
+        settled = set(self.statuses.months_with_more_loads_than(0)) - set(updated)
+        newest = newest_per_service(self.statuses.read(updated))
+        return self.statuses.read(settled).unionByName(newest)
+
+    def dictionaries(self, sources: Sources) -> Dictionaries:
+        """The stored dictionaries; one that was never stored comes from the sources."""
+        return Dictionaries(*(stored_or_source(t, sources) for t in (self.airports, self.aircrafts)))
+
+
+def stored_or_source(dictionary: Table, sources: Sources) -> DataFrame:
+    """One dictionary by the rule of `Warehouse.dictionaries`."""
+    return dictionary.read() if dictionary.exists() else sources.read(dictionary.spec.name)
+
 
 def read_window(table: Table, window: DateWindow) -> DataFrame:
     """The rows departing in a window; only the window's month folders are touched."""

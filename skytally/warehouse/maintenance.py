@@ -1,4 +1,4 @@
-"""Rewriting stored tables: folding the mart, restating a month and merging small files."""
+"""Rewriting stored tables: folding the mart and restating a month."""
 
 from collections.abc import Collection
 
@@ -9,14 +9,15 @@ from skytally.defaults import REPORT_MONTH
 from skytally.functions.dates import DateWindow
 from skytally.operators.joins import union_all
 from skytally.plans.dictionaries import newest_versions
+from skytally.plans.flights import dated_flights
 from skytally.plans.keys import MART_KEY
-from skytally.plans.mart import build_mart, has_any_measure, measure_sums
-from skytally.sources.feeds import Delivery, Dictionaries, Sources
+from skytally.plans.mart import build_mart, has_any_measure, measure_sums, restated
+from skytally.sources.feeds import Dictionaries, Sources
 from skytally.sources.scratch import materialize
-from skytally.sources.tables import Load
 from skytally.warehouse.deltas import capacity_deltas, revenue_deltas, traffic_deltas
 from skytally.warehouse.layout import Warehouse
-from skytally.warehouse.mart import replace_mart
+from skytally.warehouse.mart import FROM_SOURCES, replace_mart, require_same_sales
+from skytally.warehouse.summaries import rebuild_summaries
 
 
 def compact_mart(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:
@@ -33,10 +34,18 @@ def compact_mart(warehouse: Warehouse, months: Collection[int] | None = None) ->
 
 
 def restate_month(
-    warehouse: Warehouse, month: int, feeds: Delivery, dictionaries: Dictionaries
+    warehouse: Warehouse, month: int, flights: DataFrame, dictionaries: Dictionaries
 ) -> None:
-    """Recompute one month of the mart; the files of the other months are left as they are."""
-    replace_mart(warehouse, build_mart(feeds, dictionaries, DateWindow.of_month(month)), [month])
+    """Recompute ASK and RPK of one stored month; the files of other months are left as they are.
+
+    Revenue and passengers come from the mart itself, and nothing is published if they change.
+    """
+    mart, in_month = warehouse.mart, DateWindow.of_month(month).holds_day("departure_date")
+    version, stored = mart.version(), mart.read([month])
+    rows = materialize(restated(stored, flights.where(in_month), dictionaries))
+    require_same_sales(rows, stored)
+    mart.replace(rows, [month], if_version=version)
+    rebuild_summaries(warehouse)
 
 
 def mart_compaction(
@@ -50,7 +59,7 @@ def mart_compaction(
     if not warehouse.mart.exists():
         feeds = (capacity_deltas, revenue_deltas, traffic_deltas)
         partial_rows = union_all(deltas(spark, source_dir) for deltas in feeds)
-        warehouse.mart.append(partial_rows, Load("daily-deltas"))
+        warehouse.mart.append(partial_rows, FROM_SOURCES)
     return compact_mart(warehouse)
 
 
@@ -68,19 +77,7 @@ def month_restatement(
     if not warehouse.mart.exists():
         replace_mart(warehouse, build_mart(sources.delivery, sources.dictionaries))
     newest = newest_versions(sources.dictionaries, sources.dictionary_changes)
-    restate_month(warehouse, month, sources.delivery, newest)
+    stands_alone = warehouse.mart.has(FROM_SOURCES)
+    flights = dated_flights(sources.flights) if stands_alone else warehouse.flights.read()
+    restate_month(warehouse, month, flights, newest)
     return warehouse.metrics()
-
-
-def warehouse_housekeeping(
-    spark: SparkSession, warehouse_dir: str, max_loads: int = 8
-) -> DataFrame:
-    """Merge the small files that many loads leave, and list the folders that can be deleted.
-
-    The raw copies are left as they are, since no report reads them.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    for table in (warehouse.flights, warehouse.tickets_wide, warehouse.boardings_wide):
-        table.compact(max_loads)
-    unused = [(t.spec.name, folder) for t in warehouse.tables() for folder in t.unused_folders()]
-    return spark.createDataFrame(unused, "table_name string, unused_folder string")

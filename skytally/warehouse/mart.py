@@ -4,23 +4,38 @@ The mart, the rollup and the dashboard are optional. Attaching one fills it from
 from then on every load carries its share through to it.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skytally.errors import MissingTableError, ReconciliationError
 from skytally.operators.joins import union_all
 from skytally.plans.mart import capacity_share, fold, revenue_share, traffic_share
 from skytally.sources.tables import Load
+from skytally.warehouse.bulk import bulk_load_of
 from skytally.warehouse.layout import Warehouse
 from skytally.warehouse.summaries import add_to_summaries, rebuild_summaries
 
 # A month with more loads than this is folded, which bounds the partial rows that a reader sums.
 MAX_LOADS_PER_MONTH = 32
 
+# Marks a mart that was built straight from the sources, and not from the stored layers.
+FROM_SOURCES = Load("sources")
+
 
 def attach_mart(warehouse: Warehouse) -> None:
-    """Fill the mart from the stored flights and wide tables, unless it is there already."""
-    if not warehouse.mart.exists():
+    """Make sure that there is a mart and that it is the sum of the stored layers.
+
+    It is rebuilt if a layer was reloaded beneath it, as by a refresh that stopped half way.
+    """
+    layers = (warehouse.flights, warehouse.tickets_wide, warehouse.boardings_wide)
+    stands_alone = warehouse.mart.has(FROM_SOURCES)
+    if stands_alone and not all(layer.exists() for layer in layers):
+        raise MissingTableError("the mart has no wide tables to add to; run a full refresh first")
+    reloads = filter(None, map(bulk_load_of, layers))
+    in_step = all(is_carried_through(warehouse, load) for load in reloads)
+    if stands_alone or not in_step or not warehouse.mart.exists():
         rebuild_mart(warehouse)
 
 
@@ -36,16 +51,21 @@ def rebuild_mart(warehouse: Warehouse) -> None:
 
 
 def replace_mart(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    months: Collection[int] | None = None,
-    loads: Iterable[Load] = (),
+    warehouse: Warehouse, rows: DataFrame, loads: Iterable[Load] = (FROM_SOURCES,)
 ) -> None:
-    """Replace the mart, or some of its months, and then its summaries."""
-    warehouse.mart.replace(rows, months, loads)
+    """Start the mart afresh with rows that come from `loads`, and then its summaries."""
+    warehouse.mart.reload(rows, loads)
     rebuild_summaries(warehouse)
 
 
+def require_same_sales(mart: DataFrame, expected: DataFrame) -> None:
+    """Raise unless both have the same total `revenue` and `boarded_count`."""
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("revenue", "boarded_count")]
+    found, wanted = (rows.agg(*totals).first().asDict() for rows in (mart, expected))
+    if found != wanted:
+        raise ReconciliationError(f"the mart would hold {found} instead of {wanted}")
+
+
 def is_carried_through(warehouse: Warehouse, load: Load) -> bool:
     """Whether a load has reached the mart and every attached summary."""
     attached = (table for table in (warehouse.rollup, warehouse.dashboard) if table.exists())

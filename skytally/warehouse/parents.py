@@ -1,28 +1,42 @@
-"""Finding a batch's flights and tickets without shuffling all that the warehouse holds."""
+"""Finding a batch's flights and their rows without reading all that the warehouse holds."""
+
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skytally.functions.dates import EPOCH_MONTH
+from skytally.functions.dates import EPOCH_DAY
 from skytally.operators.joins import KeyFilter
 from skytally.sources import schemas
-from skytally.sources.tables import months_of
+from skytally.sources.tables import Table
 from skytally.warehouse.layout import Warehouse
 
 
 class StoredParents:
-    """The stored rows that some tickets or passes can refer to, and possibly more."""
+    """The stored rows of the flights that some rows name, and possibly of more flights."""
 
     def __init__(self, warehouse: Warehouse, children: DataFrame) -> None:
         self._warehouse = warehouse
-        self._of_these_flights = KeyFilter(children, "flight_id")
-        self._flights = self._of_these_flights(warehouse.flights.read())
-        self.child_rows = self._of_these_flights.wanted_rows
+        self.of_these_flights = KeyFilter(children, "flight_id")
+        self._flights = self.of_these_flights(warehouse.flights.read())
+        self.child_rows = self.of_these_flights.wanted_rows
 
     def flights(self) -> DataFrame:
         """The enriched rows of the children's flights."""
         return self._flights
 
     def tickets(self) -> DataFrame:
-        """The ticket rows of those flights, read from their months and that of unknown flights."""
-        wide = self._warehouse.tickets_wide.read([EPOCH_MONTH, *months_of(self._flights)])
-        return self._of_these_flights(wide.select(*schemas.TICKETS.names))
+        """The ticket rows of those flights."""
+        return self.wide_rows(self._warehouse.tickets_wide).select(*schemas.TICKETS.names)
+
+    def wide_rows(self, wide: Table) -> DataFrame:
+        """Their rows in a wide table, read from their days and from that of unknown flights."""
+        stored = wide.read({day.year * 100 + day.month for day in self._days}, load_time=True)
+        days = ", ".join(f"DATE '{day}'" for day in self._days)
+        return self.of_these_flights(stored.where(F.expr(f"departure_date IN ({days})")))
+
+    @cached_property
+    def _days(self) -> list[date]:
+        days = self.of_these_flights.exactly(self._flights).select("departure_date").distinct()
+        return [EPOCH_DAY, *(day for (day,) in days.collect())]

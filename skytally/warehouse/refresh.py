@@ -1,9 +1,15 @@
 """Rebuilding layers from the sources: one at a time, or the whole warehouse.
 
 Every step replaces its table in one publication, so any of them can be run again after a stop.
-A job for a single layer leaves the layers after it as they are.
+A job for a single layer leaves the layers after it as they are. A rebuilt layer forgets earlier
+deliveries and streams and notes which source files it holds: a delivery can then be loaded again,
+and streams go on with the rows that the rebuild did not read.
 """
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,47 +23,78 @@ from skytally.plans.mart import build_mart
 from skytally.plans.statuses import newest_per_service
 from skytally.plans.wide import widen_passes, widen_tickets
 from skytally.sources.feeds import FEEDS, Sources
+from skytally.warehouse.bulk import begin_bulk_load
+from skytally.warehouse.colocation import widen_stored_passes
 from skytally.warehouse.layout import Warehouse
 from skytally.warehouse.mart import rebuild_mart, replace_mart
-from skytally.warehouse.summaries import attach_rollup
+from skytally.warehouse.summaries import attach_rollup, rename_dashboard_cities
+
 
+def reload_feed(
+    warehouse: Warehouse,
+    sources: Sources,
+    feed: str,
+    widen: Callable[[DataFrame], DataFrame],
+    before: date | None = None,
+) -> DataFrame:
+    """Replace a feed's raw copy and its wide layer, and return the latter.
 
-def refresh_flights(warehouse: Warehouse, sources: Sources) -> None:
-    """Replace the raw and the enriched flights; each must hold as many rows as the source."""
-    source = sources.flights
-    enriched, count = enrich_flights(source, sources.dictionaries), source.count()
-    run_together(
+    Each must hold every source row, or every one that was received `before` a day.
+    """
+    rows, load = begin_bulk_load(warehouse, sources, feed, before)
+    count = rows.count()
+    _, wide = run_together(
         warehouse.spark,
-        lambda: warehouse.raw_flights.replace(source, expect_rows=count),
-        lambda: warehouse.flights.replace(enriched, expect_rows=count),
+        lambda: warehouse.raw[feed].reload(rows, [load], count),
+        lambda: warehouse.layers[feed].reload(widen(rows), [load], count),
     )
+    return wide
+
 
+def refresh_flights(warehouse: Warehouse, sources: Sources, before: date | None = None) -> DataFrame:
+    """Replace the raw and the enriched flights."""
+    enrich = partial(enrich_flights, dictionaries=sources.dictionaries)
+    return reload_feed(warehouse, sources, "flights_raw", enrich, before)
 
-def refresh_statuses(warehouse: Warehouse, sources: Sources) -> None:
+
+def refresh_statuses(warehouse: Warehouse, sources: Sources, before: date | None = None) -> DataFrame:
     """Replace the status table by the newest version per flight number and day."""
-    warehouse.statuses.replace(newest_per_service(sources.statuses))
+    rows, load = begin_bulk_load(warehouse, sources, "flight_statuses", before)
+    return warehouse.statuses.reload(newest_per_service(rows), [load])
 
 
-def refresh_tickets(warehouse: Warehouse, sources: Sources, flights: DataFrame) -> None:
-    """Replace the raw and the wide tickets; each must hold as many rows as the source."""
-    source = sources.tickets
-    wide, count = widen_tickets(source, flights), source.count()
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.raw_tickets.replace(source, expect_rows=count),
-        lambda: warehouse.tickets_wide.replace(wide, expect_rows=count),
-    )
+def refresh_tickets(
+    warehouse: Warehouse, sources: Sources, flights: DataFrame, before: date | None = None
+) -> DataFrame:
+    """Replace the raw and the wide tickets."""
+    widen = partial(widen_tickets, flights=flights)
+    return reload_feed(warehouse, sources, "ticket_flights", widen, before)
 
 
-def refresh_passes(warehouse: Warehouse, sources: Sources, flights: DataFrame) -> None:
-    """Replace the raw and the wide passes; each must hold as many rows as the source."""
-    source = sources.passes
-    wide, count = widen_passes(source, sources.tickets, flights), source.count()
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.raw_passes.replace(source, expect_rows=count),
-        lambda: warehouse.boardings_wide.replace(wide, expect_rows=count),
-    )
+def refresh_passes(warehouse: Warehouse, sources: Sources, flights: DataFrame) -> DataFrame:
+    """Replace the raw and the wide passes, with the fares of the source's tickets."""
+    widen = partial(widen_passes, tickets=sources.tickets, flights=flights)
+    return reload_feed(warehouse, sources, "boarding_passes", widen)
+
+
+def refresh_wide_layers(warehouse: Warehouse, sources: Sources, before: date | None = None) -> None:
+    """Replace the flights, then the tickets, then the passes, which meet them in their buckets."""
+    flights = refresh_flights(warehouse, sources, before)
+    refresh_tickets(warehouse, sources, flights, before)
+    passes, load = begin_bulk_load(warehouse, sources, "boarding_passes", before)
+    count = passes.count()
+    stored = warehouse.raw_passes.reload(passes, [load], count)
+    warehouse.boardings_wide.reload(widen_stored_passes(warehouse, stored, flights), [load], count)
+
+
+def refresh_warehouse(warehouse: Warehouse, sources: Sources, before: date | None = None) -> None:
+    """Replace all nine layers from all source rows, or from those received `before` a day."""
+    # A source with another schema must stop the job before anything is written.
+    sources.read_all(*FEEDS, "airports", "aircrafts")
+    steps = (refresh_wide_layers, refresh_statuses)
+    run_together(warehouse.spark, *(partial(step, warehouse, sources, before) for step in steps))
+    rebuild_mart(warehouse)
+    attach_rollup(warehouse)
 
 
 def layer_totals(warehouse: Warehouse) -> DataFrame:
@@ -93,19 +130,8 @@ def warehouse_full_refresh(
     Flights load first, then tickets, then passes. A load whose wide table does not hold every
     source row stops the job before the next one starts.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    # A source with another schema must stop the job before anything is written.
-    sources.read_all(*FEEDS, "airports", "aircrafts")
-
-    def refresh_feeds() -> None:
-        refresh_flights(warehouse, sources)
-        flights = warehouse.flights.read()
-        refresh_tickets(warehouse, sources, flights)
-        refresh_passes(warehouse, sources, flights)
-
-    run_together(spark, refresh_feeds, lambda: refresh_statuses(warehouse, sources))
-    rebuild_mart(warehouse)
-    attach_rollup(warehouse)
+    warehouse = Warehouse(spark, warehouse_dir)
+    refresh_warehouse(warehouse, Sources(spark, source_dir))
     return layer_totals(warehouse)
 
 
@@ -113,18 +139,14 @@ def flights_enriched(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store every flight with its departure day, distance and available seat-kilometres."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    refresh_flights(warehouse, Sources(spark, source_dir))
-    return warehouse.flights.read()
+    return refresh_flights(Warehouse(spark, warehouse_dir), Sources(spark, source_dir))
 
 
 def current_statuses(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the newest status per flight number and departure day."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    refresh_statuses(warehouse, Sources(spark, source_dir))
-    return warehouse.statuses.read()
+    return refresh_statuses(Warehouse(spark, warehouse_dir), Sources(spark, source_dir))
 
 
 def tickets_wide(
@@ -132,8 +154,8 @@ def tickets_wide(
 ) -> DataFrame:
     """Store every ticket row with its flight's attributes, by departure month."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    refresh_tickets(warehouse, sources, enrich_flights(sources.flights, sources.dictionaries))
-    return warehouse.tickets_wide.read()
+    flights = enrich_flights(sources.flights, sources.dictionaries)
+    return refresh_tickets(warehouse, sources, flights)
 
 
 def boardings_wide(
@@ -141,23 +163,16 @@ def boardings_wide(
 ) -> DataFrame:
     """Store every boarding pass with its ticket's fare and flight, by departure month."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    refresh_passes(warehouse, sources, enrich_flights(sources.flights, sources.dictionaries))
-    return warehouse.boardings_wide.read()
+    flights = enrich_flights(sources.flights, sources.dictionaries)
+    return refresh_passes(warehouse, sources, flights)
 
 
 def monthly_wide_layout(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store both wide tables by departure month and describe what each month folder holds."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    flights = enrich_flights(sources.flights, sources.dictionaries)
-    tickets = widen_tickets(sources.tickets, flights)
-    passes = widen_passes(sources.passes, sources.tickets, flights)
-    run_together(
-        spark,
-        lambda: warehouse.tickets_wide.replace(tickets, expect_rows=sources.tickets.count()),
-        lambda: warehouse.boardings_wide.replace(passes, expect_rows=sources.passes.count()),
-    )
+    warehouse = Warehouse(spark, warehouse_dir)
+    refresh_wide_layers(warehouse, Sources(spark, source_dir))
     tables = (warehouse.tickets_wide, warehouse.boardings_wide)
     stored = union_labelled("layer", {table.spec.name: table.read() for table in tables})
     return stored.groupBy("layer", month_key("departure_date").alias("departure_month")).agg(
@@ -190,7 +205,10 @@ def aircraft_daily_rollup(
 def dictionary_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace both stored dictionaries by each code's newest version, and list them together."""
+    """Replace both stored dictionaries by each code's newest version, and list them together.
+
+    Deliveries, streams and served reports use the stored dictionaries from then on.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     newest = newest_versions(sources.dictionaries, sources.dictionary_changes)
     aircrafts, airports = run_together(
@@ -198,6 +216,7 @@ def dictionary_refresh(
         lambda: warehouse.aircrafts.replace(newest.aircrafts),
         lambda: warehouse.airports.replace(newest.airports),
     )
+    rename_dashboard_cities(warehouse)
     entries = {
         "aircraft": aircrafts.withColumnsRenamed({"aircraft_code": "code", "model": "name"}),
         "airport": airports.withColumnsRenamed({"airport_code": "code", "airport_name": "name"}),

@@ -1,10 +1,11 @@
-"""Repairing wide rows that were stored before their flight or ticket arrived.
+"""Correcting wide rows whose flight or ticket has arrived, changed or gone since they were stored.
 
-Such rows all lie in the month folder 197001, so a repair reads and withdraws only that folder and
-adds the repaired rows to their true months. Two tables change, in three steps:
+Suspect rows are widened again, and only month folders in which one came out differently are
+rewritten. For rows that came before their parent, that is the folder 197001 alone. Two tables
+change, in three steps:
 
 1. The mart's corrections are written to a journal.
-2. The wide table publishes the repaired rows.
+2. The wide table publishes the corrected rows.
 3. The mart takes the journal.
 
 A repair that stopped before step 2 has changed nothing. One that stopped after it is finished by
@@ -12,8 +13,8 @@ the next repair, which starts by repeating step 3. Repairs are numbered like a s
 the mart takes each one's corrections only once.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_MONTH
 from skytally.functions.kpis import money
-from skytally.plans.flights import enrich_flights
-from skytally.plans.keys import MART_KEY
-from skytally.plans.mart import partial_rows
+from skytally.plans.keys import FLIGHT, LEG, MART_KEY
+from skytally.plans.mart import has_any_measure, partial_rows
 from skytally.plans.wide import (
+    FARE,
     unknown_flight,
     widen_passes,
     widen_passes_on_arrival,
@@ -34,35 +35,35 @@ from skytally.plans.wide import (
 from skytally.sources.feeds import Sources
 from skytally.sources.schemas import LONG, schema
 from skytally.sources.scratch import materialize
-from skytally.sources.tables import Load, Table, TableSpec
+from skytally.sources.tables import Load, Table, TableSpec, months_of
 from skytally.warehouse.layout import MART, Warehouse
 from skytally.warehouse.mart import add_to_mart, attach_mart
 from skytally.warehouse.parents import StoredParents
+from skytally.warehouse.refresh import refresh_flights, refresh_tickets, reload_feed
 
 _JOURNAL_COLUMNS = schema(MART.schema, rows_change=LONG)
 
 
-def repair_tickets(warehouse: Warehouse) -> DataFrame:
-    """Give stored tickets the flights that have come since; return the mart's corrections."""
-
-    def widen_again(tickets: DataFrame) -> DataFrame:
-        return widen_tickets(tickets, StoredParents(warehouse, tickets).flights())
+def repair_tickets(warehouse: Warehouse, news: DataFrame | None = None) -> DataFrame:
+    """Give stored tickets the flight row that counts now; return the mart's corrections.
 
+    The tickets are those of the flight ids in `news`, or else of all that some ticket lacks.
+    """
+    wide = warehouse.tickets_wide
+    parents = StoredParents(warehouse, _orphans(wide) if news is None else news)
+    widen = partial(widen_tickets, flights=parents.flights())
     revenue = money(F.sum(F.col("sign") * F.col("amount")))
-    journal = _repair(warehouse, warehouse.tickets_wide, widen_again, revenue=revenue)
+    journal = _repair(warehouse, wide, parents, FLIGHT, [*unknown_flight()], widen, revenue=revenue)
     return journal.select(*MART_KEY, "rows_change", F.col("revenue").alias("revenue_change"))
 
 
-def repair_passes(warehouse: Warehouse) -> DataFrame:
-    """Give stored passes the tickets and flights that have come since; return the corrections."""
-
-    def widen_again(passes: DataFrame) -> DataFrame:
-        parents = StoredParents(warehouse, passes)
-        bare_passes = passes.drop("fare_conditions", "amount")
-        return widen_passes(bare_passes, parents.tickets(), parents.flights())
-
+def repair_passes(warehouse: Warehouse, news: DataFrame | None = None) -> DataFrame:
+    """Likewise give stored passes the ticket and flight rows that count now."""
+    wide = warehouse.boardings_wide
+    parents = StoredParents(warehouse, _orphans(wide) if news is None else news)
+    widen = partial(widen_passes, tickets=parents.tickets(), flights=parents.flights())
     traffic = {"boarded_count": F.sum("sign"), "rpk": F.sum(F.col("sign") * F.col("distance_km"))}
-    journal = _repair(warehouse, warehouse.boardings_wide, widen_again, **traffic)
+    journal = _repair(warehouse, wide, parents, LEG, [*FARE, *unknown_flight()], widen, **traffic)
     return journal.select(*MART_KEY, "rows_change", F.col("rpk").alias("rpk_change"))
 
 
@@ -75,8 +76,8 @@ def late_flight_repair(
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.tickets_wide.exists():
-        flights = warehouse.flights.replace(enrich_flights(sources.flights, sources.dictionaries))
-        warehouse.tickets_wide.replace(widen_tickets_on_arrival(sources.tickets, flights))
+        widen = partial(widen_tickets_on_arrival, flights=refresh_flights(warehouse, sources))
+        reload_feed(warehouse, sources, "ticket_flights", widen)
     attach_mart(warehouse)
     return repair_tickets(warehouse)
 
@@ -90,10 +91,10 @@ def late_ticket_repair(
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.boardings_wide.exists():
-        flights = warehouse.flights.replace(enrich_flights(sources.flights, sources.dictionaries))
-        warehouse.tickets_wide.replace(widen_tickets(sources.tickets, flights))
-        passes = widen_passes_on_arrival(sources.passes, sources.tickets, flights)
-        warehouse.boardings_wide.replace(passes)
+        flights = refresh_flights(warehouse, sources)
+        refresh_tickets(warehouse, sources, flights)
+        widen = partial(widen_passes_on_arrival, tickets=sources.tickets, flights=flights)
+        reload_feed(warehouse, sources, "boarding_passes", widen)
     attach_mart(warehouse)
     return repair_passes(warehouse)
 
@@ -101,44 +102,49 @@ def late_ticket_repair(
 def _repair(
     warehouse: Warehouse,
     wide: Table,
-    widen_again: Callable[[DataFrame], DataFrame],
+    parents: StoredParents,
+    keys: Sequence[str],
+    copied: Sequence[str],
+    widen: Callable[[DataFrame], DataFrame],
     **measures: Column,
 ) -> DataFrame:
-    """Run the three steps and return the journal.
+    """Run the three steps on the rows of the parents' flights, and return the journal.
 
-    Each repaired row counts twice in the aggregates `measures`: with `sign` -1 under the mart key
-    that it leaves, and with +1 under the one that it enters.
+    `widen` looks up the `copied` columns by `keys`. Each changed row counts twice in the aggregates
+    `measures`: with `sign` -1 under the mart key that it leaves, and +1 under the one it enters.
     """
     writer = f"{wide.spec.name}_repair"
     journal = warehouse.table(TableSpec(writer, _JOURNAL_COLUMNS))
-    last = next((load for load in wide.loads() if load.writer == writer), None)
-    if last:
+    if last := wide.last_load(writer):
         add_to_mart(warehouse, journal.read(), last)
 
-    version, undated = wide.version(), wide.read([EPOCH_MONTH], load_time=True)
-    orphans = undated.where(_has_no_flight()).drop(*unknown_flight())
-    retried = materialize(widen_again(orphans))
-    repaired = retried.where(~_has_no_flight())
-    if repaired.isEmpty():
+    version, suspects = wide.version(), parents.of_these_flights.exactly(parents.wide_rows(wide))
+    if suspects.isEmpty():
+        return journal.read().limit(0)
+    retried = widen(suspects.withColumn("before", F.struct(*copied)).drop(*copied))
+    entering = materialize(retried.where(F.col("before") != F.struct(*copied)))
+    leaving = entering.drop(*copied).select("*", "before.*")
+    if not (months := months_of(leaving)):
         return journal.read().limit(0)
 
-    load = Load(writer, last.batch + 1 if last else 0)
-    corrections = journal.replace(_corrections(repaired, measures))
-    rows = undated.where(~_has_no_flight()).unionByName(retried)
-    wide.replace(rows, [EPOCH_MONTH], [load], expect_rows=undated.count(), if_version=version)
+    load, stored = Load(writer, version), wide.read(months, load_time=True)
+    corrections = journal.replace(_corrections(leaving, entering, measures))
+    untouched = stored.join(leaving.select(*keys, *copied).distinct(), [*keys, *copied], "anti")
+    rows = untouched.unionByName(entering.drop("before"))
+    wide.replace(rows, months, [load], expect_rows=stored.count(), if_version=version)
     add_to_mart(warehouse, corrections, load)
     return corrections
 
 
-def _corrections(repaired: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    entering = repaired.withColumn("sign", F.lit(1))
-    leaving = repaired.withColumns({**unknown_flight(), "sign": F.lit(-1)})
+def _corrections(leaving: DataFrame, entering: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    moves = leaving.withColumn("sign", F.lit(-1)).unionByName(entering.withColumn("sign", F.lit(1)))
     sums = (total.alias(name) for name, total in measures.items())
-    moves = entering.unionByName(leaving).groupBy(*MART_KEY)
-    changes = moves.agg(F.sum("sign").alias("rows_change"), *sums)
+    changes = moves.groupBy(*MART_KEY).agg(F.sum("sign").alias("rows_change"), *sums)
     changed = {name: F.col(name) for name in measures}
-    return partial_rows(changes, [*MART_KEY, "rows_change"], **changed)
+    rows = partial_rows(changes, [*MART_KEY, "rows_change"], **changed)
+    return rows.where((F.col("rows_change") != 0) | has_any_measure())
 
 
-def _has_no_flight() -> Column:
-    return reduce(and_, (F.col(name) == default for name, default in unknown_flight().items()))
+def _orphans(wide: Table) -> DataFrame:
+    no_flight = reduce(and_, (F.col(name) == default for name, default in unknown_flight().items()))
+    return wide.read([EPOCH_MONTH]).where(no_flight)

@@ -9,7 +9,16 @@ from skytally.defaults import DELIVERY_CUTOFF
 from skytally.plans.keys import STATUS_KEY
 from skytally.plans.statuses import VERSION_ORDER, dated_statuses, newest_per_service
 from skytally.sources.feeds import Sources, received_before
+from skytally.sources.tables import Load
 from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.mart import MAX_LOADS_PER_MONTH
+
+
+def append_statuses(warehouse: Warehouse, updates: DataFrame, load: Load) -> None:
+    """Upsert at the cost of the batch: add its newest rows, and let readers choose the newest."""
+    statuses = warehouse.statuses
+    statuses.append(newest_per_service(updates), load)
+    statuses.compact(MAX_LOADS_PER_MONTH, newest_per_service)
 
 
 def upsert_statuses(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -51,6 +60,6 @@ def status_delivery_merge(
     log, warehouse = Sources(spark, source_dir).statuses, Warehouse(spark, warehouse_dir)
     if not warehouse.statuses.exists():
         warehouse.statuses.replace(newest_per_service(log.where(received_before(cutoff))))
-    before, updates = warehouse.statuses.read(), log.where(~received_before(cutoff))
+    before, updates = warehouse.current_statuses(), log.where(~received_before(cutoff))
     upsert_statuses(warehouse, updates)
-    return merge_report(before, warehouse.statuses.read(), updates)
+    return merge_report(before, warehouse.current_statuses(), updates)

@@ -38,6 +38,13 @@ def rebuild_summaries(warehouse: Warehouse) -> None:
         _rebuild_dashboard(warehouse)
 
 
+def rename_dashboard_cities(warehouse: Warehouse) -> None:
+    """Give the dashboard, if there is one, the cities of the airports as they are stored now."""
+    if warehouse.dashboard.exists():
+        totals, airports = warehouse.route_totals.read(), warehouse.airports.read()
+        warehouse.dashboard.replace(monthly_performance(totals, airports))
+
+
 def add_to_summaries(warehouse: Warehouse, share: DataFrame, load: Load) -> None:
     """Carry partial rows that the mart has just stored to the attached summaries, at most once."""
     changes = share.where(has_any_measure())
@@ -48,7 +55,7 @@ def add_to_summaries(warehouse: Warehouse, share: DataFrame, load: Load) -> None
 
 
 def _rebuild_rollup(warehouse: Warehouse) -> None:
-    warehouse.rollup.replace(roll_up(warehouse.metrics()), loads=warehouse.mart.loads())
+    warehouse.rollup.reload(roll_up(warehouse.metrics()), warehouse.mart.loads())
 
 
 def _add_to_rollup(warehouse: Warehouse, changes: DataFrame, load: Load) -> None:
@@ -57,8 +64,9 @@ def _add_to_rollup(warehouse: Warehouse, changes: DataFrame, load: Load) -> None
         # Totals of 0 mean that a refund emptied the day's mart rows, or that several cancel out.
         # Only in this rare case is the mart asked which it is.
         zeros = totals.where(~has_any_measure())
-        behind_zeros = warehouse.mart.read(months_of(zeros)).join(zeros, list(ROLLUP_KEY), "semi")
-        return totals.where(has_any_measure()).unionByName(roll_up(fold(behind_zeros)))
+        mart = fold(warehouse.mart.read(months_of(zeros)))
+        cancelled_out = zeros.join(mart, list(ROLLUP_KEY), "semi")
+        return totals.where(has_any_measure()).unionByName(cancelled_out)
 
     warehouse.rollup.rewrite(add, load=load)
 
@@ -66,8 +74,8 @@ def _add_to_rollup(warehouse: Warehouse, changes: DataFrame, load: Load) -> None
 def _rebuild_dashboard(warehouse: Warehouse) -> None:
     loads = warehouse.mart.loads()
     sums = sum_measures(with_real_months(warehouse.mart.read()), ROUTE_MONTH)
-    totals = warehouse.route_totals.replace(sums, loads=loads)
-    warehouse.dashboard.replace(monthly_performance(totals, warehouse.airports.read()), loads=loads)
+    totals = warehouse.route_totals.reload(sums, loads)
+    warehouse.dashboard.reload(monthly_performance(totals, warehouse.airports.read()), loads)
 
 
 def _add_to_dashboard(warehouse: Warehouse, changes: DataFrame, load: Load) -> None:

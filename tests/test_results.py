@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, records, stated
 # A job is stated under its own name, unless it is listed here.
 STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
     "warehouse_full_refresh": "layer_totals",
+    "stream_live_warehouse": "layer_months",
     "stream_flights_enriched": "flights_enriched",
     "stream_flights_changing_dictionaries": "flights_as_of_arrival",
     "stream_tickets_wide": "tickets_wide",
@@ -60,12 +61,15 @@ def test_on_a_year_of_feeds(spark, sample_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
+        "boardings_wide",
         "colocated_ticket_pass_match",
         "delay_propagation",
         "disruption_streaks",
         "fare_outliers",
         "flight_metrics",
+        "incremental_batch_load",
         "origin_destination_flows",
+        "quality_gated_load",
         "status_history",
         "ticket_legs",
     ],
