@@ -104,6 +104,13 @@ def pack_documents(
     )
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """A row per piece of `pack_documents`, with its `sequence_id` and its own `ids`."""
+    width = ID_TYPE.itemsize
+    own_ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
+
+
 class Piece(NamedTuple):
     """Consecutive ids of one document."""
 

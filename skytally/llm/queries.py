@@ -8,10 +8,10 @@ from skytally.llm.decontamination import find_contamination
 from skytally.llm.exact_dedup import exact_duplicates
 from skytally.llm.jaccard_join import Similarity, similarity_groups
 from skytally.llm.line_dedup import drop_boilerplate, visible_text
-from skytally.llm.packing import pack_documents
+from skytally.llm.packing import list_pieces, pack_documents
 from skytally.llm.quality import fit_quality_model, score_quality
 from skytally.llm.token_store import read_documents, write_token_store
-from skytally.llm.tokenizing import ID_TYPE, tokenizer_file
+from skytally.llm.tokenizing import tokenizer_file
 from skytally.llm.toxicity import fit_toxicity_model, score_toxicity
 from skytally.llm.url_filter import ALLOW, BLOCK, judge_urls
 from skytally.sources.scratch import scratch_folder
@@ -95,22 +95,21 @@ def token_store_digests(
 
 def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list the pieces of each."""
-    return pack_and_list(read_table(spark, source_dir, "documents"), tokenizer_dir)
+    return pack_and_list(read_table(spark, source_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def pack_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """A row per packed piece, with the checksum of its ids as they lie in their sequence."""
+    """A row per packed piece, with its ids as they lie in their sequence, and their checksum."""
     sequences = pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
-    width = ID_TYPE.itemsize
-    own_ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+    return list_pieces(sequences).select(
         "doc_id",
         "start",
         "length",
-        F.crc32(own_ids).alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 

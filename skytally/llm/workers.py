@@ -4,6 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as members:
             for module in package.rglob("*.py"):
                 members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = scratch_folder(spark) / f"{package.name}-modules.zip"
+        # Executors that start later need it too, so it is kept out of any scratch scope.
+        target = Context().run(scratch_folder, spark) / f"{package.name}-modules.zip"
         target.write_bytes(archive.getvalue())
         context.addPyFile(target.uri())
     _supplied_contexts.add(context)
