@@ -23,7 +23,7 @@ from skytally.llm.jaccard_join import Similarity, similarity_groups
 from skytally.llm.quality import fit_quality_model, score_quality
 from skytally.llm.queries import GOOD_FROM_SCORE, pack_and_list
 from skytally.session import build_session
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens and list where each piece lies."""
+    """Pack the documents into sequences of 2,048 tokens; a row is a piece with its place and ids."""
     return pack_and_list(docs)
 
 
@@ -66,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 
