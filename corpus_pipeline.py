@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens; a row is a piece with its place and ids."""
+    """Pack the documents into sequences of 2,048 tokens; a row is a piece, with its ids."""
     return pack_and_list(docs)
 
 

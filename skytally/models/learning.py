@@ -90,7 +90,7 @@ def max_iterations(spark: SparkSession) -> int:
 def require_convergence(spark: SparkSession, iterations: int) -> None:
     """Raise if a fit was ended by the limit on iterations and not by its tolerance."""
     if iterations >= max_iterations(spark):
-        raise ConvergenceError(f"no convergence in {iterations} steps; raise {MAX_ITERATIONS_SETTING}")
+        raise ConvergenceError(f"unsettled after {iterations} steps; see {MAX_ITERATIONS_SETTING}")
 
 
 def _converged(estimator: Estimator, cells: DataFrame) -> Model:

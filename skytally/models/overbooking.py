@@ -68,7 +68,8 @@ def _chance_that_all_fit(tickets: Column) -> Column:
 
     def add(so_far: Column, shows: Column) -> Column:
         growth = (tickets - shows) / (shows + 1) * show_rate / (1 - show_rate)
-        return state(so_far["log_term"] + F.log(growth), so_far["total"] + F.exp(so_far["log_term"]))
+        log_term = so_far["log_term"]
+        return state(log_term + F.log(growth), so_far["total"] + F.exp(log_term))
 
     nobody = state(tickets * F.log1p(-show_rate), F.lit(0.0))
     return F.aggregate(F.sequence(F.lit(0), "capacity"), nobody, add)["total"]

@@ -16,7 +16,8 @@ FROM (
     FROM services
 )
 WHERE n = capacity OR list_sum([
-    exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1)) * show_rate ^ k * (1 - show_rate) ^ (n - k)
+    exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1))
+        * show_rate ^ k * (1 - show_rate) ^ (n - k)
     FOR k IN generate_series(capacity + 1, n)
 ]) <= 0.05
 GROUP BY ALL

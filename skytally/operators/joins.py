@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +55,15 @@ def salted_lookup(
     return lookup(rows, parents, [*keys, "_salt"], how).drop("_salt")
 
 
-def aligned_lookup(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+def aligned_lookup(
+    rows: DataFrame, parents: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """A left join to large `parents` that a grouping or buckets have already partitioned by key.
 
-    They are not shuffled again. Rows of a hot key, found in a sample, stay where they are, and
-    their few parents are broadcast to them.
+    They are not shuffled again. Rows of a hot key, found as in `salted_lookup`, stay in place,
+    and their few parents are broadcast to them.
     """
-    keys, hot = list(keys), hottest_keys(rows, keys)
+    keys, hot = list(keys), hottest_keys(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return rows.join(never_broadcast(parents), keys, "left")
     hot = F.broadcast(hot.drop(SALTS))
@@ -99,34 +102,45 @@ class KeyFilter:
     def __init__(self, wanted: DataFrame, key: str) -> None:
         self._key = key
         self._counts = wanted.groupBy(key).count()
-        extent = self._counts.agg(F.min(key), F.max(key), F.count(key), F.sum("count")).first()
-        self._low, self._high, self._distinct_keys, rows = extent
-        self.wanted_rows = rows or 0
+        sizes = (F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count")))
+        extent = self._counts.agg(F.min(key), F.max(key), F.count(key), *sizes).first()
+        self._low, self._high, self._distinct_keys, self.wanted_rows, self.largest_group = extent
 
     def __call__(self, rows: DataFrame) -> DataFrame:
+        if self._distinct_keys > MAX_BROADCAST_KEYS:
+            return self._in_range(rows)
+        return self.closely(rows)
+
+    def closely(self, rows: DataFrame) -> DataFrame:
+        """Keeps at most twice as many keys as wanted, even if that takes a shuffle."""
+        dense = self._distinct_keys and 2 * self._distinct_keys > self._high - self._low
+        return self._in_range(rows) if dense else self.exactly(rows)
+
+    def exactly(self, rows: DataFrame) -> DataFrame:
+        """Keeps the wanted keys and no others, for callers whose result depends on that."""
         if not self._distinct_keys:
             return rows.limit(0)
-        in_range = rows.where(F.col(self._key).between(self._low, self._high))
-        dense = 2 * self._distinct_keys > self._high - self._low
-        if dense or self._distinct_keys > MAX_BROADCAST_KEYS:
-            return in_range
-        return self.exactly(in_range.where(self._outside_gaps))
+        if self._distinct_keys > MAX_BROADCAST_KEYS:
+            keys = self._counts.select(self._key).toDF("_wanted")
+        else:
+            keys = F.broadcast(rows.sparkSession.createDataFrame(self._few_keys).toDF("_wanted"))
+            rows = rows.where(self._outside_gaps())
+        return self._in_range(rows).join(keys, F.col(self._key) == F.col("_wanted"), "left_semi")
 
-    def exactly(self, rows: DataFrame) -> DataFrame:
-        """The rows with a wanted key and no others, for callers whose result depends on that."""
-        keys = self._counts.select(F.col(self._key).alias("_wanted"))
-        if self._distinct_keys <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        return rows.join(keys, F.col(self._key) == F.col("_wanted"), "left_semi")
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self._key).between(self._low, self._high))
 
-    @cached_property
     def _outside_gaps(self) -> Column:
-        keys = np.sort(self._counts.select(self._key).dropna().toArrow()[0].to_numpy())
+        keys = np.sort(self._few_keys[0].to_numpy())
         widest = np.argsort(np.diff(keys.astype(float)))[1 - MAX_KEY_RANGES :]
         runs = np.split(keys, np.sort(widest) + 1)
         bounds = (f"{self._key} >= {run[0]} AND {self._key} <= {run[-1]}" for run in runs)
         return F.expr(" OR ".join(bounds))
 
+    @cached_property
+    def _few_keys(self) -> pa.Table:
+        return self._counts.select(self._key).dropna().toArrow()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""

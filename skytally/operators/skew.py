@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.sources.scratch import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.skytally.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
@@ -16,6 +18,11 @@ SALTS = "_salts"
 MAX_SALTED_KEYS = 10_000
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is given."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than `spark.skytally.maxGroupRows`, estimated from a sample.
 
@@ -31,8 +38,9 @@ def hottest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     one in that many rows.
     """
     oversized = _oversized(rows, keys)
-    largest = oversized.orderBy(F.desc(SALTS)).take(MAX_SALTED_KEYS)
-    return rows.sparkSession.createDataFrame(largest, oversized.schema) if largest else None
+    if oversized.isEmpty():
+        return None
+    return materialize(oversized.orderBy(F.desc(SALTS)).limit(MAX_SALTED_KEYS))
 
 
 def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +55,7 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys)
     shares = sampled.agg(F.ceil(F.count("*") / (limit * fraction)).alias(SALTS))

@@ -117,7 +117,7 @@ def build_mart(
 
 
 def restated(mart: DataFrame, flights: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Mart rows with ASK and RPK by other dictionaries. `flights` are the dated rows behind them."""
+    """Mart rows with ASK and RPK by other dictionaries, given the dated `flights` behind them."""
     sales = mart.selectExpr(*MART_KEY, "revenue AS amount", "boarded_count AS passes")
     return _measured(_with_flight_counts(sales, flights), dictionaries)
 

@@ -43,18 +43,19 @@ def with_flight(
     rows: DataFrame,
     flights: DataFrame,
     linked: Column | None = None,
-    feed: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add what `flights` knows of each row's `flight_id`; rows that are not `linked` get none.
 
-    If the rows are those of a `feed`, and not sums, its crowded flights are split by ticket.
+    Flights that a sample of `sized_by` shows to be crowded are split by ticket.
     """
     defaults = {name: value for name, value in unknown_flight().items() if name in flights.columns}
     parents = first_received(flights).select(*FLIGHT, *defaults)
-    if feed is None:
+    if sized_by is None:
         joined = lookup(rows, parents, FLIGHT)
     else:
-        joined = salted_lookup(rows, parents, FLIGHT, ["ticket_no", "received_at"], sized_by=feed)
+        spread_by = ["ticket_no", "received_at"]
+        joined = salted_lookup(rows, parents, FLIGHT, spread_by, sized_by=sized_by)
     linked = F.lit(True) if linked is None else linked
     filled = (F.coalesce(F.when(linked, F.col(n)), value).alias(n) for n, value in defaults.items())
     return joined.select(*rows.columns, *filled)
@@ -70,19 +71,24 @@ def last_passes(passes: DataFrame) -> DataFrame:
     return last_per_key(passes.select(*LEG, *PASS_ORDER), LEG, PASS_ORDER)
 
 
-def widen_tickets(tickets: DataFrame, flights: DataFrame) -> DataFrame:
+def widen_tickets(
+    tickets: DataFrame, flights: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Every ticket row with its flight's schedule, airports, aircraft, distance and ASK."""
-    return with_flight(tickets, flights, feed=tickets)
+    return with_flight(tickets, flights, sized_by=tickets if sized_by is None else sized_by)
 
 
-def widen_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
+def widen_passes(
+    passes: DataFrame, tickets: DataFrame, flights: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Every pass row with its ticket's fare and that ticket's flight.
 
     The flight is reached through the ticket, so a pass without a ticket has no flight either.
     """
     fares = first_sales(tickets).select(*LEG, *FARE)
     ticketed = F.col("amount").isNotNull()
-    wide = with_flight(aligned_lookup(passes, fares, LEG), flights, ticketed, passes)
+    sized_by = passes if sized_by is None else sized_by
+    wide = with_flight(aligned_lookup(passes, fares, LEG, sized_by), flights, ticketed, sized_by)
     return wide.withColumns(_fare_if(ticketed))
 
 

@@ -39,7 +39,8 @@ ACCEPTED = "accepted"
 def screen_feeds(sources: Sources) -> dict[str, DataFrame]:
     """Each feed's rows with the `reason` for rejecting them, which is null if there is none."""
     flights = with_listings(_marking_repeats(sources.flights, FLIGHT), sources.dictionaries)
-    flights = _judged(flights, "flights_raw", F.when(reduce(or_, basic_rules().values()), "invalid"))
+    invalid = F.when(reduce(or_, basic_rules().values()), "invalid")
+    flights = _judged(flights, "flights_raw", invalid)
 
     no_parent = F.when(F.col("has_parent").isNull(), "no_parent")
     tickets, parents = _marking_repeats(sources.tickets, schemas.SALE.names), _keys(flights, FLIGHT)

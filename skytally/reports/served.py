@@ -29,7 +29,8 @@ def served_performance(
 ) -> DataFrame:
     """The route performance report from the stored mart."""
     warehouse, airports = _open(spark, source_dir, warehouse_dir)
-    return performance_report(read_window(_loaded(warehouse.mart), window), airports, window, targets)
+    mart = read_window(_loaded(warehouse.mart), window)
+    return performance_report(mart, airports, window, targets)
 
 
 def served_punctuality(

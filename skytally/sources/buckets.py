@@ -54,7 +54,7 @@ class BucketedTable(Table):
         )
         name = f"{self.spec.name}_{hashlib.sha256(definition.encode()).hexdigest()[:16]}"
         partitions = (
-            f"PARTITION (folder = '{folder}') LOCATION {_quoted(self.location / folder / 'buckets')}"
+            f"PARTITION (folder='{folder}') LOCATION {_quoted(self.location / folder / 'buckets')}"
             for folder in folders
         )
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
@@ -78,7 +78,8 @@ class BucketedTable(Table):
         # With one task per bucket, each bucket is one file. Its row groups hold ranges of the
         # last key, so a filter on that skips most of them.
         writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
-        writer.sortBy(*self.keys[::-1]).saveAsTable(name, "parquet", path=(target / "buckets").uri())
+        writer = writer.sortBy(*reversed(self.keys))
+        writer.saveAsTable(name, "parquet", path=(target / "buckets").uri())
         self.spark.sql(f"DROP TABLE {name}")
         return []
 

@@ -191,18 +191,13 @@ class Table:
         version = self.version()
         self.replace(change(self.read(months)), months, [load] if load else [], if_version=version)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        load: Load | None = None,
-    ) -> None:
-        """Upsert: rewrite just the months that `changes` touch as `combine(stored + changes)`.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert: rewrite just the months that `changes` touch as `combine(stored + changes)`."""
+        self.rewrite(lambda old: combine(old.unionByName(changes)), months_of(changes))
 
-        Name a `load` if combining the same changes twice would alter the result.
-        """
-        if not (load and self.has(load)):
-            self.rewrite(lambda old: combine(old.unionByName(changes)), months_of(changes), load)
+    def load_count(self) -> int:
+        """The number of load folders over which the rows are spread."""
+        return len(self._manifest().visible)
 
     def months_with_more_loads_than(self, limit: int) -> list[int]:
         """The months whose rows are spread over more than so many load folders."""

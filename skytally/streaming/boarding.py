@@ -91,6 +91,7 @@ def stream_ticket_pass_match(
     inbox.prepare("ticket_flights", "boarding_passes")
     matches = match_legs(inbox.stream("ticket_flights"), inbox.stream("boarding_passes"))
     drain_updates(matches, warehouse, LEG_MATCHES.table(warehouse))
+    LEG_MATCHES.compact(warehouse)
     return LEG_MATCHES.current(warehouse)
 
 
@@ -104,4 +105,5 @@ def stream_boarding_sessions(
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     scans = inbox.stream("boarding_passes")
     drain(scans, warehouse, BOARDING_SESSIONS.name, partial(update_sessions, warehouse))
+    BOARDING_SESSIONS.compact(warehouse)
     return BOARDING_SESSIONS.current(warehouse)

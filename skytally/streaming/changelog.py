@@ -12,6 +12,9 @@ from skytally.sources.tables import Load, Table, TableSpec
 from skytally.streaming.runner import BATCH
 from skytally.warehouse.layout import Warehouse
 
+# A job compacts a log of more loads than this when it has caught up.
+MAX_LOADS = 64
+
 
 @dataclass(frozen=True)
 class Changelog:
@@ -35,10 +38,12 @@ class Changelog:
     def current(
         self, warehouse: Warehouse, narrow: Callable[[DataFrame], DataFrame] = lambda log: log
     ) -> DataFrame:
-        """The rows in force. `narrow` may drop whole keys before the log is shuffled."""
-        return self._in_force(narrow(self.table(warehouse).read())).drop(BATCH)
+        """The rows in force. `narrow` may drop whole keys first; a single load needs no ranking."""
+        table = self.table(warehouse)
+        log = narrow(table.read())
+        return (self._in_force(log) if table.load_count() > 1 else log).drop(BATCH)
 
-    def compact(self, warehouse: Warehouse, max_loads: int = 1) -> None:
+    def compact(self, warehouse: Warehouse, max_loads: int = MAX_LOADS) -> None:
         """Rewrite a log of more loads than that without its superseded rows."""
         self.table(warehouse).compact(max_loads, self._in_force)
 

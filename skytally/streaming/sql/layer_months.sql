@@ -11,8 +11,10 @@ FROM (
     UNION ALL SELECT 'ticket_flights', NULL, amount, NULL, NULL, NULL FROM ticket_flights
     UNION ALL SELECT 'boarding_passes', NULL, NULL, 1, NULL, NULL FROM boarding_passes
     UNION ALL SELECT 'flights_enriched', departure_date, NULL, NULL, ask, NULL FROM flights_enriched
-    UNION ALL SELECT 'current_statuses', departure_date, NULL, NULL, NULL, NULL FROM current_statuses
+    UNION ALL
+    SELECT 'current_statuses', departure_date, NULL, NULL, NULL, NULL FROM current_statuses
     UNION ALL SELECT 'tickets_wide', departure_date, amount, NULL, NULL, NULL FROM tickets_wide
-    UNION ALL SELECT 'boardings_wide', departure_date, NULL, 1, NULL, distance_km FROM boardings_wide
+    UNION ALL
+    SELECT 'boardings_wide', departure_date, NULL, 1, NULL, distance_km FROM boardings_wide
 ) AS l(layer, day, revenue, passengers, ask, rpk)
 GROUP BY ALL

@@ -52,7 +52,8 @@ def count_new_flights(warehouse: Warehouse) -> None:
 
     def counted(rows: DataFrame, known: DataFrame, sign: int) -> DataFrame:
         known = known.select(*FLIGHT, "status", "actual_departure")
-        return _counts(timetable(rows).join(known, "flight_id", "left").withColumn("sign", F.lit(sign)))
+        rows = timetable(rows).join(known, "flight_id", "left")
+        return _counts(rows.withColumn("sign", F.lit(sign)))
 
     last = counts.last_load(load.writer)
     if last and all(map(counts.has, status_loads)) and (split := flights.split_at(last.batch)):
@@ -114,6 +115,7 @@ def stream_airport_punctuality(
     count_new_flights(warehouse)
     updates = inbox.stream("flight_statuses")
     drain(updates, warehouse, AIRPORT_PUNCTUALITY.name, partial(count_status_changes, warehouse))
+    STATUS_CHANGES.compact(warehouse)
     counts = _add_up(warehouse.table(AIRPORT_PUNCTUALITY).read()).where("total_flights > 0")
     return counts.withColumn("otp", ratio("on_time", "total_flights"))
 

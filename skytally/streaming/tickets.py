@@ -95,7 +95,7 @@ def _alerts_of(warehouse: Warehouse, aircrafts: DataFrame, wanted: KeyFilter) ->
     """The alerts of some flights. Claims are only read where their count exceeds the seats."""
     flights = timetable(wanted(warehouse.flights.read()))
     cabins = with_aircraft(flights, aircrafts, "capacity").where(F.col("capacity") > 0)
-    counts = wanted.exactly(sum_claims(wanted(warehouse.table(CLAIM_COUNTS).read())))
+    counts = sum_claims(wanted.exactly(warehouse.table(CLAIM_COUNTS).read()))
     crowded = counts.join(cabins, "flight_id").where(F.col("claims") > F.col("capacity"))
     crowded = materialize(crowded.select(*FLIGHT, "capacity"))
     claims = KeyFilter(crowded, "flight_id")(warehouse.table(SEAT_CLAIMS).read())
@@ -122,6 +122,7 @@ def stream_sales_windows(
     inbox, warehouse = open_inbox(spark, source_dir, warehouse_dir, batches)
     totals = weekly_sales(inbox.stream("ticket_flights"))
     drain_updates(totals, warehouse, SALES_WINDOWS.table(warehouse))
+    SALES_WINDOWS.compact(warehouse)
     return SALES_WINDOWS.current(warehouse)
 
 
@@ -152,4 +153,5 @@ def stream_oversale_alerts(
     review_new_flights(warehouse, aircrafts)
     handle = partial(raise_alerts, warehouse, aircrafts)
     drain(inbox.stream("ticket_flights"), warehouse, OVERSALE_ALERTS.name, handle)
+    OVERSALE_ALERTS.compact(warehouse)
     return OVERSALE_ALERTS.current(warehouse).where(F.col("oversold_at").isNotNull())

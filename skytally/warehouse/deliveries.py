@@ -60,7 +60,7 @@ def append_flights(
 def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> DataFrame:
     """Store new tickets raw and wide; return their share of the mart."""
     parents = StoredParents(warehouse, tickets)
-    wide, count = widen_tickets(tickets, parents.flights()), parents.child_rows
+    wide, count = widen_tickets(tickets, parents.flights(), parents.crowds), parents.child_rows
     return revenue_share(_append(warehouse, "ticket_flights", tickets, wide, load, count))
 
 
@@ -70,8 +70,9 @@ def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFr
     Only the tickets of their flights' days are read.
     """
     parents = StoredParents(warehouse, passes)
-    wide, count = widen_passes(passes, parents.tickets(), parents.flights()), parents.child_rows
-    return traffic_share(_append(warehouse, "boarding_passes", passes, wide, load, count))
+    wide = widen_passes(passes, parents.tickets(), parents.flights(), parents.crowds)
+    stored = _append(warehouse, "boarding_passes", passes, wide, load, parents.child_rows)
+    return traffic_share(stored)
 
 
 def append_passes_in_bulk(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFrame:
@@ -122,19 +123,20 @@ def deliver(
     def update(dictionary: Table, change_log: str) -> None:
         read = sources.read_or_empty if dictionary.exists() else sources.read
         changes = sources.read_or_empty(change_log).where(arrived("changed_at"))
-        _update_dictionary(dictionary, read(dictionary.spec.name), changes, load)
+        _update_dictionary(dictionary, read(dictionary.spec.name), changes)
 
     load, feeds = _load_named(name), sources.delivery.where(arrived("received_at"))
     statuses = sources.read_or_empty("flight_statuses").where(arrived("received_at"))
     attach_mart(warehouse)
-    run_together(
-        warehouse.spark,
-        partial(update, warehouse.airports, "airport_changes"),
-        partial(update, warehouse.aircrafts, "aircraft_changes"),
-    )
-    rename_dashboard_cities(warehouse)
-    append_statuses(warehouse, statuses, load)
-    append_delivery(warehouse, name, feeds, warehouse.dictionaries(sources))
+    if not is_carried_through(warehouse, load):
+        run_together(
+            warehouse.spark,
+            partial(update, warehouse.airports, "airport_changes"),
+            partial(update, warehouse.aircrafts, "aircraft_changes"),
+        )
+        rename_dashboard_cities(warehouse)
+        append_statuses(warehouse, statuses, load)
+        append_delivery(warehouse, name, feeds, warehouse.dictionaries(sources))
     attach_rollup(warehouse)
 
 
@@ -193,13 +195,10 @@ def _append(
     return stored
 
 
-def _update_dictionary(dictionary: Table, base: DataFrame, changes: DataFrame, load: Load) -> None:
+def _update_dictionary(dictionary: Table, base: DataFrame, changes: DataFrame) -> None:
     """Keep each code's newest change; without any, its base row as it was last delivered."""
-    code = dictionary.spec.schema.names[0]
-
-    def newest(stored: DataFrame) -> DataFrame:
-        versions = union_all([stored, changes, base.withColumn("delivered", F.lit(True))])
-        return last_per_key(versions, [code], ["changed_at", "delivered"])
-
-    if not dictionary.has(load):
-        dictionary.rewrite(newest, load=load)
+    version, stored = dictionary.version(), dictionary.read()
+    versions = union_all([stored, changes, base.withColumn("delivered", F.lit(True))])
+    newest = last_per_key(versions, stored.columns[:1], ["changed_at", "delivered"])
+    if not version or not newest.drop("delivered").subtract(stored).isEmpty():
+        dictionary.replace(newest, if_version=version)

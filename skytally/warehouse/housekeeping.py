@@ -31,6 +31,7 @@ def warehouse_housekeeping(
         log.compact(warehouse, max_loads)
 
     counts = map(warehouse.table, (tickets.CLAIM_COUNTS, statuses.AIRPORT_PUNCTUALITY))
-    tables = (*warehouse.tables(), *histories, *counts, *(log.table(warehouse) for log in _CHANGELOGS))
+    logs = (log.table(warehouse) for log in _CHANGELOGS)
+    tables = (*warehouse.tables(), *histories, *counts, *logs)
     unused = [(table.spec.name, folder) for table in tables for folder in table.unused_folders()]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")

@@ -136,7 +136,8 @@ class Warehouse:
 
     def dictionaries(self, sources: Sources) -> Dictionaries:
         """The stored dictionaries; one that was never stored comes from the sources."""
-        return Dictionaries(*(stored_or_source(t, sources) for t in (self.airports, self.aircrafts)))
+        tables = (self.airports, self.aircrafts)
+        return Dictionaries(*(stored_or_source(table, sources) for table in tables))
 
 
 def stored_or_source(dictionary: Table, sources: Sources) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY
 from skytally.operators.joins import KeyFilter
+from skytally.operators.skew import max_group_rows
 from skytally.sources import schemas
 from skytally.sources.tables import Table
 from skytally.warehouse.layout import Warehouse
@@ -21,6 +22,9 @@ class StoredParents:
         self.of_these_flights = KeyFilter(children, "flight_id")
         self._flights = self.of_these_flights(warehouse.flights.read())
         self.child_rows = self.of_these_flights.wanted_rows
+        # The children among which a join must look for hot keys; usually none.
+        has_crowds = self.of_these_flights.largest_group > max_group_rows(warehouse.spark)
+        self.crowds = children if has_crowds else children.limit(0)
 
     def flights(self) -> DataFrame:
         """The enriched rows of the children's flights."""
@@ -38,5 +42,6 @@ class StoredParents:
 
     @cached_property
     def _days(self) -> list[date]:
-        days = self.of_these_flights.exactly(self._flights).select("departure_date").distinct()
+        flights = self.of_these_flights.closely(self._warehouse.flights.read())
+        days = flights.select("departure_date").distinct()
         return [EPOCH_DAY, *(day for (day,) in days.collect())]

@@ -51,13 +51,17 @@ def reload_feed(
     return wide
 
 
-def refresh_flights(warehouse: Warehouse, sources: Sources, before: date | None = None) -> DataFrame:
+def refresh_flights(
+    warehouse: Warehouse, sources: Sources, before: date | None = None
+) -> DataFrame:
     """Replace the raw and the enriched flights."""
     enrich = partial(enrich_flights, dictionaries=sources.dictionaries)
     return reload_feed(warehouse, sources, "flights_raw", enrich, before)
 
 
-def refresh_statuses(warehouse: Warehouse, sources: Sources, before: date | None = None) -> DataFrame:
+def refresh_statuses(
+    warehouse: Warehouse, sources: Sources, before: date | None = None
+) -> DataFrame:
     """Replace the status table by the newest version per flight number and day."""
     rows, load = begin_bulk_load(warehouse, sources, "flight_statuses", before)
     return warehouse.statuses.reload(newest_per_service(rows), [load])

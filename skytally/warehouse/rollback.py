@@ -27,7 +27,7 @@ _WRITER = "rollback"
 
 
 def withdraw_tickets(warehouse: Warehouse, received: DateWindow) -> None:
-    """Remove the ticket rows received in a window. Their passes stay, with the fares that remain."""
+    """Remove the ticket rows received in a window. Passes stay, with the fares that remain."""
     wide, is_bad = warehouse.tickets_wide, received.holds_instant("received_at")
     _carry_through(warehouse)
     warehouse.raw_tickets.withdraw(is_bad)

@@ -5,17 +5,21 @@ WITH deliveries(delivery, since, until) AS (
         (2, TIMESTAMPTZ '2016-04-01 00:00:00+00', TIMESTAMPTZ '2016-09-15 00:00:00+00'),
         (3, TIMESTAMPTZ '2016-09-15 00:00:00+00', TIMESTAMPTZ 'infinity')
 ), entries AS (
-    SELECT delivery, v.* FROM deliveries JOIN dictionary_versions v ON coalesce(changed_at < until, true)
+    SELECT delivery, v.*
+    FROM deliveries JOIN dictionary_versions v ON coalesce(changed_at < until, true)
     QUALIFY version_rank = max(version_rank) OVER (PARTITION BY delivery, dictionary, code)
 ), flights AS (
     SELECT f.*, n.delivery, g.distance_km, coalesce(c.capacity, 0) * g.distance_km AS ask,
         strftime(timezone('UTC', scheduled_departure), '%Y%m')::INT AS departure_month
     FROM flights_raw f
     JOIN deliveries n ON f.received_at >= since AND f.received_at < until
-    LEFT JOIN entries d ON (d.delivery, d.dictionary, d.code) = (n.delivery, 'airport', departure_airport)
-    LEFT JOIN entries a ON (a.delivery, a.dictionary, a.code) = (n.delivery, 'airport', arrival_airport)
+    LEFT JOIN entries d
+        ON (d.delivery, d.dictionary, d.code) = (n.delivery, 'airport', departure_airport)
+    LEFT JOIN entries a
+        ON (a.delivery, a.dictionary, a.code) = (n.delivery, 'airport', arrival_airport)
     LEFT JOIN entries c
-        ON (c.delivery, c.dictionary, c.code) = (n.delivery, 'aircraft', coalesce(aircraft_code, ''))
+        ON (c.delivery, c.dictionary) = (n.delivery, 'aircraft')
+        AND c.code = coalesce(aircraft_code, '')
     JOIN lambert_distances g
         ON g.lon1 = coalesce(d.longitude, 0) AND g.lat1 = coalesce(d.latitude, 0)
         AND g.lon2 = coalesce(a.longitude, 0) AND g.lat2 = coalesce(a.latitude, 0)
@@ -49,7 +53,8 @@ WITH deliveries(delivery, since, until) AS (
     SELECT delivery, s.* FROM deliveries JOIN ranked_statuses s ON received_at < until
     QUALIFY version_rank = max(version_rank) OVER (PARTITION BY delivery, flight_no, departure_date)
 ), per_flight AS (
-    FROM per_service QUALIFY version_rank = max(version_rank) OVER (PARTITION BY delivery, flight_id)
+    FROM per_service
+    QUALIFY version_rank = max(version_rank) OVER (PARTITION BY delivery, flight_id)
 ), delays AS (
     SELECT n.delivery, departure_month, departure_airport, arrival_airport, status,
         floor(epoch(actual_departure) / 60) - floor(epoch(f.scheduled_departure) / 60) AS delay
@@ -67,5 +72,6 @@ SELECT r.delivery, departure_month, departure_airport || ' - ' || arrival_airpor
     coalesce(d.city, '') AS dep_city, coalesce(a.city, '') AS arr_city, ask, revenue, boarded_count,
     rpk, total_flights, otp, avg_delay, cancelled_flights
 FROM (FROM tallies NATURAL JOIN sums) r
-LEFT JOIN entries d ON (d.delivery, d.dictionary, d.code) = (r.delivery, 'airport', departure_airport)
+LEFT JOIN entries d
+    ON (d.delivery, d.dictionary, d.code) = (r.delivery, 'airport', departure_airport)
 LEFT JOIN entries a ON (a.delivery, a.dictionary, a.code) = (r.delivery, 'airport', arrival_airport)

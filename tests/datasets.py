@@ -78,7 +78,10 @@ class Landing:
 
     def deliver(self, **tables):
         for name, rows in tables.items():
-            write_table(f"{self.folder}/{name}.parquet/{next(self._numbers)}.parquet", name, rows)
+            # A stream that is on must never see half a file.
+            draft = Path(self.folder, f"{name}.parquet", ".draft")
+            write_table(draft, name, rows)
+            draft.rename(draft.with_name(f"{next(self._numbers)}.parquet"))
 
 
 def tiny_airline():

@@ -1,6 +1,7 @@
 """Comparing results, reading plans and interrupting jobs."""
 
 import itertools
+import json
 import math
 from contextlib import contextmanager
 from unittest import mock
@@ -62,6 +63,29 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark, log_dir):
+    """Afterwards, how many rows the block has `read` from files and `written`, by its event log."""
+    jvm, context, moved = spark._jvm, spark._jsc.sc(), {"read": 0, "written": 0}
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    place = (jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()))
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *place, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (log_dir / "events").read_text().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["written"] += metrics["Output Metrics"]["Records Written"]
+
+
 def stopping_before(table, skip=0):
     """Expect the block to die after it has written a load of `table`, but before publishing it.
 

@@ -1,17 +1,22 @@
 """Models by their accuracy on held-out flights, and planning aids by their constraints."""
 
+import math
 import random
 from collections import Counter
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from skytally.defaults import TRAINING_CUTOFF
+from skytally.errors import ConvergenceError
 from skytally.models import fleet, predictions
+from skytally.models.learning import MAX_ITERATIONS_SETTING
+from skytally.models.overbooking import booking_limits
 from skytally.models.segments import route_segments
-from skytally.models.spill import unconstrained_demand
+from skytally.models.spill import spill_by_route, unconstrained_demand
 from tests.datasets import (
     DAY,
     MINUTE,
@@ -141,6 +146,39 @@ def test_hidden_demand_is_recovered(spark, tmp_path):
     assert quiet["turned_away"] == 0 and quiet["seats_needed"] < 40 < busy["seats_needed"]
 
 
+def on_one_route(spark, **columns):
+    service = {"departure_airport": "AAA", "arrival_airport": "BBB", "aircraft_code": "S"}
+    return spark.createDataFrame(pd.DataFrame(service | columns))
+
+
+def test_hidden_demand_is_recovered_where_nearly_every_flight_sells_out(spark):
+    # Even quantiles: with only 600 open flights, a random draw would be off by several percent.
+    demand = np.exp(NormalDist(math.log(160), 0.25).quantiles(20_001)).round()
+    sold = np.minimum(demand, 100)
+    assert (sold == 100).mean() > 0.965
+    (route,) = records(spill_by_route(on_one_route(spark, capacity=100, sold=sold, avg_fare=1.0)))
+    assert route["turned_away"] == pytest.approx((demand - sold).sum(), rel=0.03)
+
+
+@pytest.mark.parametrize("boarded, risk", [(830, 0.05), (300, 0.5), (890, 0.01), (900, 0.05)])
+def test_a_booking_limit_is_the_largest_safe_one(spark, boarded, risk):
+    flights = on_one_route(spark, capacity=[1, 12, 50, 180], sold=900, boarded=boarded)
+    limits = tuples(booking_limits(flights, risk), "capacity", "show_rate", "booking_limit")
+
+    def chance_of_too_many(seats, p, n):
+        return sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(seats + 1, n + 1))
+
+    for *cabin, limit in limits:
+        assert chance_of_too_many(*cabin, limit) <= risk < chance_of_too_many(*cabin, limit + 1)
+
+
+@pytest.mark.parametrize("job", [predictions.late_departure_model, route_segments])
+def test_a_fit_that_is_cut_short_fails(spark, settings, messy_dir, job):
+    settings({MAX_ITERATIONS_SETTING: 1})
+    with pytest.raises(ConvergenceError):
+        job(spark, messy_dir)
+
+
 def test_the_only_small_aircraft_goes_where_it_is_free_and_in_range(spark, tmp_path):
     flights = [
         flight(1, "OWNS THE SMALL ONE", "CCC-BBB", "09-01 06:00", "S02"),

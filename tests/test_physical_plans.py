@@ -3,11 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.jobs import JOBS
-from skytally.operators.joins import lookup
+from skytally.operators.joins import lookup, salted_lookup
 from skytally.operators.keyed import first_per_key
-from tests.support import final_plan
+from skytally.operators.skew import MAX_GROUP_ROWS_SETTING
+from skytally.plans.wide import widen_passes
+from skytally.sources.feeds import Sources
+from skytally.sources.tables import Load
+from skytally.warehouse.colocation import widen_stored_passes
+from skytally.warehouse.layout import Warehouse
+from tests.support import final_plan, tuples
 
 
 def test_a_hot_key_is_split_in_a_lookup(spark, settings):
@@ -26,6 +33,28 @@ def test_a_hot_key_is_split_in_a_lookup(spark, settings):
     assert "skew=true" in final_plan(total)
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    settings({MAX_GROUP_ROWS_SETTING: 500})
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
+    joined = salted_lookup(rows, spark.range(9).toDF("key"), ["key"], ["id"])
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000
+
+
+def test_widening_passes_shuffles_tickets_once_and_stored_ones_never(spark, tiny_dir):
+    sources, warehouse = Sources(spark, tiny_dir), Warehouse(spark)
+    by_leg = r"Exchange hashpartitioning\(ticket_no"
+    plan = final_plan(widen_passes(sources.passes, sources.tickets, sources.flights))
+    assert len(re.findall(by_leg, plan)) == 2, "one for the passes and one for the tickets"
+
+    for day in ("monday", "tuesday"):
+        warehouse.raw_tickets.append(sources.tickets, Load(day))
+    passes = warehouse.raw_passes.append(sources.passes, Load("tuesday"))
+    wide = widen_stored_passes(warehouse, passes, sources.flights)
+    assert not re.search(by_leg, final_plan(wide))
+
+
 def test_colocated_tables_are_matched_without_moving_data(spark, tiny_dir):
     plan = final_plan(JOBS["colocated_ticket_pass_match"](spark, tiny_dir))
     assert plan.count("Bucketed: true") == 2

@@ -141,11 +141,21 @@ def test_a_late_scan_joins_two_sessions(spark, landing, run, warehouse_dir):
     assert tuples(run("stream_boarding_sessions")) == joined
 
     warehouse = Warehouse(spark, warehouse_dir)
-    BOARDING_SESSIONS.compact(warehouse)
+    BOARDING_SESSIONS.compact(warehouse, max_loads=1)
     assert BOARDING_SESSIONS.table(warehouse).read().count() == 1
     assert tuples(BOARDING_SESSIONS.current(warehouse)) == joined
 
 
+def test_a_flight_that_comes_after_its_tickets_is_judged_when_it_comes(landing, run):
+    latecomer = flight(3, "FL3", "AAA-CCC", "07-01 12:00", aircraft="S02")
+    landing.deliver(ticket_flights=[ticket(number, latecomer, 10) for number in range(3)])
+    assert run("stream_oversale_alerts").isEmpty()
+    landing.deliver(flights_raw=[latecomer])
+    assert tuples(run("stream_oversale_alerts")) == [(3, 2, 3, at("08-01"))]
+    landing.deliver(flights_raw=[flight(3, "FL3", "AAA-CCC", "07-01 12:00", received="01-01")])
+    assert run("stream_oversale_alerts").isEmpty()
+
+
 def test_an_alert_comes_with_the_batch_that_oversells_and_stays_single(landing, run):
     sales = [ticket(number, SEPTEMBER, 10, received=f"08-0{number}") for number in (2, 3, 3, 4, 1)]
     landing.deliver(ticket_flights=sales[:3])

@@ -11,7 +11,7 @@ from skytally.session import default_settings
 from skytally.sources.feeds import Sources
 from skytally.sources.files import Location
 from skytally.sources.schemas import DATE, LONG, schema
-from skytally.sources.scratch import materialize, shared_folder
+from skytally.sources.scratch import materialize, scratch_scope, shared_folder
 from skytally.sources.tables import LOAD_TIME, Load, Table, TableSpec
 from tests.support import stopping_before, tuples
 
@@ -109,6 +109,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = materialize(outer).inputFiles()
+    assert outer.count() == 3
+    assert not any(Location(spark, file).exists() for file in inner)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -16,12 +16,9 @@ from skytally.reports import served
 from skytally.sources.feeds import Delivery, Sources
 from skytally.sources.tables import Load
 from skytally.warehouse.deliveries import append_delivery, load_delivery
+from skytally.warehouse.housekeeping import warehouse_housekeeping
 from skytally.warehouse.layout import MART, Warehouse, read_window
-from skytally.warehouse.maintenance import (
-    mart_compaction,
-    month_restatement,
-    warehouse_housekeeping,
-)
+from skytally.warehouse.maintenance import mart_compaction, month_restatement
 from skytally.warehouse.mart import add_to_mart, attach_mart
 from skytally.warehouse.refresh import flight_metrics, trial_load, warehouse_full_refresh
 from skytally.warehouse.repair import repair_passes, repair_tickets
