@@ -8,7 +8,8 @@ by k - 1 may demand k matches, which leaves fewer pairs to verify (Wang, Li and
    most documents with one aggregation of a quarter of the shingles, and forms no pairs.
 2. Index. Equal sets among the rest are merged. Shingles are ordered by exact frequency, and each
    set chooses the prefix length with the lowest estimated cost.
-3. Join. Pairs with enough matching prefix shingles are verified on their whole sets.
+3. Join. A match counts if sizes, positions and bitmaps (Sandes, Teodoro and Melo, 2020) allow a
+   link. Pairs with enough matches are verified on their whole sets.
 
 No step can lose a link. Shingles are compared by a 64-bit hash.
 """
@@ -39,6 +40,8 @@ _SCREEN_STEP = 10
 _MAX_MATCHES = 8
 # The cost of verifying one shingle of a pair, in joined prefix entries.
 _VERIFY_COST = 0.1
+# Each shingle flips one bit of its set's bitmap, so bitmaps differ in no more places than sets.
+_BITMAP = ("bits0", "bits1", "bits2", "bits3")
 
 
 @dataclass(frozen=True)
@@ -157,14 +160,16 @@ class _PrefixIndex:
         largest = F.max_by("label", F.struct("count", "label")).alias("largest")
         mixed = (
             entries.groupBy("shingle", "label")
-            .count()
+            .agg(F.count("*").alias("count"), F.min("own.size").alias("smallest"))
             .groupBy("shingle")
-            .agg(largest, F.count("*").alias("labels"))
+            .agg(largest, F.count("*").alias("labels"), F.min("smallest").alias("smallest"))
             .where("labels > 1")
         )
+        least_needed = self._similarity.needed_overlap(F.col("own.size"), F.col("smallest"))
         probes = (
             salted_lookup(entries, mixed, ["shingle"], ["own.set_id"], "inner")
             .where("label != largest")
+            .where(_early_enough(F.col("own"), least_needed, F.col("own.matches")))
             .withColumnsRenamed({"own": "other", "label": "other_label"})
         )
         matches = salted_lookup(entries, probes, ["shingle"], ["own.set_id"], "inner")
@@ -174,10 +179,11 @@ class _PrefixIndex:
         """The links among pairs with enough matches: their ids, `other_rank` and `jaccard`."""
         overlap = self._similarity.needed_overlap(F.col("own.size"), F.col("other.size"))
         demanded = F.least("own.matches", "other.matches")
-        for side in map(F.col, ("own", "other")):
-            early_enough = side["place"] < side["shared"] - overlap + demanded
-            matches = matches.where((side["shared"] >= overlap) & early_enough)
-        pairs = matches.groupBy(
+        for side in ("own", "other"):
+            matches = matches.where(_early_enough(F.col(side), overlap, demanded))
+        flips = (F.col(f"own.{word}").bitwiseXOR(F.col(f"other.{word}")) for word in _BITMAP)
+        may_differ = F.col("own.shared") + F.col("other.shared") - 2 * overlap
+        pairs = matches.where(sum(map(F.bit_count, flips)) <= may_differ).groupBy(
             F.col("own.set_id").alias("set_id"),
             F.col("other.set_id").alias("other_id"),
             F.col("other.rank").alias("other_rank"),
@@ -196,6 +202,11 @@ class _PrefixIndex:
         return links.select("set_id", "other_id", "other_rank", jaccard)
 
 
+def _early_enough(entry: Column, overlap: Column, matches: Column) -> Column:
+    """Whether an entry can be among the first `matches` of `overlap` common shingles."""
+    return (entry["shared"] >= overlap) & (entry["place"] < entry["shared"] - overlap + matches)
+
+
 def _screened_out(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id` and `size` of documents with too many prefix shingles that no other prefix has."""
     schema = "shingle long, doc_id long, size long, spare long"
@@ -218,10 +229,15 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
     others = (F.count("*") - 1).alias("others")
     shared = holdings.groupBy("shingle").agg(others).where("others > 0")
     by_rarity = F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("by_rarity")
+    bit, word = F.expr("shiftleft(1L, int(shingle & 63))"), F.shiftright("shingle", 6)
+    bitmap = (
+        F.bit_xor(F.when(F.pmod(word, len(_BITMAP)) == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_BITMAP)
+    )
     ordered = (
         salted_lookup(holdings, shared, ["shingle"], ["set_id"], "inner")
         .groupBy("set_id", "size", "least_overlap")
-        .agg(by_rarity, F.count("*").alias("shared"), F.sum("others").alias("meetings"))
+        .agg(by_rarity, *bitmap, F.count("*").alias("shared"), F.sum("others").alias("meetings"))
         .withColumn("shortest", (F.col("shared") - F.col("least_overlap") + 1).cast("int"))
         .where("shortest > 0")
         .withColumn("matches", _cheapest_matches())
@@ -230,7 +246,7 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
     # A set whose shingles are common is the likeliest to link with the others that share one.
     rank = (-F.col("meetings") / F.col("size")).alias("rank")
     entries = ordered.select("*", F.posexplode(prefix).alias("place", "shingle"))
-    own = F.struct(rank, "set_id", "size", "shared", "matches", "place")
+    own = F.struct(rank, "set_id", "size", "shared", "matches", "place", *_BITMAP)
     return entries.select("shingle", own.alias("own"))
 
 
