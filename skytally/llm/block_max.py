@@ -54,7 +54,8 @@ class BlockMaxIndex:
         n_queries, owners = len(queries.terms.lengths), queries.terms.owners()
         bounds = np.zeros((len(self._block_max), n_queries))
         for bound, largest in zip(bounds, self._block_max):
-            bound[:] = np.bincount(owners, largest[queries.terms.values] * queries.weights, n_queries)
+            at_most = largest[queries.terms.values] * queries.weights
+            bound[:] = np.bincount(owners, at_most, n_queries)
 
         slots, products = np.zeros((n_queries, k), np.int64), np.zeros((n_queries, k))
         active = np.arange(n_queries)
@@ -66,7 +67,8 @@ class BlockMaxIndex:
             met = np.hstack([slots[active], block_slots])
             scored = np.hstack([products[active], self._score(queries, active, blocks[active])])
             best = np.argsort(-scored, axis=1, kind="stable")[:, :k]
-            slots[active], products[active] = (np.take_along_axis(a, best, 1) for a in (met, scored))
+            slots[active] = np.take_along_axis(met, best, 1)
+            products[active] = np.take_along_axis(scored, best, 1)
 
         neighbours = np.full(slots.shape, NO_NEIGHBOUR)
         neighbours[products > 0] = self._members[slots[products > 0]]

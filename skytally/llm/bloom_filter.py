@@ -31,7 +31,7 @@ class BlockedBloomFilter:
         """The filter of a column's values. Beyond `max_bytes` it only gets less selective."""
         wanted_bytes = math.ceil(rows.count() * _BITS_PER_KEY / 8)
         n_blocks = max(1, min(wanted_bytes, max_bytes) // _BLOCK_BYTES)
-        block, pattern = _address(F.col(key), n_blocks)
+        block, pattern = _address(key, n_blocks)
         words = [
             F.bit_or(F.expr(f"shiftleft(1L, int(shiftright(pattern, {6 * word}) & 63))"))
             for word in range(_WORDS)
@@ -42,7 +42,7 @@ class BlockedBloomFilter:
         blocks[filled_blocks.to_numpy()] = np.column_stack(filled_words)
         return cls(n_blocks, rows.sparkSession.sparkContext.broadcast(blocks))
 
-    def might_contain(self, key: Column) -> Column:
+    def might_contain(self, key: Column | str) -> Column:
         """Whether the key may be a member. Only two integers per row go to Python."""
         blocks, shifts = self.blocks, 6 * np.arange(_WORDS)
 
@@ -54,6 +54,6 @@ class BlockedBloomFilter:
         return has_all_bits(*_address(key, self.n_blocks))
 
 
-def _address(key: Column, n_blocks: int) -> tuple[Column, Column]:
+def _address(key: Column | str, n_blocks: int) -> tuple[Column, Column]:
     """The key's block, and an independent hash with six bits for each word."""
     return F.pmod(F.xxhash64(key), F.lit(n_blocks)), F.xxhash64(F.lit(1), key)

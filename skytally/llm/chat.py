@@ -5,7 +5,8 @@
 
 Each turn is rendered, parsed again and compared with its source. Only if it differs is it escaped,
 one level more at a time, so ordinary text stays as it is. In the grammar every `<|` opens a control
-string, and the escape sign ␛ is followed by `|`, by `n` for a role's line break or by `_` for itself.
+string, and the escape sign ␛ is followed by `|`, by `n` for a role's line break, or by `_` if it
+stands for itself.
 """
 
 from collections.abc import Sequence
@@ -41,7 +42,8 @@ def format_conversations(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     rendered = source.withColumns(
         {"conversation": F.to_json(F.struct("conv_id")), "rendered": _round_tripped()}

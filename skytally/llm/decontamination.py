@@ -123,7 +123,8 @@ def _candidates(docs: DataFrame, windows: DataFrame, max_broadcast_shingles: int
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
     place = F.when(fits, F.struct(start.alias("start"), "length"))
     # Every document's first row stays as well, to carry its length.
-    kept = probe(materialize(prefixes.distinct()), "left").where(fits | (F.zeroifnull("place") == 0))
+    is_first = F.zeroifnull("place") == 0
+    kept = probe(materialize(prefixes.distinct()), "left").where(fits | is_first)
     return kept.groupBy("doc_id", "n_words").agg(F.collect_set(place).alias("places"))
 
 

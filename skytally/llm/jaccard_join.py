@@ -225,7 +225,7 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
     Shingles that only one set has come first. They match nothing, so they get no entry, and
     `place` counts among the set's `shared` shingles.
     """
-    holdings = sets.select("set_id", "size", "least_overlap", F.explode("shingles").alias("shingle"))
+    holdings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles", "digest")
     others = (F.count("*") - 1).alias("others")
     shared = holdings.groupBy("shingle").agg(others).where("others > 0")
     by_rarity = F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("by_rarity")

@@ -84,6 +84,7 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int =
 
 
 def _line_hashes(pages: DataFrame) -> DataFrame:
-    lines = pages.select("page_id", "site", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+    each_line = F.posexplode(F.split("text", "\n")).alias("place", "raw")
+    lines = pages.select("page_id", "site", each_line)
     content = F.btrim("raw", F.lit(" \t\r"))
     return lines.where(content != "").withColumn("line", F.xxhash64(content)).drop("raw")

@@ -141,7 +141,7 @@ _ROOM = attrgetter("room")
 
 
 class Packer:
-    """One task's open windows, fullest first, and the windows emitted since they were last taken."""
+    """One task's open windows, fullest first, and those emitted since they were last taken."""
 
     def __init__(self, packing: Packing, open_windows: Iterable[list[Piece]] = ()) -> None:
         self._packing = packing
@@ -196,7 +196,8 @@ class Packer:
 
     def _sequence(self, number: int, window: _Window) -> dict:
         size = self._packing.capacity - window.room
-        padding = np.full(0 if size.bit_count() == 1 else window.room, self._packing.pad_id, ID_TYPE)
+        unused = 0 if size.bit_count() == 1 else window.room
+        padding = np.full(unused, self._packing.pad_id, ID_TYPE)
         ids = np.concatenate([*(piece.ids for piece in window.pieces), padding])
         pieces = list(_describe(window.pieces))
         return {"number": number, "n_tokens": size, "ids": ids.tobytes(), "pieces": pieces}

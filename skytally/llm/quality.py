@@ -84,7 +84,9 @@ class QualityModel:
     calibration: Calibration = Calibration()
 
     @classmethod
-    def fit(cls, features: Ragged, labels: np.ndarray, cost: float, tolerance: float) -> QualityModel:
+    def fit(
+        cls, features: Ragged, labels: np.ndarray, cost: float, tolerance: float
+    ) -> QualityModel:
         """Fit all examples, and calibrate on margins from fits that left each example out."""
         folds, margins = np.arange(len(labels)) % _CALIBRATION_FOLDS, np.zeros(len(labels))
         for fold in range(_CALIBRATION_FOLDS):
@@ -174,7 +176,9 @@ def _vector(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     return values
 
 
-def _fit_margins(features: Ragged, labels: np.ndarray, cost: float, tolerance: float) -> QualityModel:
+def _fit_margins(
+    features: Ragged, labels: np.ndarray, cost: float, tolerance: float
+) -> QualityModel:
     ratios = log_count_ratios(features, labels)
     vectors = [(own, _vector(own, ratios)) for own in features.lists()]
     return QualityModel(ratios, *dual_coordinate_descent(vectors, 2 * labels - 1, cost, tolerance))
@@ -188,5 +192,5 @@ def _fit_task(cost: float, tolerance: float, batches: BatchStream) -> BatchStrea
     batches.clear()
     features, labels = Ragged.from_arrow(sample["features"]), sample["label"].to_numpy()
     model = QualityModel.fit(features, labels, cost, tolerance)
-    fitted = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes(), "bias": model.bias}
+    fitted = dict(ratios=model.ratios.tobytes(), weights=model.weights.tobytes(), bias=model.bias)
     yield pa.RecordBatch.from_pylist([fitted | vars(model.calibration)])

@@ -93,7 +93,9 @@ def token_store_digests(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list the pieces of each."""
     return pack_and_list(read_table(spark, source_dir, "documents"), tokenizer_dir).drop("ids")
 

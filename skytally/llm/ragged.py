@@ -46,7 +46,8 @@ class Ragged(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> Ragged:
         """Only the marked lists."""
-        return Ragged(self.values[np.repeat(chosen, self.lengths)], offsets_of(self.lengths[chosen]))
+        values = self.values[np.repeat(chosen, self.lengths)]
+        return Ragged(values, offsets_of(self.lengths[chosen]))
 
     def distinct(self) -> Ragged:
         """Each list in ascending order and without repeats."""

@@ -9,7 +9,8 @@ WITH rules(rule_host, rule_path, rule_verdict) AS (
         ) AS host
     FROM pages
 )
-SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, 'allow') AS verdict
+SELECT page_id, host, path, rule_host || rule_path AS rule,
+    coalesce(rule_verdict, 'allow') AS verdict
 FROM parsed
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1

@@ -69,14 +69,15 @@ def write_token_store(
             start += len(ids.values)
 
     in_order = document_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    segments = map_partitions(in_order, encode, _SEGMENTS).withColumn("shard", F.spark_partition_id())
+    segments = map_partitions(in_order, encode, _SEGMENTS)
+    segments = segments.withColumn("shard", F.spark_partition_id())
     segments.write.options(**_FRAMING).parquet(f"{path}/segments", compression="none")
     sizes = spark.read.parquet(f"{path}/segments").select("shard", F.col("n_tokens").alias("size"))
     shard_starts(sizes).write.parquet(f"{path}/shards")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: `doc_id`, `start` in the stream, `n_tokens` and `ids` (little-endian uint32)."""
+    """Per document: `doc_id`, `start` in the stream, `n_tokens`, `ids` (little-endian uint32)."""
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_partitions(_segments(spark, path), _decode_documents, schema)
 

@@ -160,7 +160,8 @@ def _known_terms(texts: pa.Array, vocabulary: pa.Array) -> Ragged:
 def _tf_idf(occurrences: Ragged, idf: np.ndarray) -> SparseVectors:
     """Unit vectors with the weights (1 + log count) * idf."""
     n_texts, n_terms = len(occurrences.lengths), max(len(idf), 1)
-    cells, counts = np.unique(occurrences.owners() * n_terms + occurrences.values, return_counts=True)
+    pairs = occurrences.owners() * n_terms + occurrences.values
+    cells, counts = np.unique(pairs, return_counts=True)
     owners, terms = np.divmod(cells, n_terms)
     weights = (1 + np.log(counts)) * idf[terms]
     weights /= np.sqrt(np.bincount(owners, weights**2, n_texts))[owners]
@@ -175,12 +176,14 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         held = words.substitute(terms_of_word).distinct()
         in_toxic = held.values[batch["label"].to_numpy()[held.owners()] == 1]
         holders, toxic = (np.bincount(own, minlength=len(terms)) for own in (held.values, in_toxic))
-        return pa.record_batch({"term": terms, "holders": holders, "toxic": toxic}).filter(holders > 0)
+        counts = pa.record_batch({"term": terms, "holders": holders, "toxic": toxic})
+        return counts.filter(holders > 0)
 
     def likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (toxic, texts - toxic))
 
-    all_texts, all_toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+    totals = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    all_texts, all_toxic = map(F.lit, totals)
     holders, toxic = F.sum("holders"), F.sum("toxic")
     gain = likelihood(toxic, holders) + likelihood(all_toxic - toxic, all_texts - holders)
     counts = map_texts(sample, count, "term string, holders long, toxic long")
@@ -193,7 +196,8 @@ def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         held = _known_terms(batch["text"], vocabulary).distinct()
-        return pa.record_batch(list(np.unique(held.values, return_counts=True)), ["term", "holders"])
+        terms, holders = np.unique(held.values, return_counts=True)
+        return pa.record_batch({"term": terms, "holders": holders})
 
     holders = np.zeros(len(vocabulary))
     counts = map_texts(corpus, count, "term int, holders long").groupBy("term").sum("holders")

@@ -31,7 +31,8 @@ def training_sample(examples: DataFrame, bound: SampleBound) -> DataFrame:
     distinct = examples.groupBy(F.xxhash64("text", "label").alias("draw")).agg(
         F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("bytes")
     )
-    drawn = distinct.where(F.col("bytes") <= bound.max_bytes).orderBy("draw").limit(bound.max_examples)
+    fitting = distinct.where(F.col("bytes") <= bound.max_bytes)
+    drawn = fitting.orderBy("draw").limit(bound.max_examples)
     so_far = drawn.withColumn("so_far", F.sum("bytes").over(Window.orderBy("draw")))
     return only_documents(examples, so_far.where(F.col("so_far") <= bound.max_bytes))
 
@@ -46,9 +47,9 @@ class Calibration:
     @classmethod
     def fit(cls, outputs: np.ndarray, labels: np.ndarray) -> Calibration:
         """Newton steps until the loss stops falling. Outputs must not have seen their own label."""
-        positives = labels.sum()
+        positives, negatives = labels.sum(), len(labels) - labels.sum()
         # These softened targets keep the slope finite where the outputs separate the classes.
-        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
         inputs = np.column_stack([outputs, np.ones(len(outputs))])
         best = cls()
         while True:

@@ -73,5 +73,7 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 def _host_suffixes(most_labels: int) -> Column:
     """The host's last label, its last two and so on, as far as any rule goes."""
     counts = F.sequence(F.lit(1), F.lit(max(most_labels, 1)))
-    suffixes = F.transform(counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    suffixes = F.transform(
+        counts, lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels)
+    )
     return F.array_distinct(suffixes)

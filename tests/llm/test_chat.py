@@ -22,7 +22,7 @@ def turns(spark, rows):
 def digests(conversation):
     whole = "".join(f"{role}\n{text}\n" for role, text in conversation)
     loss = "".join(text for role, text in conversation if role == "assistant")
-    whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    whole_digest, loss_digest = (hashlib.sha256(own.encode()).hexdigest() for own in (whole, loss))
     return len(conversation), whole_digest, len(loss), loss_digest
 
 
@@ -47,12 +47,13 @@ def test_any_text_or_role_reads_back_across_parts(spark, as_if_huge):
     texts = [text for (text,) in tuples(parts, "formatted")]
     assert max(map(len, texts)) < 2_100
     assert "".join(texts).count("<|") == 2 * len(conversation)
-    assert tuples(conversation_digests(parts)) == [(7, *digests(conversation), sum(map(len, texts)))]
+    (read_back,) = tuples(conversation_digests(parts))
+    assert read_back == (7, *digests(conversation), sum(map(len, texts)))
 
 
 def test_odd_turns_have_a_defined_place(spark):
     long_text = prose("long", 60_000)
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2]
     rows += [(1, 0, None, None), (None, 0, "assistant", long_text), (None, 1, "assistant", None)]
     expected = {
         1: digests([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),

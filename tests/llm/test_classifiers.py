@@ -78,8 +78,9 @@ def test_both_classes_are_predicted_on_held_out_documents(spark, sample_dir, que
 
 def test_quality_scores_odd_rows(spark):
     # Deliberately corrupted text, made up for the test, is the bad class.
-    rows = [(n, prose(n) if n % 3 else prose(n).replace(" ", "$$ "), int(n % 3 > 0)) for n in range(60)]
-    model = fit_quality_model(examples(spark, [*rows, (70, None, 0), (None, "x", 1), (71, "y", None)]))
+    rows = [(n, prose(n), 1) if n % 3 else (n, prose(n).replace(" ", "$$ "), 0) for n in range(60)]
+    rows += [(70, None, 0), (None, "x", 1), (71, "y", None)]
+    model = fit_quality_model(examples(spark, rows))
     new = [(1, prose("new")), (2, prose("new")), (3, prose("new").replace(" ", "$$ ")), *ODD_ROWS]
     scores = dict(tuples(score_quality(documents(spark, new), model)))
     assert scores.keys() == resolved(new).keys()
@@ -121,4 +122,6 @@ def test_models_without_examples_or_with_one_class(spark, count, expected):
     quality = score_quality(docs, fit_quality_model(labelled))
     toxicity = score_toxicity(docs, fit_toxicity_model(labelled, docs))
     for scores in (quality, toxicity):
-        assert [score for (score,) in tuples(scores, "score")] == pytest.approx([expected] * 2, abs=0.01)
+        assert dict(tuples(scores, "doc_id", "score")) == pytest.approx(
+            {1: expected, 2: expected}, abs=0.01
+        )

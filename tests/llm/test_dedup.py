@@ -46,10 +46,11 @@ def test_the_byte_check_parts_texts_whose_digests_collide(spark, tmp_path, monke
     stored = {"monday": [(1, "a"), (2, "b")], "tuesday": [(3, "b"), (4, "c")]}
     for day, rows in stored.items():
         Snapshot.seal(Batch.of(documents(spark, rows)), f"{tmp_path}/{day}")
-    snapshots = [Snapshot(f"{tmp_path}/{day}", documents(spark, rows)) for day, rows in stored.items()]
+    snapshots = [Snapshot(f"{tmp_path}/{day}", documents(spark, stored[day])) for day in stored]
     batch = Batch.of(documents(spark, list(enumerate("aabcdefghijkl", start=10))))
     found = screen_batch(batch, snapshots).where("stored_id IS NOT NULL")
-    assert sorted(tuples(found, "keep_id", "copies", "stored_id")) == [(11, 2, 1), (12, 1, 3), (13, 1, 4)]
+    matched = sorted(tuples(found, "keep_id", "copies", "stored_id"))
+    assert matched == [(11, 2, 1), (12, 1, 3), (13, 1, 4)]
 
 
 def test_exact_copies_of_a_corpus_equal_their_statement(spark, sample_dir):
@@ -142,7 +143,8 @@ def test_a_line_is_boilerplate_only_on_the_host_where_it_is_common(spark, as_if_
 
 
 def test_visible_text_has_a_line_per_block(spark):
-    html = '<title>T</title><script>x="</p>"</script><!-- c --><P>a <b>b</b><br>1 < 2 &amp;lt;<style>p{'
+    html = '<title>T</title><script>x="</p>"</script><!-- c -->'
+    html += "<P>a <b>b</b><br>1 < 2 &amp;lt;<style>p{"
     assert tuples(spark.range(1).select(visible_text(F.lit(html)))) == [("T\na b\n1 < 2 &lt;",)]
 
 

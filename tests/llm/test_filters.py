@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from skytally.errors import InvalidArgumentError
 from skytally.llm.bloom_filter import BlockedBloomFilter
@@ -14,7 +13,7 @@ from tests.support import assert_same_rows, records, tuples
 
 # Made-up addresses, each with its host, path, rule and verdict.
 JUDGED_URLS = {
-    "https://WWW.Example.com/en/A?x=/": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    "ftp://WWW.Example.com/en/A?x=/": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
     "http://a.b.c.example.com/en/#top": ("a.b.c.example.com", "/en/", "example.com/en/", "block"),
     "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -49,7 +48,7 @@ def benchmark(spark, rows):
 
 def test_a_bloom_filter_has_all_members_and_few_strangers(spark):
     bloom = BlockedBloomFilter.build(spark.range(20_000), "id", max_bytes=1 << 20)
-    passed = {key for (key,) in tuples(spark.range(120_000).where(bloom.might_contain(F.col("id"))))}
+    passed = {row.id for row in spark.range(120_000).where(bloom.might_contain("id")).collect()}
     assert passed >= set(range(20_000))
     assert len(passed) < 20_300
 
@@ -65,7 +64,8 @@ def test_the_longest_rule_decides_even_if_the_filter_is_full(spark, as_if_huge,
 
 def test_empty_tables_and_unknown_verdicts(spark):
     one_page = pages(spark, [(1, "http://a.test/")])
-    assert tuples(judge_urls(one_page, rules(spark, []), unlisted="block"), "verdict") == [("block",)]
+    unlisted = judge_urls(one_page, rules(spark, []), unlisted="block")
+    assert tuples(unlisted, "verdict") == [("block",)]
     assert judge_urls(pages(spark, []), rules(spark, URL_RULES)).isEmpty()
     with pytest.raises(InvalidArgumentError):
         judge_urls(one_page, rules(spark, [("a.test", "/", "maybe")]))
@@ -79,8 +79,8 @@ def test_a_corpus_equals_its_statement(spark, sample_dir, query):
 @pytest.mark.parametrize("max_broadcast", [1_000, 0])
 def test_windows_are_found_exactly(spark, as_if_huge, max_broadcast):
     item = words("item", 20)
-    items = [(1, " ".join(item)), *[(10, " ".join(item[:13]))] * 2, (2, "Short, item"), (3, "École")]
-    items += [(4, None), (5, "?!"), (None, "one")]
+    items = [(1, " ".join(item)), *[(10, " ".join(item[:13]))] * 2, (2, "Short, item")]
+    items += [(3, "École"), (4, None), (5, "?!"), (None, "one")]
     rows = [
         (1, f"{prose(1, 5)} {'-'.join(item).replace('a', 'A')}."),
         (2, " ".join(item[:12])),

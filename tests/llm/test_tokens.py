@@ -21,7 +21,7 @@ from tests.llm.texts import ODD_ROWS, documents, library_ids, prose, resolved
 from tests.support import records, tuples
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-AWKWARD = [*" \n\t\r.,'s|<a1éß×Σİ́  　\x85\x1c😀", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,'s|<a1éß×Σİ😀́\xa0 　\x85\x1c", "'ll", "<|endoftext|>"]
 
 
 def as_bytes(ids):
