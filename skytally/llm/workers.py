@@ -17,6 +17,9 @@ from skytally.sources.scratch import scratch_folder
 # Work arrays take some twenty times the memory of the text that they come from.
 BATCH_TEXT_BYTES = 2 << 20
 
+# Spark would send 64 MB at a time, and both the JVM and Python hold several such batches.
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 BatchStream = Iterator[pa.RecordBatch]
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -43,8 +46,11 @@ def ship_library(spark: SparkSession) -> None:
 def map_partitions(
     rows: DataFrame, work: Callable[[BatchStream], BatchStream], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for functions of this package."""
-    ship_library(rows.sparkSession)
+    """`mapInArrow` for functions of this package. Unless set, the transfer size is lowered."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, BATCH_TEXT_BYTES)
     return rows.mapInArrow(work, schema)
 
 
