@@ -5,6 +5,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -31,8 +32,7 @@ def ship_library(spark: SparkSession) -> None:
     if context in _supplied_contexts:
         return
     package, archive = Path(__file__).parents[1], io.BytesIO()
-    # A package that was imported from an archive came by --py-files and is there already.
-    if package.is_dir():
+    if not _executors_can_import(spark, package.name):
         with zipfile.ZipFile(archive, "w") as members:
             for module in package.rglob("*.py"):
                 members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
@@ -68,3 +68,9 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> BatchStream:
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // BATCH_TEXT_BYTES, return_index=True)
         for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, stop - first)
+
+
+def _executors_can_import(spark: SparkSession, name: str) -> bool:
+    one_row = spark.range(1, numPartitions=1)
+    echoed = one_row.mapInArrow(lambda rows: (row for row in rows if find_spec(name)), "id long")
+    return bool(echoed.collect())
