@@ -77,9 +77,9 @@ class Similarity:
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles` and `component_id`, the least id that links reach.
 
-    Work on a group of near copies grows with its size, not with its square: every set is first
-    held against the most typical holder of each prefix shingle. After that, only pairs that this
-    has not connected yet are looked at.
+    The pairs inside a group of near copies are not formed: every set is first held against the
+    most typical holder of each prefix shingle. After that, only pairs that this has not connected
+    yet are looked at.
 
     Null texts are empty, and a pair exactly at the threshold links. Odd ids and other columns
     follow `document_texts`; no documents give no rows.
@@ -137,7 +137,7 @@ class _PrefixIndex:
 
         distinct = only_documents(sets, copies.where("doc_id = set_id and size > 0"))
         self._sets = distinct.withColumnRenamed("doc_id", "set_id")
-        self._entries = materialize(_prefix_entries(self._sets))
+        self._entries = materialize(_prefix_entries(self._sets, similarity))
 
     def matches_with_hubs(self) -> DataFrame:
         """Each prefix entry beside that of the most typical set with the same shingle."""
@@ -150,29 +150,31 @@ class _PrefixIndex:
         """Each two entries of a shingle whose sets have another `label`, by default their id.
 
         Only entries outside the shingle's largest label are held against the others, so pairs
-        inside that label are never formed.
+        inside that label are never formed. They meet only sets of the sizes that they can reach.
         """
-        entries = self._entries.withColumn("set_id", F.col("own.set_id"))
+        entries = self._entries.select("*", "own.set_id", "own.size")
         labelled = lookup(entries, labels, ["set_id"])
-        entries = materialize(
-            labelled.select("shingle", "own", F.coalesce("label", "set_id").alias("label"))
+        entries = materialize(labelled.withColumn("label", F.coalesce("label", "set_id")))
+        cells = entries.groupBy("shingle", "label", "size").count()
+        lists = cells.groupBy("shingle").agg(
+            F.max_by("label", F.struct("count", "label")).alias("largest"),
+            F.collect_set("size").alias("sizes"),
+            (F.min("label") < F.max("label")).alias("mixed"),
         )
-        largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-        mixed = (
-            entries.groupBy("shingle", "label")
-            .agg(F.count("*").alias("count"), F.min("own.size").alias("smallest"))
-            .groupBy("shingle")
-            .agg(largest, F.count("*").alias("labels"), F.min("smallest").alias("smallest"))
-            .where("labels > 1")
-        )
-        least_needed = self._similarity.needed_overlap(F.col("own.size"), F.col("smallest"))
-        probes = (
-            salted_lookup(entries, mixed, ["shingle"], ["own.set_id"], "inner")
-            .where("label != largest")
-            .where(_early_enough(F.col("own"), least_needed, F.col("own.matches")))
-            .withColumnsRenamed({"own": "other", "label": "other_label"})
+
+        def reachable(size: Column) -> Column:
+            overlap = self._similarity.needed_overlap(F.col("own.size"), size)
+            return (size >= overlap) & _early_enough(F.col("own"), overlap, F.col("own.matches"))
+
+        listed = salted_lookup(entries, lists.where("mixed"), ["shingle"], ["set_id"], "inner")
+        probes = listed.where("label != largest").select(
+            "shingle",
+            "largest",
+            F.explode(F.filter("sizes", reachable)).alias("size"),
+            F.col("own").alias("other"),
+            F.col("label").alias("other_label"),
         )
-        matches = salted_lookup(entries, probes, ["shingle"], ["own.set_id"], "inner")
+        matches = salted_lookup(entries, probes, ["shingle", "size"], ["set_id"], "inner")
         return matches.where("label = largest or label > other_label")
 
     def verify(self, matches: DataFrame) -> DataFrame:
@@ -219,7 +221,7 @@ def _screened_out(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return unmatched.where(F.col("count") > F.col("spare")).select("doc_id", "size")
 
 
-def _prefix_entries(sets: DataFrame) -> DataFrame:
+def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """`shingle` and `own`, which describes its set and its place there, for every prefix.
 
     Shingles that only one set has come first. They match nothing, so they get no entry, and
@@ -240,7 +242,7 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
         .agg(by_rarity, *bitmap, F.count("*").alias("shared"), F.sum("others").alias("meetings"))
         .withColumn("shortest", (F.col("shared") - F.col("least_overlap") + 1).cast("int"))
         .where("shortest > 0")
-        .withColumn("matches", _cheapest_matches())
+        .withColumn("matches", _cheapest_matches(similarity))
     )
     prefix = F.slice("by_rarity.shingle", 1, F.col("shortest") + F.col("matches") - 1)
     # A set whose shingles are common is the likeliest to link with the others that share one.
@@ -250,15 +252,16 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
     return entries.select("shingle", own.alias("own"))
 
 
-def _cheapest_matches() -> Column:
+def _cheapest_matches(similarity: Similarity) -> Column:
     """The number of matches to demand for which joining plus verifying should cost least.
 
     A prefix joins as many entries as other sets hold its shingles. A candidate takes `matches`
-    of those, which bounds the number of candidates.
+    of those, which bounds the number of candidates. Partners are taken to be of the set's size.
     """
+    unmatched = F.col("shared") - similarity.needed_overlap(F.col("size"), F.col("size"))
 
     def option(matches: Column) -> Column:
-        lists = F.slice("by_rarity.others", 1, F.col("shortest") + matches - 1)
+        lists = F.slice("by_rarity.others", 1, F.greatest(unmatched + matches, F.lit(0)))
         joined = F.aggregate(lists, F.lit(0.0), lambda total, others: total + others)
         cost = joined + joined / matches * F.col("size") * _VERIFY_COST
         return F.struct(cost.alias("cost"), matches.alias("matches"))
