@@ -108,10 +108,11 @@ def test_toxicity_cites_examples_with_their_exact_cosine(spark):
         weights = (1 + np.log([zork, grue])) * idf
         return weights / np.linalg.norm(weights)
 
+    query = vector(zork=1, grue=2)
+    cosines = {3: query[0], 4: query[1], 5: query @ vector(zork=2, grue=1)}
     nearest = scored[1]["evidence"][0]
-    assert (nearest["doc_id"] % 6, nearest["label"]) == (5, 1)
-    cosine = vector(zork=1, grue=2) @ vector(zork=2, grue=1)
-    assert nearest["cosine"] == pytest.approx(cosine)
+    assert (nearest["doc_id"] % 6, nearest["label"]) == (max(cosines, key=cosines.get), 1)
+    assert nearest["cosine"] == pytest.approx(max(cosines.values()))
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
