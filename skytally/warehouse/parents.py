@@ -32,13 +32,14 @@ class StoredParents:
 
     def tickets(self) -> DataFrame:
         """The ticket rows of those flights."""
-        return self.wide_rows(self._warehouse.tickets_wide).select(*schemas.TICKETS.names)
+        wide = self.on_their_days(self._warehouse.tickets_wide)
+        return self.of_these_flights(wide.select(*schemas.TICKETS.names))
 
-    def wide_rows(self, wide: Table) -> DataFrame:
-        """Their rows in a wide table, read from their days and from that of unknown flights."""
+    def on_their_days(self, wide: Table) -> DataFrame:
+        """A wide table's rows on those flights' days and on the day of unknown flights."""
         stored = wide.read({day.year * 100 + day.month for day in self._days}, load_time=True)
         days = ", ".join(f"DATE '{day}'" for day in self._days)
-        return self.of_these_flights(stored.where(F.expr(f"departure_date IN ({days})")))
+        return stored.where(F.expr(f"departure_date IN ({days})"))
 
     @cached_property
     def _days(self) -> list[date]:

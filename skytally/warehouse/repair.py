@@ -47,23 +47,24 @@ _JOURNAL_COLUMNS = schema(MART.schema, rows_change=LONG)
 def repair_tickets(warehouse: Warehouse, news: DataFrame | None = None) -> DataFrame:
     """Give stored tickets the flight row that counts now; return the mart's corrections.
 
-    The tickets are those of the flight ids in `news`, or else of all that some ticket lacks.
+    The tickets are those of the flight ids in `news`, or else those that have no flight.
     """
     wide = warehouse.tickets_wide
-    parents = StoredParents(warehouse, _orphans(wide) if news is None else news)
+    suspects, parents = _suspects(warehouse, wide, news)
     widen = partial(widen_tickets, flights=parents.flights())
     revenue = money(F.sum(F.col("sign") * F.col("amount")))
-    journal = _repair(warehouse, wide, parents, FLIGHT, [*unknown_flight()], widen, revenue=revenue)
+    copied = list(unknown_flight())
+    journal = _repair(warehouse, wide, suspects, FLIGHT, copied, widen, revenue=revenue)
     return journal.select(*MART_KEY, "rows_change", F.col("revenue").alias("revenue_change"))
 
 
 def repair_passes(warehouse: Warehouse, news: DataFrame | None = None) -> DataFrame:
     """Likewise give stored passes the ticket and flight rows that count now."""
     wide = warehouse.boardings_wide
-    parents = StoredParents(warehouse, _orphans(wide) if news is None else news)
+    suspects, parents = _suspects(warehouse, wide, news)
     widen = partial(widen_passes, tickets=parents.tickets(), flights=parents.flights())
     traffic = {"boarded_count": F.sum("sign"), "rpk": F.sum(F.col("sign") * F.col("distance_km"))}
-    journal = _repair(warehouse, wide, parents, LEG, [*FARE, *unknown_flight()], widen, **traffic)
+    journal = _repair(warehouse, wide, suspects, LEG, [*FARE, *unknown_flight()], widen, **traffic)
     return journal.select(*MART_KEY, "rows_change", F.col("rpk").alias("rpk_change"))
 
 
@@ -102,13 +103,13 @@ def late_ticket_repair(
 def _repair(
     warehouse: Warehouse,
     wide: Table,
-    parents: StoredParents,
+    suspects: DataFrame,
     keys: Sequence[str],
     copied: Sequence[str],
     widen: Callable[[DataFrame], DataFrame],
     **measures: Column,
 ) -> DataFrame:
-    """Run the three steps on the rows of the parents' flights, and return the journal.
+    """Run the three steps on the suspect rows, and return the journal.
 
     `widen` looks up the `copied` columns by `keys`. Each changed row counts twice in the aggregates
     `measures`: with `sign` -1 under the mart key that it leaves, and +1 under the one it enters.
@@ -118,7 +119,7 @@ def _repair(
     if last := wide.last_load(writer):
         add_to_mart(warehouse, journal.read(), last)
 
-    version, suspects = wide.version(), parents.of_these_flights.exactly(parents.wide_rows(wide))
+    version = wide.version()
     if suspects.isEmpty():
         return journal.read().limit(0)
     retried = widen(suspects.withColumn("before", F.struct(*copied)).drop(*copied))
@@ -145,6 +146,12 @@ def _corrections(leaving: DataFrame, entering: DataFrame, measures: dict[str, Co
     return rows.where((F.col("rows_change") != 0) | has_any_measure())
 
 
-def _orphans(wide: Table) -> DataFrame:
+def _suspects(
+    warehouse: Warehouse, wide: Table, news: DataFrame | None
+) -> tuple[DataFrame, StoredParents]:
+    if news is not None:
+        parents = StoredParents(warehouse, news)
+        return parents.of_these_flights.exactly(parents.on_their_days(wide)), parents
     no_flight = reduce(and_, (F.col(name) == default for name, default in unknown_flight().items()))
-    return wide.read([EPOCH_MONTH]).where(no_flight)
+    orphans = wide.read([EPOCH_MONTH], load_time=True).where(no_flight)
+    return orphans, StoredParents(warehouse, orphans)

@@ -156,7 +156,8 @@ def test_housekeeping_merges_loads_and_keeps_every_row(spark, tiny_dir, warehous
         load_delivery(spark, tiny_dir, warehouse_dir, name)
     wide = Warehouse(spark, warehouse_dir).tickets_wide
     before = wide.read(load_time=True)
-    assert warehouse_housekeeping(spark, warehouse_dir, max_loads=2).isEmpty()
+    replaced = tuples(warehouse_housekeeping(spark, warehouse_dir, max_loads=2), "table_name")
+    assert replaced == [("aircraft_daily_rollup",)], "only Monday's rollup was superseded"
     unused = tuples(warehouse_housekeeping(spark, warehouse_dir, max_loads=1), "unused_folder")
     after = wide.read(load_time=True)
     assert_same_rows(after, before)
