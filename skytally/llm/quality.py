@@ -10,8 +10,10 @@ One task fits the bounded sample. Scoring is a single scan with a model of fixed
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ _WORD_WIDTHS, _SHAPE_WIDTHS = (1, 2), (1, 2, 3, 4)
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
 _CALIBRATION_FOLDS = 3
 
+# Per text, the ascending numbers of its distinct n-grams.
+Features = list[np.ndarray]
+
 
 def fit_quality_model(
     examples: DataFrame,
@@ -46,7 +51,7 @@ def fit_quality_model(
     """
 
     def with_features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        features = ngram_features(batch["text"]).to_arrow()
+        features = pa.array(ngram_features(batch["text"]), pa.list_(pa.int32()))
         return batch.drop_columns("text").append_column("features", features)
 
     sample = training_sample(examples, bound)
@@ -85,26 +90,26 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, features: Ragged, labels: np.ndarray, cost: float, tolerance: float
+        cls, features: Features, labels: np.ndarray, cost: float, tolerance: float
     ) -> QualityModel:
         """Fit all examples, and calibrate on margins from fits that left each example out."""
         folds, margins = np.arange(len(labels)) % _CALIBRATION_FOLDS, np.zeros(len(labels))
         for fold in range(_CALIBRATION_FOLDS):
             rest = folds != fold
-            partial_model = _fit_margins(features.take(rest), labels[rest], cost, tolerance)
-            margins[~rest] = partial_model.margins(features.take(~rest))
+            seen, unseen = (list(compress(features, part)) for part in (rest, ~rest))
+            margins[~rest] = _fit_margins(seen, labels[rest], cost, tolerance).margins(unseen)
         whole = _fit_margins(features, labels, cost, tolerance)
         return replace(whole, calibration=Calibration.fit(margins, labels))
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         return self.calibration(self.margins(ngram_features(texts)))
 
-    def margins(self, features: Ragged) -> np.ndarray:
-        products = (self.weights[own] @ _vector(own, self.ratios) for own in features.lists())
+    def margins(self, features: Features) -> np.ndarray:
+        products = (self.weights[own] @ _vector(own, self.ratios) for own in features)
         return np.fromiter(products, float) + self.bias
 
 
-def ngram_features(texts: pa.Array) -> Ragged:
+def ngram_features(texts: pa.Array) -> Features:
     """The numbers of the distinct word and shape n-grams of each text, ascending."""
     vocabulary, words = split_words(texts)
     shapes = vocabulary
@@ -114,20 +119,21 @@ def ngram_features(texts: pa.Array) -> Ragged:
     repeats[words.offsets[:-1][words.lengths > 0]] = False
     word_view = Ragged(hash_strings(pc.utf8_lower(vocabulary))[words.values], words.offsets)
     shape_view = Ragged(hash_strings(shapes)[words.values] + repeats, words.offsets)
-    grams = [ngram_hashes(word_view, n).values % _WORD_FEATURES for n in _WORD_WIDTHS]
-    for n in _SHAPE_WIDTHS:
-        grams.append(ngram_hashes(shape_view, n).values % _SHAPE_FEATURES + _WORD_FEATURES)
-    numbers = np.stack(grams, axis=1, dtype=np.int32, casting="unsafe")
-    return Ragged(numbers.ravel(), words.offsets * len(grams)).distinct()
+    views = [(word_view, width, 0, _WORD_FEATURES) for width in _WORD_WIDTHS]
+    views += [(shape_view, width, _WORD_FEATURES, _SHAPE_FEATURES) for width in _SHAPE_WIDTHS]
+    numbers = np.empty((len(words.values), len(views)), np.int32)
+    for column, (view, width, first, count) in zip(numbers.T, views):
+        column[:] = first + ngram_hashes(view, width).values % count
+    return Ragged(numbers.ravel(), words.offsets * len(views)).distinct().lists()
 
 
-def log_count_ratios(features: Ragged, labels: np.ndarray) -> np.ndarray:
+def log_count_ratios(features: Features, labels: np.ndarray) -> np.ndarray:
     """Per feature, the log of its smoothed share in class 1 over that in class 0.
 
     A feature of a single example says nothing about others and gets 0.
     """
     counts = np.zeros((2, _FEATURES), np.float32)
-    for own, label in zip(features.lists(), labels):
+    for own, label in zip(features, labels):
         counts[label, own] += 1
     seen = counts.sum(axis=0) > 1
     shares = (counts[:, seen] + 1) / (counts[:, seen] + 1).sum(axis=1, keepdims=True)
@@ -137,28 +143,31 @@ def log_count_ratios(features: Ragged, labels: np.ndarray) -> np.ndarray:
 
 
 def dual_coordinate_descent(
-    vectors: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: float, tolerance: float
+    vector_of: Callable[[int], tuple[np.ndarray, np.ndarray]],
+    signs: np.ndarray,
+    cost: float,
+    tolerance: float,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias of a hinge-loss machine on sparse vectors of (places, values).
+    """The weights and bias of a hinge-loss machine; an example is sparse, as (places, values).
 
     Each step solves for one example's dual variable. Examples that rest at a bound are skipped
     until the others have settled; the fit ends with a pass over all that changes nothing.
     """
     weights, bias = np.zeros(_FEATURES, np.float32), 0.0
-    duals, signs = [0.0] * len(vectors), signs.tolist()
-    curvatures = [float(values @ values) + 1 for _, values in vectors]
-    everyone, random = list(range(len(vectors))), np.random.default_rng(0)
+    duals, signs = [0.0] * len(signs), signs.tolist()
+    everyone, random = list(range(len(signs))), np.random.default_rng(0)
     active = everyone
     while True:
         unsettled, moved = [], False
         for example in random.permutation(active).tolist():
-            (places, values), sign, dual = vectors[example], signs[example], duals[example]
+            (places, values), sign, dual = vector_of(example), signs[example], duals[example]
             gradient = sign * (float(weights[places] @ values) + bias) - 1
             if dual == (0 if gradient > 0 else cost):
                 continue
             unsettled.append(example)
             if abs(gradient) > tolerance:
-                duals[example] = min(max(dual - gradient / curvatures[example], 0), cost)
+                curvature = float(values @ values) + 1
+                duals[example] = min(max(dual - gradient / curvature, 0), cost)
                 step, moved = sign * (duals[example] - dual), True
                 weights[places] += step * values
                 bias += step
@@ -177,20 +186,26 @@ def _vector(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 
 
 def _fit_margins(
-    features: Ragged, labels: np.ndarray, cost: float, tolerance: float
+    features: Features, labels: np.ndarray, cost: float, tolerance: float
 ) -> QualityModel:
     ratios = log_count_ratios(features, labels)
-    vectors = [(own, _vector(own, ratios)) for own in features.lists()]
-    return QualityModel(ratios, *dual_coordinate_descent(vectors, 2 * labels - 1, cost, tolerance))
+
+    def vector_of(example: int) -> tuple[np.ndarray, np.ndarray]:
+        places = features[example].astype(np.intp)
+        return places, _vector(places, ratios)
+
+    weights, bias = dual_coordinate_descent(vector_of, 2 * labels - 1, cost, tolerance)
+    return QualityModel(ratios, weights, bias)
 
 
 def _fit_task(cost: float, tolerance: float, batches: BatchStream) -> BatchStream:
-    batches = list(batches)
-    if not batches:
+    features, labels = [], []
+    for batch in batches:
+        features += Ragged.from_arrow(batch["features"]).lists()
+        labels += batch["label"].to_pylist()
+    if not labels:
         return
-    sample = pa.concat_batches(batches)
-    batches.clear()
-    features, labels = Ragged.from_arrow(sample["features"]), sample["label"].to_numpy()
-    model = QualityModel.fit(features, labels, cost, tolerance)
+    model = QualityModel.fit(features, np.array(labels), cost, tolerance)
+    features.clear()
     fitted = dict(ratios=model.ratios.tobytes(), weights=model.weights.tobytes(), bias=model.bias)
     yield pa.RecordBatch.from_pylist([fitted | vars(model.calibration)])

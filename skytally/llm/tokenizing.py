@@ -8,7 +8,6 @@ and the ids are put together again. That gives the library's own result several
 import itertools
 import os
 import string
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from tokenizers import Tokenizer
 
 from skytally.errors import InvalidArgumentError
 from skytally.llm.ragged import Ragged, offsets_of
+from skytally.llm.workers import kept_between_tasks
 from skytally.sources.files import Location
 
 ID_TYPE = np.dtype("<u4")
@@ -97,12 +97,11 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The worker's encoder, which outlives a task."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return kept_between_tasks(definition, Encoder)
 
 
 _OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)

@@ -5,8 +5,10 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
+from functools import partial
 from importlib.util import find_spec
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ BATCH_TEXT_BYTES = 2 << 20
 _TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchStream = Iterator[pa.RecordBatch]
+Tool = TypeVar("Tool")
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+_kept_by_worker: dict[str, object] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -58,7 +62,15 @@ def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply `work` to batches whose column `text` is of bounded size."""
-    return map_partitions(rows, lambda batches: map(work, small_batches(batches)), schema)
+    return map_partitions(rows, partial(_work_on_texts, work), schema)
+
+
+def kept_between_tasks(definition: str, build: Callable[[str], Tool]) -> Tool:
+    """`build(definition)`, which the worker keeps until it needs another or runs `map_texts`."""
+    if definition not in _kept_by_worker:
+        _make_room()
+        _kept_by_worker[definition] = build(definition)
+    return _kept_by_worker[definition]
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> BatchStream:
@@ -70,6 +82,19 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> BatchStream:
             yield batch.slice(first, stop - first)
 
 
+def _work_on_texts(
+    work: Callable[[pa.RecordBatch], pa.RecordBatch], batches: BatchStream
+) -> BatchStream:
+    _make_room()
+    return map(work, small_batches(batches))
+
+
+def _make_room() -> None:
+    _kept_by_worker.clear()
+    # With one allocator for both, NumPy can reuse what Arrow has freed, and the other way round.
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _executors_can_import(spark: SparkSession, name: str) -> bool:
     one_row = spark.range(1, numPartitions=1)
     echoed = one_row.mapInArrow(lambda rows: (row for row in rows if find_spec(name)), "id long")

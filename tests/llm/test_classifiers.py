@@ -41,7 +41,8 @@ def test_the_block_max_index_finds_the_exact_neighbours(block_size):
 
 def test_dual_descent_finds_the_widest_margin():
     points = [(np.array([0]), np.array([x], np.float32)) for x in (1, 0, 3, 5)]
-    weights, bias = dual_coordinate_descent(points, np.array([-1, -1, 1, 1]), 100.0, 1e-4)
+    signs = np.array([-1, -1, 1, 1])
+    weights, bias = dual_coordinate_descent(lambda example: points[example], signs, 100.0, 1e-4)
     assert (weights[0], bias) == pytest.approx((1, -2), abs=1e-2)
 
 
