@@ -51,8 +51,12 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """`doc_id`, `text` and `label` of the documents that have a label and are not held out."""
-    known = labels.where(~is_held_out()).select("doc_id", F.col(label).alias("label")).dropna()
+    """`doc_id`, `text` and `label` of the documents that have a label and are not held out.
+
+    Of several labels for one document, the greatest counts.
+    """
+    training = labels.where(~is_held_out() & F.col(label).isNotNull())
+    known = training.groupBy("doc_id").agg(F.max(label).alias("label"))
     return docs.select("doc_id", "text").join(broadcast_if_few(known), "doc_id")
 
 

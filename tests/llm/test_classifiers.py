@@ -67,6 +67,11 @@ def test_held_out_labels_are_never_learnt_from(spark, sample_dir):
     assert labelled_texts(docs, labels, "toxic").where(is_held_out()).isEmpty()
 
 
+def test_the_greatest_of_several_labels_counts(spark):
+    labels = table(spark, [(1, 0), (1, 1), (1, None)], doc_id=pa.int64(), toxic=pa.int32())
+    assert tuples(labelled_texts(documents(spark, [(1, "a")]), labels, "toxic")) == [(1, "a", 1)]
+
+
 @pytest.mark.parametrize("query, label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_both_classes_are_predicted_on_held_out_documents(spark, sample_dir, query, label):
     # The smaller sample holds out only six toxic documents, too few to measure a recall on.
