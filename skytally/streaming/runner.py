@@ -73,11 +73,11 @@ def follow(warehouse: Warehouse, flows: Iterable[Flow], every_seconds: int | Non
         stops.callback(end)
         running = [start(flow) for flow in flows]
         while running:
-            if not running[0].awaitTermination(1):
-                running.append(running[0])
+            query = running.pop(0)
+            if not query.awaitTermination(1):
+                running.append(query)
             elif stays_on:
                 break
-            running.pop(0)
 
 
 def drain(

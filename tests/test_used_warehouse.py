@@ -11,6 +11,7 @@ from skytally.errors import MissingTableError, ReconciliationError
 from skytally.functions.dates import DateWindow
 from skytally.jobs import JOBS
 from skytally.quality.gate import quarantine
+from skytally.sources.feeds import FEEDS
 from skytally.warehouse.layout import Warehouse
 from tests.datasets import (
     Landing,
@@ -138,12 +139,17 @@ def test_the_live_warehouse_corrects_children_across_stops(spark, landing, run,
 def test_the_live_warehouse_stays_on_through_a_refresh(spark, landing, run, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
 
+    def is_stored(word):
+        return tuples(warehouse.current_statuses(), "status") == [(word,)]
+
     def deliver_and_await(word, updated):
         landing.deliver(flight_statuses=[status(FIRST, word, updated)])
         deadline = time.monotonic() + 180
-        while tuples(warehouse.current_statuses(), "status") != [(word,)]:
+        while not is_stored(word) or len(spark.streams.active) < len(FEEDS):
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.5)
+        for query in spark.streams.active:
+            query.processAllAvailable()
 
     run("warehouse_full_refresh")
     with ThreadPoolExecutor() as pool:
