@@ -65,6 +65,15 @@ class Ragged(NamedTuple):
         values = table.values[ranges(table.offsets[self.values], lengths)]
         return Ragged(values, offsets_of(lengths)[self.offsets])
 
+    def followed_by(self, other: Ragged) -> Ragged:
+        offsets = np.append(self.offsets, other.offsets[1:] + len(self.values))
+        return Ragged(np.append(self.values, other.values), offsets)
+
+    def to_binary(self) -> pa.LargeBinaryArray:
+        """Each list as the bytes of its values."""
+        buffers = [None, *map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 

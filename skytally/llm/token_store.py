@@ -19,9 +19,9 @@ from skytally.errors import InvalidArgumentError
 from skytally.llm import patched_blocks
 from skytally.llm.corpus import document_texts
 from skytally.llm.patched_blocks import BLOCK_VALUES
-from skytally.llm.ragged import offsets_of
+from skytally.llm.ragged import Ragged, offsets_of
 from skytally.llm.shards import shard_starts
-from skytally.llm.tokenizing import ID_TYPE, encoder_for, share_tokenizer
+from skytally.llm.tokenizing import encoder_for, share_tokenizer
 from skytally.llm.workers import BatchStream, map_partitions, small_batches
 
 _SEGMENTS = (
@@ -111,16 +111,14 @@ def _decode(segment: dict, first: int, stop: int) -> np.ndarray:
 def _decode_documents(batches: BatchStream) -> BatchStream:
     for batch in batches:
         for segment in batch.to_pylist():
-            ids = _decode(segment, 0, segment["n_tokens"])
             offsets = offsets_of(segment["doc_lengths"])
-            buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids)]
-            per_document = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+            ids = Ragged(_decode(segment, 0, segment["n_tokens"]), offsets)
             yield pa.record_batch(
                 {
                     "doc_id": segment["doc_ids"],
                     "start": segment["start"] + offsets[:-1],
                     "n_tokens": segment["doc_lengths"],
-                    "ids": per_document.cast(pa.binary()),
+                    "ids": ids.to_binary().cast(pa.binary()),
                 }
             )
 

@@ -12,17 +12,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from skytally.errors import InvalidArgumentError
+from skytally.llm.piece_cache import PieceCache
 from skytally.llm.ragged import Ragged, offsets_of
 from skytally.llm.workers import kept_between_tasks
 from skytally.sources.files import Location
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_PIECES = 650_000
+MAX_REMEMBERED_PIECES = 800_000
+
+# The library's overhead per text is that of a word or two, so plain words share a text.
+_WORDS_PER_TEXT, _SEPARATOR = 64, " 0"
+
+_OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)
 
 # A tokenizer is only given pieces if that changes nothing on this text.
 _PROBE = "It's 1234.5%, (isn't) it?\nYes.\n\nÉté  déjà,  vu!\tA-b_c d\r\n e\n中文 x.y \nend. "
@@ -50,7 +57,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._cache = PieceCache(MAX_REMEMBERED_PIECES)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._kinds = _byte_kinds(never_cut="".join(added))
         probe = [_PROBE, *(f"a{token} b  {token}\nc" for token in added)]
@@ -77,24 +84,32 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content.values)]
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = Ragged.from_bytes(self._recall(distinct).take(coded.indices))
+        known, places = self._recall(coded.dictionary)
+        ids = Ragged.from_bytes(known.to_binary().take(places[coded.indices.to_numpy()]))
         offsets = ids.offsets[np.searchsorted(cuts, content.offsets)] // ID_TYPE.itemsize
         return Ragged(ids.values.view(ID_TYPE), offsets)
 
-    def _recall(self, pieces: list[str]) -> pa.Array:
-        """The bytes of each piece's ids."""
-        found = list(map(self._known.get, pieces))
-        gaps = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_whole([pieces[place] for place in gaps])
-        content, bounds = encoded.values.tobytes(), (encoded.offsets * ID_TYPE.itemsize).tolist()
-        for place, start, stop in zip(gaps, bounds, bounds[1:]):
-            found[place] = self._known[pieces[place]] = content[start:stop]
-        if len(self._known) > MAX_REMEMBERED_PIECES:
-            # Frequent pieces are met early, so the latest ones make room.
-            for _ in range(len(self._known) - MAX_REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
-        return pa.array(found, pa.large_binary())
+    def _recall(self, pieces: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """Lists of ids, and which of them belongs to each piece."""
+        remembered, new = self._cache.get(pieces)
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(new), "^ [A-Za-zÀ-ÿ]+$"))
+        new = np.concatenate([new[is_word], new[~is_word]])
+        texts, words = pieces.take(new).to_numpy(zero_copy_only=False).tolist(), is_word.sum()
+        encoded = self._encode_words(texts[:words]).followed_by(self._encode_whole(texts[words:]))
+        self._cache.put(pieces.take(new), encoded)
+        places = np.arange(len(pieces))
+        places[new] = len(pieces) + np.arange(len(new))
+        return remembered.followed_by(encoded), places
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """`_encode_whole` for pieces that are a space and letters, with a digit between them."""
+        groups = (words[at : at + _WORDS_PER_TEXT] for at in range(0, len(words), _WORDS_PER_TEXT))
+        ids = self._encode_whole([_SEPARATOR.join([*group, ""]) for group in groups]).values
+        separator = self._encode_whole([_SEPARATOR]).values
+        ends = np.isin(ids, separator)
+        if len(separator) != 1 or ends.sum() != len(words):
+            return self._encode_whole(words)
+        return Ragged(ids, np.append(0, np.flatnonzero(ends) + 1)).where(~ends)
 
 
 def encoder_for(definition: str) -> Encoder:
@@ -104,9 +119,6 @@ def encoder_for(definition: str) -> Encoder:
     return kept_between_tasks(definition, Encoder)
 
 
-_OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)
-
-
 def _byte_kinds(never_cut: str) -> bytes:
     """A translation table from a byte of UTF-8 to its kind."""
     kinds = bytearray([_OTHER]) * 256
