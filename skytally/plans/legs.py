@@ -12,6 +12,7 @@ from skytally.functions.dates import micros, utc_day
 from skytally.functions.kpis import ratio, sum_money
 from skytally.operators.joins import lookup, never_broadcast
 from skytally.operators.ordered import OrderedGroups, ordered_groups
+from skytally.operators.skew import hot_keys
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable
 from skytally.plans.keys import DEPARTURE_ORDER, FLIGHT, LEG, ROUTE
@@ -28,7 +29,13 @@ def paid_fares(tickets: DataFrame, flights_raw: DataFrame) -> DataFrame:
 
 
 def net_sales(tickets: DataFrame) -> DataFrame:
-    """`first_sales` with `net_amount`: the fare plus refunds, upgrades and fees, each once."""
+    """`first_sales` with `net_amount`: the fare plus refunds, upgrades and fees, each once.
+
+    One shuffle by leg serves both groupings. If a leg is too large for a task, each grouping has
+    its own instead, and shrinks that leg before it.
+    """
+    if hot_keys(tickets, LEG).isEmpty():
+        tickets = tickets.repartition(*LEG)
     charges = tickets.groupBy(*schemas.SALE.names).agg(F.min("received_at").alias("received_at"))
     sales = charges.groupBy(*LEG).agg(
         F.min(F.struct(*SALE_ORDER)).alias("first"), sum_money("amount").alias("net_amount")

@@ -9,12 +9,13 @@ from skytally.jobs import JOBS
 from skytally.operators.joins import lookup, salted_lookup
 from skytally.operators.keyed import first_per_key
 from skytally.operators.skew import MAX_GROUP_ROWS_SETTING
+from skytally.plans.legs import net_sales
 from skytally.plans.wide import widen_passes
 from skytally.sources.feeds import Sources
 from skytally.sources.tables import Load
 from skytally.warehouse.colocation import widen_stored_passes
 from skytally.warehouse.layout import Warehouse
-from tests.support import final_plan, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 
 def test_a_hot_key_is_split_in_a_lookup(spark, settings):
@@ -55,6 +56,17 @@ def test_widening_passes_shuffles_tickets_once_and_stored_ones_never(spark, tiny
     assert not re.search(by_leg, final_plan(wide))
 
 
+def test_net_sales_shuffle_tickets_once_unless_a_leg_is_hot(spark, settings, messy_dir):
+    tickets = Sources(spark, messy_dir).tickets
+    usual = net_sales(tickets)
+    assert final_plan(usual).count("Exchange hashpartitioning") == 1
+
+    settings({MAX_GROUP_ROWS_SETTING: 1})
+    guarded = net_sales(tickets)
+    assert final_plan(guarded).count("Exchange hashpartitioning") == 2
+    assert_same_rows(guarded, usual)
+
+
 def test_colocated_tables_are_matched_without_moving_data(spark, tiny_dir):
     plan = final_plan(JOBS["colocated_ticket_pass_match"](spark, tiny_dir))
     assert plan.count("Bucketed: true") == 2
