@@ -21,7 +21,7 @@ TURN_END = "<|im_end|>\n"
 
 _CONTROL = "<|"
 _SIGN = "␛"
-_AS_IT_IS, _CONTROLS_ESCAPED, _SIGNS_ESCAPED = range(3)
+_LEVELS = _AS_IT_IS, _CONTROLS_ESCAPED, _SIGNS_ESCAPED = range(3)
 
 
 def format_conversations(
@@ -45,13 +45,15 @@ def format_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    rendered = source.withColumns(
-        {"conversation": F.to_json(F.struct("conv_id")), "rendered": _round_tripped()}
+    # A turn travels with its level and size, not its rendering, so each text is shuffled once.
+    rendered = F.coalesce(*(F.when(F.col("level") == level, _render(level)) for level in _LEVELS))
+    sized = source.withColumn("level", _lowest_safe_level()).withColumns(
+        {"conversation": F.to_json(F.struct("conv_id")), "size": F.length(rendered)}
     )
-    in_order = ordered_groups(rendered, ["conversation"], ["unnumbered", "turn", "role", "text"])
-    placed = in_order.running_sum("end", F.length("rendered")).rows
-    start = F.col("end") - F.length("rendered")
-    turn = F.struct(start.alias("start"), "rendered", "role", "text")
+    in_order = ordered_groups(sized, ["conversation"], ["unnumbered", "turn", "role", "text"])
+    placed = in_order.running_sum("end", F.col("size")).rows
+    start = F.col("end") - F.col("size")
+    turn = F.struct(start.alias("start"), rendered.alias("rendered"), "role", "text")
     parts = placed.groupBy("conversation", "conv_id", F.floor(start / part_chars).alias("part"))
     parts = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     parts = parts.withColumn("joined", F.array_join("turns.rendered", ""))
@@ -113,11 +115,10 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     )
 
 
-def _round_tripped() -> Column:
-    """The row's turn at the lowest level of escaping at which it parses back as itself."""
+def _lowest_safe_level() -> Column:
+    """The lowest level of escaping at which the row's turn parses back as itself."""
     source = _turn(F.col("role"), F.col("text"))
-    attempts = map(_render, (_AS_IT_IS, _CONTROLS_ESCAPED, _SIGNS_ESCAPED))
-    return F.coalesce(*(F.when(_parse_turn(attempt) == source, attempt) for attempt in attempts))
+    return F.coalesce(*(F.when(_parse_turn(_render(level)) == source, level) for level in _LEVELS))
 
 
 def _render(level: int) -> Column:
