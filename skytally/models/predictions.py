@@ -53,8 +53,9 @@ def no_show_model(
 
     def legs_on(flights: DataFrame) -> DataFrame:
         narrow = KeyFilter(flights, "flight_id")
-        sales = with_boarded(first_sales(narrow(sources.tickets)), narrow(sources.passes))
-        return on_flights(sales, flights).withColumns({**features, "no_show": ~F.col("boarded")})
+        tickets, passes = narrow(sources.tickets), narrow(sources.passes)
+        legs = on_flights(with_boarded(first_sales(tickets), passes), flights, tickets)
+        return legs.withColumns({**features, "no_show": ~F.col("boarded")})
 
     past, future = _split(_flown(sources), cutoff, legs_on)
     scored = with_probability(future, past, "no_show", list(features), NO_SHOW_PENALTY)
@@ -95,8 +96,9 @@ def fare_model(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUT
     }
 
     def paid_legs_on(flights: DataFrame) -> DataFrame:
-        sales = first_sales(KeyFilter(flights, "flight_id")(sources.tickets))
-        return on_flights(sales.where(F.col("amount") > 0), flights).withColumns(features)
+        tickets = KeyFilter(flights, "flight_id")(sources.tickets)
+        paid = first_sales(tickets).where(F.col("amount") > 0)
+        return on_flights(paid, flights, tickets).withColumns(features)
 
     flights = with_route_distance(timetable(sources.flights), sources.airports)
     past, future = _split(flights, cutoff, paid_legs_on)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.graph import connected_components
-from skytally.operators.joins import lookup
+from skytally.operators.joins import lookup, salted_lookup
 from skytally.plans.flights import timetable
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.plans.legs import itineraries
@@ -14,7 +14,8 @@ from skytally.sources.scratch import materialize
 
 def flight_groups(flights_raw: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each flight with the smallest id and the size of the group that connections put it in."""
-    legs = lookup(tickets.select(*LEG).distinct(), timetable(flights_raw), FLIGHT, "inner")
+    booked = tickets.select(*LEG).distinct()
+    legs = salted_lookup(booked, timetable(flights_raw), FLIGHT, ["ticket_no"], "inner", tickets)
     connections = itineraries(legs, tickets).rows.where("connects")
     links = connections.select("inbound.flight_id", "flight_id").toDF("source", "target")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import micros, utc_day
 from skytally.functions.kpis import ratio, sum_money
-from skytally.operators.joins import lookup, never_broadcast
+from skytally.operators.joins import never_broadcast, salted_lookup
 from skytally.operators.ordered import OrderedGroups, ordered_groups
 from skytally.operators.skew import hot_keys
 from skytally.plans.dictionaries import with_aircraft
@@ -25,7 +25,8 @@ LONGEST_TRANSFER = timedelta(hours=24)
 def paid_fares(tickets: DataFrame, flights_raw: DataFrame) -> DataFrame:
     """The ticket rows, repeats included, with a positive amount and a known flight's route."""
     routes = timetable(flights_raw).select(*FLIGHT, *ROUTE)
-    return lookup(tickets.where(F.col("amount") > 0), routes, FLIGHT, "inner")
+    paid = tickets.where(F.col("amount") > 0)
+    return salted_lookup(paid, routes, FLIGHT, ["ticket_no", "received_at"], "inner")
 
 
 def net_sales(tickets: DataFrame) -> DataFrame:
@@ -49,10 +50,13 @@ def with_boarded(sales: DataFrame, passes: DataFrame) -> DataFrame:
     return sales.join(never_broadcast(scanned), list(LEG), "left").fillna(False, ["boarded"])
 
 
-def on_flights(sales: DataFrame, flights: DataFrame) -> DataFrame:
-    """The sales on the given flights (one row each), with their columns and `lead_days`."""
+def on_flights(sales: DataFrame, flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The sales on the given flights (one row each), with their columns and `lead_days`.
+
+    `tickets` is the feed behind the sales. Flights that are crowded there are split by ticket.
+    """
     dated = sales.drop("flight_no").withColumnRenamed("received_at", "sold_at")
-    legs = lookup(dated, flights, FLIGHT, "inner")
+    legs = salted_lookup(dated, flights, FLIGHT, ["ticket_no"], "inner", tickets)
     return legs.withColumn("lead_days", F.datediff("departure_date", utc_day("sold_at")))
 
 

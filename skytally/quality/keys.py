@@ -1,23 +1,26 @@
 """Audits of the feeds' keys and of the links between them."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import utc_day
-from skytally.operators.joins import aligned_lookup, lookup, union_labelled
+from skytally.operators.joins import aligned_lookup, salted_lookup, union_labelled
 from skytally.plans.keys import FLIGHT, LEG, STATUS_KEY
 from skytally.plans.statuses import dated_statuses
 from skytally.plans.wide import last_passes
 from skytally.sources.feeds import Sources
 
+_lookup_split_by_arrival = partial(salted_lookup, spread_by=["received_at"])
+
 
 def link_audit(
     children: DataFrame,
     parents: DataFrame,
     keys: Sequence[str],
-    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = _lookup_split_by_arrival,
 ) -> DataFrame:
     """Per day of arrival, the children whose parent is missing or came after them."""
     arrivals = parents.groupBy(*keys).agg(F.min("received_at").alias("parent_at"))

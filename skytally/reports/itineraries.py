@@ -66,7 +66,8 @@ def ticket_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticket's legs in order, with price, booking lead, boarding and connections."""
     sources = Sources(spark, source_dir)
     sales = with_boarded(net_sales(sources.tickets), sources.passes)
-    legs = on_flights(sales, timetable(sources.flights).drop("flight_no", "aircraft_code"))
+    flights = timetable(sources.flights).drop("flight_no", "aircraft_code")
+    legs = on_flights(sales, flights, sources.tickets)
     return (
         itineraries(legs, sources.tickets)
         .position("leg_no")
@@ -95,12 +96,12 @@ def missed_connections(
     """Booked connections that delays or cancellations broke, per transfer airport and month."""
     sources = Sources(spark, source_dir)
     sales = with_boarded(net_sales(sources.tickets), sources.passes)
-    legs = on_flights(sales, outcomes(sources.flights, sources.statuses))
+    legs = on_flights(sales, outcomes(sources.flights, sources.statuses), sources.tickets)
     return broken_connections(legs, sources.tickets, timedelta(minutes=min_transfer_minutes))
 
 
 def origin_destination_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where passengers really travel from and to, with connecting legs chained into journeys."""
     sources = Sources(spark, source_dir)
-    legs = on_flights(net_sales(sources.tickets), timetable(sources.flights))
+    legs = on_flights(net_sales(sources.tickets), timetable(sources.flights), sources.tickets)
     return flows(journeys(itineraries(legs, sources.tickets)))

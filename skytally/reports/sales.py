@@ -86,10 +86,12 @@ def fare_class_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each route's sales, revenue and no-show rate by fare class."""
     sources = Sources(spark, source_dir)
     sales = with_boarded(net_sales(sources.tickets), sources.passes)
-    return class_mix(on_flights(sales, outcomes(sources.flights, sources.statuses)))
+    flights = outcomes(sources.flights, sources.statuses)
+    return class_mix(on_flights(sales, flights, sources.tickets))
 
 
 def booking_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """How sales build up before departure, per route and month."""
     sources = Sources(spark, source_dir)
-    return sales_curve(on_flights(first_sales(sources.tickets), timetable(sources.flights)))
+    sales = first_sales(sources.tickets)
+    return sales_curve(on_flights(sales, timetable(sources.flights), sources.tickets))

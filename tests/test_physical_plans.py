@@ -9,7 +9,7 @@ from skytally.jobs import JOBS
 from skytally.operators.joins import lookup, salted_lookup
 from skytally.operators.keyed import first_per_key
 from skytally.operators.skew import MAX_GROUP_ROWS_SETTING
-from skytally.plans.legs import net_sales
+from skytally.plans.legs import net_sales, on_flights
 from skytally.plans.wide import widen_passes
 from skytally.sources.feeds import Sources
 from skytally.sources.tables import Load
@@ -43,6 +43,18 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, settings):
     assert sum(sizes) == 60_000 and max(sizes) < 15_000
 
 
+def test_a_crowded_flights_sales_are_spread_without_adaptive_execution(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    settings({MAX_GROUP_ROWS_SETTING: 500})
+    sales = spark.range(60_000).selectExpr(
+        "id AS ticket_no", "if(id % 3 = 0, id, 0) AS flight_id", "now() AS received_at"
+    )
+    flights = spark.range(60_000).selectExpr("id AS flight_id", "current_date() AS departure_date")
+    per_task = on_flights(sales, flights, sales).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tuples(per_task)]
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000
+
+
 def test_widening_passes_shuffles_tickets_once_and_stored_ones_never(spark, tiny_dir):
     sources, warehouse = Sources(spark, tiny_dir), Warehouse(spark)
     by_leg = r"Exchange hashpartitioning\(ticket_no"

@@ -69,6 +69,7 @@ def test_on_a_year_of_feeds(spark, sample_dir, job):
         "flight_metrics",
         "incremental_batch_load",
         "origin_destination_flows",
+        "parent_link_audit",
         "quality_gated_load",
         "status_history",
         "ticket_legs",
