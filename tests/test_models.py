@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from statistics import NormalDist
 
 import numpy as np
@@ -77,6 +78,15 @@ def test_late_evenings_and_a_slow_airport_are_learnt(spark, tmp_path):
     assert found.probability.mean() == pytest.approx(found.late.mean(), abs=0.06)
 
 
+def test_late_departures_of_a_whole_year_are_ranked_and_calibrated(spark, sample_dir):
+    # The smaller sample has under a thousand training flights, too few to calibrate on.
+    year_dir = str(Path(sample_dir).with_name("sf0.1"))
+    found = frame(predictions.late_departure_model(spark, year_dir))
+    assert found.flight_id.is_unique and found.probability.between(0, 1).all()
+    assert area_under_roc(found.late, found.probability) >= 0.6
+    assert found.probability.mean() == pytest.approx(found.late.mean(), abs=0.06)
+
+
 def test_fares_are_predicted_far_better_than_by_the_median(spark, sample_dir):
     legs = frame(stated("ticket_legs", sample_dir)).astype({"amount": float}).query("amount > 0")
     found = frame(predictions.fare_model(spark, sample_dir)).astype({"amount": float})
