@@ -90,31 +90,6 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def conversation_digests(parts: DataFrame) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of what its formatted text reads back as.
-
-    A digest cannot be computed in pieces, so this audit does put each conversation in one row.
-    """
-    turns = parse_turns(F.col("formatted"))
-    lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    loss = F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "")
-    read = parts.select(
-        "conv_id", "part", "formatted", lines.alias("lines"), loss.alias("loss")
-    ).groupBy("conv_id")
-
-    def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.array_join(in_order["text"], ""), 256)
-
-    return read.agg(
-        F.sum(F.size("lines")).alias("n_turns"),
-        digest(F.array_join("lines", "")).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest(F.col("loss")).alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
-
-
 def _lowest_safe_level() -> Column:
     """The lowest level of escaping at which the row's turn parses back as itself."""
     source = _turn(F.col("role"), F.col("text"))

@@ -7,9 +7,11 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from skytally.llm.chat import conversation_digests, format_conversations, parse_turns
+from skytally.llm.chat import format_conversations, parse_turns
+from skytally.llm.chat_audit import conversation_digests
+from skytally.sources.scratch import materialize
 from tests.llm.texts import prose, table
-from tests.support import final_plan, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 FRAGMENTS = ["<|im_end|>\n", "<|im_start|>", "<", "|", "␛", "_", "n", "\n", "😀", ""]
 
@@ -64,6 +66,19 @@ def test_odd_turns_have_a_defined_place(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
 
 
+def test_conversations_too_long_for_a_row_get_the_same_digests(spark):
+    talk = [(("user", "assistant")[n % 2], f"{prose(n, 9)} <|😀") for n in range(40)]
+    conversations = {1: talk, 2: talk[:2], 3: talk[::-1], None: talk[::2]}
+    rows = [(key, n, *turn) for key, own in conversations.items() for n, turn in enumerate(own)]
+    parts = materialize(format_conversations(turns(spark, rows), part_chars=200))
+    joined, streamed = conversation_digests(parts), conversation_digests(parts, max_parts_in_row=3)
+    assert not re.search("Python|Arrow", final_plan(joined))
+    assert "MapInArrow" in final_plan(streamed)
+    assert_same_rows(streamed, joined)
+    expected = {key: digests(own) for key, own in conversations.items()}
+    assert {row[0]: row[1:-1] for row in tuples(streamed)} == expected
+
+
 def test_the_parser_rejects_a_broken_turn(spark):
     text = "<|im_start|>user\nfine<|im_end|>\n<|im_start|>user\nnever closed"
     (parsed,) = spark.range(1).select(parse_turns(F.lit(text))).first()
