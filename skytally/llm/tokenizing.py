@@ -5,9 +5,9 @@ boundary. So a batch is cut at boundaries, the library encodes the pieces that i
 and the ids are put together again. That gives the library's own result several times faster.
 """
 
-import itertools
 import os
 import string
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,8 @@ MAX_REMEMBERED_PIECES = 800_000
 
 # The library's overhead per text is that of a word or two, so plain words share a text.
 _WORDS_PER_TEXT, _SEPARATOR = 64, " 0"
+# The library's results take many times the memory of their ids, so few are held at once.
+_TEXTS_PER_CALL = 64
 
 _OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)
 
@@ -73,10 +75,13 @@ class Encoder:
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Ragged(np.fromiter(itertools.chain.from_iterable(ids), ID_TYPE), offsets_of(lengths))
+        ids, offsets = array("I"), array("q", [0])
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return Ragged(np.asarray(ids, ID_TYPE), np.asarray(offsets, np.int64))
 
     def _encode_in_pieces(self, texts: pa.Array) -> Ragged:
         content = Ragged.from_bytes(texts)

@@ -70,6 +70,8 @@ def kept_between_tasks(definition: str, build: Callable[[str], Tool]) -> Tool:
     if definition not in _kept_by_worker:
         _make_room()
         _kept_by_worker[definition] = build(definition)
+        # What earlier tasks and the build have freed would otherwise still count as the worker's.
+        pa.system_memory_pool().release_unused()
     return _kept_by_worker[definition]
 
 
