@@ -151,6 +151,9 @@ class _PrefixIndex:
 
         Only entries outside the shingle's largest label are held against the others, so pairs
         inside that label are never formed. They meet only sets of the sizes that they can reach.
+
+        The largest label differs from shingle to shingle. So the lesser id is always made `own`,
+        and `verify` counts all matches of a pair together.
         """
         entries = self._entries.select("*", "own.set_id", "own.size")
         labelled = lookup(entries, labels, ["set_id"])
@@ -175,7 +178,12 @@ class _PrefixIndex:
             F.col("label").alias("other_label"),
         )
         matches = salted_lookup(entries, probes, ["shingle", "size"], ["set_id"], "inner")
-        return matches.where("label = largest or label > other_label")
+        own, other = F.col("own"), F.col("other")
+        in_order = own["set_id"] < other["set_id"]
+        return matches.where("label = largest or label > other_label").select(
+            F.when(in_order, own).otherwise(other).alias("own"),
+            F.when(in_order, other).otherwise(own).alias("other"),
+        )
 
     def verify(self, matches: DataFrame) -> DataFrame:
         """The links among pairs with enough matches: their ids, `other_rank` and `jaccard`."""

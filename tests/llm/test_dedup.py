@@ -16,7 +16,16 @@ from skytally.llm.fuse_filter import FuseFilter
 from skytally.llm.jaccard_join import Similarity, similar_pairs, similarity_groups
 from skytally.llm.line_dedup import drop_boilerplate, visible_text
 from skytally.llm.queries import exact_copy_groups, pages_without_boilerplate
-from tests.llm.texts import ODD_ROWS, documents, prose, resolved, stated, table, words
+from tests.llm.texts import (
+    ODD_ROWS,
+    documents,
+    prose,
+    resolved,
+    revision_chains,
+    stated,
+    table,
+    words,
+)
 from tests.support import assert_same_rows, final_plan, tuples
 
 
@@ -88,12 +97,16 @@ def brute_force_links(rows, similarity):
     return sets, {pair: ratio for pair, ratio in ratios.items() if ratio >= threshold}
 
 
-def assert_groups_equal_brute_force(spark, similarity):
-    sets, links = brute_force_links(families(), similarity)
+def brute_force_groups(rows, similarity):
+    sets, links = brute_force_links(rows, similarity)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for first, second in links:
         groups |= dict.fromkeys(merged := groups[first] | groups[second], merged)
-    expected = [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets]
+    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets]
+
+
+def assert_groups_equal_brute_force(spark, similarity):
+    expected = brute_force_groups(families(), similarity)
     assert sorted(tuples(similarity_groups(documents(spark, families()), similarity))) == expected
 
 
@@ -105,6 +118,15 @@ def test_near_copy_groups_are_the_same_with_hot_keys_split(spark, as_if_huge):
     assert_groups_equal_brute_force(spark, Similarity())
 
 
+@pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(5, 0.8)])
+def test_chains_of_revisions_are_grouped_as_by_brute_force(spark, similarity):
+    rows = revision_chains()
+    found = sorted(tuples(similarity_groups(documents(spark, rows), similarity)))
+    expected = brute_force_groups(rows, similarity)
+    assert len({row[2] for row in found}) == len({row[2] for row in expected})
+    assert found == expected
+
+
 def test_every_link_between_different_sets_is_listed_once(spark):
     similarity = Similarity(2, 0.6)
     sets, links = brute_force_links(families(), similarity)

@@ -27,6 +27,18 @@ def prose(seed, count=60):
     return " ".join(words(seed, count))
 
 
+def revision_chains(chains=40, versions=12, length=200):
+    """Rows of texts that each replace 3 or 4 words of the one before, so no chain has a centre."""
+    rng, texts = random.Random(0), []
+    for chain in range(chains):
+        text = words(f"chain {chain}", length)
+        for _ in range(versions):
+            texts.append(" ".join(text))
+            for place in rng.sample(range(length), 3 + chain % 2):
+                text[place] = prose(rng.random(), 1)
+    return list(enumerate(rng.sample(texts, len(texts))))
+
+
 ODD_ROWS = [
     (-1, None),
     (-2, ""),
