@@ -5,8 +5,10 @@ import pytest
 
 import corpus_pipeline
 from skytally.llm.corpus import read_table
+from skytally.llm.jaccard_join import Similarity
 from skytally.sources.scratch import materialize
-from tests.llm.texts import ODD_ROWS, documents, prose, table
+from tests.llm.test_dedup import brute_force_groups
+from tests.llm.texts import ODD_ROWS, documents, prose, revision_chains, table
 from tests.support import tuples
 
 CLEAN = [(number, prose(number, 120)) for number in range(60)]
@@ -53,6 +55,15 @@ def test_a_filtering_stage_passes_odd_rows_on_unchanged(spark, corpus_dir, name,
     assert -7 in ids and len(ids) == len(set(ids))
 
 
+def test_one_document_is_kept_of_each_connected_chain_of_revisions(spark, corpus_dir):
+    rows = revision_chains()
+    firsts = {first for _, _, first in brute_force_groups(rows, Similarity(5, 0.8))}
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), corpus_dir)
+    kept = sorted(tuples(kept, "doc_id", "text"))
+    assert len(kept) == len(firsts)
+    assert kept == [row for row in rows if row[0] in firsts]
+
+
 def test_no_documents_pass_through_all_stages(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
