@@ -56,6 +56,7 @@ class Sources:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -79,6 +80,16 @@ class Sources:
         """Read several tables, listing and checking them side by side."""
         return run_together(self.spark, *(partial(self.read, name) for name in names))
 
+    def fingerprint(self, name: str) -> str:
+        """Names a table's content by the number of its rows and the sum of their hashes."""
+        if name not in self._fingerprints:
+            rows = self.read(name)
+            # Spark's hash skips nulls, so it is also told where they are.
+            row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+            count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+            self._fingerprints[name] = f"{count}-{int(total or 0) % 2**64:016x}"
+        return self._fingerprints[name]
+
     @property
     def flights(self) -> DataFrame:
         return self.read("flights_raw")

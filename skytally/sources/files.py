@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
-_FINGERPRINTED_BYTES = 1 << 16
-
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -40,16 +36,6 @@ class Location:
         """The number of `names`, without fetching them from the JVM."""
         return len(self._matches(pattern))
 
-    def fingerprint(self) -> str:
-        """A digest of a Parquet file's size and end, where its offsets and statistics lie."""
-        system, path = self._resolve()
-        size, stream = system.getFileStatus(path).getLen(), system.open(path)
-        try:
-            stream.seek(max(size - _FINGERPRINTED_BYTES, 0))
-            return hashlib.sha256(b"%d" % size + stream.readAllBytes()).hexdigest()
-        finally:
-            stream.close()
-
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

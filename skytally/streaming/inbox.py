@@ -76,7 +76,7 @@ class Inbox:
         source = Location(spark, self.sources.path(feed))
         if not source.is_file():
             return source
-        pieces = self._extracts(feed) / source.fingerprint()
+        pieces = self._extracts(feed) / self.sources.fingerprint(feed)
         if not pieces.exists():
             draft = self.warehouse.location / "inbox" / f"_draft-{uuid.uuid4().hex}"
             self._cut(rows, draft)

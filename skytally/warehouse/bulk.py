@@ -33,7 +33,7 @@ def begin_bulk_load(
     """A feed's rows, or those received `before` a day, and the load to store them under."""
     rows, source = sources.read(feed), Location(sources.spark, sources.path(feed))
     if source.is_file():
-        files = [source.fingerprint()]
+        files = [sources.fingerprint(feed)]
     else:
         paths = (re.sub(_SCHEME, "", path) for path in rows.inputFiles())
         files = [hashlib.sha256(path.encode()).hexdigest() for path in paths]

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skytally.errors import MissingTableError, ReconciliationError
@@ -92,6 +93,25 @@ def test_a_second_extract_is_loaded_and_a_copy_is_not(spark, tmp_path, warehouse
     assert sorted(tuples(stored, "flight_id")) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("first_job", ["stream_flights_enriched", "flights_enriched"])
+def test_an_extract_that_differs_only_at_its_start_is_loaded(
+    spark, tmp_path, warehouse_dir, first_job
+):
+    def extract(flight_id):
+        rows = [(number, *FIRST[1:]) for number in (0, flight_id, *range(3, 3_000))]
+        folder = write_sources(tmp_path / str(flight_id), {"flights_raw": rows})
+        file = Path(folder, "flights_raw.parquet")
+        pq.write_table(pq.read_table(file), file, compression="none", use_dictionary=False)
+        return folder, file.read_bytes()
+
+    (first, old), (second, new) = extract(1), extract(2)
+    assert len(old) == len(new) and old[-(2**16) :] == new[-(2**16) :]
+    JOBS[first_job](spark, first, warehouse_dir)
+    assert JOBS["stream_flights_enriched"](spark, first, warehouse_dir, batches=1).count() == 2_999
+    stored = JOBS["stream_flights_enriched"](spark, second, warehouse_dir, batches=1)
+    assert sorted(tuples(stored.where("flight_id IN (1, 2)"), "flight_id")) == [(1,), (2,)]
+
+
 def test_a_mart_without_wide_tables_takes_no_loads(run):
     run("flight_metrics")
     with pytest.raises(MissingTableError, match="full refresh"):
