@@ -3,7 +3,7 @@
 The indexed vectors are cut into blocks, and each posting list records its largest weight per
 block. That bounds what any vector of a block can score. A query visits blocks from the highest
 bound down and stops when the next cannot beat its k-th result. A batch of queries takes these
-steps together.
+steps together, in slices of bounded size.
 """
 
 from typing import NamedTuple
@@ -14,6 +14,11 @@ from skytally.llm.ragged import Ragged, offsets_of, ranges
 
 NO_NEIGHBOUR = -1
 
+# Queries are searched together until one step could meet this many postings, some 40 bytes each.
+_MAX_POSTINGS = 2 << 20
+# A query's own work arrays are about as large as the postings of this many terms.
+_TERMS_PER_QUERY = 2
+
 
 class SparseVectors(NamedTuple):
     """Each vector's ascending terms, and a positive weight for each of them."""
@@ -51,6 +56,19 @@ class BlockMaxIndex:
         Only vectors that share a term count; other places hold `NO_NEIGHBOUR` and 0. Of equal
         products, the one met first wins, which depends on the query and the index alone.
         """
+        terms, weights = queries
+        costs = (terms.lengths.astype(np.int64) + _TERMS_PER_QUERY) * self._block_size
+        cuts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // _MAX_POSTINGS)) + 1
+        found = []
+        for first, stop in zip([0, *cuts], [*cuts, len(costs)]):
+            offsets = terms.offsets[first : stop + 1]
+            own = slice(offsets[0], offsets[-1])
+            few = SparseVectors(Ragged(terms.values[own], offsets - offsets[0]), weights[own])
+            found.append(self._search(few, k))
+        neighbours, products = zip(*found)
+        return np.vstack(neighbours), np.vstack(products)
+
+    def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         n_queries, owners = len(queries.terms.lengths), queries.terms.owners()
         bounds = np.zeros((len(self._block_max), n_queries))
         for bound, largest in zip(bounds, self._block_max):

@@ -187,8 +187,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     holders, toxic = F.sum("holders"), F.sum("toxic")
     gain = likelihood(toxic, holders) + likelihood(all_toxic - toxic, all_texts - holders)
     counts = map_texts(sample, count, "term string, holders long, toxic long")
-    ranked = counts.groupBy("term").agg(gain.alias("gain")).orderBy(F.desc("gain"), "term")
-    return pa.array([row.term for row in ranked.take(max_terms)], pa.string())
+    gains, best_first = counts.groupBy("term").agg(gain.alias("gain")), (F.desc("gain"), "term")
+    # Collected directly, the best terms of every partition would be merged in the driver.
+    best = materialize(gains.orderBy(*best_first).limit(max_terms))
+    return pa.array([row.term for row in best.orderBy(*best_first).take(max_terms)], pa.string())
 
 
 def _inverse_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:

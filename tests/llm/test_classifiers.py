@@ -1,6 +1,7 @@
 """The quality and toxicity models: their parts against brute force, and held-out accuracy."""
 
 import math
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,20 @@ def test_the_block_max_index_finds_the_exact_neighbours(block_size):
     assert np.array_equal(products, np.take_along_axis(exact, found, 1) * (found != NO_NEIGHBOUR))
 
 
+def test_searching_many_similar_vectors_takes_bounded_memory():
+    rng = np.random.default_rng(0)
+    indexed, queries = rng.integers(1, 4, (128, 100)) / 4, rng.integers(1, 4, (1500, 100)) / 4
+    index, asked = BlockMaxIndex(sparse(indexed), 100), sparse(queries)
+    tracemalloc.start()
+    try:
+        _, products = index.nearest(asked, 10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
+    assert np.array_equal(products, -np.sort(-queries @ indexed.T)[:, :10])
+
+
 def test_dual_descent_finds_the_widest_margin():
     points = [(np.array([0]), np.array([x], np.float32)) for x in (1, 0, 3, 5)]
     signs = np.array([-1, -1, 1, 1])
