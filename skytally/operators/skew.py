@@ -1,6 +1,8 @@
-"""Finding, and thinning out, the keys that hold too many rows for one task."""
+"""Giving a task a bounded number of rows, and finding and thinning out keys that hold too many."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,10 @@ from skytally.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.skytally.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.skytally.taskRows"
+# Sorting or grouping this many wide rows takes 100 to 200 MB.
+DEFAULT_TASK_ROWS = 500_000
+
 # Rows that a group at the limit leaves in the sample. One of twice that size is then missed with
 # a probability below one in ten million.
 _SAMPLED_AT_LIMIT = 50
@@ -23,6 +29,33 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The tasks that so many rows need: one if they fit, and otherwise at least one per core."""
+    needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+class KeySizes(NamedTuple):
+    """About how many rows a table has, and whether any of its keys is hot."""
+
+    rows: int
+    has_hot_key: bool
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Both estimates from the one sample that `hot_keys` also takes."""
+    spark, groups = rows.sparkSession, key_sample(rows, keys).groupBy(*keys)
+    counts = groups.agg(F.count("*").alias("_rows"))
+    total, largest = counts.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
+    fraction = _sampled_fraction(spark)
+    return KeySizes(round(total / fraction), largest > max_group_rows(spark) * fraction)
+
+
+def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a share of the rows that is large enough to show every hot key."""
+    return rows.select(*keys).sample(fraction=_sampled_fraction(rows.sparkSession), seed=0)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than `spark.skytally.maxGroupRows`, estimated from a sample.
 
@@ -54,9 +87,12 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _sampled_fraction(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(spark))
+
+
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys)
+    limit, fraction = max_group_rows(rows.sparkSession), _sampled_fraction(rows.sparkSession)
+    sampled = key_sample(rows, keys).groupBy(*keys)
     shares = sampled.agg(F.ceil(F.count("*") / (limit * fraction)).alias(SALTS))
     return shares.where(F.col(SALTS) > 1)

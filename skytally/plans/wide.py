@@ -5,14 +5,18 @@ a missing one is replaced by empty codes, zeros and the first day of 1970. So re
 flight stays in the mart but out of every report on real dates.
 
 A wide row repeats its flight's `ask`, and a pass its ticket's `amount`. Never sum those copies.
+
+A large load meets its parents in ranges of flight ids, and keeps their `RANGE` column so that it is
+written from there. Its rows are then shuffled once, while they are still narrow.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY, midnight
-from skytally.operators.joins import aligned_lookup, lookup, salted_lookup
+from skytally.operators.joins import aligned_lookup, lookup, never_broadcast, salted_lookup
 from skytally.operators.keyed import first_per_key, last_per_key
+from skytally.operators.ranges import KeyRanges
 from skytally.plans.flights import first_received
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.sources.schemas import PRICE
@@ -39,23 +43,38 @@ def unknown_flight() -> dict[str, Column]:
     }
 
 
+def flight_ranges(rows: DataFrame, *parents: DataFrame) -> KeyRanges:
+    """The ranges of flight ids in which rows meet their parents."""
+    return KeyRanges("flight_id", rows, *parents)
+
+
+def lookup_flight(rows: DataFrame, parents: DataFrame, ranges: KeyRanges) -> DataFrame:
+    """A left join to one row per flight. Crowded flights are split by ticket."""
+    if not ranges.exist:
+        spread_by = ["ticket_no", "received_at"]
+        return salted_lookup(rows, parents, FLIGHT, spread_by, sized_by=ranges.crowds)
+    # A range has a bounded number of flights, so they are hashed and the rows need no sort.
+    parents = ranges.place(parents).hint("shuffle_hash")
+    return ranges.place(rows).join(parents, ranges.local(FLIGHT), "left")
+
+
 def with_flight(
     rows: DataFrame,
     flights: DataFrame,
     linked: Column | None = None,
-    sized_by: DataFrame | None = None,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Add what `flights` knows of each row's `flight_id`; rows that are not `linked` get none.
 
-    Flights that a sample of `sized_by` shows to be crowded are split by ticket.
+    Rows that may be as many as a feed's come with `ranges`.
     """
     defaults = {name: value for name, value in unknown_flight().items() if name in flights.columns}
     parents = first_received(flights).select(*FLIGHT, *defaults)
-    if sized_by is None:
+    if ranges is None:
         joined = lookup(rows, parents, FLIGHT)
     else:
-        spread_by = ["ticket_no", "received_at"]
-        joined = salted_lookup(rows, parents, FLIGHT, spread_by, sized_by=sized_by)
+        rows = ranges.place(rows)
+        joined = lookup_flight(rows, parents, ranges)
     linked = F.lit(True) if linked is None else linked
     filled = (F.coalesce(F.when(linked, F.col(n)), value).alias(n) for n, value in defaults.items())
     return joined.select(*rows.columns, *filled)
@@ -72,24 +91,34 @@ def last_passes(passes: DataFrame) -> DataFrame:
 
 
 def widen_tickets(
-    tickets: DataFrame, flights: DataFrame, sized_by: DataFrame | None = None
+    tickets: DataFrame, flights: DataFrame, ranges: KeyRanges | None = None
 ) -> DataFrame:
     """Every ticket row with its flight's schedule, airports, aircraft, distance and ASK."""
-    return with_flight(tickets, flights, sized_by=tickets if sized_by is None else sized_by)
+    return with_flight(tickets, flights, ranges=ranges or flight_ranges(tickets, flights))
 
 
 def widen_passes(
-    passes: DataFrame, tickets: DataFrame, flights: DataFrame, sized_by: DataFrame | None = None
+    passes: DataFrame, tickets: DataFrame, flights: DataFrame, ranges: KeyRanges | None = None
 ) -> DataFrame:
     """Every pass row with its ticket's fare and that ticket's flight.
 
     The flight is reached through the ticket, so a pass without a ticket has no flight either.
     """
-    fares = first_sales(tickets).select(*LEG, *FARE)
+    ranges = ranges or flight_ranges(passes, tickets, flights)
+    return with_flight_of_ticket(_with_sale(passes, tickets, ranges, *FARE), flights, ranges)
+
+
+def widen_colocated_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    """`widen_passes` for passes that already lie beside their tickets, which then stay in place."""
+    ranges, fares = flight_ranges(passes, flights), first_sales(tickets).select(*LEG, *FARE)
+    with_fares = aligned_lookup(passes, fares, LEG, ranges.crowds)
+    return with_flight_of_ticket(with_fares, flights, ranges)
+
+
+def with_flight_of_ticket(passes: DataFrame, flights: DataFrame, ranges: KeyRanges) -> DataFrame:
+    """Finish widening passes that carry their ticket's fare, or nulls if they have no ticket."""
     ticketed = F.col("amount").isNotNull()
-    sized_by = passes if sized_by is None else sized_by
-    wide = with_flight(aligned_lookup(passes, fares, LEG, sized_by), flights, ticketed, sized_by)
-    return wide.withColumns(_fare_if(ticketed))
+    return with_flight(passes, flights, ticketed, ranges).withColumns(_fare_if(ticketed))
 
 
 def widen_tickets_on_arrival(tickets: DataFrame, flights: DataFrame) -> DataFrame:
@@ -105,6 +134,14 @@ def widen_passes_on_arrival(passes: DataFrame, tickets: DataFrame, flights: Data
     return wide.withColumns(_fare_if(ticketed)).drop("_sold_at")
 
 
+def _with_sale(passes: DataFrame, tickets: DataFrame, ranges: KeyRanges, *copied: str) -> DataFrame:
+    leg = ranges.local(LEG)
+    sales = first_per_key(ranges.place(tickets), leg, SALE_ORDER).selectExpr(*leg, *copied)
+    if ranges.exist:
+        return ranges.place(passes).join(never_broadcast(sales), leg, "left")
+    return aligned_lookup(passes, sales, leg, ranges.crowds)
+
+
 def _with_flight_on_arrival(rows: DataFrame, flights: DataFrame, linked: Column) -> DataFrame:
     arrivals = flights.groupBy(*FLIGHT).agg(F.min("received_at").alias("_known_at"))
     known = linked & (F.col("_known_at") <= F.col("received_at"))

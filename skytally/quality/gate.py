@@ -7,29 +7,40 @@ A row is rejected for the first of these reasons that fits:
 - `no_parent`: a ticket whose flight, or a pass whose ticket, was not accepted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
 from skytally.functions.dates import utc_day
 from skytally.functions.kpis import money
 from skytally.operators.joins import aligned_lookup, salted_lookup, union_all, union_labelled
+from skytally.operators.ranges import RANGE, KeyRanges, as_stored
 from skytally.plans.flights import enrich_flights
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.plans.mart import capacity_share, fold, revenue_share, traffic_share
-from skytally.plans.wide import widen_passes, widen_tickets
+from skytally.plans.wide import (
+    FARE,
+    SALE_ORDER,
+    flight_ranges,
+    lookup_flight,
+    widen_passes,
+    widen_tickets,
+    with_flight_of_ticket,
+)
 from skytally.quality.flights import basic_rules, with_listings
+from skytally.session import TABLE_SETTINGS, default_settings
 from skytally.sources import schemas
 from skytally.sources.feeds import Sources
 from skytally.sources.schemas import SOURCE_SCHEMAS, TEXT, schema
 from skytally.sources.scratch import materialize, scratch_scope
 from skytally.sources.tables import Load, StagedReload, Table, TableSpec
 from skytally.warehouse.bulk import begin_bulk_load
-from skytally.warehouse.layout import Warehouse
+from skytally.warehouse.layout import BOARDINGS_WIDE, TICKETS_WIDE, Warehouse
 from skytally.warehouse.mart import require_same_sales
 from skytally.warehouse.summaries import rebuild_summaries
 
@@ -37,18 +48,20 @@ ACCEPTED = "accepted"
 
 
 def screen_feeds(sources: Sources) -> dict[str, DataFrame]:
-    """Each feed's rows with the `reason` for rejecting them, which is null if there is none."""
+    """Each feed's rows with the `reason` for rejecting them, which is null if there is none.
+
+    Large feeds of tickets and passes are screened in ranges of flights, where they meet their
+    parents anyway. They come back with `RANGE` and the columns of their wide table.
+    """
     flights = with_listings(_marking_repeats(sources.flights, FLIGHT), sources.dictionaries)
     invalid = F.when(reduce(or_, basic_rules().values()), "invalid")
-    flights = _judged(flights, "flights_raw", invalid)
-
-    no_parent = F.when(F.col("has_parent").isNull(), "no_parent")
-    tickets, parents = _marking_repeats(sources.tickets, schemas.SALE.names), _keys(flights, FLIGHT)
-    tickets = salted_lookup(tickets, parents, FLIGHT, ["place"], sized_by=sources.tickets)
-    tickets = _judged(tickets, "ticket_flights", no_parent)
+    flights = _judged(flights, schemas.FLIGHTS.names, invalid)
 
-    passes = aligned_lookup(_marking_repeats(sources.passes, LEG), _keys(tickets, LEG), LEG)
-    passes = _judged(passes, "boarding_passes", no_parent)
+    ranges = flight_ranges(sources.tickets, sources.passes, sources.flights)
+    if ranges.exist:
+        tickets, passes = _screen_in_ranges(sources, flights, ranges)
+    else:
+        tickets, passes = _screen_by_joins(sources, flights)
     return {"flights_raw": flights, "ticket_flights": tickets, "boarding_passes": passes}
 
 
@@ -84,19 +97,21 @@ def quality_gated_load(
 def _stage_all(warehouse: Warehouse, sources: Sources) -> list[StagedReload]:
     """Write and audit every table; return them in the order in which to publish them."""
     screened, staged, loads = screen_feeds(sources), [], []
-    flights, tickets, passes = (_accepted(rows) for rows in screened.values())
+    flights, tickets, passes = (
+        _accepted(rows).select(*SOURCE_SCHEMAS[feed].names) for feed, rows in screened.items()
+    )
 
-    def stage(feed: str, wide: DataFrame) -> DataFrame:
+    def stage(feed: str, widen: Callable[[], DataFrame]) -> DataFrame:
         _, load = begin_bulk_load(warehouse, sources, feed)
         loads.append(load)
-        staged.extend(_stage_feed(warehouse, feed, screened[feed], wide, load))
+        staged.extend(_stage_feed(warehouse, feed, screened[feed], widen, load))
         return staged[-1].rows
 
-    flights = stage("flights_raw", enrich_flights(flights, sources.dictionaries))
+    flights = stage("flights_raw", partial(enrich_flights, flights, sources.dictionaries))
     shares = [
         capacity_share(flights),
-        revenue_share(stage("ticket_flights", widen_tickets(tickets, flights))),
-        traffic_share(stage("boarding_passes", widen_passes(passes, tickets, flights))),
+        revenue_share(stage("ticket_flights", partial(widen_tickets, tickets, flights))),
+        traffic_share(stage("boarding_passes", partial(widen_passes, passes, tickets, flights))),
     ]
     mart = warehouse.mart.stage_reload(fold(union_all(shares)), loads)
     sales = [tickets.selectExpr("amount AS revenue"), passes.selectExpr("1 AS boarded_count")]
@@ -105,22 +120,69 @@ def _stage_all(warehouse: Warehouse, sources: Sources) -> list[StagedReload]:
 
 
 def _stage_feed(
-    warehouse: Warehouse, feed: str, screened: DataFrame, wide: DataFrame, load: Load
+    warehouse: Warehouse, feed: str, screened: DataFrame, widen: Callable[[], DataFrame], load: Load
 ) -> list[StagedReload]:
     accepted = _accepted(screened)
     rejected = screened.where(F.col("reason").isNotNull()).withColumn("feed", F.lit(feed))
     count = accepted.count()
-    return run_together(
-        warehouse.spark,
-        partial(quarantine(warehouse, feed).stage_reload, rejected),
-        partial(warehouse.raw[feed].stage_reload, accepted, [load], count),
-        partial(warehouse.layers[feed].stage_reload, wide, [load], count),
-    )
+    is_wide = RANGE in accepted.columns
+    with as_stored(accepted, count) if is_wide else nullcontext(widen()) as wide:
+        return run_together(
+            warehouse.spark,
+            partial(quarantine(warehouse, feed).stage_reload, rejected),
+            partial(warehouse.raw[feed].stage_reload, accepted, [load], count),
+            partial(warehouse.layers[feed].stage_reload, wide, [load], count),
+        )
+
+
+def _screen_in_ranges(
+    sources: Sources, flights: DataFrame, ranges: KeyRanges
+) -> tuple[DataFrame, DataFrame]:
+    """The judged tickets and passes. One shuffle finds a row's repeats and its parents."""
+
+    def marked(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        equals = Window.partitionBy(*ranges.local(keys)).orderBy(*_spared_first(feed, keys))
+        return ranges.place(feed).withColumn("is_repeat", F.row_number().over(equals) > 1)
+
+    def judged(wide: DataFrame, *columns: str) -> DataFrame:
+        # In this order, the columns that rows copy from their flight take almost no room.
+        return _judged(wide.sortWithinPartitions(*FLIGHT), [*columns, RANGE], _no_parent())
+
+    enriched, leg = enrich_flights(_accepted(flights), sources.dictionaries), ranges.local(LEG)
+    sales = marked(sources.tickets, schemas.SALE.names)
+    sales = lookup_flight(sales, _keys(flights, FLIGHT), ranges)
+    is_first = F.row_number().over(Window.partitionBy(*leg).orderBy(*SALE_ORDER)) == 1
+    sales = sales.withColumn("sets_fare", is_first & F.col("has_parent"))
+    tickets = widen_tickets(sales, enriched, ranges)
+    tickets = judged(tickets, *TICKETS_WIDE.schema.names, "sets_fare")
+
+    fares = ranges.place(tickets.where("sets_fare").selectExpr(*LEG, *FARE, "true AS has_parent"))
+    passes = marked(sources.passes, LEG).join(fares.hint("shuffle_hash"), leg, "left")
+    passes = with_flight_of_ticket(passes, enriched, ranges)
+    return tickets, judged(passes, *BOARDINGS_WIDE.schema.names)
+
+
+def _screen_by_joins(sources: Sources, flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The judged tickets and passes, by steps that split a key of any size."""
+    tickets, parents = _marking_repeats(sources.tickets, schemas.SALE.names), _keys(flights, FLIGHT)
+    tickets = salted_lookup(tickets, parents, FLIGHT, ["place"], sized_by=sources.tickets)
+    tickets = _judged(tickets, schemas.TICKETS.names, _no_parent())
+
+    passes = aligned_lookup(_marking_repeats(sources.passes, LEG), _keys(tickets, LEG), LEG)
+    return tickets, _judged(passes, schemas.PASSES.names, _no_parent())
+
+
+def _spared_first(feed: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in dict.fromkeys(["received_at", *feed.columns]) if name not in keys]
+
+
+def _no_parent() -> Column:
+    return F.when(F.col("has_parent").isNull(), "no_parent")
 
 
 def _marking_repeats(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `is_repeat`. Of equal rows, the one with the first `place` in the files is spared."""
-    order = [name for name in dict.fromkeys(["received_at", *feed.columns]) if name not in keys]
+    order = _spared_first(feed, keys)
     place = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
     placed = feed.withColumn("place", place)
     first = F.min(F.struct(*order, "place"))["place"].alias("first_place")
@@ -128,9 +190,10 @@ def _marking_repeats(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.withColumn("is_repeat", F.col("place") != F.col("first_place"))
 
 
-def _judged(rows: DataFrame, feed: str, other_reason: Column) -> DataFrame:
+def _judged(rows: DataFrame, columns: Sequence[str], other_reason: Column) -> DataFrame:
     reason = F.when(F.col("is_repeat"), "repeat").otherwise(other_reason)
-    return materialize(rows.select(*SOURCE_SCHEMAS[feed].names, reason.alias("reason")))
+    with default_settings(rows.sparkSession, TABLE_SETTINGS):
+        return materialize(rows.select(*columns, reason.alias("reason")))
 
 
 def _accepted(screened: DataFrame) -> DataFrame:

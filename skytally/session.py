@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # Unlike the default INT96, this encoding has statistics, and wide rows are written a fifth faster.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Ticket numbers and instants rarely repeat, so the default codec hardly shrinks them.
+TABLE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
 
 SETTINGS = {
     **PARQUET_SETTINGS,

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import broadcast_if_few, union_all
-from skytally.operators.skew import hottest_keys
+from skytally.operators.ranges import AS_STORED
+from skytally.operators.skew import hottest_keys, key_sizes, task_count
 from skytally.sources.files import Location
 from skytally.sources.tables import Table, TableSpec
 
 BUCKETS_SETTING = "spark.skytally.buckets"
 
+_BUCKET_COUNT = "bucket-count"
 _LOAD_FOLDER = r"/(load-[0-9a-f]+)/(buckets|hot)/[^/]+$"
 
 
@@ -33,6 +35,17 @@ class BucketedTable(Table):
         self.keys = list(keys)
         self._parent = parent
 
+    def size_for(self, rows: int) -> None:
+        """Fix the folder's bucket count, unless an earlier call or write has.
+
+        It is the setting, or else enough for so many rows per table, and at least one per core.
+        """
+        if not (fixed := self._parent / _BUCKET_COUNT).exists():
+            enough = max(task_count(self.spark, rows), self.spark.sparkContext.defaultParallelism)
+            draft = self._parent / f"_draft-{uuid.uuid4().hex}"
+            draft.write_text(self.spark.conf.get(BUCKETS_SETTING, str(enough)))
+            draft.rename_if_free(fixed)
+
     def withdraw(self, condition: Column) -> None:
         """Take out the rows that meet a condition. Only loads that have some are rewritten."""
         manifest = self._manifest()
@@ -70,28 +83,25 @@ class BucketedTable(Table):
         places = {re.search(_LOAD_FOLDER, file).groups() for file in stored.inputFiles()}
         return sorted(folder for folder, kind in places if kind == part)
 
-    def _write(self, rows: DataFrame, target: Location) -> list[int]:
-        if (hot := hottest_keys(rows, self.keys)) is not None:
+    def _write(self, rows: DataFrame, target: Location, arranged: str | None) -> list[int]:
+        sizes = key_sizes(rows, self.keys)
+        self.size_for(sizes.rows)
+        if sizes.has_hot_key and (hot := hottest_keys(rows, self.keys)) is not None:
             rows.join(F.broadcast(hot), self.keys, "semi").write.parquet((target / "hot").path)
             rows = rows.join(F.broadcast(hot), self.keys, "anti")
         buckets, name = self._bucket_count(), f"{self.spec.name}_{uuid.uuid4().hex}"
-        # With one task per bucket, each bucket is one file. Its row groups hold ranges of the
-        # last key, so a filter on that skips most of them.
-        writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
-        writer = writer.sortBy(*reversed(self.keys))
+        if arranged != AS_STORED:
+            # With a multiple of the bucket count, each task has rows of one bucket only.
+            files_per_bucket = max(round(task_count(self.spark, sizes.rows) / buckets), 1)
+            rows = rows.repartition(buckets * files_per_bucket, *self.keys)
+        # A file's row groups hold ranges of the last key, so a filter on that skips most of them.
+        writer = rows.write.bucketBy(buckets, *self.keys).sortBy(*reversed(self.keys))
         writer.saveAsTable(name, "parquet", path=(target / "buckets").uri())
         self.spark.sql(f"DROP TABLE {name}")
         return []
 
     def _bucket_count(self) -> int:
-        """The setting, or else the number of cores, as it was at the folder's first write."""
-        fixed = self._parent / "bucket-count"
-        if not fixed.exists():
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            draft = self._parent / f"_draft-{uuid.uuid4().hex}"
-            draft.write_text(self.spark.conf.get(BUCKETS_SETTING, cores))
-            draft.rename_if_free(fixed)
-        return int(fixed.read_text())
+        return int((self._parent / _BUCKET_COUNT).read_text())
 
 
 def side_by_side(reads: dict[BucketedTable, DataFrame]) -> list[list[DataFrame]]:

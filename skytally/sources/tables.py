@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from skytally.errors import ConcurrentWriteError, RowCountError
 from skytally.functions.dates import month_key
-from skytally.session import PARQUET_SETTINGS, default_settings
+from skytally.operators.ranges import AS_STORED, RANGE
+from skytally.session import TABLE_SETTINGS, default_settings
 from skytally.sources.files import Location
 from skytally.sources.schemas import INSTANT, require_schema, schema
 
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 LOAD_TIME = "inserted_at"
 _DAY = "departure_date"
 _MONTH = "departure_month"
+_ARRANGED = (RANGE, AS_STORED)
 
 # Load folders by name, each with some of its months.
 _Folders = dict[str, list[int]]
@@ -244,11 +246,12 @@ class Table:
 
     def _write_and_audit(self, rows: DataFrame, expect_rows: int | None) -> _Folders:
         stamp = LOAD_TIME if LOAD_TIME in rows.columns else f"current_timestamp() AS {LOAD_TIME}"
+        arranged = next((mark for mark in _ARRANGED if mark in rows.columns), None)
         rows = rows.selectExpr(*self.spec.schema.names, stamp)
         require_schema(self.spec.name, rows.schema[:-1], self.spec.schema)
         folder = f"load-{uuid.uuid4().hex}"
-        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-            written = {folder: self._write(rows, self.location / folder)}
+        with default_settings(rows.sparkSession, TABLE_SETTINGS):
+            written = {folder: self._write(rows, self.location / folder, arranged)}
         if expect_rows is not None and (count := self._scan(written).count()) != expect_rows:
             raise RowCountError(f"{self.spec.name}: stored {count} rows, expected {expect_rows}")
         return written
@@ -263,8 +266,8 @@ class Table:
         log.info("published version %d of %s", manifest.version, self.spec.name)
         return self._scan(written)
 
-    def _write(self, rows: DataFrame, target: Location) -> list[int]:
-        """Write sorted files; return the months that got any."""
+    def _write(self, rows: DataFrame, target: Location, arranged: str | None) -> list[int]:
+        """Write sorted files; return the months that got any. `arranged` rows are not shuffled."""
         spec = self.spec
         if not spec.by_month:
             ordered = rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
@@ -273,8 +276,9 @@ class Table:
 
         # Rebalancing merges quiet days and splits busy ones into files of even size, each of few
         # days, so date filters skip files. Unlike range partitioning it needs no sampling pass.
-        balanced = rows.hint("rebalance", _DAY).withColumn(_MONTH, month_key(_DAY))
-        ordered = balanced.sortWithinPartitions(_MONTH, *spec.sort_by)
+        balanced = rows if arranged else rows.hint("rebalance", _DAY)
+        dated = balanced.withColumn(_MONTH, month_key(_DAY))
+        ordered = dated.sortWithinPartitions(_MONTH, *spec.sort_by)
         ordered.write.partitionBy(_MONTH).parquet(target.path)
         return [int(name.split("=")[1]) for name in target.names(f"{_MONTH}=*")]
 

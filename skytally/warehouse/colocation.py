@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.concurrency import run_together
 from skytally.operators.joins import aligned_lookup, union_all
 from skytally.plans.keys import LEG
-from skytally.plans.wide import PASS_ORDER, widen_passes
+from skytally.plans.wide import PASS_ORDER, widen_colocated_passes
 from skytally.sources import schemas
 from skytally.sources.buckets import side_by_side
 from skytally.sources.feeds import Sources
@@ -29,7 +29,8 @@ def widen_stored_passes(
 ) -> DataFrame:
     """`widen_passes` for loads of the raw passes, against the raw tickets that `narrow` keeps."""
     parts = _beside_tickets(warehouse, passes)
-    return union_all(widen_passes(scans, narrow(sales), flights) for sales, scans in parts)
+    wide = (widen_colocated_passes(scans, narrow(sales), flights) for sales, scans in parts)
+    return union_all(wide)
 
 
 def match_stored(warehouse: Warehouse) -> DataFrame:

@@ -60,7 +60,8 @@ def append_flights(
 def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> DataFrame:
     """Store new tickets raw and wide; return their share of the mart."""
     parents = StoredParents(warehouse, tickets)
-    wide, count = widen_tickets(tickets, parents.flights(), parents.crowds), parents.child_rows
+    flights, count = parents.flights(), parents.child_rows
+    wide = widen_tickets(tickets, flights, parents.ranges(flights))
     return revenue_share(_append(warehouse, "ticket_flights", tickets, wide, load, count))
 
 
@@ -70,17 +71,15 @@ def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFr
     Only the tickets of their flights' days are read.
     """
     parents = StoredParents(warehouse, passes)
-    wide = widen_passes(passes, parents.tickets(), parents.flights(), parents.crowds)
+    tickets, flights = parents.tickets(), parents.flights()
+    wide = widen_passes(passes, tickets, flights, parents.ranges(tickets, flights))
     stored = _append(warehouse, "boarding_passes", passes, wide, load, parents.child_rows)
     return traffic_share(stored)
 
 
 def append_passes_in_bulk(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFrame:
     """`append_passes` for a large load: it goes to the tickets' buckets, and no ticket moves."""
-    parents = StoredParents(warehouse, passes)
-    stored = warehouse.raw_passes.append(passes, load, parents.child_rows)
-    wide = widen_stored_passes(warehouse, stored, parents.flights(), parents.of_these_flights)
-    return traffic_share(warehouse.boardings_wide.append(wide, load, parents.child_rows))
+    return _append_beside_tickets(warehouse, passes, load, StoredParents(warehouse, passes))
 
 
 def append_delivery(
@@ -195,6 +194,14 @@ def _append(
     return stored
 
 
+def _append_beside_tickets(
+    warehouse: Warehouse, passes: DataFrame, load: Load, parents: StoredParents
+) -> DataFrame:
+    stored = warehouse.raw_passes.append(passes, load, parents.child_rows)
+    wide = widen_stored_passes(warehouse, stored, parents.flights(), parents.of_these_flights)
+    return traffic_share(warehouse.boardings_wide.append(wide, load, parents.child_rows))
+
+
 def _update_dictionary(dictionary: Table, base: DataFrame, changes: DataFrame) -> None:
     """Keep each code's newest change; without any, its base row as it was last delivered."""
     version, stored = dictionary.version(), dictionary.read()

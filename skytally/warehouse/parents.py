@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY
 from skytally.operators.joins import KeyFilter
-from skytally.operators.skew import max_group_rows
+from skytally.operators.ranges import KeyRanges
+from skytally.operators.skew import max_group_rows, task_count
+from skytally.plans.wide import flight_ranges
 from skytally.sources import schemas
 from skytally.sources.tables import Table
 from skytally.warehouse.layout import Warehouse
@@ -22,9 +24,13 @@ class StoredParents:
         self.of_these_flights = KeyFilter(children, "flight_id")
         self._flights = self.of_these_flights(warehouse.flights.read())
         self.child_rows = self.of_these_flights.wanted_rows
-        # The children among which a join must look for hot keys; usually none.
+        self.is_large_load = task_count(warehouse.spark, self.child_rows) > 1
         has_crowds = self.of_these_flights.largest_group > max_group_rows(warehouse.spark)
-        self.crowds = children if has_crowds else children.limit(0)
+        self._sampled = children if has_crowds or self.is_large_load else children.limit(0)
+
+    def ranges(self, *parents: DataFrame) -> KeyRanges:
+        """Where the children meet these parents. A small batch without crowds is not read again."""
+        return flight_ranges(self._sampled, *parents)
 
     def flights(self) -> DataFrame:
         """The enriched rows of the children's flights."""

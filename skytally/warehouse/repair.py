@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_MONTH
 from skytally.functions.kpis import money
+from skytally.operators.ranges import RANGE
 from skytally.plans.keys import FLIGHT, LEG, MART_KEY
 from skytally.plans.mart import has_any_measure, partial_rows
 from skytally.plans.wide import (
@@ -32,6 +33,7 @@ from skytally.plans.wide import (
     widen_tickets,
     widen_tickets_on_arrival,
 )
+from skytally.session import TABLE_SETTINGS, default_settings
 from skytally.sources.feeds import Sources
 from skytally.sources.schemas import LONG, schema
 from skytally.sources.scratch import materialize
@@ -123,7 +125,8 @@ def _repair(
     if suspects.isEmpty():
         return journal.read().limit(0)
     retried = widen(suspects.withColumn("before", F.struct(*copied)).drop(*copied))
-    entering = materialize(retried.where(F.col("before") != F.struct(*copied)))
+    with default_settings(retried.sparkSession, TABLE_SETTINGS):
+        entering = materialize(retried.where(F.col("before") != F.struct(*copied)).drop(RANGE))
     leaving = entering.drop(*copied).select("*", "before.*")
     if not (months := months_of(leaving)):
         return journal.read().limit(0)

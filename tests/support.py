@@ -65,8 +65,12 @@ def final_plan(result):
 
 @contextmanager
 def rows_moved(spark, log_dir):
-    """Afterwards, how many rows the block has `read` from files and `written`, by its event log."""
-    jvm, context, moved = spark._jvm, spark._jsc.sc(), {"read": 0, "written": 0}
+    """Afterwards, how many rows the block has `read` from files and `written`, by its event log.
+
+    Also how many it has `shuffled`, and the most that one task `received` from shuffles.
+    """
+    jvm, context = spark._jvm, spark._jsc.sc()
+    moved = dict.fromkeys(["read", "written", "shuffled", "received"], 0)
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
     place = (jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()))
@@ -84,6 +88,9 @@ def rows_moved(spark, log_dir):
         if metrics := json.loads(line).get("Task Metrics"):
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["written"] += metrics["Output Metrics"]["Records Written"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            moved["received"] = max(moved["received"], received)
 
 
 def stopping_before(table, skip=0):
