@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import broadcast_if_few, union_all
-from skytally.operators.ranges import AS_STORED
+from skytally.operators.ranges import AS_STORED, as_stored
 from skytally.operators.skew import hottest_keys, key_sizes, task_count
 from skytally.sources.files import Location
 from skytally.sources.tables import Table, TableSpec
@@ -53,7 +53,8 @@ class BucketedTable(Table):
         holders = self._scan(manifest.visible).where(condition).select(folder).distinct().collect()
         if holders:
             rows = self._scan({name: manifest.visible.pop(name) for (name,) in holders}, None, True)
-            self._publish(self._write_and_audit(rows.where(~condition), None), manifest)
+            with as_stored(rows.where(~condition), rows.count()) as kept:
+                self._publish(self._write_and_audit(kept, None), manifest)
 
     def in_buckets(self, stored: DataFrame) -> DataFrame:
         """Of whole loads read from this table, the rows in buckets, in a scan that knows it."""

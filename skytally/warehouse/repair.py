@@ -27,6 +27,7 @@ from skytally.plans.keys import FLIGHT, LEG, MART_KEY
 from skytally.plans.mart import has_any_measure, partial_rows
 from skytally.plans.wide import (
     FARE,
+    flight_ranges,
     unknown_flight,
     widen_passes,
     widen_passes_on_arrival,
@@ -133,8 +134,12 @@ def _repair(
 
     load, stored = Load(writer, version), wide.read(months, load_time=True)
     corrections = journal.replace(_corrections(leaving, entering, measures))
-    untouched = stored.join(leaving.select(*keys, *copied).distinct(), [*keys, *copied], "anti")
-    rows = untouched.unionByName(entering.drop("before"))
+    ranges, identity = flight_ranges(stored), [*keys, *copied]
+    outdated = ranges.place(leaving.select(*identity)).distinct().withColumn("gone", F.lit(True))
+    # Spark would move an anti join ahead of the ranges, and so shuffle the stored rows twice.
+    marked = ranges.place(stored).join(outdated, ranges.local(identity), "left")
+    untouched = marked.where(F.col("gone").isNull()).drop("gone")
+    rows = untouched.unionByName(ranges.place(entering.drop("before")))
     wide.replace(rows, months, [load], expect_rows=stored.count(), if_version=version)
     add_to_mart(warehouse, corrections, load)
     return corrections

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skytally.defaults import BAD_LOAD_WINDOW
 from skytally.functions.dates import DateWindow
 from skytally.functions.kpis import money
+from skytally.operators.ranges import as_stored
 from skytally.plans.keys import MART_KEY
 from skytally.plans.mart import revenue_share
 from skytally.sources.feeds import Sources
@@ -32,8 +33,10 @@ def withdraw_tickets(warehouse: Warehouse, received: DateWindow) -> None:
     _carry_through(warehouse)
     warehouse.raw_tickets.withdraw(is_bad)
     if months := months_of(wide.read().where(is_bad)):
-        warehouse.table(WITHDRAWN_TICKETS).replace(wide.read(months).where(is_bad))
-        wide.rewrite(lambda stored: stored.where(~is_bad), months, Load(_WRITER, wide.version()))
+        version, stored = wide.version(), wide.read(months)
+        warehouse.table(WITHDRAWN_TICKETS).replace(stored.where(is_bad))
+        with as_stored(stored.where(~is_bad), stored.count()) as kept:
+            wide.replace(kept, months, [Load(_WRITER, version)], if_version=version)
         _carry_through(warehouse)
 
 

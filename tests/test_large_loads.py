@@ -61,3 +61,7 @@ def test_the_gate_judges_messy_feeds_alike_in_ranges(spark, settings, messy_dir)
     settings({TASK_ROWS_SETTING: 300, MAX_GROUP_ROWS_SETTING: 1_000})
     job = "quality_gated_load"
     assert_same_rows(JOBS[job](spark, messy_dir), stated(job, messy_dir))
+
+
+def test_a_rollback_does_not_shuffle_the_tickets_that_stay(run):
+    assert run("load_rollback")["shuffled"] < 5 * LEGS
