@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytally.operators.skew import hot_keys
+from skytally.operators.skew import in_tasks, key_sizes
 from skytally.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -32,7 +32,10 @@ def ordered_groups(
     Keys must not be null, and `order_by` must tell a group's rows apart. Without keys, all rows
     form one group. `sized_by` is a cheaper table to sample, whose groups are no smaller.
     """
-    if not keys or not hot_keys(rows if sized_by is None else sized_by, keys).isEmpty():
+    sizes = key_sizes(rows if sized_by is None else sized_by, keys) if keys else None
+    if sizes and not sizes.has_hot_key:
+        rows = in_tasks(rows, keys, sizes.rows)
+    else:
         ranges = rows.repartitionByRange(*keys, *order_by)
         # Range bounds come from a sample, so the slice numbers are stored before they are used.
         rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -56,6 +56,24 @@ def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).sample(fraction=_sampled_fraction(rows.sparkSession), seed=0)
 
 
+def in_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about `count` rows by key into tasks of bounded size, unless one can hold them all.
+
+    Spark's own count is fixed by a setting or follows compressed bytes, not what a task holds.
+    """
+    tasks = task_count(rows.sparkSession, count)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
+def ready_to_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by a nearly unique key first, so that no scan holds its whole split to group it.
+
+    If a key is hot they stay in place, and the grouping shrinks that key before its own shuffle.
+    """
+    sizes = key_sizes(rows, keys)
+    return rows if sizes.has_hot_key else in_tasks(rows.repartition(*keys), keys, sizes.rows)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than `spark.skytally.maxGroupRows`, estimated from a sample.
 

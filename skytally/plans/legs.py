@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import micros, utc_day
 from skytally.functions.kpis import ratio, sum_money
-from skytally.operators.joins import never_broadcast, salted_lookup
+from skytally.operators.joins import lookup, never_broadcast, salted_lookup
 from skytally.operators.ordered import OrderedGroups, ordered_groups
-from skytally.operators.skew import hot_keys
+from skytally.operators.skew import in_tasks, key_sizes, ready_to_group
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.flights import timetable
 from skytally.plans.keys import DEPARTURE_ORDER, FLIGHT, LEG, ROUTE
@@ -35,8 +35,7 @@ def net_sales(tickets: DataFrame) -> DataFrame:
     One shuffle by leg serves both groupings. If a leg is too large for a task, each grouping has
     its own instead, and shrinks that leg before it.
     """
-    if hot_keys(tickets, LEG).isEmpty():
-        tickets = tickets.repartition(*LEG)
+    tickets = ready_to_group(tickets, LEG)
     charges = tickets.groupBy(*schemas.SALE.names).agg(F.min("received_at").alias("received_at"))
     sales = charges.groupBy(*LEG).agg(
         F.min(F.struct(*SALE_ORDER)).alias("first"), sum_money("amount").alias("net_amount")
@@ -56,7 +55,10 @@ def on_flights(sales: DataFrame, flights: DataFrame, tickets: DataFrame) -> Data
     `tickets` is the feed behind the sales. Flights that are crowded there are split by ticket.
     """
     dated = sales.drop("flight_no").withColumnRenamed("received_at", "sold_at")
-    legs = salted_lookup(dated, flights, FLIGHT, ["ticket_no"], "inner", tickets)
+    if (sizes := key_sizes(tickets, FLIGHT)).has_hot_key:
+        legs = salted_lookup(dated, flights, FLIGHT, ["ticket_no"], "inner", tickets)
+    else:
+        legs = lookup(in_tasks(dated, FLIGHT, sizes.rows), flights, FLIGHT, "inner")
     return legs.withColumn("lead_days", F.datediff("departure_date", utc_day("sold_at")))
 
 

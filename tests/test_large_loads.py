@@ -65,3 +65,7 @@ def test_the_gate_judges_messy_feeds_alike_in_ranges(spark, settings, messy_dir)
 
 def test_a_rollback_does_not_shuffle_the_tickets_that_stay(run):
     assert run("load_rollback")["shuffled"] < 5 * LEGS
+
+
+def test_journeys_are_chained_in_tasks_of_bounded_size(run):
+    assert run("origin_destination_flows")["received"] < 2 * TASK_ROWS
