@@ -123,14 +123,15 @@ def with_flight_of_ticket(passes: DataFrame, flights: DataFrame, ranges: KeyRang
 
 def widen_tickets_on_arrival(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """`widen_tickets` as a row-by-row load leaves it: without flights that came later."""
-    return _with_flight_on_arrival(tickets, flights, F.lit(True))
+    return _with_flight_on_arrival(tickets, flights, F.lit(True), flight_ranges(tickets, flights))
 
 
 def widen_passes_on_arrival(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """`widen_passes` as a row-by-row load leaves it: without parents that came later."""
-    sales = first_sales(tickets).drop("flight_no").withColumnRenamed("received_at", "_sold_at")
+    ranges = flight_ranges(passes, tickets, flights)
+    sold = _with_sale(passes, tickets, ranges, *FARE, "received_at AS _sold_at")
     ticketed = F.col("_sold_at") <= F.col("received_at")
-    wide = _with_flight_on_arrival(aligned_lookup(passes, sales, LEG), flights, ticketed)
+    wide = _with_flight_on_arrival(sold, flights, ticketed, ranges)
     return wide.withColumns(_fare_if(ticketed)).drop("_sold_at")
 
 
@@ -142,10 +143,13 @@ def _with_sale(passes: DataFrame, tickets: DataFrame, ranges: KeyRanges, *copied
     return aligned_lookup(passes, sales, leg, ranges.crowds)
 
 
-def _with_flight_on_arrival(rows: DataFrame, flights: DataFrame, linked: Column) -> DataFrame:
+def _with_flight_on_arrival(
+    rows: DataFrame, flights: DataFrame, linked: Column, ranges: KeyRanges
+) -> DataFrame:
     arrivals = flights.groupBy(*FLIGHT).agg(F.min("received_at").alias("_known_at"))
     known = linked & (F.col("_known_at") <= F.col("received_at"))
-    return with_flight(lookup(rows, arrivals, FLIGHT), flights, known).drop("_known_at")
+    dated = lookup_flight(rows, arrivals, ranges)
+    return with_flight(dated, flights, known, ranges).drop("_known_at")
 
 
 def _fare_if(ticketed: Column) -> dict[str, Column]:

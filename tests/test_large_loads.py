@@ -69,3 +69,7 @@ def test_a_rollback_does_not_shuffle_the_tickets_that_stay(run):
 
 def test_journeys_are_chained_in_tasks_of_bounded_size(run):
     assert run("origin_destination_flows")["received"] < 2 * TASK_ROWS
+
+
+def test_passes_meet_the_parents_known_on_arrival_in_one_shuffle(run):
+    assert run("late_ticket_repair")["shuffled"] < 7 * LEGS
