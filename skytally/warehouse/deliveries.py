@@ -66,11 +66,14 @@ def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> Data
 
 
 def append_passes(warehouse: Warehouse, passes: DataFrame, load: Load) -> DataFrame:
-    """Store a small batch of passes raw and wide; return their share of the mart.
+    """Store a batch of passes raw and wide; return their share of the mart.
 
-    Only the tickets of their flights' days are read.
+    For a small batch, only the tickets of its flights' days are read. A large one is loaded in
+    bulk, since it would have most of the stored tickets shuffled again.
     """
     parents = StoredParents(warehouse, passes)
+    if parents.is_large_load:
+        return _append_beside_tickets(warehouse, passes, load, parents)
     tickets, flights = parents.tickets(), parents.flights()
     wide = widen_passes(passes, tickets, flights, parents.ranges(tickets, flights))
     stored = _append(warehouse, "boarding_passes", passes, wide, load, parents.child_rows)

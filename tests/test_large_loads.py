@@ -73,3 +73,7 @@ def test_journeys_are_chained_in_tasks_of_bounded_size(run):
 
 def test_passes_meet_the_parents_known_on_arrival_in_one_shuffle(run):
     assert run("late_ticket_repair")["shuffled"] < 7 * LEGS
+
+
+def test_large_batches_of_passes_leave_the_stored_tickets_in_place(run):
+    assert run("stream_boardings_wide", batches=2)["shuffled"] < 5 * LEGS
