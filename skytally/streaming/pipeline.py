@@ -66,6 +66,7 @@ def drain_flights_as_of_arrival(inbox: Inbox) -> None:
 
 def drain_tickets(inbox: Inbox) -> None:
     """Load the waiting tickets; each batch sees the flights stored by then."""
+    inbox.warehouse.size_buckets_for(inbox.sources)
     _drain_feed(inbox, "ticket_flights", append_tickets)
 
 

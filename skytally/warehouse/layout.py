@@ -121,6 +121,11 @@ class Warehouse:
         """The standard tables that have been loaded."""
         return [each for each in vars(self).values() if isinstance(each, Table) and each.exists()]
 
+    def size_buckets_for(self, sources: Sources) -> None:
+        """Give a new warehouse buckets for all these tickets, even if it takes them in parts."""
+        if not self.raw_tickets.exists():
+            self.raw_tickets.size_for(sources.tickets.count())
+
     def metrics(self, window: DateWindow | None = None) -> DataFrame:
         """The mart as readers should see it: partial rows summed to one row per key."""
         return fold(read_window(self.mart, window) if window else self.mart.read())

@@ -77,3 +77,7 @@ def test_passes_meet_the_parents_known_on_arrival_in_one_shuffle(run):
 
 def test_large_batches_of_passes_leave_the_stored_tickets_in_place(run):
     assert run("stream_boardings_wide", batches=2)["shuffled"] < 5 * LEGS
+
+
+def test_a_streamed_row_reaches_the_mart_with_one_shuffle_per_table(run):
+    assert run("stream_flight_metrics", batches=1)["shuffled"] < 5 * LEGS
