@@ -81,3 +81,7 @@ def test_large_batches_of_passes_leave_the_stored_tickets_in_place(run):
 
 def test_a_streamed_row_reaches_the_mart_with_one_shuffle_per_table(run):
     assert run("stream_flight_metrics", batches=1)["shuffled"] < 5 * LEGS
+
+
+def test_a_streamed_row_reaches_the_dashboard_with_one_shuffle_per_table(run):
+    assert run("stream_route_dashboard", batches=1)["shuffled"] < 5 * LEGS
