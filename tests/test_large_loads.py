@@ -85,3 +85,7 @@ def test_a_streamed_row_reaches_the_mart_with_one_shuffle_per_table(run):
 
 def test_a_streamed_row_reaches_the_dashboard_with_one_shuffle_per_table(run):
     assert run("stream_route_dashboard", batches=1)["shuffled"] < 5 * LEGS
+
+
+def test_a_streamed_row_reaches_the_rollup_with_one_shuffle_per_table(run):
+    assert run("stream_aircraft_rollup", batches=1)["shuffled"] < 5 * LEGS
