@@ -129,6 +129,7 @@ def deliver(
 
     load, feeds = _load_named(name), sources.delivery.where(arrived("received_at"))
     statuses = sources.read_or_empty("flight_statuses").where(arrived("received_at"))
+    warehouse.size_buckets_for(sources)
     attach_mart(warehouse)
     if not is_carried_through(warehouse, load):
         run_together(

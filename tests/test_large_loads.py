@@ -89,3 +89,7 @@ def test_a_streamed_row_reaches_the_dashboard_with_one_shuffle_per_table(run):
 
 def test_a_streamed_row_reaches_the_rollup_with_one_shuffle_per_table(run):
     assert run("stream_aircraft_rollup", batches=1)["shuffled"] < 5 * LEGS
+
+
+def test_a_delivered_row_reaches_the_reports_with_one_shuffle_per_table(run):
+    assert run("delivery_to_reports")["shuffled"] < 5 * LEGS
