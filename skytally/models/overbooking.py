@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.errors import InvalidArgumentError
 from skytally.operators.joins import lookup
+from skytally.operators.skew import ready_to_group
 from skytally.plans.dictionaries import with_aircraft
 from skytally.plans.keys import FLIGHT, LEG, ROUTE
 from skytally.plans.legs import with_boarded
@@ -78,7 +79,8 @@ def _chance_that_all_fit(tickets: Column) -> Column:
 def overbooking_limits(spark: SparkSession, source_dir: str, risk: float = 0.05) -> DataFrame:
     """How many tickets each route and model can sell while rarely turning a passenger away."""
     sources = Sources(spark, source_dir)
-    legs = with_boarded(sources.tickets.select(*LEG).distinct(), sources.passes).groupBy(*FLIGHT)
+    sold = ready_to_group(sources.tickets.select(*LEG), LEG).distinct()
+    legs = with_boarded(sold, sources.passes).groupBy(*FLIGHT)
     sales = legs.agg(F.count("*").alias("sold"), F.count_if("boarded").alias("boarded"))
     flown = outcomes(sources.flights, sources.statuses).where("flown").join(sales, "flight_id")
     seated = with_aircraft(flown, sources.aircrafts, "capacity").where(F.col("capacity") > 0)

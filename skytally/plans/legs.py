@@ -45,7 +45,7 @@ def net_sales(tickets: DataFrame) -> DataFrame:
 
 def with_boarded(sales: DataFrame, passes: DataFrame) -> DataFrame:
     """Add `boarded` to rows that are unique per flight and ticket."""
-    scanned = passes.select(*LEG).distinct().withColumn("boarded", F.lit(True))
+    scanned = ready_to_group(passes.select(*LEG), LEG).distinct().withColumn("boarded", F.lit(True))
     return sales.join(never_broadcast(scanned), list(LEG), "left").fillna(False, ["boarded"])
 
 

@@ -93,3 +93,7 @@ def test_a_streamed_row_reaches_the_rollup_with_one_shuffle_per_table(run):
 
 def test_a_delivered_row_reaches_the_reports_with_one_shuffle_per_table(run):
     assert run("delivery_to_reports")["shuffled"] < 5 * LEGS
+
+
+def test_show_rates_are_counted_in_tasks_of_bounded_size(run):
+    assert run("overbooking_limits")["received"] < 3 * TASK_ROWS
