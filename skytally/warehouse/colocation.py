@@ -53,6 +53,7 @@ def colocated_ticket_pass_match(
 
     def store(table: Table) -> None:
         if not table.exists():
+            table.size_for(max(sources.tickets.count(), sources.passes.count()))
             table.reload(sources.read(table.spec.name))
 
     if not (warehouse.raw_tickets.exists() and warehouse.raw_passes.exists()):

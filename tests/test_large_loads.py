@@ -97,3 +97,9 @@ def test_a_delivered_row_reaches_the_reports_with_one_shuffle_per_table(run):
 
 def test_show_rates_are_counted_in_tasks_of_bounded_size(run):
     assert run("overbooking_limits")["received"] < 3 * TASK_ROWS
+
+
+def test_the_number_of_buckets_follows_the_rows(run, tmp_path, warehouse_dir):
+    run("colocated_ticket_pass_match", warehouse_dir, task_rows=200)
+    buckets = {file.name.split("_")[-1] for file in tmp_path.rglob("buckets/*.parquet")}
+    assert LEGS / len(buckets) < 300
