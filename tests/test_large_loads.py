@@ -1,5 +1,6 @@
 """Feeds that need many tasks: the same results, few shuffles, and a bounded share for each task."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from skytally.jobs import JOBS
@@ -103,3 +104,14 @@ def test_the_number_of_buckets_follows_the_rows(run, tmp_path, warehouse_dir):
     run("colocated_ticket_pass_match", warehouse_dir, task_rows=200)
     buckets = {file.name.split("_")[-1] for file in tmp_path.rglob("buckets/*.parquet")}
     assert LEGS / len(buckets) < 300
+
+
+def test_month_folders_get_sorted_files_of_bounded_size(run, tmp_path, warehouse_dir):
+    run("monthly_wide_layout", warehouse_dir)
+    order = ["flight_no", "departure_date", "ticket_no"]
+    files = list(tmp_path.rglob("departure_month=*/*.parquet"))
+    assert files
+    for file in files:
+        rows = [tuple(row.values()) for row in pq.read_table(file, columns=order).to_pylist()]
+        assert rows == sorted(rows) and len(rows) < 2 * TASK_ROWS
+        assert {f"departure_month={day:%Y%m}" for _, day, _ in rows} == {file.parent.name}
