@@ -115,3 +115,7 @@ def test_month_folders_get_sorted_files_of_bounded_size(run, tmp_path, warehouse
         rows = [tuple(row.values()) for row in pq.read_table(file, columns=order).to_pylist()]
         assert rows == sorted(rows) and len(rows) < 2 * TASK_ROWS
         assert {f"departure_month={day:%Y%m}" for _, day, _ in rows} == {file.parent.name}
+
+
+def test_a_full_refresh_runs_in_tasks_of_bounded_size(run):
+    assert run("warehouse_full_refresh")["received"] < 2 * TASK_ROWS
