@@ -119,3 +119,7 @@ def test_month_folders_get_sorted_files_of_bounded_size(run, tmp_path, warehouse
 
 def test_a_full_refresh_runs_in_tasks_of_bounded_size(run):
     assert run("warehouse_full_refresh")["received"] < 2 * TASK_ROWS
+
+
+def test_connections_are_judged_in_tasks_of_bounded_size(run):
+    assert run("missed_connections")["received"] < 3 * TASK_ROWS
