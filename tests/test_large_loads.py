@@ -123,3 +123,7 @@ def test_a_full_refresh_runs_in_tasks_of_bounded_size(run):
 
 def test_connections_are_judged_in_tasks_of_bounded_size(run):
     assert run("missed_connections")["received"] < 3 * TASK_ROWS
+
+
+def test_an_appended_row_reaches_the_mart_with_one_shuffle_per_table(run):
+    assert run("incremental_batch_load")["shuffled"] < 5 * LEGS
