@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import broadcast_if_few, union_all
-from skytally.operators.ranges import AS_STORED, as_stored
+from skytally.operators.ranges import AS_STORED, RANGE, as_stored
 from skytally.operators.skew import hottest_keys, key_sizes, task_count
 from skytally.sources.files import Location
 from skytally.sources.tables import Table, TableSpec
@@ -84,14 +84,15 @@ class BucketedTable(Table):
         places = {re.search(_LOAD_FOLDER, file).groups() for file in stored.inputFiles()}
         return sorted(folder for folder, kind in places if kind == part)
 
-    def _write(self, rows: DataFrame, target: Location, arranged: str | None) -> list[int]:
+    def _write(self, rows: DataFrame, target: Location) -> list[int]:
+        from_buckets, rows = AS_STORED in rows.columns, rows.drop(AS_STORED, RANGE)
         sizes = key_sizes(rows, self.keys)
         self.size_for(sizes.rows)
         if sizes.has_hot_key and (hot := hottest_keys(rows, self.keys)) is not None:
             rows.join(F.broadcast(hot), self.keys, "semi").write.parquet((target / "hot").path)
             rows = rows.join(F.broadcast(hot), self.keys, "anti")
         buckets, name = self._bucket_count(), f"{self.spec.name}_{uuid.uuid4().hex}"
-        if arranged != AS_STORED:
+        if not from_buckets:
             # With a multiple of the bucket count, each task has rows of one bucket only.
             files_per_bucket = max(round(task_count(self.spark, sizes.rows) / buckets), 1)
             rows = rows.repartition(buckets * files_per_bucket, *self.keys)

@@ -246,12 +246,12 @@ class Table:
 
     def _write_and_audit(self, rows: DataFrame, expect_rows: int | None) -> _Folders:
         stamp = LOAD_TIME if LOAD_TIME in rows.columns else f"current_timestamp() AS {LOAD_TIME}"
-        arranged = next((mark for mark in _ARRANGED if mark in rows.columns), None)
-        rows = rows.selectExpr(*self.spec.schema.names, stamp)
-        require_schema(self.spec.name, rows.schema[:-1], self.spec.schema)
+        marks = [mark for mark in _ARRANGED if mark in rows.columns]
+        rows = rows.selectExpr(*self.spec.schema.names, stamp, *marks)
+        require_schema(self.spec.name, rows.schema[: len(self.spec.schema)], self.spec.schema)
         folder = f"load-{uuid.uuid4().hex}"
         with default_settings(rows.sparkSession, TABLE_SETTINGS):
-            written = {folder: self._write(rows, self.location / folder, arranged)}
+            written = {folder: self._write(rows, self.location / folder)}
         if expect_rows is not None and (count := self._scan(written).count()) != expect_rows:
             raise RowCountError(f"{self.spec.name}: stored {count} rows, expected {expect_rows}")
         return written
@@ -266,9 +266,10 @@ class Table:
         log.info("published version %d of %s", manifest.version, self.spec.name)
         return self._scan(written)
 
-    def _write(self, rows: DataFrame, target: Location, arranged: str | None) -> list[int]:
-        """Write sorted files; return the months that got any. `arranged` rows are not shuffled."""
-        spec = self.spec
+    def _write(self, rows: DataFrame, target: Location) -> list[int]:
+        """Write sorted files; return the months that got any. Arranged rows are not shuffled."""
+        spec, arranged = self.spec, any(mark in rows.columns for mark in _ARRANGED)
+        rows = rows.drop(*_ARRANGED)
         if not spec.by_month:
             ordered = rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
             ordered.write.parquet(target.path)
