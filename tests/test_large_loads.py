@@ -72,6 +72,10 @@ def test_journeys_are_chained_in_tasks_of_bounded_size(run):
     assert run("origin_destination_flows")["received"] < 2 * TASK_ROWS
 
 
+def test_the_live_job_loads_and_corrects_in_tasks_of_bounded_size(run):
+    assert run("stream_live_warehouse", batches=1)["received"] < 3 * TASK_ROWS
+
+
 def test_passes_meet_the_parents_known_on_arrival_in_one_shuffle(run):
     assert run("late_ticket_repair")["shuffled"] < 7 * LEGS
 
