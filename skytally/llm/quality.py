@@ -5,14 +5,16 @@ A text is seen in two views: the n-grams of its words, and those of its words' s
 by its log-count ratio between the classes, and each view is brought to unit length. A linear model
 with hinge loss is fitted by dual coordinate descent (Hsieh et al., 2008).
 
-One task fits the bounded sample. Scoring is a single scan with a model of fixed size.
+One task fits the bounded sample. Scoring is a single scan with a model of fixed size, which travels
+packed and is expanded only where texts are scored.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from itertools import compress
 
 import numpy as np
@@ -57,12 +59,12 @@ def fit_quality_model(
     sample = training_sample(examples, bound)
     rows = map_texts(sample, with_features, "doc_id long, label int, features array<int>")
     in_one_task = rows.repartition(1).sortWithinPartitions("doc_id")
-    schema = "ratios binary, weights binary, bias double, slope double, intercept double"
+    schema = "packed binary, bias double, slope double, intercept double"
     fitted = map_partitions(in_one_task, partial(_fit_task, cost, tolerance), schema).first()
     if fitted is None:
-        return QualityModel(np.zeros(_FEATURES, np.float32), np.zeros(_FEATURES, np.float32), 0.0)
-    ratios, weights = (np.frombuffer(fitted[name], np.float32) for name in ("ratios", "weights"))
-    return QualityModel(ratios, weights, fitted.bias, Calibration(fitted.slope, fitted.intercept))
+        return QualityModel.of(*np.zeros((2, _FEATURES), np.float32), 0.0)
+    calibration = Calibration(fitted.slope, fitted.intercept)
+    return QualityModel(bytes(fitted.packed), fitted.bias, calibration)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -71,7 +73,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Equal texts score the same. A null or empty text has no n-grams and gets the score of the
     bias. Odd ids and other columns follow `document_texts`; no documents give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A fresh copy leaves behind the arrays that an earlier use may have expanded.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": batch["doc_id"], "score": shared.value(batch["text"])})
@@ -81,13 +84,38 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A log-count ratio and a weight per hashed n-gram: 19 MB, whatever it was fitted on."""
+    """A log-count ratio and a weight per hashed n-gram.
 
-    ratios: np.ndarray
-    weights: np.ndarray
+    `packed` holds those that are not 0. Their first use expands them to 19 MB, whatever the model
+    was fitted on.
+    """
+
+    packed: bytes = field(repr=False)
     bias: float
     calibration: Calibration = Calibration()
 
+    @classmethod
+    def of(cls, ratios: np.ndarray, weights: np.ndarray, bias: float) -> QualityModel:
+        """Pack a ratio and a weight per feature without loss."""
+        used, packed = (ratios != 0) | (weights != 0), io.BytesIO()
+        np.savez_compressed(packed, used=np.packbits(used), values=[ratios[used], weights[used]])
+        return cls(packed.getvalue(), bias)
+
+    @property
+    def ratios(self) -> np.ndarray:
+        return self._expanded[0]
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self._expanded[1]
+
+    @cached_property
+    def _expanded(self) -> np.ndarray:
+        both = np.zeros((2, _FEATURES), np.float32)
+        with np.load(io.BytesIO(self.packed)) as stored:
+            both[:, np.unpackbits(stored["used"]).view(bool)] = stored["values"]
+        return both
+
     @classmethod
     def fit(
         cls, features: Features, labels: np.ndarray, cost: float, tolerance: float
@@ -195,7 +223,7 @@ def _fit_margins(
         return places, _vector(places, ratios)
 
     weights, bias = dual_coordinate_descent(vector_of, 2 * labels - 1, cost, tolerance)
-    return QualityModel(ratios, weights, bias)
+    return QualityModel.of(ratios, weights, bias)
 
 
 def _fit_task(cost: float, tolerance: float, batches: BatchStream) -> BatchStream:
@@ -207,5 +235,5 @@ def _fit_task(cost: float, tolerance: float, batches: BatchStream) -> BatchStrea
         return
     model = QualityModel.fit(features, np.array(labels), cost, tolerance)
     features.clear()
-    fitted = dict(ratios=model.ratios.tobytes(), weights=model.weights.tobytes(), bias=model.bias)
+    fitted = dict(packed=model.packed, bias=model.bias)
     yield pa.RecordBatch.from_pylist([fitted | vars(model.calibration)])

@@ -1,6 +1,7 @@
 """The quality and toxicity models: their parts against brute force, and held-out accuracy."""
 
 import math
+import pickle
 import tracemalloc
 from pathlib import Path
 
@@ -97,6 +98,22 @@ def test_both_classes_are_predicted_on_held_out_documents(spark, sample_dir, que
     assert min(recalls[0], recalls[1]) > 0.8
 
 
+def test_the_quality_model_is_expanded_only_where_it_scores(spark):
+    # Deliberately corrupted text, made up for the test, is the bad class.
+    rows = [(n, prose(n), 1) if n % 3 else (n, prose(n).replace(" ", "$$ "), 0) for n in range(60)]
+    labelled, docs = examples(spark, rows), documents(spark, [row[:2] for row in rows])
+    tracemalloc.start()
+    try:
+        model = fit_quality_model(labelled)
+        scores = dict(tuples(score_quality(docs, model)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10_000_000 and len(pickle.dumps(model)) < 1_000_000
+    direct = model(pa.array([text for _, text, _ in rows]))
+    assert [scores[n] for n in range(60)] == pytest.approx(direct)
+
+
 def test_quality_scores_odd_rows(spark):
     # Deliberately corrupted text, made up for the test, is the bad class.
     rows = [(n, prose(n), 1) if n % 3 else (n, prose(n).replace(" ", "$$ "), 0) for n in range(60)]
