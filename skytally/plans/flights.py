@@ -1,5 +1,7 @@
 """Flights with their departure day, distance and available seat-kilometres (ASK)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def enrich_flights(
     return with_distance_and_ask(dated_flights(flights_raw), dictionaries, as_of)
 
 
-def first_received(flights: DataFrame) -> DataFrame:
+def first_received(flights: DataFrame, keys: Sequence[str] = FLIGHT) -> DataFrame:
     """One row per flight id: the first received, ties settled by the source columns in order."""
-    return first_per_key(flights, FLIGHT, ["received_at", *schemas.FLIGHTS.names])
+    return first_per_key(flights, keys, ["received_at", *schemas.FLIGHTS.names])
 
 
 def timetable(flights_raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import EPOCH_DAY, midnight
 from skytally.operators.joins import aligned_lookup, lookup, never_broadcast, salted_lookup
 from skytally.operators.keyed import first_per_key, last_per_key
-from skytally.operators.ranges import KeyRanges
+from skytally.operators.ranges import RANGE, KeyRanges
 from skytally.plans.flights import first_received
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.sources.schemas import PRICE
@@ -69,12 +69,12 @@ def with_flight(
     Rows that may be as many as a feed's come with `ranges`.
     """
     defaults = {name: value for name, value in unknown_flight().items() if name in flights.columns}
-    parents = first_received(flights).select(*FLIGHT, *defaults)
     if ranges is None:
-        joined = lookup(rows, parents, FLIGHT)
+        joined = lookup(rows, first_received(flights).select(*FLIGHT, *defaults), FLIGHT)
     else:
-        rows = ranges.place(rows)
-        joined = lookup_flight(rows, parents, ranges)
+        rows, flight = ranges.place(rows), ranges.local(FLIGHT)
+        parents = first_received(ranges.place(flights.drop(RANGE)), flight)
+        joined = lookup_flight(rows, parents.select(*flight, *defaults), ranges)
     linked = F.lit(True) if linked is None else linked
     filled = (F.coalesce(F.when(linked, F.col(n)), value).alias(n) for n, value in defaults.items())
     return joined.select(*rows.columns, *filled)
