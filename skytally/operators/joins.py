@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import SALTS, hottest_keys
+from skytally.session import default_settings
 
 # Integer keys that a filter may broadcast: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 # Ranges of keys that a filter may hand to the Parquet scan.
 MAX_KEY_RANGES = 32
 
+# Spark would copy up to 48 MB of keys into the plan, and go over them whenever it plans a step.
+_KEYS_OUTSIDE_PLAN = {"spark.sql.execution.arrow.localRelationThreshold": "64k"}
+
 
 def lookup(
     rows: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "left"
@@ -123,7 +127,9 @@ class KeyFilter:
         if self._distinct_keys > MAX_BROADCAST_KEYS:
             keys = self._counts.select(self._key).toDF("_wanted")
         else:
-            keys = F.broadcast(rows.sparkSession.createDataFrame(self._few_keys).toDF("_wanted"))
+            spark, few = rows.sparkSession, self._few_keys
+            with default_settings(spark, _KEYS_OUTSIDE_PLAN):
+                keys = F.broadcast(spark.createDataFrame(few).toDF("_wanted"))
             rows = rows.where(self._outside_gaps())
         return self._in_range(rows).join(keys, F.col(self._key) == F.col("_wanted"), "left_semi")
 

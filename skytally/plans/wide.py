@@ -135,6 +135,18 @@ def widen_passes_on_arrival(passes: DataFrame, tickets: DataFrame, flights: Data
     return wide.withColumns(_fare_if(ticketed)).drop("_sold_at")
 
 
+def passes_affected_by(passes: DataFrame, new_tickets: DataFrame, ranges: KeyRanges) -> DataFrame:
+    """The keys of the wide passes that these further ticket rows may change.
+
+    Only the first of a leg's new rows can become its sale. If that has the fare which the pass
+    already shows, and the pass has found its flight, it does not matter which row counts.
+    """
+    shown = passes.select(*LEG, "departure_date", F.struct(*FARE).alias("_shown"))
+    offered = _with_sale(shown, new_tickets, ranges, *FARE, "true AS _sold")
+    differs = (F.col("_shown") != F.struct(*FARE)) | (F.col("departure_date") == EPOCH_DAY)
+    return offered.where(F.col("_sold") & differs).select(*LEG)
+
+
 def _with_sale(passes: DataFrame, tickets: DataFrame, ranges: KeyRanges, *copied: str) -> DataFrame:
     leg = ranges.local(LEG)
     sales = first_per_key(ranges.place(tickets), leg, SALE_ORDER).selectExpr(*leg, *copied)

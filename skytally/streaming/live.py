@@ -27,7 +27,7 @@ from skytally.warehouse.deliveries import append_passes, append_tickets
 from skytally.warehouse.layout import Warehouse
 from skytally.warehouse.mart import add_to_mart, attach_mart
 from skytally.warehouse.refresh import refresh_warehouse
-from skytally.warehouse.repair import repair_passes, repair_tickets
+from skytally.warehouse.repair import repair_passes, repair_passes_after_sales, repair_tickets
 from skytally.warehouse.status_merge import append_statuses
 from skytally.warehouse.summaries import attach_rollup
 
@@ -43,7 +43,7 @@ def follow_all_feeds(inbox: Inbox, every_seconds: int | None = None) -> None:
 
     def load_tickets(batch: DataFrame, load: Load) -> None:
         add_to_mart(warehouse, append_tickets(warehouse, batch, load), load)
-        repair_passes(warehouse, batch)
+        repair_passes_after_sales(warehouse, batch)
 
     def load_passes(batch: DataFrame, load: Load) -> None:
         add_to_mart(warehouse, append_passes(warehouse, batch, load), load)

@@ -6,6 +6,7 @@ are kept or discarded together with the tables they describe.
 """
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from typing import NamedTuple
@@ -46,22 +47,39 @@ def follow(warehouse: Warehouse, flows: Iterable[Flow], every_seconds: int | Non
 
     Their batches take turns, because a table has one writer at a time. If one stream fails, or one
     that stays on is stopped, all end.
+
+    Without an interval, the turns go round in the order of `flows`, one batch each. List parents
+    first, so that no batch of children overtakes the batch of parents that waits beside it.
     """
-    turn, ended = threading.Lock(), threading.Event()
+    turn, ended = threading.Condition(), threading.Event()
+    started: dict[str, StreamingQuery] = {}
+    handled: Counter[str] = Counter()
     stays_on = every_seconds is not None
     trigger = {"processingTime": f"{every_seconds} seconds"} if stays_on else {"availableNow": True}
 
     def start(flow: Flow) -> StreamingQuery:
+        earlier = dict(started)
+
+        def would_overtake() -> bool:
+            due = (name for name in earlier if handled[name] <= handled[flow.name])
+            return any(earlier[name].isActive for name in due)
+
         def handle(batch: DataFrame, number: int) -> None:
             with turn, scratch_scope():
+                while not stays_on and not ended.is_set() and would_overtake():
+                    # A stream that ends gives no signal.
+                    turn.wait(timeout=0.2)
                 if ended.is_set():
                     raise SkytallyError("the job ended while this batch waited for its turn")
                 flow.handle(batch, Load(f"stream/{flow.name}", number))
+                handled[flow.name] += 1
+                turn.notify_all()
 
         checkpoint = warehouse.location / "checkpoints" / flow.name
         writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(**trigger)
         query = writer.foreachBatch(handle).start(checkpointLocation=checkpoint.path)
         stops.callback(query.stop)
+        started[flow.name] = query
         return query
 
     def end() -> None:

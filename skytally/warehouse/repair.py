@@ -14,20 +14,24 @@ the mart takes each one's corrections only once.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.dates import EPOCH_MONTH
+from skytally.functions.dates import EPOCH_DAY, EPOCH_MONTH
 from skytally.functions.kpis import money
-from skytally.operators.ranges import RANGE
+from skytally.operators.joins import MAX_BROADCAST_KEYS, KeyFilter
+from skytally.operators.ranges import RANGE, as_stored
+from skytally.operators.skew import task_count
 from skytally.plans.keys import FLIGHT, LEG, MART_KEY
 from skytally.plans.mart import has_any_measure, partial_rows
 from skytally.plans.wide import (
     FARE,
     flight_ranges,
+    passes_affected_by,
     unknown_flight,
     widen_passes,
     widen_passes_on_arrival,
@@ -52,9 +56,12 @@ def repair_tickets(warehouse: Warehouse, news: DataFrame | None = None) -> DataF
 
     The tickets are those of the flight ids in `news`, or else those that have no flight.
     """
+
+    def widen(tickets: DataFrame, parents: StoredParents) -> DataFrame:
+        return widen_tickets(tickets, parents.flights(), parents.ranges(parents.flights()))
+
     wide = warehouse.tickets_wide
-    suspects, parents = _suspects(warehouse, wide, news)
-    widen = partial(widen_tickets, flights=parents.flights())
+    suspects = _suspects(warehouse, wide, news)
     revenue = money(F.sum(F.col("sign") * F.col("amount")))
     copied = list(unknown_flight())
     journal = _repair(warehouse, wide, suspects, FLIGHT, copied, widen, revenue=revenue)
@@ -63,12 +70,25 @@ def repair_tickets(warehouse: Warehouse, news: DataFrame | None = None) -> DataF
 
 def repair_passes(warehouse: Warehouse, news: DataFrame | None = None) -> DataFrame:
     """Likewise give stored passes the ticket and flight rows that count now."""
-    wide = warehouse.boardings_wide
-    suspects, parents = _suspects(warehouse, wide, news)
-    widen = partial(widen_passes, tickets=parents.tickets(), flights=parents.flights())
-    traffic = {"boarded_count": F.sum("sign"), "rpk": F.sum(F.col("sign") * F.col("distance_km"))}
-    journal = _repair(warehouse, wide, suspects, LEG, [*FARE, *unknown_flight()], widen, **traffic)
-    return journal.select(*MART_KEY, "rows_change", F.col("rpk").alias("rpk_change"))
+    return _repair_passes(warehouse, _suspects(warehouse, warehouse.boardings_wide, news))
+
+
+def repair_passes_after_sales(warehouse: Warehouse, new_tickets: DataFrame) -> DataFrame:
+    """`repair_passes` for ticket rows that have just been stored.
+
+    A batch names many flights that have boarded, but changes few of their passes. Those are found
+    from keys and fares alone, and only they and their tickets are widened again. If a quarter of
+    the passes still lack a parent, that search would save little, and all are widened again.
+    """
+    passes = _suspects(warehouse, warehouse.boardings_wide, new_tickets)
+    boarded = StoredParents(warehouse, passes)
+    if 4 * passes.where(F.col("departure_date") == EPOCH_DAY).count() >= boarded.child_rows:
+        return _repair_passes(warehouse, passes)
+    sales = boarded.of_these_flights(new_tickets)
+    named = KeyFilter(sales, "ticket_no")(passes)
+    legs = materialize(passes_affected_by(named, sales, boarded.ranges(sales)))
+    affected = KeyFilter(legs, "ticket_no").exactly
+    return _repair_passes(warehouse, affected(passes), affected)
 
 
 def late_flight_repair(
@@ -103,13 +123,30 @@ def late_ticket_repair(
     return repair_passes(warehouse)
 
 
+def _repair_passes(
+    warehouse: Warehouse,
+    suspects: DataFrame,
+    narrow: Callable[[DataFrame], DataFrame] = lambda tickets: tickets,
+) -> DataFrame:
+    """Repair the suspect passes against the stored tickets that `narrow` keeps."""
+
+    def widen(passes: DataFrame, parents: StoredParents) -> DataFrame:
+        tickets, flights = narrow(parents.tickets()), parents.flights()
+        return widen_passes(passes, tickets, flights, parents.ranges(tickets, flights))
+
+    wide = warehouse.boardings_wide
+    traffic = {"boarded_count": F.sum("sign"), "rpk": F.sum(F.col("sign") * F.col("distance_km"))}
+    journal = _repair(warehouse, wide, suspects, LEG, [*FARE, *unknown_flight()], widen, **traffic)
+    return journal.select(*MART_KEY, "rows_change", F.col("rpk").alias("rpk_change"))
+
+
 def _repair(
     warehouse: Warehouse,
     wide: Table,
     suspects: DataFrame,
     keys: Sequence[str],
     copied: Sequence[str],
-    widen: Callable[[DataFrame], DataFrame],
+    widen: Callable[[DataFrame, StoredParents], DataFrame],
     **measures: Column,
 ) -> DataFrame:
     """Run the three steps on the suspect rows, and return the journal.
@@ -122,10 +159,10 @@ def _repair(
     if last := wide.last_load(writer):
         add_to_mart(warehouse, journal.read(), last)
 
-    version = wide.version()
-    if suspects.isEmpty():
+    version, parents = wide.version(), StoredParents(warehouse, suspects)
+    if not parents.child_rows:
         return journal.read().limit(0)
-    retried = widen(suspects.withColumn("before", F.struct(*copied)).drop(*copied))
+    retried = widen(suspects.withColumn("before", F.struct(*copied)).drop(*copied), parents)
     with default_settings(retried.sparkSession, TABLE_SETTINGS):
         entering = materialize(retried.where(F.col("before") != F.struct(*copied)).drop(RANGE))
     leaving = entering.drop(*copied).select("*", "before.*")
@@ -134,17 +171,38 @@ def _repair(
 
     load, stored = Load(writer, version), wide.read(months, load_time=True)
     corrections = journal.replace(_corrections(leaving, entering, measures))
-    ranges, identity = flight_ranges(stored), [*keys, *copied]
-    outdated = ranges.place(leaving.select(*identity)).distinct().withColumn("gone", F.lit(True))
-    # Spark would move an anti join ahead of the ranges, and so shuffle the stored rows twice.
-    marked = ranges.place(stored).join(outdated, ranges.local(identity), "left")
-    untouched = marked.where(F.col("gone").isNull()).drop("gone")
-    rows = untouched.unionByName(ranges.place(entering.drop("before")))
-    wide.replace(rows, months, [load], expect_rows=stored.count(), if_version=version)
+    count, outdated = stored.count(), leaving.select(*keys, *copied)
+    with _corrected_months(stored, count, outdated, entering.drop("before"), keys[0]) as rows:
+        wide.replace(rows, months, [load], expect_rows=count, if_version=version)
     add_to_mart(warehouse, corrections, load)
     return corrections
 
 
+def _corrected_months(
+    stored: DataFrame, count: int, outdated: DataFrame, corrected: DataFrame, key: str
+) -> AbstractContextManager[DataFrame]:
+    """`_exchanged`, to be written in this block. If few of `count` rows change, few are shuffled.
+
+    Rows that share their integer `key` with no outdated one then go straight from file to file.
+    """
+    is_large = task_count(stored.sparkSession, count) > 1
+    if not is_large or outdated.count() > min(count // 4, MAX_BROADCAST_KEYS):
+        return nullcontext(_exchanged(stored, outdated, corrected))
+    touched = F.broadcast(outdated.select(key).distinct())
+    changed = _exchanged(stored.join(touched, key, "semi"), outdated, corrected).drop(RANGE)
+    return as_stored(stored.join(touched, key, "anti").unionByName(changed), count)
+
+
+def _exchanged(stored: DataFrame, outdated: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The stored rows, with `corrected` in place of those that match a row of `outdated`."""
+    ranges = flight_ranges(stored)
+    gone = ranges.place(outdated).distinct().withColumn("gone", F.lit(True))
+    # Spark would move an anti join ahead of the ranges, and so shuffle the stored rows twice.
+    marked = ranges.place(stored).join(gone, ranges.local(outdated.columns), "left")
+    untouched = marked.where(F.col("gone").isNull()).drop("gone")
+    return untouched.unionByName(ranges.place(corrected))
+
+
 def _corrections(leaving: DataFrame, entering: DataFrame, measures: dict[str, Column]) -> DataFrame:
     moves = leaving.withColumn("sign", F.lit(-1)).unionByName(entering.withColumn("sign", F.lit(1)))
     sums = (total.alias(name) for name, total in measures.items())
@@ -154,12 +212,9 @@ def _corrections(leaving: DataFrame, entering: DataFrame, measures: dict[str, Co
     return rows.where((F.col("rows_change") != 0) | has_any_measure())
 
 
-def _suspects(
-    warehouse: Warehouse, wide: Table, news: DataFrame | None
-) -> tuple[DataFrame, StoredParents]:
+def _suspects(warehouse: Warehouse, wide: Table, news: DataFrame | None) -> DataFrame:
     if news is not None:
         parents = StoredParents(warehouse, news)
-        return parents.of_these_flights.exactly(parents.on_their_days(wide)), parents
+        return parents.of_these_flights.exactly(parents.on_their_days(wide))
     no_flight = reduce(and_, (F.col(name) == default for name, default in unknown_flight().items()))
-    orphans = wide.read([EPOCH_MONTH], load_time=True).where(no_flight)
-    return orphans, StoredParents(warehouse, orphans)
+    return wide.read([EPOCH_MONTH], load_time=True).where(no_flight)
