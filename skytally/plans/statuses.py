@@ -7,6 +7,7 @@ from skytally.functions.dates import minutes_crossed, utc_day
 from skytally.functions.punctuality import is_cancelled
 from skytally.operators.keyed import last_per_key
 from skytally.operators.ordered import ordered_groups
+from skytally.operators.skew import ready_to_group
 from skytally.plans.flights import timetable
 from skytally.plans.keys import FLIGHT, STATUS_KEY
 from skytally.sources import schemas
@@ -50,7 +51,8 @@ def status_facts(statuses: DataFrame) -> DataFrame:
 
 def outcomes(flights_raw: DataFrame, statuses: DataFrame) -> DataFrame:
     """One row per flight id with its own newest status, if it has one, and its delays."""
-    return with_delays(timetable(flights_raw).join(status_facts(statuses), "flight_id", "left"))
+    flights, versions = (ready_to_group(feed, FLIGHT) for feed in (flights_raw, statuses))
+    return with_delays(timetable(flights).join(status_facts(versions), "flight_id", "left"))
 
 
 def status_periods(statuses: DataFrame) -> DataFrame:

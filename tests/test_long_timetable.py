@@ -54,3 +54,7 @@ def test_a_flight_meets_its_tickets_in_one_shuffle(spark, timetable_dir, tmp_pat
     with rows_moved(spark, tmp_path) as moved:
         assert len(records(wide)) == len(LEGS)
     assert moved["shuffled"] == len(LEGS) + len(FLIGHTS)
+
+
+def test_connections_get_their_flights_outcomes_from_tasks_of_bounded_size(run):
+    assert run("missed_connections")["received"] < 4 * TASK_ROWS
