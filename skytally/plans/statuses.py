@@ -26,6 +26,12 @@ def newest_per_service(statuses: DataFrame) -> DataFrame:
     return last_per_key(dated_statuses(statuses), STATUS_KEY, VERSION_ORDER)
 
 
+def newest_in_log(statuses: DataFrame) -> DataFrame:
+    """`newest_per_service` for a whole log, of which a task sorts a bounded share."""
+    versions = ready_to_group(dated_statuses(statuses), STATUS_KEY)
+    return last_per_key(versions, STATUS_KEY, VERSION_ORDER)
+
+
 def newest_per_flight(statuses: DataFrame) -> DataFrame:
     """The newest status row per flight id."""
     return last_per_key(statuses, FLIGHT, VERSION_ORDER)

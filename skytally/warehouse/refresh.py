@@ -20,7 +20,7 @@ from skytally.operators.joins import union_all, union_labelled
 from skytally.plans.dictionaries import newest_versions
 from skytally.plans.flights import enrich_flights
 from skytally.plans.mart import build_mart
-from skytally.plans.statuses import newest_per_service
+from skytally.plans.statuses import newest_in_log
 from skytally.plans.wide import widen_passes, widen_tickets
 from skytally.sources.feeds import FEEDS, Sources
 from skytally.warehouse.bulk import begin_bulk_load
@@ -64,7 +64,7 @@ def refresh_statuses(
 ) -> DataFrame:
     """Replace the status table by the newest version per flight number and day."""
     rows, load = begin_bulk_load(warehouse, sources, "flight_statuses", before)
-    return warehouse.statuses.reload(newest_per_service(rows), [load])
+    return warehouse.statuses.reload(newest_in_log(rows), [load])
 
 
 def refresh_tickets(

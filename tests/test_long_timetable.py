@@ -56,5 +56,14 @@ def test_a_flight_meets_its_tickets_in_one_shuffle(spark, timetable_dir, tmp_pat
     assert moved["shuffled"] == len(LEGS) + len(FLIGHTS)
 
 
+def test_a_refresh_picks_the_newest_statuses_in_tasks_of_bounded_size(run, tmp_path):
+    services = [flight(n, f"FL{n}", "AAA-BBB", "09-01") for n in range(400)]
+    log = [status(each, "Delayed", f"08-{day}") for each in services for day in range(10, 30)]
+    folder = write_sources(tmp_path / "log", {"flights_raw": services, "flight_statuses": log})
+    moved = run("warehouse_full_refresh", folder)
+    assert moved["shuffled"] > len(log), "the scan must hand the versions on, not sort them all"
+    assert moved["received"] < 5 * TASK_ROWS
+
+
 def test_connections_get_their_flights_outcomes_from_tasks_of_bounded_size(run):
     assert run("missed_connections")["received"] < 4 * TASK_ROWS
