@@ -56,6 +56,10 @@ def test_a_flight_meets_its_tickets_in_one_shuffle(spark, timetable_dir, tmp_pat
     assert moved["shuffled"] == len(LEGS) + len(FLIGHTS)
 
 
+def test_the_rollup_stream_shuffles_a_flight_once_per_wide_table(run):
+    assert run("stream_aircraft_rollup", batches=1)["shuffled"] < 12 * len(FLIGHTS)
+
+
 def test_a_refresh_picks_the_newest_statuses_in_tasks_of_bounded_size(run, tmp_path):
     services = [flight(n, f"FL{n}", "AAA-BBB", "09-01") for n in range(400)]
     log = [status(each, "Delayed", f"08-{day}") for each in services for day in range(10, 30)]
