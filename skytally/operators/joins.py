@@ -5,7 +5,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import SALTS, hottest_keys
@@ -76,6 +76,25 @@ def aligned_lookup(
     return usual.unionByName(rows.join(hot, keys, "semi").join(hot_parents, keys, "left"))
 
 
+def lookup_in_place(
+    rows: DataFrame,
+    parents: DataFrame,
+    keys: Sequence[str],
+    copied: Sequence[str],
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """A left join to the `copied` columns of each key's first parent in `order_by`.
+
+    Tables that are bucketed alike by just one of the keys stay in place. Spark would shuffle them
+    for a join, but not for a window over their union.
+    """
+    parent = F.struct(*dict.fromkeys([*order_by, *copied])).alias("_parent")
+    both = union_all([rows, parents.dropna(subset=list(keys)).select(*keys, parent)])
+    found = both.withColumn("_first", F.min("_parent").over(Window.partitionBy(*keys)))
+    own = found.where(F.col("_parent").isNull())
+    return own.select(*rows.columns, *(f"_first.{name}" for name in copied))
+
+
 def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark narrow rows for a broadcast if a count finds at most `limit`; else they are shuffled."""
     return F.broadcast(rows) if rows.count() <= limit else rows

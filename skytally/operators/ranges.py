@@ -7,19 +7,29 @@ also be written from there: each file holds one range, so a filter on the key sk
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import union_all
-from skytally.operators.skew import key_sample, key_sizes, task_count
+from skytally.operators.skew import (
+    key_sample,
+    key_sizes,
+    max_group_rows,
+    sampled_fraction,
+    task_count,
+)
 from skytally.session import default_settings
 
 # Columns that tell a table that the rows need no shuffle before they are written.
 RANGE = "_range"
 AS_STORED = "_as_stored"
 
+# With fewer runs than this in a bucket, their hash would fill the buckets unevenly.
+_MIN_RUNS_PER_BUCKET = 8
+
 
 class KeyRanges:
     """Ranges of an integer key, each with about one task's share of `rows` and `others` together.
@@ -60,6 +70,55 @@ class KeyRanges:
         return [*keys, RANGE] if self.exist else list(keys)
 
 
+@dataclass(frozen=True)
+class KeyRuns:
+    """Runs of `2 ** bits` neighbouring keys, dealt out over buckets by their hash.
+
+    Unlike ranges, they spread keys that come later just as well, so tables can be stored in them.
+    """
+
+    key: str
+    buckets: int
+    bits: int
+
+    exist = True
+
+    def number(self) -> Column:
+        """The run of a row."""
+        return F.zeroifnull(F.shiftright(self.key, self.bits))
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Send rows to their bucket's task. Rows that carry `RANGE` must come from these runs."""
+        if RANGE in rows.columns:
+            return rows
+        return rows.withColumn(RANGE, self.number()).repartition(self.buckets, RANGE)
+
+    def local(self, keys: Sequence[str]) -> list[str]:
+        """The keys under which placed rows are joined or grouped without moving again."""
+        return [*keys, RANGE]
+
+
+Placement = KeyRanges | KeyRuns
+
+
+def run_bits(rows: DataFrame, key: str, buckets: int) -> int | None:
+    """The `bits` of the longest runs that fill the buckets evenly and are far from being hot.
+
+    None if a single key has too many rows for that. A sample decides, as it does for ranges.
+    """
+    spark = rows.sparkSession
+    tried = key_sample(rows, [key]).selectExpr(key, "explode(sequence(0, 62)) AS bits")
+    runs = tried.groupBy("bits", F.expr(f"zeroifnull(shiftright({key}, bits))")).count()
+    sizes = runs.groupBy("bits").agg(F.max("count"), F.sum("count")).collect()
+    half_hot = max_group_rows(spark) * sampled_fraction(spark) / 2
+    fitting = (
+        bits
+        for bits, largest, total in sizes
+        if largest <= min(half_hot, total / buckets / _MIN_RUNS_PER_BUCKET)
+    )
+    return max(fitting, default=None)
+
+
 @contextmanager
 def as_stored(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Rows whose files already suit a table, to be written to it in this block without a shuffle.

@@ -47,13 +47,13 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     spark, groups = rows.sparkSession, key_sample(rows, keys).groupBy(*keys)
     counts = groups.agg(F.count("*").alias("_rows"))
     total, largest = counts.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).first()
-    fraction = _sampled_fraction(spark)
+    fraction = sampled_fraction(spark)
     return KeySizes(round(total / fraction), largest > max_group_rows(spark) * fraction)
 
 
 def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of a share of the rows that is large enough to show every hot key."""
-    return rows.select(*keys).sample(fraction=_sampled_fraction(rows.sparkSession), seed=0)
+    return rows.select(*keys).sample(fraction=sampled_fraction(rows.sparkSession), seed=0)
 
 
 def in_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -105,12 +105,13 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _sampled_fraction(spark: SparkSession) -> float:
+def sampled_fraction(spark: SparkSession) -> float:
+    """The share of the rows that `key_sample` takes."""
     return min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(spark))
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit, fraction = max_group_rows(rows.sparkSession), _sampled_fraction(rows.sparkSession)
+    limit, fraction = max_group_rows(rows.sparkSession), sampled_fraction(rows.sparkSession)
     sampled = key_sample(rows, keys).groupBy(*keys)
     shares = sampled.agg(F.ceil(F.count("*") / (limit * fraction)).alias(SALTS))
     return shares.where(F.col(SALTS) > 1)

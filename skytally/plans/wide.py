@@ -7,16 +7,23 @@ flight stays in the mart but out of every report on real dates.
 A wide row repeats its flight's `ask`, and a pass its ticket's `amount`. Never sum those copies.
 
 A large load meets its parents in ranges of flight ids, and keeps their `RANGE` column so that it is
-written from there. Its rows are then shuffled once, while they are still narrow.
+written from there. Its rows are then shuffled once, while they are still narrow. If it is stored in
+runs of flight ids, only its flights are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import EPOCH_DAY, midnight
-from skytally.operators.joins import aligned_lookup, lookup, never_broadcast, salted_lookup
+from skytally.operators.joins import (
+    aligned_lookup,
+    lookup,
+    lookup_in_place,
+    never_broadcast,
+    salted_lookup,
+)
 from skytally.operators.keyed import first_per_key, last_per_key
-from skytally.operators.ranges import RANGE, KeyRanges
+from skytally.operators.ranges import RANGE, KeyRanges, KeyRuns, Placement
 from skytally.plans.flights import first_received
 from skytally.plans.keys import FLIGHT, LEG
 from skytally.sources.schemas import PRICE
@@ -48,7 +55,7 @@ def flight_ranges(rows: DataFrame, *parents: DataFrame) -> KeyRanges:
     return KeyRanges("flight_id", rows, *parents)
 
 
-def lookup_flight(rows: DataFrame, parents: DataFrame, ranges: KeyRanges) -> DataFrame:
+def lookup_flight(rows: DataFrame, parents: DataFrame, ranges: Placement) -> DataFrame:
     """A left join to one row per flight. Crowded flights are split by ticket."""
     if not ranges.exist:
         spread_by = ["ticket_no", "received_at"]
@@ -62,7 +69,7 @@ def with_flight(
     rows: DataFrame,
     flights: DataFrame,
     linked: Column | None = None,
-    ranges: KeyRanges | None = None,
+    ranges: Placement | None = None,
 ) -> DataFrame:
     """Add what `flights` knows of each row's `flight_id`; rows that are not `linked` get none.
 
@@ -91,7 +98,7 @@ def last_passes(passes: DataFrame) -> DataFrame:
 
 
 def widen_tickets(
-    tickets: DataFrame, flights: DataFrame, ranges: KeyRanges | None = None
+    tickets: DataFrame, flights: DataFrame, ranges: Placement | None = None
 ) -> DataFrame:
     """Every ticket row with its flight's schedule, airports, aircraft, distance and ASK."""
     return with_flight(tickets, flights, ranges=ranges or flight_ranges(tickets, flights))
@@ -108,14 +115,24 @@ def widen_passes(
     return with_flight_of_ticket(_with_sale(passes, tickets, ranges, *FARE), flights, ranges)
 
 
-def widen_colocated_passes(passes: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
-    """`widen_passes` for passes that already lie beside their tickets, which then stay in place."""
+def widen_colocated_passes(
+    passes: DataFrame, tickets: DataFrame, flights: DataFrame, runs: KeyRuns | None = None
+) -> DataFrame:
+    """`widen_passes` for passes that already lie beside their tickets, which then stay in place.
+
+    Given the `runs` that they lie in, the passes stay as well.
+    """
+    if RANGE in passes.columns:
+        sold = lookup_in_place(passes, tickets, [*LEG, RANGE], FARE, SALE_ORDER)
+        if runs:
+            return with_flight_of_ticket(sold, flights, runs)
+        return with_flight_of_ticket(sold.drop(RANGE), flights, flight_ranges(passes, flights))
     ranges, fares = flight_ranges(passes, flights), first_sales(tickets).select(*LEG, *FARE)
     with_fares = aligned_lookup(passes, fares, LEG, ranges.crowds)
     return with_flight_of_ticket(with_fares, flights, ranges)
 
 
-def with_flight_of_ticket(passes: DataFrame, flights: DataFrame, ranges: KeyRanges) -> DataFrame:
+def with_flight_of_ticket(passes: DataFrame, flights: DataFrame, ranges: Placement) -> DataFrame:
     """Finish widening passes that carry their ticket's fare, or nulls if they have no ticket."""
     ticketed = F.col("amount").isNotNull()
     return with_flight(passes, flights, ticketed, ranges).withColumns(_fare_if(ticketed))

@@ -5,6 +5,9 @@
 
 A key with too many rows for one task would overload its bucket, so its rows lie in `hot`. Spark
 knows buckets only through its catalog; the entries made here point at the files and own none.
+
+Where it fills them evenly, buckets hold runs of the last key, and a whole run counts as one key.
+Rows can then also be joined on that key alone where they lie.
 """
 
 import hashlib
@@ -16,16 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import broadcast_if_few, union_all
-from skytally.operators.ranges import AS_STORED, RANGE, as_stored
+from skytally.operators.ranges import AS_STORED, RANGE, KeyRuns, as_stored, run_bits
 from skytally.operators.skew import hottest_keys, key_sizes, task_count
 from skytally.sources.files import Location
+from skytally.sources.schemas import LONG, schema
 from skytally.sources.tables import Table, TableSpec
 
 BUCKETS_SETTING = "spark.skytally.buckets"
 
+# This file holds the number of buckets and, if they hold runs, the `bits` of those.
 _BUCKET_COUNT = "bucket-count"
+_RUN = "_run"
 _LOAD_FOLDER = r"/(load-[0-9a-f]+)/(buckets|hot)/[^/]+$"
 
+# The tasks per bucket that a load may need if other tables are to be written from its buckets.
+# With fewer their files would be tiny, and with more a bucket would be too large to sort.
+_MIN_FILL, _MAX_FILL = 1 / 16, 2
+
 
 class BucketedTable(Table):
     """A table that is bucketed by `keys`, as are the others in its parent folder."""
@@ -35,17 +45,33 @@ class BucketedTable(Table):
         self.keys = list(keys)
         self._parent = parent
 
-    def size_for(self, rows: int) -> None:
+    def size_for(self, rows: int, like: DataFrame | None = None) -> None:
         """Fix the folder's bucket count, unless an earlier call or write has.
 
         It is the setting, or else enough for so many rows per table, and at least one per core.
+        If the rows need several tasks, the buckets hold the runs that suit the table `like`.
         """
         if not (fixed := self._parent / _BUCKET_COUNT).exists():
             enough = max(task_count(self.spark, rows), self.spark.sparkContext.defaultParallelism)
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(enough)))
+            is_large = like is not None and task_count(self.spark, rows) > 1
+            bits = run_bits(like, self.keys[-1], buckets) if is_large else None
             draft = self._parent / f"_draft-{uuid.uuid4().hex}"
-            draft.write_text(self.spark.conf.get(BUCKETS_SETTING, str(enough)))
+            draft.write_text(str(buckets) if bits is None else f"{buckets} {bits}")
             draft.rename_if_free(fixed)
 
+    def runs(self) -> KeyRuns | None:
+        """The runs of the last key that the buckets hold; None if they go by all keys."""
+        fixed = self._parent / _BUCKET_COUNT
+        layout = fixed.read_text().split() if fixed.exists() else []
+        return KeyRuns(self.keys[-1], *map(int, layout)) if len(layout) == 2 else None
+
+    def runs_filled_by(self, rows: int) -> KeyRuns | None:
+        """The runs, if a load of so many rows gives each bucket a fair share for one task."""
+        tasks = task_count(self.spark, rows)
+        runs = self.runs() if tasks > 1 else None
+        return runs if runs and _MIN_FILL <= tasks / runs.buckets <= _MAX_FILL else None
+
     def withdraw(self, condition: Column) -> None:
         """Take out the rows that meet a condition. Only loads that have some are rewritten."""
         manifest = self._manifest()
@@ -58,12 +84,13 @@ class BucketedTable(Table):
 
     def in_buckets(self, stored: DataFrame) -> DataFrame:
         """Of whole loads read from this table, the rows in buckets, in a scan that knows it."""
-        folders = self._folders(stored, "buckets")
+        folders, keys = self._folders(stored, "buckets"), self._bucket_keys()
         if not folders:
-            return stored.limit(0)
-        layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self._bucket_count()} BUCKETS"
+            return self.with_run(stored).limit(0)
+        columns = schema(self.spec.schema, **({_RUN: LONG} if _RUN in keys else {}))
+        layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {self._bucket_count()} BUCKETS"
         definition = (
-            f"({self.spec.schema.toDDL()}, folder STRING) USING parquet PARTITIONED BY (folder) "
+            f"({columns.toDDL()}, folder STRING) USING parquet PARTITIONED BY (folder) "
             f"{layout} LOCATION {_quoted(self.location)}"
         )
         name = f"{self.spec.name}_{hashlib.sha256(definition.encode()).hexdigest()[:16]}"
@@ -78,7 +105,11 @@ class BucketedTable(Table):
     def outside_buckets(self, stored: DataFrame) -> list[DataFrame]:
         """Of whole loads read from this table, the keys of the other rows, load by load."""
         paths = ((self.location / name / "hot").path for name in self._folders(stored, "hot"))
-        return [self.spark.read.parquet(path).select(*self.keys) for path in paths]
+        return [self.spark.read.parquet(path).select(*self._bucket_keys()) for path in paths]
+
+    def with_run(self, rows: DataFrame) -> DataFrame:
+        """Add each row's run, if the buckets hold runs."""
+        return rows.withColumn(_RUN, runs.number()) if (runs := self.runs()) else rows
 
     def _folders(self, stored: DataFrame, part: str) -> list[str]:
         places = {re.search(_LOAD_FOLDER, file).groups() for file in stored.inputFiles()}
@@ -86,41 +117,54 @@ class BucketedTable(Table):
 
     def _write(self, rows: DataFrame, target: Location) -> list[int]:
         from_buckets, rows = AS_STORED in rows.columns, rows.drop(AS_STORED, RANGE)
-        sizes = key_sizes(rows, self.keys)
+        rows, keys = self.with_run(rows), self._bucket_keys()
+        sizes = key_sizes(rows, keys)
         self.size_for(sizes.rows)
-        if sizes.has_hot_key and (hot := hottest_keys(rows, self.keys)) is not None:
-            rows.join(F.broadcast(hot), self.keys, "semi").write.parquet((target / "hot").path)
-            rows = rows.join(F.broadcast(hot), self.keys, "anti")
+        if sizes.has_hot_key and (hot := hottest_keys(rows, keys)) is not None:
+            rows.join(F.broadcast(hot), keys, "semi").write.parquet((target / "hot").path)
+            rows = rows.join(F.broadcast(hot), keys, "anti")
         buckets, name = self._bucket_count(), f"{self.spec.name}_{uuid.uuid4().hex}"
         if not from_buckets:
             # With a multiple of the bucket count, each task has rows of one bucket only.
             files_per_bucket = max(round(task_count(self.spark, sizes.rows) / buckets), 1)
-            rows = rows.repartition(buckets * files_per_bucket, *self.keys)
+            # The run follows from the key, so it need not travel with the row.
+            by = [runs.number()] if (runs := self.runs()) else keys
+            rows = self.with_run(rows.drop(_RUN).repartition(buckets * files_per_bucket, *by))
         # A file's row groups hold ranges of the last key, so a filter on that skips most of them.
-        writer = rows.write.bucketBy(buckets, *self.keys).sortBy(*reversed(self.keys))
+        writer = rows.write.bucketBy(buckets, *self._bucket_keys()).sortBy(*reversed(self.keys))
         writer.saveAsTable(name, "parquet", path=(target / "buckets").uri())
         self.spark.sql(f"DROP TABLE {name}")
         return []
 
     def _bucket_count(self) -> int:
-        return int((self._parent / _BUCKET_COUNT).read_text())
+        return int((self._parent / _BUCKET_COUNT).read_text().split()[0])
+
+    def _bucket_keys(self) -> list[str]:
+        return [_RUN] if self.runs() else self.keys
 
 
 def side_by_side(reads: dict[BucketedTable, DataFrame]) -> list[list[DataFrame]]:
     """Cut rows read from several tables into parts that share no key; each part has all tables.
 
     The first part is read in buckets. A second holds all rows of the hot keys, if there are any.
+    If the buckets hold runs, the rows of the first part carry theirs as `RANGE`.
     """
     bucketed = [table.in_buckets(rows) for table, rows in reads.items()]
     overflows = [keys for table, rows in reads.items() for keys in table.outside_buckets(rows)]
     if not overflows:
-        return [bucketed]
+        return [[_placed(rows) for rows in bucketed]]
     hot = broadcast_if_few(union_all(overflows).distinct())
+    keyed = [table.with_run(rows) for table, rows in reads.items()]
     return [
-        [rows.join(hot, hot.columns, "anti") for rows in bucketed],
-        [rows.join(hot, hot.columns, "semi") for rows in reads.values()],
+        [_placed(rows.join(hot, hot.columns, "anti")) for rows in bucketed],
+        [rows.join(hot, hot.columns, "semi").drop(_RUN) for rows in keyed],
     ]
 
 
+def _placed(bucketed: DataFrame) -> DataFrame:
+    """Spark keeps two tables' buckets through their union only if the bucket column is renamed."""
+    return bucketed.withColumnRenamed(_RUN, RANGE)
+
+
 def _quoted(location: Location) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", location.uri()) + "'"

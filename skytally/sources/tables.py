@@ -33,6 +33,8 @@ LOAD_TIME = "inserted_at"
 _DAY = "departure_date"
 _MONTH = "departure_month"
 _ARRANGED = (RANGE, AS_STORED)
+# Lets rows that are bucketed by their `RANGE` alone be joined where they are.
+_JOINS_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # Load folders by name, each with some of its months.
 _Folders = dict[str, list[int]]
@@ -250,7 +252,8 @@ class Table:
         rows = rows.selectExpr(*self.spec.schema.names, stamp, *marks)
         require_schema(self.spec.name, rows.schema[: len(self.spec.schema)], self.spec.schema)
         folder = f"load-{uuid.uuid4().hex}"
-        with default_settings(rows.sparkSession, TABLE_SETTINGS):
+        settings = TABLE_SETTINGS | (_JOINS_IN_PLACE if RANGE in marks else {})
+        with default_settings(rows.sparkSession, settings):
             written = {folder: self._write(rows, self.location / folder)}
         if expect_rows is not None and (count := self._scan(written).count()) != expect_rows:
             raise RowCountError(f"{self.spec.name}: stored {count} rows, expected {expect_rows}")

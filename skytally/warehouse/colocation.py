@@ -1,19 +1,22 @@
 """Joins between the raw tickets and passes, which are stored side by side and need no shuffle.
 
-Both tables are bucketed by flight and ticket together. That key spreads even the busiest flight
-over all buckets.
+In a large warehouse both are bucketed by runs of flight ids. A load then meets its flights in the
+buckets too, so the one shuffle that stores it raw also serves its wide table. A warehouse that
+starts small or with a crowded flight is bucketed by flight and ticket together. That key spreads
+even the busiest flight over all buckets.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
-from skytally.operators.joins import aligned_lookup, union_all
+from skytally.operators.joins import aligned_lookup, lookup_in_place, union_all
+from skytally.operators.ranges import RANGE
 from skytally.plans.keys import LEG
-from skytally.plans.wide import PASS_ORDER, widen_colocated_passes
+from skytally.plans.wide import PASS_ORDER, widen_colocated_passes, widen_tickets
 from skytally.sources import schemas
 from skytally.sources.buckets import side_by_side
 from skytally.sources.feeds import Sources
@@ -21,6 +24,13 @@ from skytally.sources.tables import Table
 from skytally.warehouse.layout import Warehouse
 
 
+def widen_stored_tickets(warehouse: Warehouse, tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    """`widen_tickets` for loads of the raw tickets. Those that lie in runs stay there."""
+    raw = warehouse.raw_tickets
+    parts = zip(side_by_side({raw: tickets}), (raw.runs(), None))
+    return union_all(widen_tickets(sales, flights, runs) for (sales,), runs in parts)
+
+
 def widen_stored_passes(
     warehouse: Warehouse,
     passes: DataFrame,
@@ -28,15 +38,16 @@ def widen_stored_passes(
     narrow: Callable[[DataFrame], DataFrame] = lambda tickets: tickets,
 ) -> DataFrame:
     """`widen_passes` for loads of the raw passes, against the raw tickets that `narrow` keeps."""
-    parts = _beside_tickets(warehouse, passes)
-    wide = (widen_colocated_passes(scans, narrow(sales), flights) for sales, scans in parts)
+    raw, parts = warehouse.raw_passes, _beside_tickets(warehouse, passes)
+    runs = raw.runs() and raw.runs_filled_by(passes.count())
+    wide = (widen_colocated_passes(scans, narrow(sales), flights, runs) for sales, scans in parts)
     return union_all(wide)
 
 
 def match_stored(warehouse: Warehouse) -> DataFrame:
     """Every stored ticket row with the number of its passes and the seat on the last one."""
     parts = _beside_tickets(warehouse, warehouse.raw_passes.read())
-    matched = union_all(aligned_lookup(sales, _last_scans(scans), LEG) for sales, scans in parts)
+    matched = union_all(_with_last_scan(sales, scans) for sales, scans in parts)
     passes = F.zeroifnull("passes").alias("passes")
     return matched.select(*schemas.SALE.names, passes, "last.boarding_no", "last.seat_no")
 
@@ -68,7 +79,14 @@ def _beside_tickets(warehouse: Warehouse, passes: DataFrame) -> list[list[DataFr
     return side_by_side({tickets: tickets.read(), warehouse.raw_passes: passes})
 
 
-def _last_scans(passes: DataFrame) -> DataFrame:
-    return passes.groupBy(*LEG).agg(
+def _with_last_scan(tickets: DataFrame, passes: DataFrame) -> DataFrame:
+    if RANGE not in tickets.columns:
+        return aligned_lookup(tickets, _last_scans(passes, LEG), LEG)
+    leg = [*LEG, RANGE]
+    return lookup_in_place(tickets, _last_scans(passes, leg), leg, ["passes", "last"])
+
+
+def _last_scans(passes: DataFrame, leg: Sequence[str]) -> DataFrame:
+    return passes.groupBy(*leg).agg(
         F.count("*").alias("passes"), F.max(F.struct(*PASS_ORDER)).alias("last")
     )

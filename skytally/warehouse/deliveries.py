@@ -27,7 +27,7 @@ from skytally.reports.served import served_route_months
 from skytally.sources.feeds import Delivery, Dictionaries, Sources, received_before
 from skytally.sources.schemas import DOUBLE, INT, LONG, TEXT, require_schema, schema
 from skytally.sources.tables import Load, Table, TableSpec
-from skytally.warehouse.colocation import widen_stored_passes
+from skytally.warehouse.colocation import widen_stored_passes, widen_stored_tickets
 from skytally.warehouse.layout import MEASURE_COLUMNS, Warehouse
 from skytally.warehouse.mart import add_to_mart, attach_mart, is_carried_through
 from skytally.warehouse.parents import StoredParents
@@ -61,6 +61,10 @@ def append_tickets(warehouse: Warehouse, tickets: DataFrame, load: Load) -> Data
     """Store new tickets raw and wide; return their share of the mart."""
     parents = StoredParents(warehouse, tickets)
     flights, count = parents.flights(), parents.child_rows
+    if warehouse.raw_tickets.runs_filled_by(count):
+        stored = warehouse.raw_tickets.append(tickets, load, count)
+        wide = widen_stored_tickets(warehouse, stored, flights)
+        return revenue_share(warehouse.tickets_wide.append(wide, load, count))
     wide = widen_tickets(tickets, flights, parents.ranges(flights))
     return revenue_share(_append(warehouse, "ticket_flights", tickets, wide, load, count))
 

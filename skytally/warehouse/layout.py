@@ -124,7 +124,7 @@ class Warehouse:
     def size_buckets_for(self, sources: Sources) -> None:
         """Give a new warehouse buckets for all these tickets, even if it takes them in parts."""
         if not self.raw_tickets.exists():
-            self.raw_tickets.size_for(sources.tickets.count())
+            self.raw_tickets.size_for(sources.tickets.count(), like=sources.tickets)
 
     def metrics(self, window: DateWindow | None = None) -> DataFrame:
         """The mart as readers should see it: partial rows summed to one row per key."""

@@ -23,8 +23,9 @@ from skytally.plans.mart import build_mart
 from skytally.plans.statuses import newest_in_log
 from skytally.plans.wide import widen_passes, widen_tickets
 from skytally.sources.feeds import FEEDS, Sources
+from skytally.sources.tables import Load
 from skytally.warehouse.bulk import begin_bulk_load
-from skytally.warehouse.colocation import widen_stored_passes
+from skytally.warehouse.colocation import widen_stored_passes, widen_stored_tickets
 from skytally.warehouse.layout import Warehouse
 from skytally.warehouse.mart import rebuild_mart, replace_mart
 from skytally.warehouse.summaries import attach_rollup, rename_dashboard_cities
@@ -42,13 +43,7 @@ def reload_feed(
     Each must hold every source row, or every one that was received `before` a day.
     """
     rows, load = begin_bulk_load(warehouse, sources, feed, before)
-    count = rows.count()
-    _, wide = run_together(
-        warehouse.spark,
-        lambda: warehouse.raw[feed].reload(rows, [load], count),
-        lambda: warehouse.layers[feed].reload(widen(rows), [load], count),
-    )
-    return wide
+    return _reload_together(warehouse, feed, rows, widen, load, rows.count())
 
 
 def refresh_flights(
@@ -72,8 +67,14 @@ def refresh_tickets(
 ) -> DataFrame:
     """Replace the raw and the wide tickets."""
     warehouse.size_buckets_for(sources)
+    tickets, load = begin_bulk_load(warehouse, sources, "ticket_flights", before)
+    count = tickets.count()
+    if warehouse.raw_tickets.runs_filled_by(count):
+        stored = warehouse.raw_tickets.reload(tickets, [load], count)
+        wide = widen_stored_tickets(warehouse, stored, flights)
+        return warehouse.tickets_wide.reload(wide, [load], count)
     widen = partial(widen_tickets, flights=flights)
-    return reload_feed(warehouse, sources, "ticket_flights", widen, before)
+    return _reload_together(warehouse, "ticket_flights", tickets, widen, load, count)
 
 
 def refresh_passes(warehouse: Warehouse, sources: Sources, flights: DataFrame) -> DataFrame:
@@ -235,3 +236,19 @@ def trial_load(spark: SparkSession, source_dir: str, rows: int = 20) -> DataFram
     sources, trial = Sources(spark, source_dir), Warehouse(spark)
     raw = trial.raw_flights.replace(sources.flights.limit(rows))
     return trial.flights.replace(enrich_flights(raw, sources.dictionaries), expect_rows=raw.count())
+
+
+def _reload_together(
+    warehouse: Warehouse,
+    feed: str,
+    rows: DataFrame,
+    widen: Callable[[DataFrame], DataFrame],
+    load: Load,
+    count: int,
+) -> DataFrame:
+    _, wide = run_together(
+        warehouse.spark,
+        lambda: warehouse.raw[feed].reload(rows, [load], count),
+        lambda: warehouse.layers[feed].reload(widen(rows), [load], count),
+    )
+    return wide
